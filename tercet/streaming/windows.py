@@ -1,0 +1,107 @@
+"""Per-series sliding windows held in Spark's state store.
+
+These never read history back, so a micro-batch costs only its own samples. The price is a watermark: a
+sample more than ``lateness_s`` behind the newest may be ignored. Where that is not acceptable, use the jobs
+in ``tercet.streaming.metrics``.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tercet.functions.labels import LABEL_SET
+from tercet.functions.times import HOUR_S, instant_bucket
+from tercet.operators.loading import first_per_key, merge
+from tercet.operators.series import LOOKBACK_S, extrapolated, identified, series_columns
+from tercet.plans.metrics import names
+from tercet.sources.feeds import stream_feed
+from tercet.sources.tables import Table
+from tercet.sources.workspace import output_folder
+from tercet.streaming.runner import MicroBatch, run_stream
+
+LATENESS_S = 2 * HOUR_S
+
+WINDOW_KEY = (*LABEL_SET, "metric", "eval_ts")
+WINDOWS_SCHEMA = (
+    "labels_hi bigint, labels_lo bigint, metric string, series string, eval_ts timestamp, value double, "
+    "batch_no bigint, hour bigint"
+)
+
+
+def stream_window_rates(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    interval_s: float | None = None,
+    files_per_batch: int | None = None,
+    range_s: int = 60,
+    step_s: int = 60,
+    lateness_s: int = LATENESS_S,
+) -> DataFrame:
+    """Keep every counter's rate per step in streaming state, revising it as samples arrive, and return all."""
+    counters = stream_feed(spark, data_dir, "metric_samples", files_per_batch).where(names.is_counter())
+    vector = windowed_rates(identified(counters, text=True), range_s, step_s, lateness_s)
+    return _store_updates(vector, f"{output_folder(spark, out_dir)}/window_rates", interval_s)
+
+
+def stream_window_values(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    interval_s: float | None = None,
+    files_per_batch: int | None = None,
+    lookback_s: int = LOOKBACK_S,
+    step_s: int = 60,
+    lateness_s: int = LATENESS_S,
+) -> DataFrame:
+    """Keep every gauge's value per step in streaming state, revising it as samples arrive, and return all."""
+    gauges = stream_feed(spark, data_dir, "metric_samples", files_per_batch).where(names.is_gauge())
+    vector = windowed_values(identified(gauges, text=True), lookback_s, step_s, lateness_s)
+    return _store_updates(vector, f"{output_folder(spark, out_dir)}/window_values", interval_s)
+
+
+def windowed_rates(samples: DataFrame, range_s: int, step_s: int, lateness_s: int) -> DataFrame:
+    """The streaming form of ``rates``. A window's state is one series' distinct samples within one range."""
+    windows = _per_window(samples, F.collect_set(F.struct("at", "value")), range_s, step_s, lateness_s)
+    # Of the samples at one time the greatest sorts last, and only it is kept.
+    points = windows.withColumn("sorted", F.sort_array("state")).withColumn(
+        "points", F.expr("filter(sorted, (point, i) -> NOT point.at <=> get(sorted, i + 1).at)")
+    )
+    drops = "transform(points, (point, i) -> IF(get(points, i + 1).value < point.value, point.value, 0D))"
+    summaries = points.selectExpr(
+        "*",
+        "unix_micros(window.end) AS end_at",
+        f"{range_s:d} AS range_s",
+        "size(points) AS point_count",
+        "points[0].at AS first_at",
+        "points[0].value AS first_value",
+        "element_at(points, -1).at AS last_at",
+        "element_at(points, -1).value AS last_value",
+        f"aggregate({drops}, 0D, (total, lost) -> total + lost) AS lost_in_resets",
+    )
+    return extrapolated(summaries).select(*series_columns(samples), "eval_ts", "value")
+
+
+def windowed_values(samples: DataFrame, lookback_s: int, step_s: int, lateness_s: int) -> DataFrame:
+    """The streaming form of ``instant_values``. A window's state is a single sample."""
+    windows = _per_window(samples, F.max(F.struct("at", "value")), lookback_s, step_s, lateness_s)
+    return windows.select(*series_columns(samples), F.col("window.end").alias("eval_ts"), "state.value")
+
+
+def _per_window(samples: DataFrame, state: Column, length_s: int, step_s: int, lateness_s: int) -> DataFrame:
+    # Spark's windows include their start, ranges their end; a shift of one microsecond maps one to the other.
+    at = F.unix_micros("ts")
+    shifted = samples.withColumns({"at": at, "shifted": F.timestamp_micros(at - 1)})
+    window = F.window("shifted", f"{length_s} seconds", f"{step_s} seconds")
+    marked = shifted.withWatermark("shifted", f"{lateness_s} seconds")
+    return marked.groupBy(*series_columns(samples), window).agg(state.alias("state"))
+
+
+def _store_updates(vector: DataFrame, path: str, interval_s: float | None) -> DataFrame:
+    table = Table(vector.sparkSession, path, WINDOWS_SCHEMA, "hour")
+
+    def upsert(batch: MicroBatch) -> None:
+        stamps = {"batch_no": F.lit(batch.number), "hour": instant_bucket("eval_ts", HOUR_S)}
+        merge(table, batch.rows.withColumns(stamps), lambda rows: first_per_key(rows, WINDOW_KEY, -F.col("batch_no")))
+
+    run_stream(vector, upsert, table, interval_s, output_mode="update")
+    return table.read().select("metric", "series", "eval_ts", "value")
