@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 # A key is hot if it holds this share of a sample of the rows, so there are at most 1 / HOT_SHARE of them.
 HOT_SHARE = 0.005
 SAMPLE_SHARE = 0.01
+# Salts are hashed to partitions, so it takes several per partition to fill them evenly.
+SALTS_PER_PARTITION = 8
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -29,10 +31,10 @@ def join_parent(children: DataFrame, parents: DataFrame, key: str, how: str = "i
     """
     if fits_broadcast(parents):
         return children.join(parents, key, how)
-    spread = int(children.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = SALTS_PER_PARTITION * int(children.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = F.col(key).isin(hot_keys(children, key))
     # The source partition tells exact copies apart, and is the same when a lost task runs again.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *children.columns), F.lit(spread))
+    salt = F.pmod(F.hash(*children.columns) % spread + F.spark_partition_id(), F.lit(spread))
     salted = children.withColumn("_salt", F.when(is_hot | F.isnull(key), salt).otherwise(0))
     last_salt = F.when(is_hot, spread - 1).otherwise(0)
     repeated = parents.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))

@@ -4,13 +4,15 @@ import math
 import uuid
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from tercet.sources.feeds import SCHEMAS
-from tercet.sources.tables import open_table
+from tercet.sources.tables import Table, open_table
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -93,6 +95,22 @@ def settings(spark, values):
             spark.conf.set(key, value)
 
 
+@contextmanager
+def stopped_at(table_name, after_commit=False):
+    """Expect a job to stop just before, or just after, its next commit of rows to one table."""
+    publish = Table._publish
+
+    def failing(table, manifest):
+        is_target = table.path.endswith(f"/{table_name}") and manifest["folders"]
+        if after_commit or not is_target:
+            publish(table, manifest)
+        if is_target:
+            raise RuntimeError("simulated stop")
+
+    with mock.patch.object(Table, "_publish", failing), pytest.raises(Exception, match="simulated stop"):
+        yield
+
+
 def plan_of(result):
     """The physical plan as text."""
     return result._jdf.queryExecution().executedPlan().toString()
