@@ -17,14 +17,14 @@ def label_entries(labels: Column | str) -> Column:
     return F.sort_array(F.filter(F.map_entries(labels), lambda entry: entry["value"].isNotNull()))
 
 
-def fingerprint(entries: Column) -> dict[str, Column]:
+def fingerprint(entries: Column) -> list[Column]:
     """The ``LABEL_SET`` columns for canonical entries.
 
     Labels can hold whole SQL statements, so series are shuffled, sorted and matched on these 16 bytes.
     """
-    return {name: F.xxhash64(F.lit(name), entries) for name in LABEL_SET}
+    return [F.xxhash64(F.lit(name), entries).alias(name) for name in LABEL_SET]
 
 
 def series_text(entries: Column) -> Column:
     """Canonical entries for display, as ``name=value`` joined by commas and not escaped."""
-    return F.array_join(F.transform(entries, lambda entry: F.concat_ws("=", entry["key"], entry["value"])), ",")
+    return F.concat_ws(",", F.transform(entries, lambda entry: F.concat(entry["key"], F.lit("="), entry["value"])))

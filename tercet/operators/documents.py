@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tercet.functions.times import FIRST_MICROS, LAST_MICROS, MICROS, plus_micros, wall_time
 from tercet.functions.variants import as_array, as_number, as_object, as_string, field, is_object, json_type
 from tercet.operators.frames import computed_once
+from tercet.operators.sizing import spread_if_small
 
 # Spark's JSON reader refuses deeper nesting.
 MAX_DEPTH = 1000
@@ -34,7 +35,7 @@ def with_json(rows: DataFrame, text: str) -> DataFrame:
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
     is_whole = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
     value = F.when(is_whole, F.try_variant_get("_sealed", "$[0]", "variant"))
-    return computed_once(rows.withColumn("_sealed", sealed), "json", value).drop("_sealed")
+    return computed_once(spread_if_small(rows).withColumn("_sealed", sealed), "json", value).drop("_sealed")
 
 
 def documents_of(collection: DataFrame) -> DataFrame:

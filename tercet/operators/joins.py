@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tercet.operators.sizing import fits_broadcast
+
 # A key is hot if it holds this share of a sample of the rows, so there are at most 1 / HOT_SHARE of them.
 HOT_SHARE = 0.005
 SAMPLE_SHARE = 0.01
@@ -10,12 +12,6 @@ SAMPLE_SHARE = 0.01
 SALTS_PER_PARTITION = 8
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the size of ``rows``, judged by their files, is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
-
-
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The values of a column that may hold a large share of the rows; a few ordinary ones can slip in."""
     sample = rows.select(key).dropna().sample(fraction=SAMPLE_SHARE, seed=0)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tercet.functions.labels import LABEL_SET, fingerprint, label, label_entries, series_text
 from tercet.functions.numbers import ceil_div, floor_div, is_finite
 from tercet.functions.times import MICROS
+from tercet.operators.sizing import spread_if_small
 
 STEP_S = 15
 LOOKBACK_S = 300
@@ -24,25 +25,28 @@ LOOKBACK_S = 300
 REACHES_PER_BLOCK = 8
 
 
-def select_series(samples: DataFrame, *metrics: str, **labels: str) -> DataFrame:
-    """The samples of the named metrics that carry the given label values."""
-    selected = samples.where(F.col("metric").isin(*metrics))
+def is_series(*metrics: str, **labels: str) -> Column:
+    """Whether a sample belongs to one of the named metrics and carries the given label values."""
+    selected = F.col("metric").isin(*metrics)
     for name, value in labels.items():
-        selected = selected.where(label(name) == value)
+        selected &= label(name) == value
     return selected
 
 
-def identified(samples: DataFrame, *labels: str, text: bool = False) -> DataFrame:
+def identified(samples: DataFrame, *labels: str | Column, text: bool = False) -> DataFrame:
     """The finite samples, with their label map traded for its fingerprint and the labels asked for.
 
-    With ``text``, the column ``series`` spells out the whole label set.
+    A label is asked for by name, or as a named expression over the map. With ``text``, the column ``series``
+    spells out the whole label set.
     """
     entries = F.col("_entries")
-    names = {**fingerprint(entries), **{name: label(name) for name in labels}}
+    kept = [label(name).alias(name) if isinstance(name, str) else name for name in labels]
+    usable = samples.where(is_finite("value"))
     if text:
-        names["series"] = series_text(entries)
-    usable = samples.where(is_finite("value")).withColumn("_entries", label_entries("labels"))
-    return usable.withColumns(names).select(*names, "metric", "ts", "value")
+        kept.append(series_text(entries).alias("series"))
+        usable = spread_if_small(usable)
+    canonical = usable.withColumn("_entries", label_entries("labels"))
+    return canonical.select(*fingerprint(entries), *kept, "metric", "ts", "value")
 
 
 def greatest_per_time(rows: DataFrame) -> DataFrame:
@@ -139,19 +143,14 @@ def extrapolated(summaries: DataFrame) -> DataFrame:
     )
 
 
-def side_by_side(vector: DataFrame, left: str, right: str, by: Sequence[str] = LABEL_SET) -> DataFrame:
-    """Two metrics' summed values as ``left`` and ``right``, per group and step; an absent side is null.
+def matched(vector: DataFrame, left: str, right: str, by: Sequence[str] = LABEL_SET) -> DataFrame:
+    """Two metrics' summed values as ``left`` and ``right``, for each group and step that has both.
 
     Grouping by the label set, the default, pairs series one to one without a self-join.
     """
     sides = {"left": left, "right": right}
-    sums = (F.sum(F.when(F.col("metric") == sides[side], F.col("value"))).alias(side) for side in sides)
-    return vector.groupBy(*by, "eval_ts").agg(*sums)
-
-
-def matched(vector: DataFrame, left: str, right: str, by: Sequence[str] = LABEL_SET) -> DataFrame:
-    """The rows of ``side_by_side`` in which both metrics are present."""
-    return side_by_side(vector, left, right, by).where(F.isnotnull("left") & F.isnotnull("right"))
+    sums = (F.sum(F.when(is_series(metric), F.col("value"))).alias(side) for side, metric in sides.items())
+    return vector.groupBy(*by, "eval_ts").agg(*sums).where(F.isnotnull("left") & F.isnotnull("right"))
 
 
 class _Grid:

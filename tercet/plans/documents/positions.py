@@ -39,17 +39,19 @@ def flatten(parsed: DataFrame) -> DataFrame:
     unreadable one rejects the document. An unreadable time is loaded as null.
     """
     kept = ["id" if name == "doc_id" else name for name in parsed.columns if name != "json"]
-    typed = with_time(parsed.withColumnRenamed("doc_id", "id"), "ts", at(TIME)).withColumns(
+    paths = {"_position": POSITION, "_time": TIME, "message": MESSAGE, "latitude": LATITUDE, "longitude": LONGITUDE}
+    fields = parsed.withColumnRenamed("doc_id", "id").withColumns({name: at(path) for name, path in paths.items()})
+    typed = with_time(fields, "ts", F.col("_time")).withColumns(
         {
-            "message": as_string(at(MESSAGE)),
-            "latitude": _coordinate(at(LATITUDE)),
-            "longitude": _coordinate(at(LONGITUDE)),
+            "message": as_string(F.col("message")),
+            "latitude": _coordinate(F.col("latitude")),
+            "longitude": _coordinate(F.col("longitude")),
         }
     )
     has_coordinates = (is_finite("latitude") & is_finite("longitude")).eqNullSafe(True)
     reason = (
         F.when(~is_object(F.col("json")), "not_object")
-        .when(~is_object(at(POSITION)) & at(POSITION).isNotNull(), "bad_position")
+        .when(F.isnotnull("_position") & ~is_object(F.col("_position")), "bad_position")
         .when(~has_coordinates, "bad_coordinate")
         .when(F.isnull("message"), "bad_message")
         .when(F.length("message") > MAX_MESSAGE_LENGTH, "long_message")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tercet.functions.labels import LABEL_SET
 from tercet.functions.times import MICROS
 from tercet.operators.frames import cached, union_all
-from tercet.operators.series import STEP_S, clean_points, instant_values, matched, rates, select_series
+from tercet.operators.series import STEP_S, clean_points, instant_values, is_series, matched, rates
 from tercet.plans.metrics import names
 from tercet.plans.metrics.panels import cpu_busy_percent
 from tercet.sources.feeds import read_feed
@@ -44,7 +44,7 @@ def cpu_alert_episodes(
 
 def memory_trend_forecast(spark: SparkSession, data_dir: str, horizon_s: int = 3600) -> DataFrame:
     """Fit a least-squares line to each host's available memory, and extend it past the last sample."""
-    samples = select_series(read_feed(spark, data_dir, "metric_samples"), names.MEMORY_AVAILABLE)
+    samples = read_feed(spark, data_dir, "metric_samples").where(is_series(names.MEMORY_AVAILABLE))
     # Counting from a time near the data keeps the microseconds that epoch seconds in a double would lose.
     origin = samples.agg(F.max(F.unix_micros("ts"))).scalar()
     points = clean_points(samples, text=True).withColumn("second", (F.unix_micros("ts") - origin) / MICROS)

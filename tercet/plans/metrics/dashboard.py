@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tercet.functions.times import MICROS, instant, utc_day
-from tercet.operators.frames import union_all
 from tercet.operators.loading import replace_where
-from tercet.operators.series import STEP_S
-from tercet.plans.metrics.panels import PANELS
+from tercet.operators.series import STEP_S, greatest_per_time
+from tercet.plans.metrics.panels import PANELS, panel_inputs, panel_lines
 from tercet.plans.metrics.scrapes import ingest_scrapes, scrape_tables
 from tercet.sources.feeds import read_feed
 from tercet.sources.tables import Table
@@ -59,22 +58,10 @@ def refresh_dashboard(
     if end:
         samples = samples.where(F.col("ts") < instant(end))
         in_range &= F.col("eval_ts") < instant(end)
-    rows = all_panels(samples, step_s).withColumn("day", utc_day("eval_ts"))
+    lines = panel_lines(greatest_per_time(panel_inputs(samples, PANELS)), PANELS, step_s)
+    rows = lines.drop("rank_no").withColumn("day", utc_day("eval_ts"))
     if start or end:
         replace_where(table, rows, in_range)
     else:
         table.replace(rows)
     return table.read().drop("day")
-
-
-def all_panels(samples: DataFrame, step_s: int = STEP_S) -> DataFrame:
-    """``(panel, series, eval_ts, value)`` for every row of every panel. Each panel scans only its metrics."""
-    return union_all(
-        panel.from_samples(samples, step_s).select(
-            F.lit(panel.name).alias("panel"),
-            (F.col(panel.legend) if panel.legend else F.lit("")).alias("series"),
-            "eval_ts",
-            F.col(panel.value).alias("value"),
-        )
-        for panel in PANELS
-    )

@@ -1,13 +1,16 @@
-"""The eight dashboard panels: what each one reads, how it combines series, and a job for each."""
+"""The eight dashboard panels, the plan that computes any of them together, and a job for each."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import add, or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tercet.functions.labels import LABEL_SET
+from tercet.functions.labels import LABEL_SET, label, label_entries, series_text
 from tercet.functions.numbers import ieee_divide
+from tercet.operators.frames import union_all
 from tercet.operators.ordering import top_per_group
 from tercet.operators.series import (
     LOOKBACK_S,
@@ -16,151 +19,247 @@ from tercet.operators.series import (
     greatest_per_time,
     identified,
     instant_values,
+    is_series,
     matched,
     rates,
-    select_series,
 )
 from tercet.plans.metrics import names
 from tercet.sources.feeds import read_feed
 
 TOP_COUNT = 10
+ALL_LABELS = "series"
 
 
 @dataclass(frozen=True)
 class Panel:
-    """One chart. It takes rates over ``range_s``, or instant values if that is None, and combines them.
-
-    ``legend`` names the chart's lines: a label, 'series' for the whole label set, or None for a single line.
-    ``combine`` gives one row per line and step, with the figure in the column named by ``value``.
+    """One chart: a formula over one or two metrics, for each of its lines and each step.
+
+    Attributes:
+        name: The panel's name in the dashboard table.
+        value: The name of its figure when the panel stands alone.
+        metrics: The operands. A line has no value at a step where one of them is absent.
+        formula: Takes each operand, summed over the line's series.
+        range_s: The range of the operands' rates, or None to take their instant values.
+        legend: The label that tells lines apart, ``ALL_LABELS``, or None for a single line.
+        only: Label values that a series must carry.
+        paired: Whether a series counts only while the other operand has one with the same labels.
+        averaged: Whether operands are means over the line's series instead of sums.
+        ranked: Whether only the ``TOP_COUNT`` greatest lines of each step are kept.
     """
 
     name: str
-    metrics: tuple[str, ...]
-    range_s: int | None
-    combine: Callable[[DataFrame], DataFrame]
     value: str
+    metrics: tuple[str, ...]
+    formula: Callable[..., Column] = lambda operand: operand
+    range_s: int | None = None
     legend: str | None = None
     only: Mapping[str, str] = field(default_factory=dict)
+    paired: bool = False
+    averaged: bool = False
+    ranked: bool = False
 
     @property
     def reach_s(self) -> int:
         """For how long after its time a sample still shows in the panel."""
         return self.range_s or LOOKBACK_S
 
-    def inputs(self, samples: DataFrame) -> DataFrame:
-        """The samples that the panel uses, with only the labels it needs. This also works on a stream."""
-        labels = [] if self.legend in (None, "series") else [self.legend]
-        return identified(select_series(samples, *self.metrics, **self.only), *labels, text=self.legend == "series")
-
-    def from_points(self, points: DataFrame, step_s: int = STEP_S) -> DataFrame:
-        """The panel's rows, from its inputs reduced to one value per series and time."""
-        if self.range_s is None:
-            return self.combine(instant_values(points, step_s))
-        return self.combine(rates(points, [self.range_s], step_s))
-
-    def from_samples(self, samples: DataFrame, step_s: int = STEP_S) -> DataFrame:
-        """The panel's rows, from samples as received."""
-        return self.from_points(greatest_per_time(self.inputs(samples)), step_s)
-
-
-def _busy_percent(idle: DataFrame) -> DataFrame:
-    return idle.groupBy("instance", "eval_ts").agg(((1 - F.avg("value")) * 100).alias("busy_percent"))
-
-
-def _used_percent(memory: DataFrame) -> DataFrame:
-    total, available = F.col("left"), F.col("right")
-    hosts = matched(memory, names.MEMORY_TOTAL, names.MEMORY_AVAILABLE, [*LABEL_SET, "series"])
-    return hosts.select("series", "eval_ts", (ieee_divide(total - available, total) * 100).alias("used_percent"))
-
-
-def _connections(backends: DataFrame) -> DataFrame:
-    return backends.groupBy("eval_ts").agg(F.sum("value").alias("connections"))
-
-
-def _hit_ratio(blocks: DataFrame, *by: str) -> DataFrame:
-    hits, reads = F.col("left"), F.col("right")
-    sums = matched(blocks, names.BLOCKS_HIT, names.BLOCKS_READ, by)
-    return sums.select(*by, "eval_ts", ieee_divide(hits, hits + reads).alias("hit_ratio"))
-
-
-def _transactions(endings: DataFrame) -> DataFrame:
-    databases = matched(endings, names.COMMITS, names.ROLLBACKS)
-    return databases.groupBy("eval_ts").agg(F.sum(F.col("left") + F.col("right")).alias("per_second"))
-
-
-def _mean_ms(statements: DataFrame) -> DataFrame:
-    sums = matched(statements, names.STATEMENT_TIME, names.STATEMENT_CALLS, by=[])
-    return sums.select("eval_ts", ieee_divide(F.col("left"), F.col("right")).alias("mean_ms"))
-
 
-def _throughput(transfers: DataFrame) -> DataFrame:
-    disks = matched(transfers, names.DISK_READ, names.DISK_WRITTEN, [*LABEL_SET, "series"])
-    return disks.select("series", "eval_ts", (F.col("left") + F.col("right")).alias("bytes_per_second"))
-
-
-def _costliest(times: DataFrame) -> DataFrame:
-    texts = times.groupBy("eval_ts", "query_text").agg(F.sum("value").alias("ms_per_second"))
-    return top_per_group(texts, ["eval_ts"], [F.desc("ms_per_second"), "query_text"], TOP_COUNT)
-
-
-CPU = Panel("cpu_busy_percent", (names.CPU_SECONDS,), 60, _busy_percent, "busy_percent", "instance", {"mode": "idle"})
+CPU = Panel(
+    name="cpu_busy_percent",
+    value="busy_percent",
+    metrics=(names.CPU_SECONDS,),
+    formula=lambda idle: (1 - idle) * 100,
+    range_s=60,
+    legend="instance",
+    only={"mode": "idle"},
+    averaged=True,
+)
 MEMORY = Panel(
-    "memory_used_percent", (names.MEMORY_TOTAL, names.MEMORY_AVAILABLE), None, _used_percent, "used_percent", "series"
+    name="memory_used_percent",
+    value="used_percent",
+    metrics=(names.MEMORY_TOTAL, names.MEMORY_AVAILABLE),
+    formula=lambda total, available: ieee_divide(total - available, total) * 100,
+    legend=ALL_LABELS,
+    paired=True,
+)
+CONNECTIONS = Panel(name="active_connections", value="connections", metrics=(names.CONNECTIONS,))
+CACHE = Panel(
+    name="cache_hit_ratio",
+    value="hit_ratio",
+    metrics=(names.BLOCKS_HIT, names.BLOCKS_READ),
+    formula=lambda hits, reads: ieee_divide(hits, hits + reads),
+    range_s=300,
+)
+TRANSACTIONS = Panel(
+    name="transactions_per_second",
+    value="per_second",
+    metrics=(names.COMMITS, names.ROLLBACKS),
+    formula=add,
+    range_s=60,
+    paired=True,
+)
+QUERY_TIME = Panel(
+    name="mean_query_ms",
+    value="mean_ms",
+    metrics=(names.STATEMENT_TIME, names.STATEMENT_CALLS),
+    formula=ieee_divide,
+    range_s=300,
 )
-CONNECTIONS = Panel("active_connections", (names.CONNECTIONS,), None, _connections, "connections")
-CACHE = Panel("cache_hit_ratio", (names.BLOCKS_HIT, names.BLOCKS_READ), 300, _hit_ratio, "hit_ratio")
-TRANSACTIONS = Panel("transactions_per_second", (names.COMMITS, names.ROLLBACKS), 60, _transactions, "per_second")
-QUERY_TIME = Panel("mean_query_ms", (names.STATEMENT_TIME, names.STATEMENT_CALLS), 300, _mean_ms, "mean_ms")
 DISK = Panel(
-    "disk_bytes_per_second", (names.DISK_READ, names.DISK_WRITTEN), 60, _throughput, "bytes_per_second", "series"
+    name="disk_bytes_per_second",
+    value="bytes_per_second",
+    metrics=(names.DISK_READ, names.DISK_WRITTEN),
+    formula=add,
+    range_s=60,
+    legend=ALL_LABELS,
+    paired=True,
+)
+TOP_STATEMENTS = Panel(
+    name="top_statements",
+    value="ms_per_second",
+    metrics=(names.STATEMENT_TIME,),
+    range_s=300,
+    legend="query_text",
+    ranked=True,
 )
-TOP_STATEMENTS = Panel("top_statements", (names.STATEMENT_TIME,), 300, _costliest, "ms_per_second", "query_text")
 
 PANELS = (CPU, MEMORY, CONNECTIONS, CACHE, TRANSACTIONS, QUERY_TIME, DISK, TOP_STATEMENTS)
 
 
 def cpu_busy_percent(spark: SparkSession, data_dir: str, step_s: int = STEP_S) -> DataFrame:
     """Chart each host's busy share of CPU, from the mean one-minute idle rate of its cores."""
-    return CPU.from_samples(read_feed(spark, data_dir, "metric_samples"), step_s)
+    return chart(read_feed(spark, data_dir, "metric_samples"), CPU, step_s)
 
 
 def memory_used_percent(spark: SparkSession, data_dir: str, step_s: int = STEP_S) -> DataFrame:
     """Chart each host's used share of memory."""
-    return MEMORY.from_samples(read_feed(spark, data_dir, "metric_samples"), step_s)
+    return chart(read_feed(spark, data_dir, "metric_samples"), MEMORY, step_s)
 
 
 def active_connections(spark: SparkSession, data_dir: str, step_s: int = STEP_S) -> DataFrame:
     """Chart the open connections, summed over all servers and databases."""
-    return CONNECTIONS.from_samples(read_feed(spark, data_dir, "metric_samples"), step_s)
+    return chart(read_feed(spark, data_dir, "metric_samples"), CONNECTIONS, step_s)
 
 
 def cache_hit_ratio(spark: SparkSession, data_dir: str, step_s: int = STEP_S) -> DataFrame:
     """Chart the fleet's block hits as a share of hits and reads over five minutes; NaN while it is idle."""
-    return CACHE.from_samples(read_feed(spark, data_dir, "metric_samples"), step_s)
+    return chart(read_feed(spark, data_dir, "metric_samples"), CACHE, step_s)
 
 
 def transactions_per_second(spark: SparkSession, data_dir: str, step_s: int = STEP_S) -> DataFrame:
     """Chart commits plus rollbacks per second, over the databases that report both."""
-    return TRANSACTIONS.from_samples(read_feed(spark, data_dir, "metric_samples"), step_s)
+    return chart(read_feed(spark, data_dir, "metric_samples"), TRANSACTIONS, step_s)
 
 
 def mean_query_ms(spark: SparkSession, data_dir: str, step_s: int = STEP_S) -> DataFrame:
     """Chart the fleet's statement time per call over five minutes, as a ratio of sums."""
-    return QUERY_TIME.from_samples(read_feed(spark, data_dir, "metric_samples"), step_s)
+    return chart(read_feed(spark, data_dir, "metric_samples"), QUERY_TIME, step_s)
 
 
 def disk_bytes_per_second(spark: SparkSession, data_dir: str, step_s: int = STEP_S) -> DataFrame:
     """Chart read plus write throughput for each disk that reports both."""
-    return DISK.from_samples(read_feed(spark, data_dir, "metric_samples"), step_s)
+    return chart(read_feed(spark, data_dir, "metric_samples"), DISK, step_s)
 
 
 def top_statements(spark: SparkSession, data_dir: str, step_s: int = STEP_S) -> DataFrame:
     """Rank, at every step, the ten statement texts that used the most time per second over five minutes."""
-    return TOP_STATEMENTS.from_samples(read_feed(spark, data_dir, "metric_samples"), step_s)
+    return chart(read_feed(spark, data_dir, "metric_samples"), TOP_STATEMENTS, step_s)
 
 
 def cache_hit_ratio_by_database(spark: SparkSession, data_dir: str, step_s: int = STEP_S) -> DataFrame:
     """Break the cache hit ratio down by server and database."""
-    samples = select_series(read_feed(spark, data_dir, "metric_samples"), *CACHE.metrics)
-    blocks = rates(clean_points(samples, "instance", "datname"), [CACHE.range_s], step_s)
-    return _hit_ratio(blocks, "instance", "datname")
+    database = ("instance", "datname")
+    samples = read_feed(spark, data_dir, "metric_samples").where(is_series(*CACHE.metrics))
+    sums = matched(rates(clean_points(samples, *database), [CACHE.range_s], step_s), *CACHE.metrics, database)
+    return sums.select(*database, "eval_ts", CACHE.formula(F.col("left"), F.col("right")).alias(CACHE.value))
+
+
+def chart(samples: DataFrame, panel: Panel, step_s: int = STEP_S) -> DataFrame:
+    """One panel's rows under its own column names, from samples as received."""
+    return standalone(panel_lines(greatest_per_time(panel_inputs(samples, [panel])), [panel], step_s), panel)
+
+
+def standalone(lines: DataFrame, panel: Panel) -> DataFrame:
+    """The ``panel_lines`` of a single panel, under its own column names."""
+    legend = [F.col("series").alias(panel.legend)] if panel.legend else []
+    value = F.col("value").alias(panel.value)
+    return lines.select(["eval_ts", *legend, value, "rank_no"] if panel.ranked else [*legend, "eval_ts", value])
+
+
+def panel_inputs(samples: DataFrame, panels: Sequence[Panel]) -> DataFrame:
+    """The identified samples that panels use, with only a ``legend`` for labels. Works on streams too.
+
+    Panels that share a metric must not differ in ``only``, nor name two different legends.
+    """
+    legends = [
+        F.when(
+            is_series(*panel.metrics),
+            series_text(label_entries("labels")) if panel.legend == ALL_LABELS else label(panel.legend),
+        )
+        for panel in panels
+        if panel.legend
+    ]
+    used = samples.where(reduce(or_, (is_series(*panel.metrics, **panel.only) for panel in panels)))
+    return identified(used, F.coalesce(*legends, F.lit("")).alias("legend"))
+
+
+def panel_lines(points: DataFrame, panels: Sequence[Panel], step_s: int = STEP_S) -> DataFrame:
+    """``(panel, series, eval_ts, value)`` for all panels at once, with ``rank_no`` if any is ranked.
+
+    However many panels there are, counters reach the grid in one pass and gauges in another.
+    """
+    operands = _operands(_on_grid(points, panels, step_s), panels)
+    values = []
+    for panel in panels:
+        sides = [F.col(side) for side in ("left", "right")[: len(panel.metrics)]]
+        sides = [side / F.col("members") for side in sides] if panel.averaged else sides
+        values.append(F.when(F.col("panel") == panel.name, panel.formula(*sides)))
+    lines = operands.select("panel", "series", "eval_ts", F.coalesce(*values).alias("value"))
+    if not any(panel.ranked for panel in panels):
+        return lines
+    # A line of an unranked panel competes only with itself.
+    own_race = F.when(~_in_panels(panels, lambda panel: panel.ranked), F.col("series"))
+    return top_per_group(lines, ["eval_ts", "panel", own_race], [F.desc("value"), "series"], TOP_COUNT)
+
+
+def _on_grid(points: DataFrame, panels: Sequence[Panel], step_s: int) -> DataFrame:
+    """The rates and instant values that panels need, each once per ``panel`` that needs it."""
+
+    def of(users: Sequence[Panel]) -> DataFrame:
+        return points.where(is_series(*(metric for panel in users for metric in panel.metrics)))
+
+    def needed_by(panel: Panel) -> Column:
+        return F.when(is_series(*panel.metrics) & F.col("range_s").eqNullSafe(panel.range_s), panel.name)
+
+    vectors = []
+    if users := [panel for panel in panels if panel.range_s]:
+        vector = rates(of(users), [panel.range_s for panel in users], step_s)
+        # Catalyst moves this filter ahead of the aggregation, so unused ranges are never computed.
+        vectors.append(vector.where(F.coalesce(*map(needed_by, users)).isNotNull()))
+    if users := [panel for panel in panels if not panel.range_s]:
+        vectors.append(instant_values(of(users), step_s).withColumn("range_s", F.lit(None)))
+    return union_all(vectors).withColumn("panel", F.explode(F.array(*map(needed_by, panels)))).dropna(subset="panel")
+
+
+def _operands(vector: DataFrame, panels: Sequence[Panel]) -> DataFrame:
+    """Per line and step with all its operands: their sums ``left`` and ``right`` over ``members`` series."""
+    is_left = reduce(or_, ((F.col("panel") == panel.name) & is_series(panel.metrics[0]) for panel in panels))
+    series = F.when(_in_panels(panels, lambda panel: panel.legend), F.col("legend")).otherwise("")
+    partner = (F.when(_in_panels(panels, lambda panel: panel.paired), F.col(half)).alias(half) for half in LABEL_SET)
+    needs_right = _in_panels(panels, lambda panel: len(panel.metrics) == 2)
+    sums = (
+        vector.groupBy(*partner, "eval_ts", "panel", series.alias("series"))
+        .agg(
+            F.sum(F.when(is_left, F.col("value"))).alias("left"),
+            F.sum(F.when(~is_left, F.col("value"))).alias("right"),
+            F.count_if(is_left).alias("members"),
+        )
+        .where(F.isnotnull("left") & (F.isnotnull("right") | ~needs_right))
+    )
+    if all(panel.legend == ALL_LABELS for panel in panels if panel.paired):
+        return sums
+    return sums.groupBy("eval_ts", "panel", "series").agg(*(F.sum(name).alias(name) for name in ("left", "right", "members")))
+
+
+def _in_panels(panels: Sequence[Panel], test: Callable[[Panel], object]) -> Column:
+    return F.col("panel").isin([panel.name for panel in panels if test(panel)])

@@ -1,21 +1,21 @@
 """Views of single series, for looking behind a panel."""
 
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tercet.functions.labels import LABEL_SET, label_entries
 from tercet.functions.times import instant_bucket
-from tercet.operators.frames import union_all
 from tercet.operators.sequences import with_previous
 from tercet.operators.series import (
     LOOKBACK_S,
     STEP_S,
     clean_points,
     instant_values,
+    is_series,
     rates,
-    select_series,
     series_columns,
-    side_by_side,
 )
 from tercet.plans.metrics import names
 from tercet.sources.feeds import read_feed
@@ -35,7 +35,7 @@ def series_select(
     spark: SparkSession, data_dir: str, metric: str = names.CPU_SECONDS, label: str = "mode", equal_to: str = "idle"
 ) -> DataFrame:
     """List the cleaned samples of one metric's series that carry a label value."""
-    selected = select_series(read_feed(spark, data_dir, "metric_samples"), metric, **{label: equal_to})
+    selected = read_feed(spark, data_dir, "metric_samples").where(is_series(metric, **{label: equal_to}))
     return clean_points(selected, text=True).select("metric", "series", "ts", "value")
 
 
@@ -64,15 +64,18 @@ def counter_resets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_unmatched(spark: SparkSession, data_dir: str, step_s: int = STEP_S) -> DataFrame:
     """Find the series that drop out of paired panels at some steps because their partner has no value."""
-    samples = read_feed(spark, data_dir, "metric_samples")
-
-    def lonely_steps(left: str, right: str) -> DataFrame:
-        vector = instant_values(clean_points(select_series(samples, left, right), text=True), step_s)
-        pairs = side_by_side(vector, left, right, [*LABEL_SET, "series"])
-        present = F.when(F.isnull("right"), left).when(F.isnull("left"), right)
-        return pairs.withColumn("metric", present).where("metric IS NOT NULL")
-
-    steps = union_all(lonely_steps(*pair) for pair in PARTNERS)
+    samples = read_feed(spark, data_dir, "metric_samples").where(is_series(*chain(*PARTNERS)))
+    pair = F.coalesce(*(F.when(is_series(*both), number) for number, both in enumerate(PARTNERS)))
+    # A metric's position stands in for its name, which as text would force a sorting aggregate.
+    metrics = F.lit(list(chain(*PARTNERS)))
+    side = F.array_position(metrics, F.col("metric"))
+    steps = (
+        instant_values(clean_points(samples, text=True), step_s)
+        .groupBy(*LABEL_SET, "series", pair, "eval_ts")
+        .agg(F.count("*").alias("present"), F.max(side).cast("int").alias("side"))
+        .where("present = 1")
+        .withColumn("metric", F.element_at(metrics, F.col("side")))
+    )
     totals = steps.groupBy(*LABEL_SET, "metric", "series").agg(
         F.count("*").alias("unmatched_steps"), F.min("eval_ts").alias("first_ts"), F.max("eval_ts").alias("last_ts")
     )

@@ -95,8 +95,12 @@ def stream_panel(
 ) -> DataFrame:
     """Feed any dashboard panel, by default that of open connections, from live samples, and return its rows."""
     panel = {panel.name: panel for panel in panels.PANELS}[name]
-    inputs = panel.inputs(stream_feed(spark, data_dir, "metric_samples", files_per_batch))
-    return keep_evaluated(inputs, panel.from_points, panel.reach_s, f"{output_folder(spark, out_dir)}/{name}", interval_s)
+
+    def chart(points: DataFrame) -> DataFrame:
+        return panels.standalone(panels.panel_lines(points, [panel]), panel)
+
+    inputs = panels.panel_inputs(stream_feed(spark, data_dir, "metric_samples", files_per_batch), [panel])
+    return keep_evaluated(inputs, chart, panel.reach_s, f"{output_folder(spark, out_dir)}/{name}", interval_s)
 
 
 def stream_latest_gauges(
