@@ -19,14 +19,14 @@ OPTION_TYPES = (bool, int, float, str, Sequence[str])
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of ``(spark, data_dir)`` whose further parameters have defaults, by name."""
+    """Every public function that needs just ``(spark, data_dir)``, by name; ``read_`` helpers aren't jobs."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
                 parameters = inspect.signature(function).parameters.values()
                 required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
-                if required == ["spark", "data_dir"] and not name.startswith("_"):
+                if required == ["spark", "data_dir"] and not name.startswith(("_", "read_")):
                     jobs[name] = function
     return dict(sorted(jobs.items()))
 

@@ -40,15 +40,13 @@ def merge(
     """Upsert a delivery, rewriting only the partitions that it touches.
 
     ``combine`` reduces rows of the table's shape to one per key, and must give the same result whether it
-    sees them at once or in stages. The key must determine the partition.
+    sees them at once or in stages. The key must determine the partition. The delivery is read once more for
+    its partition column alone, so cache it if it is costly.
     """
     if table.partition_by is None or table.is_blank():
         table.replace(combine(table.read().unionByName(delivery)), token)
-        return
-    with cached(combine(delivery)) as changes:
-        touched = partitions_of(table, changes)
-        if touched:
-            table.replace_partitions(combine(table.read(touched).unionByName(changes)), touched, token)
+    elif touched := partitions_of(table, delivery):
+        table.replace_partitions(combine(table.read(touched).unionByName(delivery)), touched, token)
 
 
 def replace_where(table: Table, rows: DataFrame, condition: Column) -> None:
@@ -72,5 +70,7 @@ def in_deliveries(rows: DataFrame, count: int, *columns: str) -> list[DataFrame]
 
 def content_token(rows: DataFrame) -> str:
     """A write token that is the same for the same rows in any order, for inputs that have no key."""
-    count, digest = rows.agg(F.count("*"), F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38)"))).first()
+    # Hashing skips nulls, so the flags keep (1, null) apart from (null, 1).
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    count, digest = rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(38)"))).first()
     return f"{count} rows, digest {digest}"

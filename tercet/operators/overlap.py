@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tercet.operators.frames import ship_by_value, union_all
 from tercet.operators.ordering import top_per_group
+from tercet.sources.workspace import checkpoint
 
 ship_by_value(__name__)
 
@@ -41,15 +42,20 @@ def best_unseen(baskets: DataFrame, weights: DataFrame, candidates: DataFrame, c
 
     A score is the candidate's ``prior`` plus the ``weight`` from each ``item`` in the basket to it, as
     ``other``. Every candidate is scored. A weight matrix too large to broadcast is cut into slices of
-    candidates, each scored on its own. The inputs are read more than once, so checkpoint costly ones.
+    candidates, and only one slice is held at a time.
     """
     slices = max(1, math.ceil(candidates.count() ** 2 / CELLS_PER_BROADCAST))
+    if slices > 1:
+        weights = checkpoint(weights)
     winners = []
     for index in range(slices):
         in_slice = F.pmod(F.xxhash64("other"), F.lit(slices)) == index
-        model = _dense_slice(weights.where(in_slice).toArrow(), candidates.where(in_slice).toArrow())
-        score = partial(_score_chunks, baskets.sparkSession.sparkContext.broadcast(model), count)
-        winners.append(baskets.select("owner", "items").mapInArrow(score, "owner bigint, other bigint, score double"))
+        model = baskets.sparkSession.sparkContext.broadcast(
+            _dense_slice(weights.where(in_slice).toArrow(), candidates.where(in_slice).toArrow())
+        )
+        scored = baskets.mapInArrow(partial(_score_chunks, model, count), "owner bigint, other bigint, score double")
+        winners.append(checkpoint(scored))
+        model.destroy()
     return top_per_group(union_all(winners), ["owner"], [F.desc("score"), "other"], count)
 
 

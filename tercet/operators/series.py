@@ -22,7 +22,7 @@ STEP_S = 15
 LOOKBACK_S = 300
 
 # A block is this many times as long as a point's reach, so about one point in that many is repeated.
-REACHES_PER_BLOCK = 8
+REACHES_PER_BLOCK = 4
 
 
 def is_series(*metrics: str, **labels: str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tercet.functions.variants import as_number
-from tercet.operators.documents import at, greater_than, with_json
+from tercet.operators.documents import at, documents_of, greater_than, with_json
 from tercet.operators.frames import union_all
 from tercet.operators.layout import rows_above
 from tercet.plans.documents.collection import read_documents
@@ -15,7 +15,7 @@ from tercet.plans.documents.position_table import path_index, table_index
 from tercet.plans.documents.positions import LATITUDE, VALUE_COLUMNS, first_valid, flatten
 from tercet.sources.feeds import SCHEMAS, read_feed, read_feeds
 from tercet.sources.tables import Table
-from tercet.sources.workspace import output_folder
+from tercet.sources.workspace import checkpoint, output_folder
 
 DOCUMENT, RELATIONAL = "document", "relational"
 NO_INDEX, WITH_INDEX = "filter_no_index", "filter_with_index"
@@ -107,11 +107,16 @@ def timed_run(result: DataFrame) -> tuple[float, int, str]:
 
 
 def store_parity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare a count, a filter and a mean on the documents, on their fresh import and on the existing table."""
+    """Compare a count, a filter and a mean on the documents, on their fresh import and on the existing table.
+
+    They differ where latitudes are strings, documents are invalid or repeated, or the table is out of date.
+    """
     collection, positions = read_feeds(spark, data_dir, "position_docs", "position_rows")
-    flattened = flatten(with_json(collection, "doc")).select("id", "ingest_seq", "latitude", "reject_reason")
+    documents = documents_of(collection).withColumn("number", as_number(at(LATITUDE)))
+    # Both readings of the collection start from these narrow rows, so its JSON is parsed once.
+    flattened = checkpoint(flatten(documents).select("id", "ingest_seq", "number", "latitude", "reject_reason"))
     stores = {
-        "documents": read_documents(spark, data_dir).select(as_number(at(LATITUDE)).alias("latitude")),
+        "documents": flattened.select(F.col("number").alias("latitude")),
         "imported": first_valid(flattened),
         "existing": positions,
     }

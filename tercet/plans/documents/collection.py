@@ -20,6 +20,9 @@ from tercet.sources.json_lines import read_json_lines, write_json_lines
 from tercet.sources.tables import publish
 from tercet.sources.workspace import output_folder
 
+# How many of the newest rows may be unreadable before the whole collection has to be parsed.
+SPARE_ROWS = 100
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collection's documents, parsed into the variant column ``json``."""
@@ -27,8 +30,17 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_documents(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """Show the most recently inserted documents, newest first and without their ids."""
-    newest = read_documents(spark, data_dir).select("ingest_seq", "doc").orderBy(F.desc("ingest_seq")).limit(count)
+    """Show the most recently inserted documents, newest first and without their ids.
+
+    The newest rows are found from their sequence numbers alone. The rest of the collection is parsed only if
+    too few of those rows are documents.
+    """
+    collection = read_feed(spark, data_dir, "position_docs")
+    recent = collection.select("ingest_seq").orderBy(F.desc("ingest_seq")).limit(count + SPARE_ROWS)
+    documents = documents_of(collection.where(F.col("ingest_seq") >= recent.agg(F.min("ingest_seq")).first()[0]))
+    if documents.count() < count:
+        documents = documents_of(collection)
+    newest = documents.select("ingest_seq", "doc").orderBy(F.desc("ingest_seq")).limit(count)
     in_order = newest.agg(F.sort_array(F.collect_list(F.struct("ingest_seq", "doc")), asc=False).alias("rows"))
     return in_order.select(F.posexplode("rows.doc")).selectExpr("pos + 1 AS recency_rank", "col AS doc")
 

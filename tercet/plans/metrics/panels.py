@@ -187,9 +187,9 @@ def standalone(lines: DataFrame, panel: Panel) -> DataFrame:
 
 
 def panel_inputs(samples: DataFrame, panels: Sequence[Panel]) -> DataFrame:
-    """The identified samples that panels use, with only a ``legend`` for labels. Works on streams too.
+    """The identified samples that panels use, with only their legend, as ``series``, for labels.
 
-    Panels that share a metric must not differ in ``only``, nor name two different legends.
+    This also works on a stream. Panels that share a metric must not differ in ``only``, nor name two legends.
     """
     legends = [
         F.when(
@@ -200,7 +200,7 @@ def panel_inputs(samples: DataFrame, panels: Sequence[Panel]) -> DataFrame:
         if panel.legend
     ]
     used = samples.where(reduce(or_, (is_series(*panel.metrics, **panel.only) for panel in panels)))
-    return identified(used, F.coalesce(*legends, F.lit("")).alias("legend"))
+    return identified(used, F.coalesce(*legends, F.lit("")).alias("series"))
 
 
 def panel_lines(points: DataFrame, panels: Sequence[Panel], step_s: int = STEP_S) -> DataFrame:
@@ -244,7 +244,7 @@ def _on_grid(points: DataFrame, panels: Sequence[Panel], step_s: int) -> DataFra
 def _operands(vector: DataFrame, panels: Sequence[Panel]) -> DataFrame:
     """Per line and step with all its operands: their sums ``left`` and ``right`` over ``members`` series."""
     is_left = reduce(or_, ((F.col("panel") == panel.name) & is_series(panel.metrics[0]) for panel in panels))
-    series = F.when(_in_panels(panels, lambda panel: panel.legend), F.col("legend")).otherwise("")
+    series = F.when(_in_panels(panels, lambda panel: panel.legend), F.col("series")).otherwise("")
     partner = (F.when(_in_panels(panels, lambda panel: panel.paired), F.col(half)).alias(half) for half in LABEL_SET)
     needs_right = _in_panels(panels, lambda panel: len(panel.metrics) == 2)
     sums = (

@@ -21,7 +21,7 @@ from tercet.plans.metrics import names
 from tercet.sources.feeds import read_feed
 
 RATE_RANGES_S = (60, 300)
-RESET_BUCKET_S = 900
+RESET_BUCKET_S = 300
 
 # The metrics that panels pair series by series.
 PARTNERS = (

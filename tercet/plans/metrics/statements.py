@@ -31,7 +31,7 @@ PRICES = {
     "shared_blks_read": "ms_per_read",
 }
 
-SNAPSHOT_BUCKET_S = 900
+SNAPSHOT_BUCKET_S = 300
 
 
 def statement_stats_to_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from tercet.operators.graphs import linked_groups, page_rank
 from tercet.operators.ordering import top_per_group
 from tercet.operators.overlap import best_unseen, co_occurrences
 from tercet.operators.sequences import with_previous
-from tercet.plans.school.rules import known_connections
+from tercet.plans.school.rules import read_known_connections
 from tercet.sources.feeds import read_feed
 from tercet.sources.tables import publish
 from tercet.sources.workspace import checkpoint, output_folder
@@ -26,7 +26,7 @@ POPULARITY_WEIGHT = 1e-9
 
 def course_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank courses by PageRank over students' moves from one course to the next."""
-    connections = known_connections(spark, data_dir).dropna().distinct()
+    connections = read_known_connections(spark, data_dir).dropna().distinct()
     hour = wall_time_bucket(F.col("logged_at"), HOUR_S)
     steps = with_previous(connections, ["student_id"], ["logged_at", "course_id"], hour)
     moves = steps.selectExpr("previous.course_id AS source", "course_id AS target").where("source <> target")
@@ -43,7 +43,7 @@ def course_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Likeness is the exact Jaccard similarity of the two sets of students; ties go to the lower id.
     """
-    baskets = checkpoint(_baskets(known_connections(spark, data_dir)))
+    baskets = checkpoint(_baskets(read_known_connections(spark, data_dir)))
     audiences = _audiences(baskets)
     overlaps = co_occurrences(baskets).join(audiences, "item").join(audiences.toDF("other", "other_audience"), "other")
     similarity = F.expr("shared / (audience + other_audience - shared)")
@@ -69,7 +69,7 @@ def course_recommendations(
     from the date on, beside the same figure for simply suggesting the most popular courses.
     """
     out_dir = output_folder(spark, out_dir)
-    connections, cutoff = known_connections(spark, data_dir), wall_time(learn_before)
+    connections, cutoff = read_known_connections(spark, data_dir), wall_time(learn_before)
     baskets = checkpoint(_baskets(connections.where(F.col("logged_at") < cutoff)))
     audiences = checkpoint(_audiences(baskets))
     weights = (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tercet.operators.constraints import QUARANTINE_COLUMNS, Rules, load_constrained, value_problem
-from tercet.operators.frames import run_together, union_all
+from tercet.operators.frames import cached, run_together, union_all
 from tercet.operators.loading import content_token, in_deliveries, merge
 from tercet.operators.ordering import numbered
 from tercet.plans.school.rules import LOAD_STAGES, RULES, school_tables, tagged
@@ -90,7 +90,8 @@ def merge_enrolments(table: Table, enrolments: DataFrame, students: DataFrame) -
         F.col("enrolled_at").alias("first_enrolled_at"),
     )
     # An inner join stays above the aggregate, where a student has one row; a semi join would sink below it.
-    merge(table, _latest_status(events).join(students.select("student_id"), "student_id"), _latest_status)
+    with cached(_latest_status(events).join(students.select("student_id"), "student_id")) as changes:
+        merge(table, changes, _latest_status)
 
 
 def _latest_status(rows: DataFrame) -> DataFrame:

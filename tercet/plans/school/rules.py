@@ -44,7 +44,7 @@ def tagged(table_name: str, rows: DataFrame) -> DataFrame:
     return renamed.withColumn("table_name", F.lit(table_name))
 
 
-def known_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_known_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log rows, repeats and null times included, whose student and course both exist."""
     logs, students, courses = read_feeds(spark, data_dir, "connection_logs", "students", "courses")
     return with_parent(with_parent(logs, courses, "course_id"), students, "student_id")

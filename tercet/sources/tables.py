@@ -21,9 +21,15 @@ MANIFESTS = "_manifests"
 class Table:
     """A stored table with a declared schema.
 
-    ``partition_by`` names a non-null date or integer column. ``sort_by`` orders each file, so that filters
-    on those columns skip row groups and pages. Writes take an optional ``token``: a write that repeats the
-    table's last token is skipped, which makes a replayed micro-batch harmless.
+    Writes take an optional ``token``. A write that repeats the table's last token is skipped, which makes a
+    replayed micro-batch harmless.
+
+    Args:
+        partition_by: A non-null date or integer column whose values each get a folder.
+        sort_by: Columns to order each file by, so that filters on them skip row groups and pages.
+        rows_per_file: The most rows in a file, or 0 for no limit.
+        gather: Whether to shuffle each partition's rows together first, which avoids a small file per task
+            and partition. It is wasted where a task's rows fall into few partitions anyway.
     """
 
     def __init__(
@@ -34,6 +40,7 @@ class Table:
         partition_by: str | None = None,
         sort_by: Sequence[str] = (),
         rows_per_file: int = 0,
+        gather: bool = True,
     ):
         self.spark = spark
         self.path = path
@@ -41,6 +48,7 @@ class Table:
         self.partition_by = partition_by
         self._sort_by = sort_by
         self._rows_per_file = rows_per_file
+        self._gather = gather
         self._folder = Folder(spark, path)
         self._version = _latest_version(self._folder)
 
@@ -89,8 +97,7 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the table as one write of evenly sized files."""
-        rows = self.read()
-        self.replace(rows if self.partition_by else rows.hint("rebalance"))
+        self.replace(self.read().hint("rebalance", *filter(None, [self.partition_by])))
 
     def unused_folders(self) -> list[str]:
         """Paths of replaced and unfinished writes; they may be removed while no job uses the table."""
@@ -111,7 +118,7 @@ class Table:
         name = f"write=v{self._version + 1}-{uuid.uuid4().hex[:12]}"
         partition = [self.partition_by] if self.partition_by else []
         rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        if partition:
+        if partition and self._gather:
             # Unlike repartition, a rebalance spreads a large partition over many tasks.
             rows = rows.hint("rebalance", *partition, *self._sort_by[:1])
         if self._sort_by:

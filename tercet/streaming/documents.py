@@ -70,7 +70,7 @@ def stream_position_load(
     Rows of earlier loads never change. Any other id ends with its first valid document by ``ingest_seq``,
     even if that arrives after a later one; only then is a stored partition rewritten.
     """
-    table = Table(spark, f"{output_folder(spark, out_dir)}/position_rows", POSITIONS_SCHEMA, "load_no")
+    table = Table(spark, f"{output_folder(spark, out_dir)}/position_rows", POSITIONS_SCHEMA, "load_no", gather=False)
     quarantine = Table(spark, f"{table.path}_rejects", REJECTS_SCHEMA)
     if has_feed(spark, data_dir, "position_rows"):
         lineage = {"ingest_seq": F.lit(None), "load_no": F.lit(EARLIER_LOADS)}

@@ -1,17 +1,10 @@
-"""Rates, panels and gauges over live samples, exact however late a sample comes.
-
-A watermark would drop what comes behind it and hold back the last steps. Instead, arriving points are stored
-by period, and each micro-batch recomputes just the periods that its points reach, with the batch operators.
-"""
-
-from collections.abc import Callable
+"""Samples, rates, panels and gauges over live metrics, exact however late a sample comes."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tercet.functions.labels import LABEL_SET, label
-from tercet.functions.times import MICROS, instant_bucket
-from tercet.operators.frames import cached
+from tercet.functions.times import MICROS
 from tercet.operators.loading import merge
 from tercet.operators.series import LOOKBACK_S, greatest_per_time, identified, rates, series_columns
 from tercet.plans.metrics import names, panels
@@ -20,11 +13,8 @@ from tercet.plans.metrics.series import RATE_RANGES_S
 from tercet.sources.feeds import stream_feed
 from tercet.sources.tables import Table
 from tercet.sources.workspace import output_folder
-from tercet.streaming.runner import MicroBatch, run_stream
-
-# A period is this many times a point's reach, but no shorter than the minimum.
-REACHES_PER_PERIOD = 3
-MIN_PERIOD_S = 600
+from tercet.streaming.live_view import LiveView
+from tercet.streaming.runner import run_stream
 
 
 def stream_scrape_ingest(
@@ -60,7 +50,8 @@ def stream_counter_rate(
 
     counters = stream_feed(spark, data_dir, "metric_samples", files_per_batch).where(names.is_counter())
     path = f"{output_folder(spark, out_dir)}/counter_rates"
-    return keep_evaluated(identified(counters, "instance"), summed_rates, max(RATE_RANGES_S), path, interval_s)
+    view = LiveView(identified(counters, "instance"), summed_rates, max(RATE_RANGES_S), path, group="instance")
+    return view.run(interval_s)
 
 
 def stream_cpu_busy_percent(
@@ -95,12 +86,14 @@ def stream_panel(
 ) -> DataFrame:
     """Feed any dashboard panel, by default that of open connections, from live samples, and return its rows."""
     panel = {panel.name: panel for panel in panels.PANELS}[name]
-
-    def chart(points: DataFrame) -> DataFrame:
-        return panels.standalone(panels.panel_lines(points, [panel]), panel)
-
-    inputs = panels.panel_inputs(stream_feed(spark, data_dir, "metric_samples", files_per_batch), [panel])
-    return keep_evaluated(inputs, chart, panel.reach_s, f"{output_folder(spark, out_dir)}/{name}", interval_s)
+    view = LiveView(
+        panels.panel_inputs(stream_feed(spark, data_dir, "metric_samples", files_per_batch), [panel]),
+        lambda points: panels.panel_lines(points, [panel]),
+        panel.reach_s,
+        f"{output_folder(spark, out_dir)}/{name}",
+        group=None if panel.ranked else "series",
+    )
+    return panels.standalone(view.run(interval_s), panel)
 
 
 def stream_latest_gauges(
@@ -126,35 +119,3 @@ def stream_latest_gauges(
     stored = table.read()
     age = stored.agg(F.max(F.unix_micros("ts"))).scalar() - F.unix_micros("ts")
     return stored.select("metric", "series", "ts", "value", (age < LOOKBACK_S * MICROS).alias("is_current"))
-
-
-def keep_evaluated(
-    arrivals: DataFrame, evaluate: Callable[[DataFrame], DataFrame], reach_s: int, path: str, interval_s: float | None
-) -> DataFrame:
-    """Keep the table at ``path`` equal to ``evaluate`` over all points that have arrived, and return it.
-
-    ``arrivals`` is a stream of identified samples. A row that ``evaluate`` gives for some ``eval_ts`` must
-    depend only on the points of the ``reach_s`` seconds up to that time.
-    """
-    spark, period_s = arrivals.sparkSession, max(MIN_PERIOD_S, REACHES_PER_PERIOD * reach_s)
-    arrivals = arrivals.withColumn("period", instant_bucket("ts", period_s))
-    last_period = instant_bucket(F.timestamp_micros(F.unix_micros("ts") + (reach_s * MICROS - 1)), period_s)
-
-    def evaluated(stored: DataFrame) -> DataFrame:
-        rows = evaluate(greatest_per_time(stored.drop("period")))
-        return rows.withColumn("period", instant_bucket("eval_ts", period_s))
-
-    points = Table(spark, f"{path}_points", arrivals.schema, "period")
-    results = Table(spark, path, evaluated(points.read()).schema, "period")
-
-    def refresh(batch: MicroBatch) -> None:
-        with cached(batch.rows) as arrived:
-            points.append(arrived, batch.token)
-            reached = arrived.select(F.explode(F.array("period", last_period))).distinct().collect()
-        if stale := {period for (period,) in reached}:
-            history = points.read(stale | {period - 1 for period in stale})
-            relevant = history.where(F.col("period").isin(stale) | last_period.isin(stale))
-            results.replace_partitions(evaluated(relevant).where(F.col("period").isin(stale)), stale)
-
-    run_stream(arrivals, refresh, results, interval_s)
-    return results.read().drop("period")

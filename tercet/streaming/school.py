@@ -69,7 +69,8 @@ def stream_activity_by_subject(
     def count(batch: MicroBatch) -> None:
         days = with_parent(batch.rows, students, "student_id").groupBy("course_id", F.to_date("logged_at").alias("day"))
         counts = days.agg(F.count("*").alias("connection_count")).join(courses, "course_id").drop("course_id")
-        merge(table, counts.withColumn("month", month_of("day")), add_up, batch.token)
+        with cached(counts.withColumn("month", month_of("day"))) as additions:
+            merge(table, additions, add_up, batch.token)
 
     run_stream(stream_feed(spark, data_dir, "connection_logs", files_per_batch).dropna(), count, table, interval_s)
     return table.read().drop("month")

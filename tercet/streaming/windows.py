@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tercet.functions.labels import LABEL_SET
 from tercet.functions.times import HOUR_S, instant_bucket
+from tercet.operators.frames import cached
 from tercet.operators.loading import first_per_key, merge
 from tercet.operators.series import LOOKBACK_S, extrapolated, identified, series_columns
 from tercet.plans.metrics import names
@@ -101,7 +102,8 @@ def _store_updates(vector: DataFrame, path: str, interval_s: float | None) -> Da
 
     def upsert(batch: MicroBatch) -> None:
         stamps = {"batch_no": F.lit(batch.number), "hour": instant_bucket("eval_ts", HOUR_S)}
-        merge(table, batch.rows.withColumns(stamps), lambda rows: first_per_key(rows, WINDOW_KEY, -F.col("batch_no")))
+        with cached(batch.rows.withColumns(stamps)) as updates:
+            merge(table, updates, lambda rows: first_per_key(rows, WINDOW_KEY, -F.col("batch_no")))
 
     run_stream(vector, upsert, table, interval_s, output_mode="update")
     return table.read().select("metric", "series", "eval_ts", "value")

@@ -10,7 +10,7 @@ from tercet.plans.benchmarks import profiles, stores
 from tercet.plans.documents import collection, imports, polling, position_table, positions
 from tercet.streaming.documents import stream_poll_ingest, stream_position_load
 from tests import brute_force as plain
-from tests.support import assert_rows, feed_rows, stored, tuples
+from tests.support import assert_rows, feed_rows, stored, tuples, write_feeds
 
 
 def by_value(text):
@@ -41,6 +41,11 @@ def test_latest_and_first_documents(spark, data_dir):
     assert_rows(stores.document_scan(spark, data_dir), ordered)
 
 
+def test_latest_documents_look_past_a_long_run_of_unreadable_rows(spark, tmp_path):
+    rows = [(seq, "id", "{}" if seq in (3, 900) else "{") for seq in range(1000)]
+    assert tuples(collection.latest_documents(spark, write_feeds(tmp_path, position_docs=rows))) == [(1, "{}"), (2, "{}")]
+
+
 def test_documents_by_type(spark, data_dir):
     kinds = (row["json"].get("type") for row in plain.documents(data_dir))
     expected = Counter(None if kind is None else plain.canonical(kind) for kind in kinds)
