@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tercet.functions.times import FIRST_MICROS, LAST_MICROS, MICROS, plus_micros, wall_time
 from tercet.functions.variants import as_array, as_number, as_object, as_string, field, is_object, json_type
 from tercet.operators.frames import computed_once
+from tercet.operators.ordering import first_rows
 from tercet.operators.sizing import spread_if_small
 
 # Spark's JSON reader refuses deeper nesting.
@@ -68,14 +69,16 @@ def all_of(*tests: Column) -> Column:
     return reduce(lambda left, right: left & right, tests, F.lit(True))
 
 
-def matching(documents: DataFrame, where: Column | str | None) -> DataFrame:
-    """Apply a caller's filter, a Column or SQL text over ``json``. One that can't be read raises at once."""
-    if where is None:
-        return documents
+def matching(documents: DataFrame, where: Column | str | None, limit: int = 0) -> DataFrame:
+    """Apply a caller's filter, and keep the first ``limit`` matches in insertion order, or all for 0.
+
+    The filter is a Column or SQL text over ``json``. One that can't be read raises before anything runs.
+    """
     try:
-        return documents.where(where)
+        matches = documents if where is None else documents.where(where)
     except AnalysisException as error:
         raise ValueError(f"unreadable document filter: {error.getMessage()}") from error
+    return first_rows(matches, "ingest_seq", limit) if limit else matches
 
 
 def with_time(rows: DataFrame, name: str, value: Column) -> DataFrame:

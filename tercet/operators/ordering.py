@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tercet.sources.workspace import checkpoint
 
 
-def top_per_group(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], count: int) -> DataFrame:
+def top_per_group(
+    rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], count: int
+) -> DataFrame:
     """The first rows of each group, with ``rank_no`` from 1.
 
     Spark applies the limit in every input partition before it shuffles, so a hot group stays small.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tercet.functions.variants import as_number
-from tercet.operators.documents import at, documents_of, greater_than, with_json
+from tercet.operators.documents import at, documents_of, greater_than, matching, with_json
 from tercet.operators.frames import union_all
 from tercet.operators.layout import rows_above
 from tercet.plans.documents.collection import read_documents
@@ -24,9 +24,9 @@ NO_INDEX, WITH_INDEX = "filter_no_index", "filter_with_index"
 RESULT_COLUMNS = {DOCUMENT: ["ingest_seq", "doc_id", "doc"], RELATIONAL: ["latitude", "longitude", "ts"]}
 
 
-def document_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return every document of the collection."""
-    return read_documents(spark, data_dir).select(RESULT_COLUMNS[DOCUMENT])
+def document_scan(spark: SparkSession, data_dir: str, where: Column | str | None = None, limit: int = 0) -> DataFrame:
+    """Return the collection's documents: all of them, unless a filter over ``json`` or a limit is given."""
+    return matching(read_documents(spark, data_dir), where, limit).select(RESULT_COLUMNS[DOCUMENT])
 
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_above(spark: SparkSession, data_dir: str, path: str = LATITUDE, threshold: float = 0.0) -> DataFrame:
     """Return the documents in which a nested JSON number is above a threshold."""
-    return read_documents(spark, data_dir).where(greater_than(path, threshold)).select(RESULT_COLUMNS[DOCUMENT])
+    return document_scan(spark, data_dir, greater_than(path, threshold))
 
 
 def positions_above(

@@ -17,7 +17,8 @@ PERCENTILE_ACCURACY = 10_000
 
 def run_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average each test's times on each store over all sessions; the mean is 0 where every run failed."""
-    return _runs(spark, data_dir).groupBy("test_name", "store").agg(
+    runs = _runs(spark, data_dir)
+    return runs.groupBy("test_name", "store").agg(
         F.count("elapsed_ms").alias("run_count"), F.coalesce(F.avg("elapsed_ms"), F.lit(0.0)).alias("mean_ms")
     )
 
@@ -27,7 +28,8 @@ def benchmark_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A store without times counts as 0 ms, and the relational store wins only if it is strictly faster.
     """
-    means = _runs(spark, data_dir).groupBy("session_id", "test_name").agg(
+    runs = _runs(spark, data_dir)
+    means = runs.groupBy("session_id", "test_name").agg(
         *(F.coalesce(_mean_where("store", store), F.lit(0.0)).alias(f"{store}_ms") for store in (DOCUMENT, RELATIONAL))
     )
     ratio = F.expr("IF(relational_ms > 0, document_ms / relational_ms, 0)")
@@ -37,7 +39,8 @@ def benchmark_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_index_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much an index speeds up each store's filter, over the sessions that timed both ways."""
-    means = _runs(spark, data_dir, NO_INDEX, WITH_INDEX).groupBy("session_id", "store").agg(
+    runs = _runs(spark, data_dir, NO_INDEX, WITH_INDEX)
+    means = runs.groupBy("session_id", "store").agg(
         _mean_where("test_name", NO_INDEX).alias("no_index_ms"),
         _mean_where("test_name", WITH_INDEX).alias("with_index_ms"),
     )
@@ -52,7 +55,8 @@ def benchmark_index_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and tail times of each test on each store, from bounded mergeable summaries."""
     estimates = F.percentile_approx("elapsed_ms", [percent / 100 for percent in PERCENTILES], PERCENTILE_ACCURACY)
-    return _runs(spark, data_dir).where("elapsed_ms IS NOT NULL").groupBy("test_name", "store").agg(
+    timed = _runs(spark, data_dir).where("elapsed_ms IS NOT NULL")
+    return timed.groupBy("test_name", "store").agg(
         F.count("*").alias("run_count"),
         *(estimates[index].alias(f"p{percent}_ms") for index, percent in enumerate(PERCENTILES)),
     )

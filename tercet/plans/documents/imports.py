@@ -61,9 +61,7 @@ def position_import(
     that many matches in insertion order, and ``batch_size`` caps the rows per written file; 0 turns either
     off. See ``import_documents`` for ``drop`` and ``strict``.
     """
-    selected = matching(with_json(read_feed(spark, data_dir, "position_docs"), "doc"), where)
-    if limit:
-        selected = first_rows(selected, "ingest_seq", limit)
+    selected = matching(with_json(read_feed(spark, data_dir, "position_docs"), "doc"), where, limit)
     target, quarantine = position_tables(spark, data_dir, f"{output_folder(spark, out_dir)}/{table}", batch_size)
     import_documents(selected, target, quarantine, drop, strict)
     return target.read()

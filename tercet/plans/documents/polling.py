@@ -26,9 +26,13 @@ FAILURES_SCHEMA = f"{SCHEMAS['api_responses']}, outcome string"
 def api_fetch_landing(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, timeout_s: float = TIMEOUT_S
 ) -> DataFrame:
-    """Send every request listed in the response log again, and land each answer or failure once."""
+    """Send every request listed in the response log again, and land each answer or failure once.
+
+    Returns how each request ended. The landing table also holds when it was sent and how long it took.
+    """
     requests = read_feed(spark, data_dir, "api_responses").select("request_id", "poll_run_id", "url")
-    return land_responses(requests, f"{output_folder(spark, out_dir)}/api_responses", timeout_s=timeout_s)
+    landed = land_responses(requests, f"{output_folder(spark, out_dir)}/api_responses", timeout_s=timeout_s)
+    return landed.drop("requested_at", "elapsed_ms")
 
 
 def land_responses(

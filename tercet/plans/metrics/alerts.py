@@ -33,7 +33,9 @@ def cpu_alert_episodes(
     """
     busy = cpu_busy_percent(spark, data_dir, step_s).where(F.col("busy_percent") > threshold)
     position = F.row_number().over(Window.partitionBy("instance").orderBy("eval_ts")).cast("bigint")
-    episodes = busy.withColumn("episode", F.unix_seconds("eval_ts") - position * step_s).groupBy("instance", "episode").agg(
+    # Time and position rise in step along an unbroken run, so their difference names the run.
+    runs = busy.withColumn("episode", F.unix_seconds("eval_ts") - position * step_s)
+    episodes = runs.groupBy("instance", "episode").agg(
         F.min("eval_ts").alias("started_at"),
         F.max("eval_ts").alias("ended_at"),
         F.count("*").alias("step_count"),

@@ -258,7 +258,8 @@ def _operands(vector: DataFrame, panels: Sequence[Panel]) -> DataFrame:
     )
     if all(panel.legend == ALL_LABELS for panel in panels if panel.paired):
         return sums
-    return sums.groupBy("eval_ts", "panel", "series").agg(*(F.sum(name).alias(name) for name in ("left", "right", "members")))
+    totals = (F.sum(name).alias(name) for name in ("left", "right", "members"))
+    return sums.groupBy("eval_ts", "panel", "series").agg(*totals)
 
 
 def _in_panels(panels: Sequence[Panel], test: Callable[[Panel], object]) -> Column:

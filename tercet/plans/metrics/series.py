@@ -5,7 +5,7 @@ from itertools import chain
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tercet.functions.labels import LABEL_SET, label_entries
+from tercet.functions.labels import LABEL_SET, label, label_entries
 from tercet.functions.times import instant_bucket
 from tercet.operators.sequences import with_previous
 from tercet.operators.series import (
@@ -32,10 +32,10 @@ PARTNERS = (
 
 
 def series_select(
-    spark: SparkSession, data_dir: str, metric: str = names.CPU_SECONDS, label: str = "mode", equal_to: str = "idle"
+    spark: SparkSession, data_dir: str, metric: str = names.CPU_SECONDS, having: str = "mode", equal_to: str = "idle"
 ) -> DataFrame:
     """List the cleaned samples of one metric's series that carry a label value."""
-    selected = read_feed(spark, data_dir, "metric_samples").where(is_series(metric, **{label: equal_to}))
+    selected = read_feed(spark, data_dir, "metric_samples").where(is_series(metric, **{having: equal_to}))
     return clean_points(selected, text=True).select("metric", "series", "ts", "value")
 
 
@@ -45,6 +45,22 @@ def counter_rate(spark: SparkSession, data_dir: str, step_s: int = 60) -> DataFr
     return vector.select("metric", "series", "range_s", "eval_ts", F.col("value").alias("rate"))
 
 
+def rate_by_label(
+    spark: SparkSession,
+    data_dir: str,
+    metric: str = names.CPU_SECONDS,
+    by: str = "mode",
+    range_s: int = 60,
+    step_s: int = STEP_S,
+) -> DataFrame:
+    """Sum and average any counter's rates per value of any label; by default, where the fleet's CPU time goes."""
+    samples = read_feed(spark, data_dir, "metric_samples").where(is_series(metric))
+    vector = rates(clean_points(samples, label(by).alias("label_value")), [range_s], step_s)
+    return vector.groupBy("label_value", "eval_ts").agg(
+        F.count("*").alias("series_count"), F.sum("value").alias("rate_sum"), F.avg("value").alias("rate_mean")
+    )
+
+
 def series_instant_values(
     spark: SparkSession, data_dir: str, step_s: int = 60, lookback_s: int = LOOKBACK_S
 ) -> DataFrame:
@@ -90,7 +106,8 @@ def approx_label_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     samples = read_feed(spark, data_dir, "metric_samples")
     label_sets = samples.select("metric", "labels", F.xxhash64(label_entries("labels")).alias("label_set"))
     labels = label_sets.select("metric", "label_set", F.explode("labels").alias("label_name", "label_value"))
-    return labels.where("label_value IS NOT NULL").groupBy("metric", "label_name").agg(
+    per_label = labels.where("label_value IS NOT NULL").groupBy("metric", "label_name")
+    return per_label.agg(
         F.count("*").alias("sample_count"),
         # Hashed first, because a sketch ignores empty strings.
         F.theta_sketch_estimate(F.theta_sketch_agg(F.xxhash64("label_value"))).alias("value_estimate"),

@@ -13,7 +13,7 @@ def _points(condition: str) -> str:
     SELECT metric, entries::VARCHAR AS label_set, ts, max(value) AS value,
         coalesce(array_to_string(list_transform(entries, lambda e: e.key || '=' || e.value), ','), '') AS series,
         coalesce(labels['instance'], '') AS instance, coalesce(labels['datname'], '') AS datname,
-        coalesce(labels['query_text'], '') AS query_text
+        coalesce(labels['query_text'], '') AS query_text, coalesce(labels['mode'], '') AS mode
     FROM (SELECT *, {_ENTRIES} AS entries FROM metric_samples WHERE isfinite(value) AND ({condition}))
     GROUP BY ALL
     """
@@ -41,7 +41,7 @@ def _instants(condition: str, step_s: int = 15) -> str:
 
 def _rates(condition: str, range_s: int, step_s: int = 15) -> str:
     return f"""
-    SELECT metric, label_set, series, instance, datname, query_text, eval_ts, {range_s} AS range_s,
+    SELECT metric, label_set, series, instance, datname, query_text, mode, eval_ts, {range_s} AS range_s,
         increase * (span + IF(increase > 0 AND opening >= 0, least(head, span * opening / increase), head) + tail)
             / span / {range_s} AS rate
     FROM (
@@ -49,7 +49,7 @@ def _rates(condition: str, range_s: int, step_s: int = 15) -> str:
             IF(10 * gaps * to_start >= 11 * span, span / gaps / 2, to_start) AS head,
             IF(10 * gaps * to_end >= 11 * span, span / gaps / 2, to_end) AS tail
         FROM (
-            SELECT metric, label_set, series, instance, datname, query_text, eval_ts, count(*) - 1 AS gaps,
+            SELECT metric, label_set, series, instance, datname, query_text, mode, eval_ts, count(*) - 1 AS gaps,
                 min(micros) AS to_start, {range_s}000000 - max(micros) AS to_end,
                 max(micros) - min(micros) AS span, arg_min(value, ts) AS opening,
                 arg_max(value, ts) - arg_min(value, ts) + sum(IF(value < earlier, earlier, 0)) AS increase
@@ -136,6 +136,11 @@ SELECT metric, series, range_s, eval_ts, rate
 FROM ({_rates(_IS_COUNTER, 60, 60)} UNION ALL {_rates(_IS_COUNTER, 300, 60)})
 """
 
+RATE_BY_LABEL = f"""
+SELECT mode AS label_value, eval_ts, count(*) AS series_count, sum(rate) AS rate_sum, avg(rate) AS rate_mean
+FROM ({_rates("metric = 'node_cpu_seconds_total'", 60)}) GROUP BY ALL
+"""
+
 COUNTER_RATE_BY_INSTANCE = f"""
 SELECT metric, instance, range_s, eval_ts, sum(rate) AS rate_sum
 FROM ({_rates(_IS_COUNTER, 60)} UNION ALL {_rates(_IS_COUNTER, 300)}) GROUP BY ALL

@@ -40,7 +40,8 @@ def statement_stats_to_samples(spark: SparkSession, data_dir: str, out_dir: str
     Rows are reduced to their greatest values while still wide, which shuffles a sixth as many.
     """
     values = {suffix: F.col(name).cast("double") for name, suffix in COUNTERS.items()} | {"query": F.lit(1.0)}
-    wide = read_feed(spark, data_dir, "statement_stats").groupBy(*STATEMENT, "ts").agg(
+    stats = read_feed(spark, data_dir, "statement_stats")
+    wide = stats.groupBy(*STATEMENT, "ts").agg(
         *(F.max(F.when(is_finite(value), value)).alias(STATEMENT_PREFIX + suffix) for suffix, value in values.items())
     )
     labels = F.map_from_arrays(
@@ -63,7 +64,8 @@ def statement_workload_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr(f"coalesce(sum(IF({name} < previous.{name}, {name}, {name} - previous.{name})), 0) AS {name}")
         for name in COUNTERS
     )
-    return _snapshots(spark, data_dir).groupBy("query_text").agg(*gains).selectExpr(
+    totals = _snapshots(spark, data_dir).groupBy("query_text").agg(*gains)
+    return totals.selectExpr(
         "query_text",
         "calls",
         "total_time",
@@ -92,6 +94,7 @@ def statement_cost_model(spark: SparkSession, data_dir: str, min_observations: i
 
 def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each statement's complete snapshots, with the one before in ``previous``."""
-    complete = read_feed(spark, data_dir, "statement_stats").dropna(subset=list(COUNTERS)).where(is_finite("total_time"))
+    stats = read_feed(spark, data_dir, "statement_stats")
+    complete = stats.dropna(subset=list(COUNTERS)).where(is_finite("total_time"))
     snapshots = complete.groupBy(*STATEMENT, "ts").agg(*(F.max(name).alias(name) for name in COUNTERS))
     return with_previous(snapshots, STATEMENT, ["ts"], instant_bucket("ts", SNAPSHOT_BUCKET_S))

@@ -4,13 +4,14 @@ import http.client
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -25,6 +26,15 @@ TIMEOUT_S = 10.0
 Transport = Callable[[dict, float], tuple[int, str | None]]
 
 
+def request_list(spark: SparkSession, urls: Sequence[str], repeat: int = 1, first_request_id: int = 0) -> DataFrame:
+    """The requests of one poller run that asks for each URL ``repeat`` times. Its first id names the run."""
+    return spark.range(len(urls) * repeat).select(
+        (F.col("id") + first_request_id).alias("request_id"),
+        F.lit(first_request_id).cast("bigint").alias("poll_run_id"),
+        F.get(F.lit(list(urls)), (F.col("id") % len(urls)).cast("int")).alias("url"),
+    )
+
+
 def http_get(request: dict, timeout_s: float) -> tuple[int, str]:
     """GET the request's ``url``. An error status is an answer like any other."""
     if not request["url"].lower().startswith(("http://", "https://")):

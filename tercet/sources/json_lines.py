@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tercet.functions.variants import as_object, field
+from tercet.operators.ordering import numbered
+
 
 def write_json_lines(documents: DataFrame, path: str) -> None:
     """Write ``{"_id": ..., "ingest_seq": ..., "doc": ...}`` per document to a folder that doesn't exist yet.
@@ -18,8 +21,24 @@ def write_json_lines(documents: DataFrame, path: str) -> None:
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """Scan such a folder without a fixed schema, giving ``ingest_seq``, ``doc_id`` and the variant ``json``."""
-    return spark.read.option("singleVariantColumn", "line").option("mode", "FAILFAST").json(path).select(
+    return _scan(spark, path).select(
         F.variant_get("line", "$.ingest_seq", "bigint").alias("ingest_seq"),
         F.variant_get("line", "$._id", "string").alias("doc_id"),
         F.variant_get("line", "$.doc", "variant").alias("json"),
     )
+
+
+def read_dump(spark: SparkSession, path: str) -> DataFrame:
+    """A document database's JSON-lines dump, one object with an ``_id`` per line, as collection rows.
+
+    Object ids rise with time, so the order of the ids stands for the order of insertion.
+    """
+    line = F.col("line")
+    doc_id = F.coalesce(field(line, "_id.$oid"), field(line, "_id")).cast("string")
+    rest = F.map_filter(as_object(line), lambda key, _: key != "_id")
+    documents = _scan(spark, path).select(doc_id.alias("doc_id"), F.to_json(rest).alias("doc"))
+    return numbered(documents, ["doc_id"], "ingest_seq").select("ingest_seq", "doc_id", "doc")
+
+
+def _scan(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.options(singleVariantColumn="line", mode="FAILFAST").json(path)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tercet.functions.labels import LABEL_SET, label
 from tercet.functions.times import MICROS
 from tercet.operators.loading import merge
-from tercet.operators.series import LOOKBACK_S, greatest_per_time, identified, rates, series_columns
+from tercet.operators.series import LOOKBACK_S, identified, rates, series_columns
 from tercet.plans.metrics import names, panels
 from tercet.plans.metrics.scrapes import TARGET_LABELS, ingest_scrapes, scrape_tables
 from tercet.plans.metrics.series import RATE_RANGES_S
@@ -28,7 +28,8 @@ def stream_scrape_ingest(
     store, quarantine = scrape_tables(spark, output_folder(spark, out_dir))
     scrapes = stream_feed(spark, data_dir, "scrapes", files_per_batch)
     run_stream(scrapes, lambda batch: ingest_scrapes(batch.rows, store, quarantine), store, interval_s)
-    return store.read().groupBy(*(label(name).alias(name) for name in TARGET_LABELS), "metric").agg(
+    per_target = store.read().groupBy(*(label(name).alias(name) for name in TARGET_LABELS), "metric")
+    return per_target.agg(
         F.count("*").alias("sample_count"),
         F.count_distinct(*LABEL_SET).alias("series_count"),
         F.max("ts").alias("last_ts"),

@@ -193,7 +193,8 @@ def _samples(rng):
     rows = []
     for metric, labels, per_second in series:
         for at, value in _readings(rng, per_second):
-            for reading in rng.choice([[value]] * 12 + [[value, value], [value, value - 1], [None], [nan], [inf, value]]):
+            faults = [[value, value], [value, value - 1], [None], [nan], [inf, value]]
+            for reading in rng.choice([[value]] * 12 + faults):
                 entries = [*labels.items(), *rng.choice([[], [], [("zone", None)]])]
                 rows.append((metric, rng.sample(entries, len(entries)), at, reading))
     return rows + rows[:1] * 3000
@@ -218,7 +219,8 @@ def _statement_stats(rng):
                 calls, hits = rng.randrange(5), rng.randrange(100)
                 others = (2 * calls, hits, 0) if instance == "dependent" else (rng.randrange(9), hits, rng.randrange(4))
                 gains = (calls, 0.5 * calls + 0.01 * hits + rng.random(), *others)
-                totals = [gain if rng.random() < 0.02 else total + gain for total, gain in zip(totals, gains, strict=True)]
+                kept = (0 if rng.random() < 0.02 else total for total in totals)
+                totals = [total + gain for total, gain in zip(kept, gains, strict=True)]
                 rows.append((at, instance, queryid, 1, text, *totals))
     faulty = [(*row[:5], 10**6, time, 1, 1, 1) for row, time in zip(rows, (None, nan, inf), strict=False)]
     disagreeing = [(*row[:5], row[5] + 1, 0.0, *row[7:]) for row in rows[:200:20]]

@@ -43,7 +43,8 @@ def test_latest_and_first_documents(spark, data_dir):
 
 def test_latest_documents_look_past_a_long_run_of_unreadable_rows(spark, tmp_path):
     rows = [(seq, "id", "{}" if seq in (3, 900) else "{") for seq in range(1000)]
-    assert tuples(collection.latest_documents(spark, write_feeds(tmp_path, position_docs=rows))) == [(1, "{}"), (2, "{}")]
+    feeds = write_feeds(tmp_path, position_docs=rows)
+    assert tuples(collection.latest_documents(spark, feeds)) == [(1, "{}"), (2, "{}")]
 
 
 def test_documents_by_type(spark, data_dir):
@@ -111,9 +112,8 @@ def test_collection_union(spark, data_dir, out_dir):
 
 
 def test_number_filters_with_and_without_an_index(spark, data_dir):
-    expected = [
-        (row["ingest_seq"], row["doc_id"], row["doc"], plain.numeric_latitude(row["json"])) for row in northern(data_dir)
-    ]
+    rows = northern(data_dir)
+    expected = [(row["ingest_seq"], row["doc_id"], row["doc"], plain.numeric_latitude(row["json"])) for row in rows]
     assert_rows(position_table.collection_path_index(spark, data_dir), expected, tolerance=0)
     assert_rows(stores.documents_above(spark, data_dir), [row[:3] for row in expected])
 
@@ -157,7 +157,8 @@ def test_store_benchmark(spark, data_dir, out_dir):
     }
     expected = []
     for store, (everything, aggregated, matches) in sizes.items():
-        expected += [("full_scan", store, 1, everything), ("aggregate", store, 1, aggregated), ("filter", store, 1, matches)]
+        once = {"full_scan": everything, "aggregate": aggregated, "filter": matches}
+        expected += [(test, store, 1, size) for test, size in once.items()]
         expected += [(test, store, run, matches) for test in (stores.NO_INDEX, stores.WITH_INDEX) for run in (1, 2, 3)]
     assert_rows(stores.store_benchmark(spark, data_dir, out_dir), expected)
     assert stored(spark, out_dir, "bench_runs").where("elapsed_ms > 0 AND plan_text <> ''").count() == 18

@@ -117,7 +117,8 @@ def test_every_value_of_any_document_is_visited(spark, documents):
     texts = [json.dumps(document) for document in documents]
     found = tuples(parsed(spark, texts).select(typed_paths(F.col("json"), F.col("doc"))))
     for text, (paths,) in zip(texts, found, strict=True):
-        assert sorted(paths) == sorted(f"{kind} {path}" for path, kind in plain.typed_paths(plain.parse(text)).elements())
+        expected = plain.typed_paths(plain.parse(text)).elements()
+        assert sorted(paths) == sorted(f"{kind} {path}" for path, kind in expected)
 
 
 @few_large_examples

@@ -14,6 +14,7 @@ from tercet.plans.benchmarks.profiles import RELATIONAL_TABLES, table_profile
 from tercet.plans.documents import database, imports, polling
 from tercet.sources import http, jdbc
 from tercet.sources.feeds import read_feed
+from tercet.sources.json_lines import read_dump
 from tests import brute_force as plain
 from tests.support import assert_rows, feed_rows, stopped_at, stored, tuples, write_feeds
 
@@ -56,7 +57,11 @@ def test_the_batch_size_caps_rows_per_file(spark, feeds):
 
 @pytest.mark.parametrize(
     ("options", "error"),
-    [({"where": "json = = 1"}, "unreadable"), ({"where": "no_column > 1"}, "unreadable"), ({"strict": True}, "invalid")],
+    [
+        ({"where": "json = = 1"}, "unreadable"),
+        ({"where": "no_column > 1"}, "unreadable"),
+        ({"strict": True}, "invalid"),
+    ],
 )
 def test_a_refused_import_leaves_the_table_alone(spark, feeds, out_dir, options, error):
     imports.position_import(spark, feeds, out_dir)
@@ -96,8 +101,8 @@ def test_every_request_lands_once_whatever_happens_to_it(spark, out_dir):
         return int(request["url"]), f"waited up to {timeout_s} s"
 
     def land(*urls):
-        requests = spark.createDataFrame([(number, 1, url) for number, url in enumerate(urls)], ["request_id", "poll_run_id", "url"])
-        return polling.land_responses(requests, out_dir, transport).select("request_id", "http_status", "failure", "body")
+        landed = polling.land_responses(http.request_list(spark, urls), out_dir, transport)
+        return landed.select("request_id", "http_status", "failure", "body")
 
     land("200", "slow", "gone")
     body = "waited up to 10.0 s"
@@ -105,6 +110,18 @@ def test_every_request_lands_once_whatever_happens_to_it(spark, out_dir):
     assert_rows(land("404", "404", "404", "503"), expected)
 
 
+def test_a_poller_run_repeats_its_urls_in_turn(spark):
+    requests = http.request_list(spark, ["a", "b"], repeat=2, first_request_id=10)
+    assert tuples(requests) == [(10, 10, "a"), (11, 10, "b"), (12, 10, "a"), (13, 10, "b")]
+
+
+def test_a_dump_becomes_a_collection_in_the_order_of_its_ids(spark, tmp_path):
+    lines = ['{"_id": {"$oid": "0b"}, "n": null}', "", '{"_id": "0a", "inner": {"_id": 1}}', '{"_id": 7}']
+    (tmp_path / "dump.json").write_text("\n".join(lines))
+    expected = [(1, "0a", '{"inner":{"_id":1}}'), (2, "0b", '{"n":null}'), (3, "7", "{}")]
+    assert_rows(read_dump(spark, str(tmp_path)), expected)
+
+
 def test_http_get_returns_error_statuses_and_refuses_other_schemes():
     error = urllib.error.HTTPError("https://a.example", 503, "busy", None, io.BytesIO("réessayez".encode()))
     with mock.patch.object(urllib.request, "urlopen", side_effect=error) as urlopen:

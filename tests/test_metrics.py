@@ -96,7 +96,8 @@ def test_scrapes_to_dashboard_after_a_stop_between_stages(spark, sample_dir, tmp
 
 def test_refreshing_a_range_after_late_samples_equals_one_full_run(spark, sample_dir, tmp_path, out_dir):
     start, last_late = MIDNIGHT - timedelta(minutes=2), MIDNIGHT + timedelta(minutes=1)
-    on_time = [tuple(row.values()) for row in feed_rows(sample_dir, "metric_samples") if not start <= row["ts"] <= last_late]
+    samples = feed_rows(sample_dir, "metric_samples")
+    on_time = [tuple(row.values()) for row in samples if not start <= row["ts"] <= last_late]
     dashboard.dashboard_refresh(spark, write_feeds(tmp_path, metric_samples=on_time), out_dir)
     end = last_late + timedelta(minutes=5)
     refreshed = dashboard.dashboard_refresh(spark, sample_dir, out_dir, start=start.isoformat(), end=end.isoformat())

@@ -29,7 +29,12 @@ def test_enrolments_are_never_paired_with_courses(spark, sample_dir):
 
 @pytest.mark.parametrize(
     "job",
-    [positions.flatten_positions, collection.documents_match, collection.document_path_census, polling.poll_outcome_report],
+    [
+        positions.flatten_positions,
+        collection.documents_match,
+        collection.document_path_census,
+        polling.poll_outcome_report,
+    ],
     ids=job_name,
 )
 def test_json_is_parsed_once_and_inside_the_jvm(spark, sample_dir, job):

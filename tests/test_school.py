@@ -90,13 +90,15 @@ def test_the_report_suite_replaces_its_output_and_logs_times(spark, sample_dir,
 def test_a_constrained_load_can_be_rerun_after_a_stop(spark, awkward_dir, out_dir):
     with stopped_at("enrolments_rejects"):
         loads.school_constrained_load(spark, awkward_dir, out_dir)
-    assert_matches_sql(loads.school_constrained_load(spark, awkward_dir, out_dir), awkward_dir, sql.SCHOOL_CONSTRAINED_LOAD)
+    outcomes = loads.school_constrained_load(spark, awkward_dir, out_dir)
+    assert_matches_sql(outcomes, awkward_dir, sql.SCHOOL_CONSTRAINED_LOAD)
 
 
 def test_a_later_load_cannot_change_a_stored_key(spark, tmp_path, out_dir):
+    others = {"students": [(1, None, None)], "courses": [], "connection_logs": []}
     for status in (False, True):
-        feeds = {"students": [(1, None, None)], "courses": [], "connection_logs": [], "enrolments": [(CUTOFF, 1, status)]}
-        loads.school_constrained_load(spark, write_feeds(tmp_path / str(status), **feeds), out_dir)
+        feeds = write_feeds(tmp_path / str(status), enrolments=[(CUTOFF, 1, status)], **others)
+        loads.school_constrained_load(spark, feeds, out_dir)
     assert_rows(stored(spark, out_dir, "enrolments"), [(CUTOFF, 1, False)])
     assert_rows(stored(spark, out_dir, "enrolments_rejects"), [(CUTOFF, 1, True, "duplicate_key", 1)])
 
@@ -149,7 +151,8 @@ def test_course_families(spark, data_dir):
         audiences[course].add(student)
     nearest, families = {}, {course: {course} for course in audiences}
     for course, own in audiences.items():
-        alike = [(-len(own & its) / len(own | its), other) for other, its in audiences.items() if other != course and own & its]
+        overlapping = {other: its for other, its in audiences.items() if other != course and own & its}
+        alike = [(-len(own & its) / len(own | its), other) for other, its in overlapping.items()]
         nearest[course] = min(alike)[1] if alike else None
         if alike:
             family = families[course] | families[nearest[course]]
@@ -196,7 +199,8 @@ def test_enrolment_status_model(spark, data_dir, out_dir):
         loss = -np.mean([math.log(chance if status else 1 - chance) for *_, status, chance in scored])
         constant_loss = -np.mean([math.log(share if status else 1 - share) for *_, status, _ in scored])
         assert loss <= 0.9 * constant_loss
-        assert_rows(stored(spark, out_dir, "status_model_report").drop("model_path"), [(len(scored), loss, constant_loss)])
+        report = stored(spark, out_dir, "status_model_report")
+        assert_rows(report.drop("model_path"), [(len(scored), loss, constant_loss)])
 
     examples = status_model.build_examples(*read_feeds(spark, data_dir, "enrolments", "connection_logs"))
     rescored = tuples(status_model.score_examples(status_model.load_status_model(spark, out_dir), examples))

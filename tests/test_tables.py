@@ -48,7 +48,8 @@ def test_append_replace_and_drop(spark, table, rows):
 
 def test_unfinished_writes_stay_invisible(spark, table, rows):
     table.append(rows((1, 1, 1)))
-    failing = spark.range(0, 100, 1, 4).selectExpr("id AS key", "IF(id = 99, raise_error('lost'), id) AS amount", "1 part")
+    amount = "IF(id = 99, raise_error('lost'), id) AS amount"
+    failing = spark.range(0, 100, 1, 4).selectExpr("id AS key", amount, "1 AS part")
     with pytest.raises(Exception, match="lost"):
         table.replace(failing)
     with stopped_at("out"):
