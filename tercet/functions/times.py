@@ -24,9 +24,8 @@ def wall_time(text: str) -> Column:
     return F.lit(datetime.fromisoformat(text).isoformat()).cast("timestamp_ntz")
 
 
-def instant(text: str) -> Column:
-    """An instant literal from ISO text, in UTC unless the text has an offset."""
-    moment = datetime.fromisoformat(text)
+def instant(moment: datetime) -> Column:
+    """An instant literal; a datetime without a zone is in UTC."""
     return F.lit(moment.replace(tzinfo=moment.tzinfo or UTC).isoformat()).cast("timestamp")
 
 

@@ -1,7 +1,9 @@
 """The same questions put to the document collection and to the position table."""
 
+import io
 import time
 import uuid
+from contextlib import redirect_stdout
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -103,7 +105,9 @@ def timed_run(result: DataFrame) -> tuple[float, int, str]:
     started = time.perf_counter()
     result.observe(size, F.count("*").alias("rows")).write.format("noop").mode("append").save()
     elapsed_ms = (time.perf_counter() - started) * 1000
-    return elapsed_ms, size.get["rows"], result._jdf.queryExecution().simpleString()
+    with redirect_stdout(io.StringIO()) as plan:
+        result.explain()
+    return elapsed_ms, size.get["rows"], plan.getvalue()
 
 
 def store_parity(spark: SparkSession, data_dir: str) -> DataFrame:

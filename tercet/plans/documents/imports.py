@@ -110,8 +110,8 @@ def import_documents(
 ) -> ImportReport:
     """Insert each new id's first valid document, and quarantine the invalid ones with their reason.
 
-    ``parsed`` holds collection rows with their ``json``. ``drop`` discards the table's rows in the same
-    commit that adds the new ones. ``strict`` raises ``InvalidDocuments`` before anything is written. An
+    ``parsed`` holds collection rows with their ``json``. ``drop`` drops and recreates the table, in the same
+    commit that adds the new rows. ``strict`` raises ``InvalidDocuments`` before anything is written. An
     import can be repeated, also after a stop.
     """
     with cached(flatten(parsed)) as flattened:
@@ -122,8 +122,8 @@ def import_documents(
             raise InvalidDocuments(f"{rejected} invalid documents, such as {example.id}: {example.reject_reason}")
         inserted, _ = run_together(
             target.spark,
-            lambda: (target.replace(rows) if drop else insert_absent(target, rows, ["id"])).count(),
-            lambda: quarantine.replace(rejects) if drop else insert_absent(quarantine, rejects, ["ingest_seq"]),
+            lambda: (target.recreate(rows) if drop else insert_absent(target, rows, ["id"])).count(),
+            lambda: quarantine.recreate(rejects) if drop else insert_absent(quarantine, rejects, ["ingest_seq"]),
         )
     report = ImportReport(offered, rejected, inserted)
     log.info("%s: %d rows attempted, %d inserted, %d rejected", target.path, report.attempted, inserted, rejected)

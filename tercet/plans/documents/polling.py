@@ -18,6 +18,7 @@ from tercet.sources.tables import Table, publish
 from tercet.sources.workspace import output_folder
 
 # Which response a polled document came from, and its place there from 1. Null for other documents.
+ORIGIN = ("request_id", "item_no")
 ORIGIN_SCHEMA = "request_id bigint, item_no int"
 COLLECTION_SCHEMA = f"{ORIGIN_SCHEMA}, {SCHEMAS['position_docs']}"
 FAILURES_SCHEMA = f"{SCHEMAS['api_responses']}, outcome string"
@@ -128,10 +129,14 @@ def append_responses(responses: DataFrame, collection: Table, failures: Table) -
 
 def new_documents(judged: DataFrame, collection: DataFrame) -> DataFrame:
     """Collection rows for the responses that a collection lacks, numbered on from its last row."""
-    last_seq = collection.agg(F.max("ingest_seq")).first()[0] or 0
     unseen = absent_from(judged, collection.where("item_no = 1"), ["request_id"])
-    documents = numbered(split_documents(unseen), ["request_id", "item_no"], "ingest_seq", start=last_seq + 1)
-    return documents.withColumn("doc_id", document_id("ingest_seq", "request_id", "item_no"))
+    documents = numbered(split_documents(unseen), ORIGIN, "ingest_seq", start=last_ingest_seq(collection) + 1)
+    return documents.withColumn("doc_id", document_id("ingest_seq", *ORIGIN))
+
+
+def last_ingest_seq(collection: DataFrame) -> int:
+    """The greatest sequence number in a collection, or 0 if it is empty."""
+    return collection.agg(F.max("ingest_seq")).first()[0] or 0
 
 
 def with_outcome(responses: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tercet.functions.times import wall_time_bucket
+from tercet.functions.times import HOUR_S, wall_time_bucket
 from tercet.functions.variants import as_number
 from tercet.operators.documents import at, with_json
 from tercet.operators.frames import computed_once
@@ -13,8 +13,6 @@ from tercet.plans.documents.positions import LATITUDE
 from tercet.sources.feeds import read_feed
 from tercet.sources.workspace import output_folder
 
-GAP_BUCKET_S = 600
-
 
 def position_table_index(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, column: str = "latitude", threshold: float = 0.0
@@ -38,7 +36,7 @@ def collection_path_index(
 def position_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each day's longest stretch without a position reading; a gap belongs to the day it starts on."""
     times = read_feed(spark, data_dir, "position_rows").select("ts").dropna().distinct()
-    pairs = with_previous(times, [], ["ts"], wall_time_bucket(F.col("ts"), GAP_BUCKET_S))
+    pairs = with_previous(times, [], ["ts"], wall_time_bucket(F.col("ts"), HOUR_S))
     longest_first = F.expr("struct(previous.ts - ts AS minus_length, previous.ts AS gap_start, ts AS gap_end)")
     days = pairs.where("previous IS NOT NULL").groupBy(F.to_date("previous.ts").alias("day")).agg(
         F.count("*").alias("gap_count"), F.min(longest_first).alias("gap")

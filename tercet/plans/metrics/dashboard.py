@@ -1,14 +1,16 @@
 """Publishing all panels as one stored table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tercet.functions.times import MICROS, instant, utc_day
+from tercet.functions.times import instant, utc_day
 from tercet.operators.loading import replace_where
 from tercet.operators.series import STEP_S, greatest_per_time
 from tercet.plans.metrics.panels import PANELS, panel_inputs, panel_lines
 from tercet.plans.metrics.scrapes import ingest_scrapes, scrape_tables
-from tercet.sources.feeds import read_feed
+from tercet.sources.feeds import open_feed, read_feed
 from tercet.sources.tables import Table
 from tercet.sources.workspace import output_folder
 
@@ -28,7 +30,7 @@ def dashboard_refresh(
     With ``start`` or ``end`` (ISO times, UTC by default), only the steps from start up to but excluding end
     are recomputed and replaced, from just the samples that can reach them.
     """
-    samples = read_feed(spark, data_dir, "metric_samples")
+    samples = open_feed(spark, data_dir, "metric_samples")
     return refresh_dashboard(samples, output_folder(spark, out_dir), step_s, start, end)
 
 
@@ -50,18 +52,25 @@ def refresh_dashboard(
 ) -> DataFrame:
     """Replace the dashboard table's steps in [start, end) in one commit, and return the whole table."""
     table = Table(samples.sparkSession, f"{out_dir}/dashboard", DASHBOARD_SCHEMA, "day", sort_by=["panel", "eval_ts"])
-    in_range = F.lit(True)
-    if start:
-        reach = max(panel.reach_s for panel in PANELS) * MICROS
-        samples = samples.where(F.col("ts") > F.timestamp_micros(F.unix_micros(instant(start)) - reach))
-        in_range &= F.col("eval_ts") >= instant(start)
-    if end:
-        samples = samples.where(F.col("ts") < instant(end))
-        in_range &= F.col("eval_ts") < instant(end)
-    lines = panel_lines(greatest_per_time(panel_inputs(samples, PANELS)), PANELS, step_s)
+    first, last = (datetime.fromisoformat(time) if time else None for time in (start, end))
+    reach = timedelta(seconds=max(panel.reach_s for panel in PANELS))
+    needed = samples.where(_between(samples, "ts", first and first - reach, last))
+    lines = panel_lines(greatest_per_time(panel_inputs(needed, PANELS)), PANELS, step_s)
     rows = lines.drop("rank_no").withColumn("day", utc_day("eval_ts"))
     if start or end:
-        replace_where(table, rows, in_range)
+        replace_where(table, rows, _between(rows, "eval_ts", first, last))
     else:
         table.replace(rows)
     return table.read().drop("day")
+
+
+def _between(rows: DataFrame, time: str, start: datetime | None, end: datetime | None) -> Column:
+    """Whether a time lies in [start, end). Where rows have a ``day``, the test also prunes those partitions."""
+    inside, on_day = F.lit(True), F.lit(True)
+    if start:
+        inside &= F.col(time) >= instant(start)
+        on_day &= F.col("day") >= utc_day(instant(start))
+    if end:
+        inside &= F.col(time) < instant(end)
+        on_day &= F.col("day") <= utc_day(instant(end))
+    return inside & on_day if "day" in rows.columns else inside

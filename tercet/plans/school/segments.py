@@ -31,9 +31,10 @@ def student_activity_segments(
     in_order = means.agg(F.sort_array(F.collect_list(F.struct("first_id", "cluster", "centre"))).alias("all"))
     numbered = in_order.select(F.posexplode("all")).selectExpr("pos + 1 AS segment", "col.cluster", "col.centre")
     centres = publish(numbered, f"{output_folder(spark, out_dir)}/segment_centres")
+    distance = F.sqrt(_squared_distance([f"element_at(centre, {month})" for month in MONTHS]))
     # There is one centre per segment, however many students there are.
     return assigned.join(F.broadcast(centres), "cluster").select(
-        "student_id", "connection_count", "segment", F.sqrt(_squared_distance(F.col("centre"))).alias("distance")
+        "student_id", "connection_count", "segment", distance.alias("distance")
     )
 
 
@@ -73,9 +74,10 @@ def _nearest(centres: Centres) -> Column:
 
 
 def _squared_distances(centres: Centres) -> Column:
-    return F.transform(F.lit(list(centres)).cast("array<array<double>>"), _squared_distance)
+    distances = (_squared_distance([f"{mean!r}D" for mean in centre]) for centre in centres)
+    return F.array(*distances).cast("array<double>")
 
 
-def _squared_distance(centre: Column) -> Column:
-    squares = F.zip_with("profile", centre, lambda share, mean: (share - mean) * (share - mean))
-    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+def _squared_distance(centre: Sequence[str]) -> Column:
+    """From ``profile`` to a centre given as SQL terms. Spelt out, unlike a lambda, it is compiled."""
+    return F.expr(" + ".join(f"(profile[{at}] - {mean}) * (profile[{at}] - {mean})" for at, mean in enumerate(centre)))

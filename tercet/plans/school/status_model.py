@@ -4,7 +4,7 @@ import logging
 import uuid
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -87,10 +87,14 @@ def build_examples(enrolments: DataFrame, logs: DataFrame) -> DataFrame:
 
 
 def score_examples(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
-    """The examples with the ``probability``, strictly between 0 and 1, that each is active."""
-    predicted = model.transform(examples.withColumn("features", array_to_vector("features")))
-    probability = _inside_margins(vector_to_array("probability")[1])
-    return predicted.select("student_id", "enrolled_at", "status", probability.alias("probability"))
+    """The examples with the ``probability``, strictly between 0 and 1, that each is active.
+
+    The coefficients are applied as an expression. ``model.transform`` would ship the training summary with
+    every task, which fails in a session that has used an ``Observation``.
+    """
+    terms = (F.col("features")[at] * float(weight) for at, weight in enumerate(model.coefficients.toArray()))
+    probability = _inside_margins(1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))
+    return examples.select("student_id", "enrolled_at", "status", probability.alias("probability"))
 
 
 def _features() -> list[Column]:

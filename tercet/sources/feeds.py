@@ -5,7 +5,6 @@ the stored table ``<data_dir>/<name>``, so one job's output folder can be the ne
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tercet.sources.files import Folder
 from tercet.sources.tables import open_table
@@ -44,11 +43,18 @@ def has_feed(spark: SparkSession, data_dir: str, name: str) -> bool:
     return folder.exists(f"{name}.parquet") or folder.exists(name)
 
 
-def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A whole feed, with its declared schema."""
+def open_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A whole feed. A stored table keeps its further columns, so that filters can prune its partitions."""
     if Folder(spark, data_dir).exists(f"{name}.parquet"):
         return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    return open_table(spark, f"{data_dir}/{name}").read().select(StructType.fromDDL(SCHEMAS[name]).names)
+    if not has_feed(spark, data_dir, name):
+        raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor a stored table {name}")
+    return open_table(spark, f"{data_dir}/{name}").read()
+
+
+def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A whole feed, with exactly its declared columns."""
+    return open_feed(spark, data_dir, name).select([column.split()[0] for column in SCHEMAS[name].split(", ")])
 
 
 def read_feeds(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

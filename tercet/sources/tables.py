@@ -54,7 +54,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table was created and not dropped since."""
-        return self._manifest() is not None
+        return self._stored_manifest() is not None
 
     def is_blank(self) -> bool:
         """Whether the table has no files. This runs no Spark job."""
@@ -68,12 +68,19 @@ class Table:
     def create(self, initial_rows: DataFrame | None = None) -> "Table":
         """Create the table unless it exists, empty or as a copy of ``initial_rows``."""
         if not self.exists():
-            self._publish(self._describe([] if initial_rows is None else self._write_files(initial_rows)))
+            self.recreate(initial_rows)
         return self
 
+    def recreate(self, rows: DataFrame | None = None) -> DataFrame:
+        """Drop whatever table is there and create this one in the same commit; return its rows as stored."""
+        self._catch_up()
+        folders = [] if rows is None else self._write_files(rows)
+        self._publish(self._describe(folders))
+        return self._scan(folders)
+
     def drop(self) -> None:
         """Forget the table and its schema, if it exists."""
-        if self._stored_manifest() is not None:
+        if self.exists():
             self._publish(None)
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
@@ -148,9 +155,12 @@ class Table:
         layout = {"schema": self.schema.simpleString(), "partition_by": self.partition_by}
         return {"layout": layout, "token": token, "folders": folders}
 
-    def _stored_manifest(self) -> dict | None:
+    def _catch_up(self) -> None:
         while self._folder.exists(_manifest_name(self._version + 1)):
             self._version += 1
+
+    def _stored_manifest(self) -> dict | None:
+        self._catch_up()
         return _read_manifest(self._folder, self._version)
 
     def _manifest(self) -> dict | None:
@@ -161,6 +171,7 @@ class Table:
 
     def _publish(self, manifest: dict | None) -> None:
         self._folder.publish_text(_manifest_name(self._version + 1), json.dumps(manifest))
+        self._version += 1
 
 
 def open_table(spark: SparkSession, path: str) -> Table:
@@ -174,7 +185,7 @@ def open_table(spark: SparkSession, path: str) -> Table:
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Store a job's result in place of any earlier one, and return it as stored."""
-    return Table(rows.sparkSession, path, rows.schema).replace(rows)
+    return Table(rows.sparkSession, path, rows.schema).recreate(rows)
 
 
 def _manifest_name(version: int) -> str:

@@ -9,8 +9,10 @@ from tercet.operators.loading import absent_from, partitions_of
 from tercet.operators.ordering import numbered
 from tercet.plans.documents.imports import REJECTS_SCHEMA
 from tercet.plans.documents.polling import (
+    ORIGIN,
     collection_tables,
     document_id,
+    last_ingest_seq,
     split_documents,
     unusable,
     with_message,
@@ -22,9 +24,6 @@ from tercet.sources.tables import Table
 from tercet.sources.workspace import output_folder
 from tercet.streaming.runner import MicroBatch, run_stream
 
-# Each micro-batch numbers its documents within a range of its own, so it need not read the collection.
-SEQS_PER_BATCH = 2**36
-
 # A streamed position remembers its document, and the micro-batch that first brought its id.
 POSITIONS_SCHEMA = f"{SCHEMAS['position_rows']}, ingest_seq bigint, load_no bigint"
 EARLIER_LOADS = -1
@@ -43,16 +42,18 @@ def stream_poll_ingest(
     place in its response, so neither restarts nor the cut into batches change them.
     """
     collection, failures = collection_tables(spark, output_folder(spark, out_dir))
+    last_seq = last_ingest_seq(collection.read())
 
     def store(batch: MicroBatch) -> None:
+        nonlocal last_seq
         with cached(with_outcome(batch.rows)) as judged:
-            origin = ["request_id", "item_no"]
-            documents = numbered(split_documents(judged), origin, "ingest_seq", batch.number * SEQS_PER_BATCH + 1)
-            run_together(
+            documents = numbered(split_documents(judged), ORIGIN, "ingest_seq", start=last_seq + 1)
+            added, _ = run_together(
                 spark,
-                lambda: collection.append(documents.withColumn("doc_id", document_id(*origin)), batch.token),
+                lambda: collection.append(documents.withColumn("doc_id", document_id(*ORIGIN)), batch.token).count(),
                 lambda: failures.append(unusable(judged), batch.token),
             )
+        last_seq += added
 
     run_stream(stream_feed(spark, data_dir, "api_responses", files_per_batch), store, collection, interval_s)
     return with_message(collection.read().drop("ingest_seq"))

@@ -104,6 +104,15 @@ def test_refreshing_a_range_after_late_samples_equals_one_full_run(spark, sample
     assert_matches_sql(refreshed, sample_dir, sql.DASHBOARD)
 
 
+def test_a_range_refresh_from_the_sample_store_reads_only_its_days(spark, awkward_dir, tmp_path, out_dir):
+    store.sample_store_merge(spark, awkward_dir, str(tmp_path), deliveries=1)
+    for file in tmp_path.glob("metric_samples/*/day=2025-11-30/*.parquet"):
+        file.write_text("deliberately unreadable, made up for the test")
+    start = MIDNIGHT + timedelta(minutes=5)
+    refreshed = dashboard.dashboard_refresh(spark, str(tmp_path), out_dir, start=start.isoformat())
+    assert_matches_sql(refreshed, awkward_dir, f"FROM ({sql.DASHBOARD}) WHERE eval_ts >= '{start}'")
+
+
 def test_a_delivery_leaves_other_days_alone_and_can_be_replayed(spark, out_dir):
     table, quarantine = store.sample_store(spark, out_dir), store.sample_store(spark, out_dir, "rejects")
     eve = MIDNIGHT - timedelta(microseconds=1)

@@ -8,6 +8,7 @@ from datetime import datetime
 import numpy as np
 import pytest
 
+from tercet.plans.benchmarks.stores import timed_run
 from tercet.plans.school import courses, engagement, generation, loads, reports, segments, sql, status_model
 from tercet.sources.feeds import read_feeds
 from tests.support import assert_matches_sql, assert_rows, feed_rows, run_sql, stopped_at, stored, tuples, write_feeds
@@ -207,6 +208,11 @@ def test_enrolment_status_model(spark, data_dir, out_dir):
     assert_rows([row for row in rescored if row[1] >= CUTOFF], scored)
 
 
+def test_the_status_model_runs_in_a_session_that_has_timed_queries(spark, awkward_dir):
+    timed_run(spark.range(1))
+    assert status_model.enrolment_status_model(spark, awkward_dir).collect()
+
+
 def test_a_score_ignores_everything_from_its_own_time_on(spark, sample_dir, tmp_path):
     scored = tuples(status_model.enrolment_status_model(spark, sample_dir).drop("status"))
     moment = sorted(at for _, at, _ in scored)[len(scored) // 2]

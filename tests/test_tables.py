@@ -73,10 +73,26 @@ def test_unused_folders_are_listed_but_kept(table, rows):
     assert not any(unused in file for file in table.read().inputFiles())
 
 
-def test_another_schema_is_refused(spark, table):
+def test_another_schema_is_refused_until_the_table_is_recreated(spark, table):
+    other = Table(spark, table.path, "id string")
     table.create()
     with pytest.raises(ValueError, match="holds"):
-        Table(spark, table.path, "key string").read()
+        Table(spark, table.path, "id string").read()
+    other.recreate(spark.range(1))
+    assert_rows(open_table(spark, table.path).read(), [("0",)])
+
+
+def test_a_writer_that_was_overtaken_fails_instead_of_losing_rows(spark, table, rows, monkeypatch):
+    write_files = table._write_files
+
+    def overtaken(frame):
+        Table(spark, table.path, SCHEMA, table.partition_by).append(rows((1, 1, 1)))
+        return write_files(frame)
+
+    monkeypatch.setattr(table, "_write_files", overtaken)
+    with pytest.raises(FileExistsError):
+        table.append(rows((2, 2, 2)))
+    assert_rows(table.read(), [(1, 1, 1)])
 
 
 def test_insert_absent_never_updates(table, rows):
