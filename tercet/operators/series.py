@@ -125,21 +125,21 @@ def extrapolated(summaries: DataFrame) -> DataFrame:
     measured = summaries.where("point_count >= 2").selectExpr(
         "*",
         "last_value - first_value + lost_in_resets AS _increase",
-        "last_at - first_at AS _span",
-        "CAST(point_count - 1 AS BIGINT) AS _gaps",
+        "(last_at - first_at) / 1e6 AS _span",
+        "(11 * (last_at - first_at) - 1) DIV (10L * (point_count - 1)) AS _longest_near_edge",
         f"first_at - (end_at - range_s * {MICROS}L) AS _to_start",
         "end_at - last_at AS _to_end",
     )
     stretched = measured.selectExpr(
         "*",
-        "IF(_to_start > (11 * _span - 1) DIV (10 * _gaps), _span / _gaps / 2, _to_start) AS _head",
-        "IF(_to_end > (11 * _span - 1) DIV (10 * _gaps), _span / _gaps / 2, _to_end) AS _tail",
-        "IF(_increase > 0 AND first_value >= 0, _span * (first_value / _increase), NULL) AS _to_zero",
+        "IF(_to_start <= _longest_near_edge, _to_start / 1e6, _span / (point_count - 1) / 2) AS _head",
+        "IF(_to_end <= _longest_near_edge, _to_end / 1e6, _span / (point_count - 1) / 2) AS _tail",
+        "IF(_increase > 0 AND first_value >= 0, _span * first_value / _increase, NULL) AS _to_zero",
     )
     return stretched.selectExpr(
         "*",
         "timestamp_micros(end_at) AS eval_ts",
-        "_increase * ((_span + least(_head, _to_zero) + _tail) / _span) / range_s AS value",
+        "_increase * (_span + least(_head, _to_zero) + _tail) / _span / range_s AS value",
     )
 
 

@@ -1,5 +1,7 @@
 """Summaries of the timing log. A run that was logged twice counts once, and a failed run has no time."""
 
+import sys
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from tercet.plans.benchmarks.stores import DOCUMENT, NO_INDEX, RELATIONAL, WITH_
 from tercet.sources.feeds import read_feed
 from tercet.sources.workspace import checkpoint
 
+STORES = (DOCUMENT, RELATIONAL)
+
 PERCENTILES = (50, 95, 99)
 # An estimated percentile is at most one part in this many of the runs away from the true one.
 PERCENTILE_ACCURACY = 10_000
@@ -30,11 +34,14 @@ def benchmark_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     runs = _runs(spark, data_dir)
     means = runs.groupBy("session_id", "test_name").agg(
-        *(F.coalesce(_mean_where("store", store), F.lit(0.0)).alias(f"{store}_ms") for store in (DOCUMENT, RELATIONAL))
+        *(F.coalesce(_mean_where("store", store), F.lit(0.0)).alias(f"{store}_ms") for store in STORES),
+        F.count_if(F.col("store").isin(*STORES) & F.isnotnull("elapsed_ms")).alias("times"),
     )
     ratio = F.expr("IF(relational_ms > 0, document_ms / relational_ms, 0)")
-    winner = F.when(F.col("relational_ms") < F.col("document_ms"), RELATIONAL).otherwise(DOCUMENT)
-    return means.withColumns({"ratio": ratio, "ratio_text": two_decimals(ratio, "x"), "winner": winner})
+    # Equal times summed in different orders can differ in the last bit, which must not decide a tie.
+    rounding = F.greatest(F.col("times") - 2, F.lit(0)) * sys.float_info.epsilon * F.abs("document_ms")
+    winner = F.when(F.col("relational_ms") < F.col("document_ms") - rounding, RELATIONAL).otherwise(DOCUMENT)
+    return means.withColumns({"ratio": ratio, "ratio_text": two_decimals(ratio, "x"), "winner": winner}).drop("times")
 
 
 def benchmark_index_effect(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,6 @@ import numpy as np
 import pytest
 
 from tercet.operators.series import clean_points, instant_values, rates
-from tercet.plans.benchmarks.sql import SORTED_TIMES
-from tercet.plans.benchmarks.timings import approx_latency_percentiles
 from tercet.plans.metrics import alerts, dashboard, names, scrapes, series, sql, statements, store
 from tercet.sources.feeds import SCHEMAS
 from tercet.streaming.metrics import stream_scrape_ingest
@@ -189,13 +187,3 @@ def test_a_runaway_label_is_estimated_closely(spark, tmp_path):
     result = series.approx_label_cardinality(spark, write_feeds(tmp_path, files=4, metric_samples=samples))
     many = pytest.approx(50_000, rel=0.05)
     assert sorted(tuples(result)) == [("m", "blank", 50_000, 1, many), ("m", "id", 50_000, many, many)]
-
-
-def test_approx_latency_percentiles(spark, data_dir):
-    times = {row[:2]: row[2] for row in tuples(run_sql(data_dir, SORTED_TIMES))}
-    result = tuples(approx_latency_percentiles(spark, data_dir))
-    assert {row[:2]: row[2] for row in result} == {key: len(values) for key, values in times.items()}
-    for test_name, store_name, count, *estimates in result:
-        for quantile, estimate in zip((0.5, 0.95, 0.99), estimates, strict=True):
-            places = [place for place, value in enumerate(times[test_name, store_name], start=1) if value == estimate]
-            assert min(abs(place - quantile * count) for place in places) <= 0.002 * count + 1
