@@ -4,6 +4,7 @@
 Draws with different seeds are independent.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -25,7 +26,8 @@ def rounded_between(draw: Column, low: int, high: int) -> Column:
 
 def word_at(words: Sequence[str], position: Column) -> Column:
     """The word at a position counted from 1, or null outside the list."""
-    return F.get(F.lit(list(words)), (position - 1).cast("int"))
+    # One JSON literal, folded to a constant, spares a call into the JVM for every word.
+    return F.get(F.from_json(F.lit(json.dumps(list(words))), "array<string>"), (position - 1).cast("int"))
 
 
 def pick(words: Sequence[str], draw: Column, null_share: float = 0.0) -> Column:

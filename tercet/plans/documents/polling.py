@@ -1,5 +1,7 @@
 """From requests to a JSON service, through their landed responses, to the document collection."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from tercet.operators.ordering import numbered
 from tercet.plans.documents.imports import REJECTS_SCHEMA, import_documents
 from tercet.plans.documents.positions import MESSAGE
 from tercet.sources.feeds import SCHEMAS, has_feed, read_feed
-from tercet.sources.http import TIMEOUT_S, Transport, fetch_all, http_get
+from tercet.sources.http import TIMEOUT_S, Transport, fetch_all, http_get, request_list
 from tercet.sources.tables import Table, publish
 from tercet.sources.workspace import output_folder
 
@@ -25,22 +27,37 @@ FAILURES_SCHEMA = f"{SCHEMAS['api_responses']}, outcome string"
 
 
 def api_fetch_landing(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, timeout_s: float = TIMEOUT_S
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    urls: Sequence[str] = (),
+    repeat: int = 1,
+    timeout_s: float = TIMEOUT_S,
 ) -> DataFrame:
-    """Send every request listed in the response log again, and land each answer or failure once.
+    """Request every listed URL and land each answer or failure once, going on after failed requests.
 
-    Returns how each request ended. The landing table also holds when it was sent and how long it took.
+    The list is that of the ``api_responses`` feed, and a rerun sends only the requests that haven't landed.
+    Given ``urls``, a new poller run asks for each of them ``repeat`` times instead. Returns how each request
+    ended; the landing table also holds when it was sent and how long it took.
     """
-    requests = read_feed(spark, data_dir, "api_responses").select("request_id", "poll_run_id", "url")
-    landed = land_responses(requests, f"{output_folder(spark, out_dir)}/api_responses", timeout_s=timeout_s)
-    return landed.drop("requested_at", "elapsed_ms")
+    landing = landing_table(spark, output_folder(spark, out_dir))
+    if urls:
+        last_id = landing.read().agg(F.max("request_id")).first()[0] or 0
+        requests = request_list(spark, urls, repeat, first_request_id=last_id + 1)
+    else:
+        requests = read_feed(spark, data_dir, "api_responses").select("request_id", "poll_run_id", "url")
+    return land_responses(requests, landing, timeout_s=timeout_s).drop("requested_at", "elapsed_ms")
+
+
+def landing_table(spark: SparkSession, out_dir: str) -> Table:
+    """The table of landed responses."""
+    return Table(spark, f"{out_dir}/api_responses", SCHEMAS["api_responses"])
 
 
 def land_responses(
-    requests: DataFrame, path: str, transport: Transport = http_get, timeout_s: float = TIMEOUT_S
+    requests: DataFrame, landing: Table, transport: Transport = http_get, timeout_s: float = TIMEOUT_S
 ) -> DataFrame:
     """Send the requests that the landing table lacks, append how each ended, and return the table."""
-    landing = Table(requests.sparkSession, path, SCHEMAS["api_responses"])
     landing.append(fetch_all(absent_from(requests, landing.read(), ["request_id"]), transport, timeout_s))
     return landing.read()
 

@@ -1,9 +1,9 @@
 """Queries on the typed position table, and range lookups in both stores."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tercet.functions.times import HOUR_S, wall_time_bucket
+from tercet.functions.times import wall_time_bucket
 from tercet.functions.variants import as_number
 from tercet.operators.documents import at, with_json
 from tercet.operators.frames import computed_once
@@ -13,6 +13,8 @@ from tercet.plans.documents.positions import LATITUDE
 from tercet.sources.feeds import read_feed
 from tercet.sources.workspace import output_folder
 
+GAP_BUCKET_S = 600
+
 
 def position_table_index(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, column: str = "latitude", threshold: float = 0.0
@@ -34,15 +36,33 @@ def collection_path_index(
 
 
 def position_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each day's longest stretch without a position reading; a gap belongs to the day it starts on."""
-    times = read_feed(spark, data_dir, "position_rows").select("ts").dropna().distinct()
-    pairs = with_previous(times, [], ["ts"], wall_time_bucket(F.col("ts"), HOUR_S))
-    longest_first = F.expr("struct(previous.ts - ts AS minus_length, previous.ts AS gap_start, ts AS gap_end)")
-    days = pairs.where("previous IS NOT NULL").groupBy(F.to_date("previous.ts").alias("day")).agg(
-        F.count("*").alias("gap_count"), F.min(longest_first).alias("gap")
+    """Find each day's longest stretch without a position reading; a gap belongs to the day it starts on.
+
+    Gaps within a day are found in parallel. Only one row per day is then put in order, for the gap from its
+    last reading to the next day's first.
+    """
+
+    def gap(start: Column, end: Column) -> Column:
+        """Sorts the longest gap first, and among those the earliest."""
+        ordered = F.struct((start - end).alias("minus_length"), start.alias("gap_start"), end.alias("gap_end"))
+        return F.when(start < end, ordered)
+
+    times = read_feed(spark, data_dir, "position_rows").select("ts", F.to_date("ts").alias("day")).dropna().distinct()
+    pairs = with_previous(times, ["day"], ["ts"], wall_time_bucket(F.col("ts"), GAP_BUCKET_S))
+    days = pairs.groupBy("day").agg(
+        F.count("previous").alias("gaps_inside"),
+        F.min(gap(F.col("previous.ts"), F.col("ts"))).alias("longest_inside"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
     )
+    linked = days.withColumn("next_ts", F.lead("first_ts").over(Window.orderBy("day")))
+    longest = linked.select(
+        "day",
+        (F.col("gaps_inside") + F.isnotnull("next_ts").cast("int")).alias("gap_count"),
+        F.least("longest_inside", gap(F.col("last_ts"), F.col("next_ts"))).alias("gap"),
+    ).where("gap_count > 0")
     seconds = (-F.col("gap.minus_length")).cast("decimal(18, 6)").cast("double")
-    return days.select("day", "gap_count", "gap.gap_start", "gap.gap_end", seconds.alias("gap_seconds"))
+    return longest.select("day", "gap_count", "gap.gap_start", "gap.gap_end", seconds.alias("gap_seconds"))
 
 
 def table_index(positions: DataFrame, column: str, out_dir: str) -> RangeIndex:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tercet.functions.times import instant, utc_day
 from tercet.operators.loading import replace_where
 from tercet.operators.series import STEP_S, greatest_per_time
+from tercet.operators.sizing import spread_if_small
 from tercet.plans.metrics.panels import PANELS, panel_inputs, panel_lines
 from tercet.plans.metrics.scrapes import ingest_scrapes, scrape_tables
 from tercet.sources.feeds import open_feed, read_feed
@@ -55,7 +56,7 @@ def refresh_dashboard(
     first, last = (datetime.fromisoformat(time) if time else None for time in (start, end))
     reach = timedelta(seconds=max(panel.reach_s for panel in PANELS))
     needed = samples.where(_between(samples, "ts", first and first - reach, last))
-    lines = panel_lines(greatest_per_time(panel_inputs(needed, PANELS)), PANELS, step_s)
+    lines = panel_lines(greatest_per_time(panel_inputs(spread_if_small(needed), PANELS)), PANELS, step_s)
     rows = lines.drop("rank_no").withColumn("day", utc_day("eval_ts"))
     if start or end:
         replace_where(table, rows, _between(rows, "eval_ts", first, last))

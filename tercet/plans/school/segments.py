@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tercet.operators.frames import computed_once
 from tercet.sources.feeds import read_feeds
 from tercet.sources.tables import publish
 from tercet.sources.workspace import checkpoint, output_folder
@@ -25,13 +26,13 @@ def student_activity_segments(
     student id, and ``distance`` is that from a student's profile to the mean of their segment.
     """
     profiles = checkpoint(monthly_profiles(*read_feeds(spark, data_dir, "connection_logs", "students")))
-    assigned = profiles.withColumn("cluster", _nearest(_cluster(profiles, segments, seed)))
+    assigned = computed_once(profiles, "cluster", _nearest(_cluster(profiles, segments, seed))["position"])
     mean_profile = F.array(*(F.avg(F.element_at("profile", month)) for month in MONTHS))
     means = assigned.groupBy("cluster").agg(F.min("student_id").alias("first_id"), mean_profile.alias("centre"))
     in_order = means.agg(F.sort_array(F.collect_list(F.struct("first_id", "cluster", "centre"))).alias("all"))
     numbered = in_order.select(F.posexplode("all")).selectExpr("pos + 1 AS segment", "col.cluster", "col.centre")
     centres = publish(numbered, f"{output_folder(spark, out_dir)}/segment_centres")
-    distance = F.sqrt(_squared_distance([f"element_at(centre, {month})" for month in MONTHS]))
+    distance = F.sqrt(_squared_distance(F.col("centre")))
     # There is one centre per segment, however many students there are.
     return assigned.join(F.broadcast(centres), "cluster").select(
         "student_id", "connection_count", "segment", distance.alias("distance")
@@ -40,8 +41,8 @@ def student_activity_segments(
 
 def monthly_profiles(logs: DataFrame, students: DataFrame) -> DataFrame:
     """Each known student's ``connection_count``, and as ``profile`` its shares from January to December."""
-    shares = F.array(*(F.expr(f"count_if(month(logged_at) = {month}) / count(*)") for month in MONTHS))
-    per_student = logs.dropna().distinct().groupBy("student_id")
+    shares = F.array(*(F.expr(f"count_if(month = {month}) / count(*)") for month in MONTHS))
+    per_student = logs.dropna().withColumn("month", F.month("logged_at")).distinct().groupBy("student_id")
     profiles = per_student.agg(F.count("*").alias("connection_count"), shares.alias("profile"))
     return profiles.join(students.select("student_id"), "student_id")
 
@@ -61,23 +62,22 @@ def _cluster(profiles: DataFrame, segments: int, seed: int) -> Centres:
 def fill_empty_segments(profiles: DataFrame, centres: Centres, segments: int) -> Centres:
     """k-means can end with empty clusters; give each to the profile that lies farthest from any centre."""
     while len(centres) < segments:
-        farthest = profiles.agg(F.max_by("profile", F.array_min(_squared_distances(centres)))).first()[0]
+        farthest = profiles.agg(F.max_by("profile", _nearest(centres)["squared_distance"])).first()[0]
         centres = [*centres, farthest]
-        in_use = profiles.select(_nearest(centres)).distinct().collect()
-        centres = [centres[position - 1] for (position,) in sorted(in_use)]
+        in_use = profiles.select(_nearest(centres)["position"]).distinct().collect()
+        centres = [centres[position] for (position,) in sorted(in_use)]
     return centres
 
 
 def _nearest(centres: Centres) -> Column:
-    distances = _squared_distances(centres)
-    return F.array_position(distances, F.array_min(distances))
+    """The ``squared_distance`` and ``position`` of the centre nearest to ``profile``."""
 
+    def measured(centre: Column, position: Column) -> Column:
+        return F.struct(_squared_distance(centre).alias("squared_distance"), position.alias("position"))
 
-def _squared_distances(centres: Centres) -> Column:
-    distances = (_squared_distance([f"{mean!r}D" for mean in centre]) for centre in centres)
-    return F.array(*distances).cast("array<double>")
+    return F.array_min(F.transform(F.lit(list(centres)).cast("array<array<double>>"), measured))
 
 
-def _squared_distance(centre: Sequence[str]) -> Column:
-    """From ``profile`` to a centre given as SQL terms. Spelt out, unlike a lambda, it is compiled."""
-    return F.expr(" + ".join(f"(profile[{at}] - {mean}) * (profile[{at}] - {mean})" for at, mean in enumerate(centre)))
+def _squared_distance(centre: Column) -> Column:
+    squares = F.zip_with("profile", centre, lambda share, mean: (share - mean) * (share - mean))
+    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tercet.functions.times import wall_time
-from tercet.operators.frames import union_all
+from tercet.operators.frames import cached, union_all
 from tercet.sources.feeds import read_feeds
 from tercet.sources.tables import open_table, publish
 from tercet.sources.workspace import checkpoint, output_folder
@@ -115,7 +115,8 @@ def _train(examples: DataFrame) -> LogisticRegressionModel:
     training = union_all([examples, neutral]).select(
         F.col("status").cast("double").alias("label"), array_to_vector("features").alias("features")
     )
-    return LogisticRegression(regParam=1e-4, maxIter=30, tol=1e-4).fit(training)
+    with cached(training):
+        return LogisticRegression(regParam=1e-4, maxIter=30, tol=1e-4).fit(training)
 
 
 def _inside_margins(probability: Column) -> Column:

@@ -97,6 +97,23 @@ def stream_panel(
     return panels.standalone(view.run(interval_s), panel)
 
 
+def stream_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    interval_s: float | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Keep all eight panels current from one stream of samples, and return the dashboard's rows."""
+    view = LiveView(
+        panels.panel_inputs(stream_feed(spark, data_dir, "metric_samples", files_per_batch), panels.PANELS),
+        lambda points: panels.panel_lines(points, panels.PANELS).drop("rank_no"),
+        max(panel.reach_s for panel in panels.PANELS),
+        f"{output_folder(spark, out_dir)}/live_dashboard",
+    )
+    return view.run(interval_s)
+
+
 def stream_latest_gauges(
     spark: SparkSession,
     data_dir: str,

@@ -101,7 +101,8 @@ def test_every_request_lands_once_whatever_happens_to_it(spark, out_dir):
         return int(request["url"]), f"waited up to {timeout_s} s"
 
     def land(*urls):
-        landed = polling.land_responses(http.request_list(spark, urls), out_dir, transport)
+        landing = polling.landing_table(spark, out_dir)
+        landed = polling.land_responses(http.request_list(spark, urls), landing, transport)
         return landed.select("request_id", "http_status", "failure", "body")
 
     land("200", "slow", "gone")
@@ -110,9 +111,12 @@ def test_every_request_lands_once_whatever_happens_to_it(spark, out_dir):
     assert_rows(land("404", "404", "404", "503"), expected)
 
 
-def test_a_poller_run_repeats_its_urls_in_turn(spark):
-    requests = http.request_list(spark, ["a", "b"], repeat=2, first_request_id=10)
-    assert tuples(requests) == [(10, 10, "a"), (11, 10, "b"), (12, 10, "a"), (13, 10, "b")]
+def test_each_poller_run_repeats_its_urls_in_turn(spark, out_dir):
+    polling.api_fetch_landing(spark, "unused", out_dir, urls=["a"])
+    landed = polling.api_fetch_landing(spark, "unused", out_dir, urls=["a", "b"], repeat=2)
+    requests = [(1, 1, "a"), (2, 2, "a"), (3, 2, "b"), (4, 2, "a"), (5, 2, "b")]
+    assert_rows(landed, [(*request, None, "unreachable", None) for request in requests])
+    assert tuples(polling.poll_outcome_report(spark, out_dir).select("outcome").distinct()) == [("no_answer",)]
 
 
 def test_a_dump_becomes_a_collection_in_the_order_of_its_ids(spark, tmp_path):
