@@ -95,9 +95,9 @@ def document_path_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the values and documents at every path and JSON type, to expose misspelt keys and mixed types."""
     found = read_documents(spark, data_dir).select(typed_paths(F.col("json"), F.col("doc")).alias("all"))
     # Each document lists all its values and then each kind once more, so both counts are plain sums.
-    listed = found.select(F.size("all").alias("values"), F.posexplode(F.concat("all", F.array_distinct("all"))))
+    listed = found.select(F.size("all").alias("length"), F.posexplode(F.concat("all", F.array_distinct("all"))))
     counts = listed.groupBy("col").agg(
-        F.expr("count_if(pos < `values`) AS value_count"), F.expr("count_if(pos >= `values`) AS doc_count")
+        F.expr("count_if(pos < length) AS value_count"), F.expr("count_if(pos >= length) AS doc_count")
     )
     parts = F.split("col", " ", 2)
     return counts.select(parts[1].alias("path"), parts[0].alias("json_type"), "value_count", "doc_count")

@@ -46,7 +46,7 @@ class Table:
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = partition_by
-        self._sort_by = sort_by
+        self._sort_by = list(sort_by)
         self._rows_per_file = rows_per_file
         self._gather = gather
         self._folder = Folder(spark, path)
@@ -152,7 +152,7 @@ class Table:
         return manifest["folders"] if manifest else []
 
     def _describe(self, folders: list[str], token: str | None = None) -> dict:
-        layout = {"schema": self.schema.simpleString(), "partition_by": self.partition_by}
+        layout = {"schema": self.schema.simpleString(), "partition_by": self.partition_by, "sort_by": self._sort_by}
         return {"layout": layout, "token": token, "folders": folders}
 
     def _catch_up(self) -> None:

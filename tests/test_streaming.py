@@ -21,6 +21,7 @@ from tests.support import assert_matches_sql, assert_rows, job_name, run_sql, st
         (metrics.stream_counter_rate, "counter_rates_points", metrics_sql.COUNTER_RATE_BY_INSTANCE),
         (metrics.stream_cpu_busy_percent, "cpu_busy_percent", metrics_sql.CPU_BUSY_PERCENT),
         (metrics.stream_top_statements, "top_statements_points", metrics_sql.TOP_STATEMENTS),
+        (metrics.stream_dashboard, "live_dashboard", metrics_sql.DASHBOARD),
         (metrics.stream_latest_gauges, "latest_gauges", metrics_sql.LATEST_GAUGES),
     ],
     ids=job_name,

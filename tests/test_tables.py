@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tercet.operators.loading import content_token, in_deliveries, insert_absent, merge, replace_where
 from tercet.sources.tables import Table, open_table
 from tercet.sources.workspace import shared_folder
-from tests.support import assert_rows, stopped_at
+from tests.support import assert_rows, stopped_at, tuples
 
 SCHEMA = "key bigint, amount bigint, part int"
 
@@ -65,6 +65,15 @@ def test_a_repeated_token_is_skipped_also_after_compaction(table, rows):
     assert table.read().count() == 2
 
 
+def test_a_reopened_table_compacts_into_its_own_order(spark, out_dir, rows):
+    table = Table(spark, out_dir, SCHEMA, "part", sort_by=["amount"])
+    for amount in (2, 3, 1):
+        table.append(rows((0, amount, 1)))
+    open_table(spark, out_dir).compact()
+    assert len(table.read().inputFiles()) == 1
+    assert tuples(table.read().select("amount")) == [(1,), (2,), (3,)]
+
+
 def test_unused_folders_are_listed_but_kept(table, rows):
     table.append(rows((1, 1, 1)))
     table.replace(rows((2, 2, 2)))
