@@ -18,17 +18,20 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     return sample.freqItems([key], HOT_SHARE).first()[0]
 
 
-def join_parent(children: DataFrame, parents: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_parent(
+    children: DataFrame, parents: DataFrame, key: str, how: str = "inner", sample_from: DataFrame | None = None
+) -> DataFrame:
     """An inner, left, semi or anti join to parents that are unique in ``key``, safe against hot keys.
 
     Small parents are left for Spark to broadcast. Otherwise the children of a hot or null key are salted
     over all shuffle partitions and only the hot parents are repeated. The sample that finds hot keys decides
-    where rows meet, never which rows come out.
+    where rows meet, never which rows come out. If the children are costly to compute, ``sample_from`` names
+    cheaper rows with the same keys.
     """
     if fits_broadcast(parents):
         return children.join(parents, key, how)
     spread = SALTS_PER_PARTITION * int(children.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.col(key).isin(hot_keys(children, key))
+    is_hot = F.col(key).isin(hot_keys(children if sample_from is None else sample_from, key))
     # The source partition tells exact copies apart, and is the same when a lost task runs again.
     salt = F.pmod(F.hash(*children.columns) % spread + F.spark_partition_id(), F.lit(spread))
     salted = children.withColumn("_salt", F.when(is_hot | F.isnull(key), salt).otherwise(0))
