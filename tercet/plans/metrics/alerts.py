@@ -4,23 +4,24 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tercet.functions.labels import LABEL_SET
-from tercet.functions.times import MICROS
+from tercet.functions.times import MICROS, instant_bucket
 from tercet.operators.frames import cached, union_all
-from tercet.operators.series import STEP_S, clean_points, instant_values, is_series, matched, rates
+from tercet.operators.joins import join_parent
+from tercet.operators.sequences import with_previous
+from tercet.operators.series import STEP_S, clean_points, is_series, matched, series_columns
 from tercet.plans.metrics import names
 from tercet.plans.metrics.panels import cpu_busy_percent
 from tercet.sources.feeds import read_feed
 from tercet.sources.tables import publish
 from tercet.sources.workspace import checkpoint, output_folder
 
-SIGNAL = (*LABEL_SET, "signal", "series")
-SIGNAL_STEP_S = 60
+SIGNAL_BUCKET_S = 300
 LATENCY_SIGNAL = "statement_ms_per_call"
 
 # Between its 10th and 90th percentile, a normal distribution spans this many standard deviations.
 DECILE_SPAN = 2.563
-# A series must have this many steps to have a normal range, which is at least this share of its level wide.
-MIN_STEPS = 5
+# A series must have this many readings to have a normal range, which is at least this share of its level wide.
+MIN_READINGS = 5
 MIN_RELATIVE_SPREAD = 0.02
 
 
@@ -62,44 +63,55 @@ def memory_trend_forecast(spark: SparkSession, data_dir: str, horizon_s: int = 3
 def metric_anomaly_detection(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, threshold: float = 4.0
 ) -> DataFrame:
-    """Flag the minutes in which a series' load, latency or level lies far outside its own normal range.
+    """Flag the readings at which a series' load, latency or level lies far outside its own normal range.
 
     ``score`` is the distance from the series' median in robust standard deviations, so a spike does not
-    widen the range it is judged by. The learnt baselines and the anomalies are stored.
+    widen the range it is judged by. The anomalies are stored, and so is ``series_baselines``, which has a row for
+    every series and says why any of them could not be scored.
     """
     out_dir = output_folder(spark, out_dir)
-    with cached(minute_signals(read_feed(spark, data_dir, "metric_samples"))) as signals:
+    with cached(signal_readings(read_feed(spark, data_dir, "metric_samples"))) as signals:
         baselines = publish(learn_baselines(signals), f"{out_dir}/series_baselines")
         return publish(flag_anomalies(signals, baselines, threshold), f"{out_dir}/anomalies")
 
 
-def minute_signals(samples: DataFrame) -> DataFrame:
-    """Per minute: each counter's rate, each gauge's level and each busy statement's time per call."""
-    load = checkpoint(rates(clean_points(samples.where(names.is_counter()), text=True), [SIGNAL_STEP_S], SIGNAL_STEP_S))
-    levels = instant_values(clean_points(samples.where(names.is_gauge()), text=True), SIGNAL_STEP_S, SIGNAL_STEP_S)
+def signal_readings(samples: DataFrame) -> DataFrame:
+    """A reading for every point: a counter's rate since the point before, or any other series' level.
+
+    Statements also have their time per call. The value is null at a counter's first point and for an idle statement.
+    """
+    counters = clean_points(samples.where(names.is_counter()), text=True)
+    pairs = with_previous(counters, series_columns(counters), ["ts"], instant_bucket("ts", SIGNAL_BUCKET_S))
+    increase = F.expr("IF(value < previous.value, value, value - previous.value)")
+    seconds = (F.unix_micros("ts") - F.unix_micros("previous.ts")) / MICROS
+    load = checkpoint(pairs.withColumn("value", increase / seconds).drop("previous").withColumnRenamed("ts", "eval_ts"))
+    levels = clean_points(samples.where(~names.is_counter()), text=True).withColumnRenamed("ts", "eval_ts")
     statements = load.where(F.col("metric").startswith(names.STATEMENT_PREFIX))
     latency = matched(statements, names.STATEMENT_TIME, names.STATEMENT_CALLS, [*LABEL_SET, "series"]).withColumns(
         {"metric": F.lit(LATENCY_SIGNAL), "value": F.try_divide("left", "right")}
     )
     signals = union_all([load, levels, latency]).withColumnRenamed("metric", "signal")
-    return signals.select(*SIGNAL, "eval_ts", "value").where("value IS NOT NULL")
+    signal_id = F.concat_ws(":", *LABEL_SET, "signal").alias("signal_id")
+    return signals.select(signal_id, "signal", "series", "eval_ts", "value")
 
 
 def learn_baselines(signals: DataFrame) -> DataFrame:
-    """Each signal's ``typical`` value and ``spread``. One that has always been zero gets none."""
+    """Each signal's ``typical`` value and ``spread``, and an ``unscored_reason`` if they can't be relied on."""
     deciles = F.percentile_approx("value", [0.1, 0.5, 0.9], 1000)
     floor = MIN_RELATIVE_SPREAD * F.avg(F.abs("value"))
-    baselines = signals.groupBy(*SIGNAL).agg(
-        F.count("*").alias("step_count"),
+    baselines = signals.groupBy("signal_id", "signal", "series").agg(
+        F.count("value").alias("reading_count"),
         deciles[1].alias("typical"),
         F.greatest((deciles[2] - deciles[0]) / DECILE_SPAN, floor).alias("spread"),
     )
-    return baselines.where((F.col("step_count") >= MIN_STEPS) & (F.col("spread") > 0))
+    reason = F.when(F.col("reading_count") < MIN_READINGS, "too_few_readings").when(F.col("spread") == 0, "always_zero")
+    return baselines.withColumn("unscored_reason", reason)
 
 
 def flag_anomalies(signals: DataFrame, baselines: DataFrame, threshold: float) -> DataFrame:
     """The signal values more than ``threshold`` spreads from typical; also for signals of a later period."""
-    scored = signals.join(baselines, list(SIGNAL)).selectExpr(
+    ranges = baselines.where("unscored_reason IS NULL").select("signal_id", "typical", "spread")
+    scored = join_parent(signals, ranges, "signal_id").selectExpr(
         "signal", "series", "eval_ts", "value", "typical", "(value - typical) / spread AS score"
     )
     return scored.where(F.abs("score") > threshold)
