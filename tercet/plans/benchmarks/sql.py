@@ -19,8 +19,8 @@ BENCHMARK_SUMMARY = f"""
 SELECT *, IF(relational_ms > 0, document_ms / relational_ms, 0) AS ratio, printf('%.2fx', ratio) AS ratio_text,
     IF(relational_ms < document_ms, 'relational', 'document') AS winner
 FROM (
-    SELECT session_id, test_name, coalesce(avg(ms) FILTER (store = 'document'), 0) AS document_ms,
-        coalesce(avg(ms) FILTER (store = 'relational'), 0) AS relational_ms
+    SELECT session_id, test_name, coalesce(avg(ms ORDER BY ms) FILTER (store = 'document'), 0) AS document_ms,
+        coalesce(avg(ms ORDER BY ms) FILTER (store = 'relational'), 0) AS relational_ms
     FROM ({_RUNS}) GROUP BY ALL
 )
 """

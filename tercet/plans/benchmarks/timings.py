@@ -1,7 +1,5 @@
 """Summaries of the timing log. A run that was logged twice counts once, and a failed run has no time."""
 
-import sys
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,14 +32,11 @@ def benchmark_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     runs = _runs(spark, data_dir)
     means = runs.groupBy("session_id", "test_name").agg(
-        *(F.coalesce(_mean_where("store", store), F.lit(0.0)).alias(f"{store}_ms") for store in STORES),
-        F.count_if(F.col("store").isin(*STORES) & F.isnotnull("elapsed_ms")).alias("times"),
+        *(F.coalesce(_mean_where("store", store), F.lit(0.0)).alias(f"{store}_ms") for store in STORES)
     )
     ratio = F.expr("IF(relational_ms > 0, document_ms / relational_ms, 0)")
-    # Equal times summed in different orders can differ in the last bit, which must not decide a tie.
-    rounding = F.greatest(F.col("times") - 2, F.lit(0)) * sys.float_info.epsilon * F.abs("document_ms")
-    winner = F.when(F.col("relational_ms") < F.col("document_ms") - rounding, RELATIONAL).otherwise(DOCUMENT)
-    return means.withColumns({"ratio": ratio, "ratio_text": two_decimals(ratio, "x"), "winner": winner}).drop("times")
+    winner = F.when(F.col("relational_ms") < F.col("document_ms"), RELATIONAL).otherwise(DOCUMENT)
+    return means.withColumns({"ratio": ratio, "ratio_text": two_decimals(ratio, "x"), "winner": winner})
 
 
 def benchmark_index_effect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,4 +73,6 @@ def _runs(spark: SparkSession, data_dir: str, *test_names: str) -> DataFrame:
 
 
 def _mean_where(column: str, value: str) -> Column:
-    return F.avg(F.when(F.col(column) == value, F.col("elapsed_ms")))
+    """The mean of one test's few runs in a session. They are added in sorted order, so equal times tie exactly."""
+    times = F.sort_array(F.collect_list(F.when(F.col(column) == value, F.col("elapsed_ms"))))
+    return F.try_divide(F.aggregate(times, F.lit(0.0), lambda total, time: total + time), F.size(times))

@@ -35,6 +35,10 @@ def test_the_order_of_equal_times_never_decides_a_tie(spark, tmp_path):
     assert set(verdicts(spark, tmp_path, sessions)) == {("1.00x", "document")}
 
 
+def test_a_mean_that_is_lower_in_its_last_bits_wins(spark, tmp_path):
+    assert verdicts(spark, tmp_path, [([1.0] * 3, [1 - 2**-51] * 3)]) == [("1.00x", "relational")]
+
+
 def test_approx_latency_percentiles(spark, data_dir):
     times = {row[:2]: row[2] for row in tuples(run_sql(data_dir, SORTED_TIMES))}
     result = tuples(approx_latency_percentiles(spark, data_dir))
