@@ -42,10 +42,10 @@ def running_max(
     earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         bucketed.groupBy(*keys, "_bucket")
-        .agg(*(F.max(name).alias(name) for name in columns))
+        # Were it all maxima, Catalyst would skip a distinct below, and scan again instead of sharing its shuffle.
+        .agg(*(F.max(name).alias(name) for name in columns), F.count("*").alias("_carried"))
         .withColumns({name: F.max(name).over(earlier) for name in columns})
         .dropna(how="all", subset=list(columns))
-        .withColumn("_carried", F.lit(True))
     )
     # A carried row has no time, so it sorts first in its bucket.
     so_far = Window.partitionBy(*keys, "_bucket").orderBy(F.asc_nulls_first(time))
