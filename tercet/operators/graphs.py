@@ -2,36 +2,48 @@
 
 import math
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tercet.operators.frames import union_all
 from tercet.sources.workspace import checkpoint
 
-# A graph with at most this many nodes and edges (about 50 MB) is solved in memory.
-IN_MEMORY_ROWS = 2_000_000
+STEPS_PER_CHECKPOINT = 8
+# The share of its score that the hub keeps in a step, which damps swings between it and the nodes.
+HUB_KEEPS = 0.5
 
 
-def page_rank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-13,
-    in_memory_rows: int = IN_MEMORY_ROWS,
-) -> DataFrame:
-    """``(node, score)`` for ``node`` ids and ``(source, target, weight)`` edges; the scores sum to 1.
+def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
+    """``(node, score)`` for non-null ``node`` ids and ``(source, target, weight)`` edges; the scores sum to 1.
 
-    A node without edges passes its score to all nodes evenly. Iteration ends when the scores change by less
-    than ``tolerance`` in all. The graph is counted first: a small one is not worth a Spark job per iteration
-    and is solved in memory, any other by joins. Both inputs are read repeatedly, so checkpoint costly ones.
+    What a node doesn't pass along its edges goes to a hub, which deals it out evenly. That leaves the nodes' shares
+    as they are, and makes a step one join and one sum, without a total over all nodes. Several steps run as one
+    plan, until together they change the scores by less than ``tolerance``. Both inputs are read repeatedly, so
+    checkpoint costly ones.
     """
     node_count = nodes.count()
     if not node_count:
         return nodes.select("node", F.lit(0.0).alias("score"))
-    iterations = math.ceil(math.log(tolerance / 2, damping))
-    solve = _rank_in_memory if node_count + edges.count() <= in_memory_rows else _rank_by_joins
-    return solve(nodes, edges, node_count, damping, tolerance, iterations)
+    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
+    along_edges = edges.join(totals, "source").withColumn("share", damping * F.col("weight") / F.col("total"))
+    to_hub = nodes.selectExpr("node AS source").join(totals, "source", "left")
+    to_hub = to_hub.withColumn("share", F.when(F.isnull("total"), 1.0).otherwise(1 - damping))
+    from_hub = nodes.select(F.col("node").alias("target"), F.lit((1 - HUB_KEEPS) / node_count).alias("share"))
+    within_hub = nodes.sparkSession.range(1).select(F.lit(HUB_KEEPS).alias("share"))
+    # The hub's id is null, which within a struct joins like any other.
+    moves = union_all([along_edges, to_hub, from_hub, within_hub])
+    moves = checkpoint(moves.selectExpr("struct(source AS id) AS node", "struct(target AS id) AS target", "share"))
+    scores = nodes.select(F.expr("struct(node AS id) AS node"), F.lit(1 / node_count).alias("score"))
+    for _ in range(math.ceil(math.log(tolerance / 2, max(damping, HUB_KEEPS)) / STEPS_PER_CHECKPOINT)):
+        previous = scores.toDF("node", "previous")
+        for _ in range(STEPS_PER_CHECKPOINT):
+            passed = moves.join(scores.hint("shuffle_hash"), "node").groupBy(F.col("target").alias("node"))
+            scores = passed.agg(F.expr("sum(share * score) AS score"))
+        scores = checkpoint(scores)
+        if scores.join(previous, "node").selectExpr("sum(abs(score - previous))").first()[0] < tolerance:
+            break
+    scores = scores.selectExpr("node.id AS node", "score").where("node IS NOT NULL")
+    return scores.withColumn("score", F.col("score") / scores.agg(F.sum("score")).first()[0])
 
 
 def linked_groups(links: DataFrame) -> DataFrame:
@@ -54,37 +66,3 @@ def linked_groups(links: DataFrame) -> DataFrame:
         moved = pointers.where("NOT settled").select("node", F.col("root").alias("via")).join(ahead, "via")
         pointers = checkpoint(pointers.where("settled").unionByName(moved.drop("via")))
     return pointers.select("node", "root")
-
-
-def _rank_in_memory(
-    nodes: DataFrame, edges: DataFrame, node_count: int, damping: float, tolerance: float, iterations: int
-) -> DataFrame:
-    ids, table = np.sort(nodes.toArrow()["node"].to_numpy()), edges.toArrow()
-    source, target = (np.searchsorted(ids, table[end].to_numpy()) for end in ("source", "target"))
-    weight = table["weight"].to_numpy()
-    share = damping * weight / np.bincount(source, weight, node_count)[source]
-    scores = np.full(node_count, 1 / node_count)
-    for _ in range(iterations):
-        inflow = np.bincount(target, share * scores[source], node_count)
-        previous, scores = scores, inflow + (1 - inflow.sum()) / node_count
-        if np.abs(scores - previous).sum() < tolerance:
-            break
-    return nodes.sparkSession.createDataFrame(pa.table({"node": ids, "score": scores}))
-
-
-def _rank_by_joins(
-    nodes: DataFrame, edges: DataFrame, node_count: int, damping: float, tolerance: float, iterations: int
-) -> DataFrame:
-    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    share = (damping * F.col("weight") / F.col("total")).alias("share")
-    shares = checkpoint(edges.join(totals, "source").select(F.col("source").alias("node"), "target", share))
-    scores = nodes.select("node", F.lit(1 / node_count).alias("score"))
-    for _ in range(iterations):
-        passed = shares.join(scores, "node").groupBy(F.col("target").alias("node"))
-        inflows = passed.agg(F.expr("sum(share * score) AS inflow"))
-        state = checkpoint(scores.join(inflows, "node", "left").fillna(0.0, ["inflow"]))
-        score = F.col("inflow") + (1 - state.agg(F.sum("inflow")).first()[0]) / node_count
-        scores = state.select("node", score.alias("score"))
-        if state.agg(F.sum(F.abs(score - F.col("score")))).first()[0] < tolerance:
-            break
-    return scores

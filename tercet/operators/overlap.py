@@ -1,31 +1,25 @@
 """How often items share a basket, and suggestions drawn from that.
 
-Both are sparse matrix products, done with numpy on slices of the baskets. No row is ever made for a pair of
+Counting is a sparse matrix product, done with numpy on slices of the baskets. No row is ever made for a pair of
 items within a basket, and no item or basket is left out. Baskets have an ``items`` column: a non-empty array
 of distinct ids, so at most as long as the catalogue.
 """
 
-import math
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tercet.operators.frames import ship_by_value, union_all
+from tercet.operators.frames import ship_by_value
+from tercet.operators.joins import join_parent
 from tercet.operators.ordering import top_per_group
-from tercet.sources.workspace import checkpoint
 
 ship_by_value(__name__)
 
 # Basket entries that a task counts at a time.
 ENTRIES_PER_CHUNK = 4_000_000
-# Cells of the weight matrix in one broadcast (128 MB), and scores that a task holds at a time.
-CELLS_PER_BROADCAST = 32_000_000
-SCORES_PER_CHUNK = 500_000
 
 
 def co_occurrences(baskets: DataFrame) -> DataFrame:
@@ -37,26 +31,31 @@ def co_occurrences(baskets: DataFrame) -> DataFrame:
     return cells.groupBy("item", "other").agg(F.sum("shared").alias("shared"))
 
 
-def best_unseen(baskets: DataFrame, weights: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
-    """Per basket ``owner``, the best candidates that it lacks: ``(owner, other, score, rank_no)``.
+def best_unseen(baskets: DataFrame, neighbours: DataFrame, count: int) -> DataFrame:
+    """Per basket ``owner``, the best items that it lacks: ``(owner, other, score, rank_no)``.
 
-    A score is the candidate's ``prior`` plus the ``weight`` from each ``item`` in the basket to it, as
-    ``other``. Every candidate is scored. A weight matrix too large to broadcast is cut into slices of
-    candidates, and only one slice is held at a time.
+    Each ``item`` has an array of ``neighbours`` with an ``other`` item and its ``weight``. A score is the sum of the
+    weights from the basket's items, so only their neighbours are scored.
     """
-    slices = max(1, math.ceil(candidates.count() ** 2 / CELLS_PER_BROADCAST))
-    if slices > 1:
-        weights = checkpoint(weights)
-    winners = []
-    for index in range(slices):
-        in_slice = F.pmod(F.xxhash64("other"), F.lit(slices)) == index
-        model = baskets.sparkSession.sparkContext.broadcast(
-            _dense_slice(weights.where(in_slice).toArrow(), candidates.where(in_slice).toArrow())
-        )
-        scored = baskets.mapInArrow(partial(_score_chunks, model, count), "owner bigint, other bigint, score double")
-        winners.append(checkpoint(scored))
-        model.destroy()
-    return top_per_group(union_all(winners), ["owner"], [F.desc("score"), "other"], count)
+    # An item outweighs everything against itself, which rules out what a basket holds without another join.
+    itself = F.expr("struct(item AS other, double('-inf') AS weight)")
+    entries = baskets.repartition("owner").select("owner", F.explode("items").alias("item"))
+    entries = join_parent(entries, neighbours, "item", "left")
+    votes = entries.select("owner", F.inline(F.coalesce(F.array_append("neighbours", itself), F.array(itself))))
+    scores = votes.groupBy("owner", "other").agg(F.sum("weight").alias("score")).where("score > double('-inf')")
+    return top_per_group(scores, ["owner"], [F.desc("score"), "other"], count)
+
+
+def first_unseen(baskets: DataFrame, ordered: DataFrame, count: int) -> DataFrame:
+    """Per basket ``owner``, the first of the sorted rows of ``item`` that it lacks: ``(owner, other, rank_no)``.
+
+    Tasks are sent only the head of the list, which is ``count`` items longer than the longest basket.
+    """
+    longest = baskets.agg(F.max(F.size("items"))).first()[0] or 0
+    head = F.from_json(F.lit(str([row.item for row in ordered.take(longest + count)])), "array<bigint>")
+    unseen = F.array_except(F.slice(head, 1, F.size("items") + count), "items")
+    listed = baskets.select("owner", F.posexplode(F.slice(unseen, 1, count)))
+    return listed.selectExpr("owner", "col AS other", "pos + 1 AS rank_no")
 
 
 def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,35 +83,3 @@ def _count(baskets: pa.ListArray) -> Iterator[pa.RecordBatch]:
         shared[code] = 0
         others = np.flatnonzero(shared)
         yield pa.record_batch({"item": [items[code]], "other": [items[others]], "shared": [shared[others]]})
-
-
-def _dense_slice(weights: pa.Table, candidates: pa.Table) -> tuple[np.ndarray, ...]:
-    """Sorted items, sorted candidates, their priors, and the weights with a last row of zeros."""
-    candidates = candidates.sort_by("other")
-    others = candidates["other"].to_numpy()
-    items, rows = np.unique(weights["item"].to_numpy(), return_inverse=True)
-    matrix = np.zeros((len(items) + 1, len(others)), np.float32)
-    matrix[rows, np.searchsorted(others, weights["other"].to_numpy())] = weights["weight"].to_numpy()
-    return items, others, candidates["prior"].to_numpy(), matrix
-
-
-def _score_chunks(model: Broadcast, count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    items, others, priors, matrix = model.value
-    if not len(others):
-        return
-    rows_per_chunk = max(1, SCORES_PER_CHUNK // len(others))
-    for batch in batches:
-        for offset in range(0, len(batch), rows_per_chunk):
-            chunk = batch.slice(offset, rows_per_chunk)
-            owners, rows = chunk["owner"].to_numpy(), np.arange(len(chunk))
-            held, lengths = chunk["items"].flatten().to_numpy(), chunk["items"].value_lengths().to_numpy()
-            matrix_rows = np.where(np.isin(held, items), np.searchsorted(items, held), len(items))
-            sums = [matrix[basket].sum(axis=0) for basket in np.split(matrix_rows, np.cumsum(lengths)[:-1])]
-            scores = np.stack(sums) + priors
-            seen = np.isin(held, others)
-            scores[np.repeat(rows, lengths)[seen], np.searchsorted(others, held[seen])] = -np.inf
-            for _ in range(count):
-                best = scores.argmax(axis=1)
-                top = scores[rows, best]
-                scores[rows, best] = -np.inf
-                yield pa.record_batch({"owner": owners, "other": others[best], "score": top}).filter(top > -np.inf)

@@ -5,11 +5,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tercet.functions.times import HOUR_S, wall_time, wall_time_bucket
+from tercet.functions.times import DAY_S, wall_time, wall_time_bucket
 from tercet.operators.frames import union_all
 from tercet.operators.graphs import linked_groups, page_rank
+from tercet.operators.joins import hot_keys
 from tercet.operators.ordering import top_per_group
-from tercet.operators.overlap import best_unseen, co_occurrences
+from tercet.operators.overlap import best_unseen, co_occurrences, first_unseen
 from tercet.operators.sequences import with_previous
 from tercet.plans.school.rules import read_known_connections
 from tercet.sources.feeds import read_feed
@@ -20,15 +21,18 @@ log = logging.getLogger(__name__)
 
 # Added to an audience when estimating shares of it, so that a course with two students says little.
 AUDIENCE_SMOOTHING = 10
-# Small enough that popularity only orders the courses on which a student's history is silent.
-POPULARITY_WEIGHT = 1e-9
+# A student's history is ordered in buckets of this length, and that of a much-used account in far shorter ones.
+BUCKET_S = 90 * DAY_S
+HOT_BUCKET_S = 300
 
 
 def course_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank courses by PageRank over students' moves from one course to the next."""
     connections = read_known_connections(spark, data_dir).dropna().distinct()
-    hour = wall_time_bucket(F.col("logged_at"), HOUR_S)
-    steps = with_previous(connections, ["student_id"], ["logged_at", "course_id"], hour)
+    is_hot = F.col("student_id").isin(list(hot_keys(read_feed(spark, data_dir, "connection_logs"), "student_id")))
+    short, long = (wall_time_bucket(F.col("logged_at"), width_s) for width_s in (HOT_BUCKET_S, BUCKET_S))
+    bucket = F.when(is_hot, short).otherwise(long)
+    steps = with_previous(connections, ["student_id"], ["logged_at", "course_id"], bucket)
     moves = steps.selectExpr("previous.course_id AS source", "course_id AS target").where("source <> target")
     edges = checkpoint(moves.groupBy("source", "target").agg(F.count("*").alias("weight")))
     scores = page_rank(read_feed(spark, data_dir, "courses").select(F.col("course_id").alias("node")), edges)
@@ -60,34 +64,39 @@ def course_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def course_recommendations(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, learn_before: str = "2025-10-01", count: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    learn_before: str = "2025-10-01",
+    count: int = 5,
+    neighbours: int = 30,
 ) -> DataFrame:
     """Suggest new courses to each student, learning only from the connections before a date.
 
-    A course scores the share of each used course's students who also use it, summed over the student's
-    courses. The suggestions are stored, and so is ``recommendation_hits``: how many of them were taken up
-    from the date on, beside the same figure for simply suggesting the most popular courses.
+    The model, stored as ``course_neighbours``, gives each course the ``neighbours`` courses that the greatest shares
+    of its students also use. A suggestion scores those shares, summed over the student's courses. Popular courses,
+    with negative scores, fill any places left. The suggestions are stored, and so is ``recommendation_hits``: how
+    many of them were taken up from the date on, beside the same figure for the most popular courses alone.
     """
     out_dir = output_folder(spark, out_dir)
     connections, cutoff = read_known_connections(spark, data_dir), wall_time(learn_before)
     baskets = checkpoint(_baskets(connections.where(F.col("logged_at") < cutoff)))
     audiences = checkpoint(_audiences(baskets))
-    weights = (
-        co_occurrences(baskets)
-        .join(audiences, "item")
-        .select("item", "other", (F.col("shared") / (F.col("audience") + AUDIENCE_SMOOTHING)).alias("weight"))
-    )
-    catalogue = read_feed(spark, data_dir, "courses").select(F.col("course_id").alias("item"))
-    candidates = catalogue.join(audiences, "item", "left").select(
-        F.col("item").alias("other"), (F.log1p(F.coalesce("audience", F.lit(0))) * POPULARITY_WEIGHT).alias("prior")
-    )
-
-    def suggest(learnt: DataFrame) -> DataFrame:
-        best = best_unseen(baskets, learnt, candidates, count)
-        return best.selectExpr("owner AS student_id", "rank_no", "other AS course_id", "score")
-
-    suggestions = publish(suggest(weights), f"{out_dir}/course_recommendations")
-    hits = _count_hits(suggestions, suggest(weights.limit(0)), connections.where(F.col("logged_at") >= cutoff))
+    nearest = top_per_group(co_occurrences(baskets), ["item"], [F.desc("shared"), "other"], neighbours)
+    neighbour = F.struct("other", (F.col("shared") / (F.col("audience") + AUDIENCE_SMOOTHING)).alias("weight"))
+    model = nearest.join(audiences, "item").groupBy("item").agg(F.collect_list(neighbour).alias("neighbours"))
+    learnt = best_unseen(baskets, publish(model, f"{out_dir}/course_neighbours"), count)
+
+    catalogue = read_feed(spark, data_dir, "courses").selectExpr("course_id AS item").join(audiences, "item", "left")
+    popular = first_unseen(baskets, catalogue.orderBy(F.desc("audience"), "item"), count)
+    offers = union_all([learnt, popular.withColumn("score", -F.col("rank_no"))])
+    offers = offers.groupBy("owner", "other").agg(F.max("score").alias("score"))
+    best = top_per_group(offers, ["owner"], [F.desc("score"), "other"], count)
+
+    names = {"owner": "student_id", "other": "course_id"}
+    best = best.select("owner", "rank_no", "other", "score").withColumnsRenamed(names)
+    suggestions = publish(best, f"{out_dir}/course_recommendations")
+    hits = _count_hits(suggestions, popular.withColumnsRenamed(names), connections.where(F.col("logged_at") >= cutoff))
     log.info("course suggestions: %s", publish(hits, f"{out_dir}/recommendation_hits").first().asDict())
     return suggestions
 
