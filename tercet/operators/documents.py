@@ -6,15 +6,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tercet.functions.json_text import MAX_DEPTH, is_too_deep
 from tercet.functions.times import FIRST_MICROS, LAST_MICROS, MICROS, plus_micros, wall_time
 from tercet.functions.variants import as_array, as_number, as_object, as_string, field, is_object, json_type
 from tercet.operators.frames import computed_once
 from tercet.operators.ordering import first_rows
 from tercet.operators.sizing import spread_if_small
 
-# Spark's JSON reader refuses deeper nesting.
-MAX_DEPTH = 1000
-
 # Epoch numbers above this are milliseconds, the others seconds.
 MILLISECONDS_ABOVE = 10**12
 
@@ -30,12 +28,14 @@ def with_json(rows: DataFrame, text: str) -> DataFrame:
     """Add ``json``: the variant that a text column holds, null unless it is one well-formed JSON value.
 
     An object with a repeated key is not well-formed. ``try_parse_json`` ignores whatever follows the first
-    value, so the text is parsed inside an array in which its own hash has to come second.
+    value, so the text is parsed inside an array in which its own hash has to come second. Text that is nested
+    too deeply for Spark to read fails the job, since calling it malformed would silently lose a document.
     """
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
     is_whole = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
-    value = F.when(is_whole, F.try_variant_get("_sealed", "$[0]", "variant"))
+    refusal = F.raise_error(F.concat(F.lit(f"JSON nested {MAX_DEPTH} deep can't be read: "), F.left(text, F.lit(80))))
+    value = F.when(is_whole, F.try_variant_get("_sealed", "$[0]", "variant")).when(is_too_deep(text), refusal)
     return computed_once(spread_if_small(rows).withColumn("_sealed", sealed), "json", value).drop("_sealed")
 
 
@@ -72,13 +72,14 @@ def all_of(*tests: Column) -> Column:
 def matching(documents: DataFrame, where: Column | str | None, limit: int = 0) -> DataFrame:
     """Apply a caller's filter, and keep the first ``limit`` matches in insertion order, or all for 0.
 
-    The filter is a Column or SQL text over ``json``. One that can't be read raises before anything runs.
+    The filter is a Column or SQL text over ``json``. One that can't be read raises before anything runs. Rows that
+    aren't documents take no place within a limit.
     """
     try:
         matches = documents if where is None else documents.where(where)
     except AnalysisException as error:
         raise ValueError(f"unreadable document filter: {error.getMessage()}") from error
-    return first_rows(matches, "ingest_seq", limit) if limit else matches
+    return first_rows(matches.where(is_object(F.col("json"))), "ingest_seq", limit) if limit else matches
 
 
 def with_time(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -10,6 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tercet.functions.json_text import without_field
 from tercet.functions.variants import as_object, is_object, json_type, key_list, with_plain_numbers
 from tercet.operators.documents import all_of, at, documents_of, equals, greater_than, typed_paths, with_json
 from tercet.operators.frames import cached, run_together, union_all
@@ -20,7 +21,7 @@ from tercet.sources.json_lines import read_json_lines, write_json_lines
 from tercet.sources.tables import publish
 from tercet.sources.workspace import output_folder
 
-# How many of the newest rows may be unreadable before the whole collection has to be parsed.
+# How many rows at either end may be unreadable before the whole collection has to be parsed.
 SPARE_ROWS = 100
 
 
@@ -30,24 +31,15 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_documents(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """Show the most recently inserted documents, newest first and without their ids.
-
-    The newest rows are found from their sequence numbers alone. The rest of the collection is parsed only if
-    too few of those rows are documents.
-    """
-    collection = read_feed(spark, data_dir, "position_docs")
-    recent = collection.select("ingest_seq").orderBy(F.desc("ingest_seq")).limit(count + SPARE_ROWS)
-    documents = documents_of(collection.where(F.col("ingest_seq") >= recent.agg(F.min("ingest_seq")).first()[0]))
-    if documents.count() < count:
-        documents = documents_of(collection)
-    newest = documents.select("ingest_seq", "doc").orderBy(F.desc("ingest_seq")).limit(count)
+    """Show the most recently inserted documents, newest first and without their ids."""
+    newest = _leading_documents(read_feed(spark, data_dir, "position_docs"), F.desc("ingest_seq"), count)
     in_order = newest.agg(F.sort_array(F.collect_list(F.struct("ingest_seq", "doc")), asc=False).alias("rows"))
     return in_order.select(F.posexplode("rows.doc")).selectExpr("pos + 1 AS recency_rank", "col AS doc")
 
 
 def first_documents(spark: SparkSession, data_dir: str, count: int = 1) -> DataFrame:
     """Show the documents that were inserted first, as a sample of the collection."""
-    return read_documents(spark, data_dir).drop("json").orderBy("ingest_seq").limit(count)
+    return _leading_documents(read_feed(spark, data_dir, "position_docs"), F.asc("ingest_seq"), count)
 
 
 def documents_by_type(spark: SparkSession, data_dir: str, path: str = "type") -> DataFrame:
@@ -87,7 +79,7 @@ def documents_without_field(spark: SparkSession, data_dir: str, name: str = "sou
         "ingest_seq",
         "had_field",
         key_list(F.col("rest")).alias("field_names"),
-        F.when(F.col("had_field"), F.to_json("rest")).otherwise(F.col("doc")).alias("doc"),
+        F.when(F.col("had_field"), without_field("doc", name)).otherwise(F.col("doc")).alias("doc"),
     )
 
 
@@ -123,7 +115,7 @@ def collection_json_round_trip(spark: SparkSession, data_dir: str, out_dir: str
         "doc_id",
         F.size(as_object(F.col("json"))).alias("field_count"),
         F.coalesce(json_type(at(LATITUDE)), F.lit("missing")).alias("latitude_type"),
-        F.to_json("json").alias("doc"),
+        "doc",
     )
 
 
@@ -141,3 +133,17 @@ def collection_union(spark: SparkSession, data_dir: str, out_dir: str | None = N
         .groupBy("shape")
         .agg(*(F.count_if(F.col("origin") == origin).alias(f"{origin}_count") for origin in ("stored", "polled")))
     )
+
+
+def _leading_documents(collection: DataFrame, order: Column, count: int) -> DataFrame:
+    """The first documents from one end of the collection.
+
+    The rows at that end are found from their sequence numbers alone. The rest of the collection is parsed only if
+    too few of those rows are documents.
+    """
+    leading = collection.select("ingest_seq").orderBy(order).limit(count + SPARE_ROWS)
+    bounds = leading.agg(F.min("ingest_seq"), F.max("ingest_seq")).first()
+    documents = documents_of(collection.where(F.col("ingest_seq").between(*bounds)))
+    if documents.count() < count:
+        documents = documents_of(collection)
+    return documents.drop("json").orderBy(order).limit(count)

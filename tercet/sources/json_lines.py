@@ -1,44 +1,54 @@
-"""Document collections as folders of JSON-lines files."""
+"""Document collections as folders of JSON-lines files. Documents keep their own text, so no value is reprinted."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tercet.functions.variants import as_object, field
+from tercet.functions.json_text import members, value_text, without_field
+from tercet.functions.variants import as_string, field, json_type
+from tercet.operators.documents import with_json
+from tercet.operators.frames import computed_once
 from tercet.operators.ordering import numbered
 
 
-def write_json_lines(documents: DataFrame, path: str) -> None:
-    """Write ``{"_id": ..., "ingest_seq": ..., "doc": ...}`` per document to a folder that doesn't exist yet.
+def on_one_line(text: Column | str) -> Column:
+    """Well-formed JSON with blanks for its line breaks, which can only be spacing."""
+    return F.regexp_replace(text, r"[\r\n]", " ")
 
-    Documents keep their own text, so no number is reprinted. In well-formed JSON a line break can only be
-    spacing, and becomes a blank.
-    """
+
+def write_json_lines(documents: DataFrame, path: str) -> None:
+    """Write ``{"_id": ..., "ingest_seq": ..., "doc": ...}`` per document to a folder that doesn't exist yet."""
     envelope = F.to_json(F.struct(F.col("doc_id").alias("_id"), "ingest_seq"))
     opening = F.left(envelope, F.length(envelope) - 1)
-    line = F.concat(opening, F.lit(',"doc":'), F.regexp_replace("doc", r"[\r\n]", " "), F.lit("}"))
-    documents.select(line).write.text(path)
+    documents.select(F.concat(opening, F.lit(',"doc":'), on_one_line("doc"), F.lit("}"))).write.text(path)
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Scan such a folder without a fixed schema, giving ``ingest_seq``, ``doc_id`` and the variant ``json``."""
-    return _scan(spark, path).select(
-        F.variant_get("line", "$.ingest_seq", "bigint").alias("ingest_seq"),
-        F.variant_get("line", "$._id", "string").alias("doc_id"),
-        F.variant_get("line", "$.doc", "variant").alias("json"),
+    """Scan such a folder without a fixed schema, giving collection rows with the variant ``json``."""
+    fields = F.col("fields")
+    lines = computed_once(spark.read.text(path), "fields", members("value")).select(
+        value_text(fields, "ingest_seq").cast("bigint").alias("ingest_seq"),
+        F.parse_json(value_text(fields, "_id")).cast("string").alias("doc_id"),
+        value_text(fields, "doc").alias("doc"),
     )
+    return with_json(lines, "doc")
+
+
+def dump_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every non-blank line of a document database's dump as ``doc``, with its ``json`` and ``doc_id``.
+
+    The id is the text of a string or number under ``_id``, or of a string under ``_id.$oid``, and otherwise null.
+    """
+    lines = with_json(spark.read.text(path).toDF("doc").where(F.col("doc").rlike(r"\S")), "doc")
+    plain = field(F.col("json"), "_id")
+    number = F.when(json_type(plain) == "number", value_text(members("doc"), "_id"))
+    return lines.withColumn("doc_id", F.coalesce(as_string(field(plain, "$oid")), as_string(plain), number))
 
 
 def read_dump(spark: SparkSession, path: str) -> DataFrame:
-    """A document database's JSON-lines dump, one object with an ``_id`` per line, as collection rows.
+    """A dump as collection rows; a line without an id fails the job.
 
     Object ids rise with time, so the order of the ids stands for the order of insertion.
     """
-    line = F.col("line")
-    doc_id = F.coalesce(field(line, "_id.$oid"), field(line, "_id")).cast("string")
-    rest = F.map_filter(as_object(line), lambda key, _: key != "_id")
-    documents = _scan(spark, path).select(doc_id.alias("doc_id"), F.to_json(rest).alias("doc"))
+    doc_id = F.coalesce("doc_id", F.raise_error(F.concat(F.lit("no usable _id in "), F.left("doc", F.lit(80)))))
+    documents = dump_lines(spark, path).select(doc_id.alias("doc_id"), without_field("doc", "_id").alias("doc"))
     return numbered(documents, ["doc_id"], "ingest_seq").select("ingest_seq", "doc_id", "doc")
-
-
-def _scan(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.options(singleVariantColumn="line", mode="FAILFAST").json(path)
