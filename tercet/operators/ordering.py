@@ -5,8 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tercet.functions.numbers import floor_div
 from tercet.sources.workspace import checkpoint
 
+# Every task can pass on this many lowest keys without one task having to gather much.
+FEW_KEYS = 1000
+ROWS_PER_BLOCK = 2**18
+
 
 def top_per_group(
     rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], count: int
@@ -44,11 +49,25 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], name: str, start: i
 def first_rows(rows: DataFrame, key: str, count: int) -> DataFrame:
     """The ``count`` rows lowest in a unique key.
 
-    ``orderBy().limit()`` gathers its result in one task. This sorts only the key, to find where to cut.
+    ``orderBy().limit()`` gathers its result in one task. This orders only the key, to find where to cut.
+    """
+    if count <= FEW_KEYS:
+        lowest = rows.select(key).orderBy(key).limit(count)
+    else:
+        lowest = numbered(rows.select(key), [key], "_number").where(F.col("_number") <= count)
+    return rows.where(F.col(key) <= F.lit(lowest.agg(F.max(key)).first()[0]))
+
+
+def running_total(rows: DataFrame, place: str, value: Column, name: str) -> DataFrame:
+    """Add the sum of a non-null value over this row and all before it, for rows ``numbered`` as ``place``.
+
+    Blocks of places are summed in parallel, and only their totals are put in one sequence.
     """
-    places = numbered(rows.select(key), [key], "_number")
-    last_key = places.where(F.col("_number") <= count).agg(F.max(key)).first()[0]
-    return rows.where(F.col(key) <= F.lit(last_key))
+    blocks = rows.withColumn("_block", floor_div(F.col(place), ROWS_PER_BLOCK))
+    totals = blocks.groupBy("_block").agg(F.sum(value).alias("_total"))
+    before = totals.selectExpr("_block", "sum(_total) OVER (ORDER BY _block) - _total AS _before")
+    inside = F.sum(value).over(Window.partitionBy("_block").orderBy(place))
+    return blocks.join(before, "_block").select(*rows.columns, (F.col("_before") + inside).alias(name))
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
