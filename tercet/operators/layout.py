@@ -1,4 +1,4 @@
-"""What an index is to a database: a copy of a table laid out so that range filters read little of it."""
+"""What an index is to a database: a copy of a table laid out so that lookups on one column read little of it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,44 +7,54 @@ from tercet.sources.tables import Table
 
 
 class RangeIndex:
-    """Answers range filters on one column of ``source``, from a sorted copy while there is one.
+    """Answers range and equality lookups on one column of ``source``, from a sorted copy while there is a current one.
 
     Each file and page of the copy covers a narrow range, so Parquet statistics rule most of them out. The
-    unique ``key`` breaks ties, which spreads a very common value over many files. The copy is a snapshot:
-    drop and create it again after the source has changed.
+    unique ``key`` breaks ties, which spreads a very common value over many files. ``version`` is any text that
+    changes whenever the source does; a copy of another version is never read.
     """
 
-    def __init__(self, source: DataFrame, column: str, key: str, path: str):
+    def __init__(self, source: DataFrame, version: str, column: str, key: str, path: str):
         self._source = source
+        self._version = version
         self._column = column
         self._key = key
         self._copy = Table(source.sparkSession, path, source.schema, sort_by=[column])
 
     def create(self, files: int | None = None) -> "RangeIndex":
-        """Write the sorted copy unless it exists. By default Spark chooses the number of files."""
-        layout = [files] if files else []
-        self._copy.create(self._source.repartitionByRange(*layout, self._column, self._key))
+        """Write the sorted copy unless it is current. By default Spark chooses the number of files."""
+        if not self.is_current():
+            layout = [files] if files else []
+            self._copy.recreate(self._source.repartitionByRange(*layout, self._column, self._key), self._version)
         return self
 
+    def is_current(self) -> bool:
+        """Whether there is a copy of this version of the source."""
+        return self._copy.has_applied(self._version)
+
     def drop(self) -> None:
-        """Go back to answering from the source, whether or not there is a copy."""
+        """Go back to answering from the source, and delete the copy if this object wrote it."""
         self._copy.drop()
+        self._copy.remove_superseded()
 
     def rows(self) -> DataFrame:
-        """All rows, from the copy if there is one."""
-        return self._copy.read() if self._copy.exists() else self._source
+        """All rows."""
+        return self._copy.read() if self.is_current() else self._source
 
     def above(self, threshold: object) -> DataFrame:
         """The rows strictly above a threshold; NaN is above every number."""
-        if self._copy.exists():
-            return self._copy.read().where(F.col(self._column) > threshold)
-        return rows_above(self._source, self._column, threshold)
+        return rows_above(self.rows(), self._column, threshold, written_by_spark=self.is_current())
+
+    def equal_to(self, value: object) -> DataFrame:
+        """The rows that hold a value."""
+        return self.rows().where(F.col(self._column) == value)
 
 
-def rows_above(rows: DataFrame, column: str, threshold: object) -> DataFrame:
+def rows_above(rows: DataFrame, column: str, threshold: object, written_by_spark: bool = False) -> DataFrame:
     """The rows strictly above a threshold; NaN is above every number.
 
-    Writers other than Spark leave NaN out of a file's statistics, so a bare comparison could skip it.
+    Writers other than Spark leave NaN out of a file's statistics, so there a pushed-down comparison could skip it.
     """
     above = F.col(column) > threshold
-    return rows.where(above | F.isnan(column) if dict(rows.dtypes)[column] in ("float", "double") else above)
+    may_hide_nan = dict(rows.dtypes)[column] in ("float", "double") and not written_by_spark
+    return rows.where(above | F.isnan(column) if may_hide_nan else above)

@@ -1,12 +1,16 @@
-"""Ways of writing to a stored table that can be repeated without harm."""
+"""Ways of writing to a stored table that can be repeated without harm, and cost little for a small delivery."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tercet.operators.frames import cached
-from tercet.sources.tables import Table
+from tercet.operators.sizing import broadcast_bytes, fits_broadcast
+from tercet.sources.tables import FILE, Table
+
+# The types of key whose range Parquet statistics state reliably.
+RANGED_TYPES = ("int", "bigint", "string", "date", "timestamp", "timestamp_ntz")
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
@@ -18,47 +22,60 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) ->
 
 def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key no stored row has, null being equal to null."""
-    same_key = [F.col(f"offered.{key}").eqNullSafe(F.col(f"stored.{key}")) for key in keys]
-    return rows.alias("offered").join(stored.select(*keys).alias("stored"), same_key, "left_anti")
+    return _on_same_key(rows.alias("offered"), stored.select(*keys).alias("stored"), keys, "left_anti")
+
+
+def stored_near(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Stored rows, with their ``FILE``, among which are all that share a key with the cached ``rows``.
+
+    Only the rows' partitions and key ranges are read. If their keys are small enough to broadcast, only the matches
+    leave the scan, so the table is not shuffled. In a partitioned table the key must determine the partition.
+    """
+    ranged = {key: kind for key, kind in rows.select(*keys).dtypes if kind in RANGED_TYPES}
+    # Bounds travel as text, and instants as numbers, since Python would read them in a time zone.
+    values = [F.unix_micros(key) if kind == "timestamp" else F.col(key) for key, kind in ranged.items()]
+    extents = (F.struct(F.min(v).cast("string"), F.max(v).cast("string"), F.bool_or(v.isNull())) for v in values)
+    among = F.collect_set(table.partition_by) if table.partition_by else F.lit(None)
+    partitions, *extents = rows.agg(among, *extents).first()
+    stored = table.read_with_files(partitions)
+    for (key, kind), (*texts, has_null) in zip(ranged.items(), extents, strict=True):
+        bounds = [F.lit(text).cast("bigint" if kind == "timestamp" else kind) for text in texts]
+        inside = F.col(key).between(*(map(F.timestamp_micros, bounds) if kind == "timestamp" else bounds))
+        stored = stored.where(inside | F.isnull(key) if has_null else inside)
+    wanted = rows.select(*keys).alias("offered")
+    return _on_same_key(stored.alias("stored"), wanted, keys, "left_semi") if fits_broadcast(wanted) else stored
 
 
 def insert_absent(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Append the rows whose key the table lacks, and return those as stored. Stored rows never change.
 
-    ``rows`` must be unique in ``keys``. In a partitioned table the key must determine the partition, and
-    only the partitions that the rows fall into are searched.
+    ``rows`` must be unique in ``keys``; see also ``stored_near``.
     """
-    if table.partition_by is None or table.is_blank():
+    if table.size().bytes <= max(broadcast_bytes(table.spark), 0):
         return table.append(absent_from(rows, table.read(), keys))
     with cached(rows):
-        return table.append(absent_from(rows, table.read(partitions_of(table, rows)), keys))
+        return table.append(absent_from(rows, stored_near(table, rows, keys), keys))
 
 
-def merge(
-    table: Table, delivery: DataFrame, combine: Callable[[DataFrame], DataFrame], token: str | None = None
-) -> None:
-    """Upsert a delivery, rewriting only the partitions that it touches.
+def upsert(table: Table, rows: DataFrame, keys: Sequence[str], wins: str) -> None:
+    """Like ``insert_absent``, but a row replaces the stored one if ``wins``, SQL over ``offered`` and ``stored``.
 
-    ``combine`` reduces rows of the table's shape to one per key, and must give the same result whether it
-    sees them at once or in stages. The key must determine the partition. The delivery is read once more for
-    its partition column alone, so cache it if it is costly.
+    Only the files that hold a replaced row are rewritten.
     """
-    if table.partition_by is None or table.is_blank():
-        table.replace(combine(table.read().unionByName(delivery)), token)
-    elif touched := partitions_of(table, delivery):
-        table.replace_partitions(combine(table.read(touched).unionByName(delivery)), touched, token)
+    if table.is_blank():
+        table.append(rows)
+        return
+    with cached(rows):
+        pairs = _on_same_key(rows.alias("offered"), stored_near(table, rows, keys).alias("stored"), keys, "left")
+        with cached(pairs.where(F.isnull(FILE) | F.expr(wins)).select("offered.*", FILE)) as winners:
+            outdated = winners.where(F.isnotnull(FILE))
+            table.revise(winners, outdated, lambda held: absent_from(held, outdated, keys))
 
 
 def replace_where(table: Table, rows: DataFrame, condition: Column) -> None:
-    """Swap the rows of a partitioned table that meet ``condition`` for those of ``rows`` that do."""
-    stale = partitions_of(table, table.read().where(condition))
-    kept = table.read(stale).where(~condition.eqNullSafe(True))
-    table.replace_partitions(kept.unionByName(rows.where(condition)), stale)
-
-
-def partitions_of(table: Table, rows: DataFrame) -> list:
-    """The partitions of a table that rows fall into: one value per folder."""
-    return [row[0] for row in rows.select(table.partition_by).distinct().collect()]
+    """Swap the stored rows that meet ``condition`` for those of ``rows`` that do, rewriting only their files."""
+    outdated = table.read_with_files().where(condition)
+    table.revise(rows.where(condition), outdated, lambda held: held.where(~condition.eqNullSafe(True)))
 
 
 def in_deliveries(rows: DataFrame, count: int, *columns: str) -> list[DataFrame]:
@@ -74,3 +91,7 @@ def content_token(rows: DataFrame) -> str:
     row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
     count, digest = rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(38)"))).first()
     return f"{count} rows, digest {digest}"
+
+
+def _on_same_key(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    return left.join(right, [F.col(f"offered.{key}").eqNullSafe(F.col(f"stored.{key}")) for key in keys], how)

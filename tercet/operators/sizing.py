@@ -1,6 +1,6 @@
 """Choices that depend on how large an input is. None of them runs a Spark job or changes a result."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # Spark gives a scan task at least this much of a file. Far less compressed text is worth a task to parse.
 SMALLEST_SPLIT_BYTES = 4 * 2**20
@@ -12,10 +12,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The session's broadcast threshold; negative if broadcasts are off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` are within the session's broadcast threshold."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= broadcast_bytes(rows.sparkSession)
 
 
 def spread_if_small(rows: DataFrame) -> DataFrame:

@@ -1,16 +1,15 @@
 """How much each store holds."""
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tercet.functions.text import size_text, two_decimals
 from tercet.functions.variants import is_object
 from tercet.operators.documents import with_json
 from tercet.operators.frames import union_all
-from tercet.sources.feeds import read_feed
+from tercet.sources.feeds import feed_files, read_feed
 
 RELATIONAL_TABLES = ("position_rows", "students", "courses", "enrolments", "connection_logs")
 
@@ -30,19 +29,10 @@ def collection_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_profile(spark: SparkSession, data_dir: str, tables: Sequence[str] = RELATIONAL_TABLES) -> DataFrame:
     """Report each relational table's row count and the size of its data files, also in readable units."""
-    feeds = {name: read_feed(spark, data_dir, name) for name in tables}
     profiles = union_all(
-        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")).withColumn(
-            "size_bytes", _size_on_disk(rows)
-        )
-        for name, rows in feeds.items()
+        read_feed(spark, data_dir, name)
+        .agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        .withColumn("size_bytes", feed_files(spark, data_dir, name).selectExpr("coalesce(sum(length), 0)").scalar())
+        for name in tables
     )
     return profiles.withColumn("size_text", size_text(F.col("size_bytes")))
-
-
-def _size_on_disk(rows: DataFrame) -> Column:
-    """The total length of the files behind ``rows``, those without rows included. No content is read."""
-    files = [unquote(uri) for uri in rows.inputFiles()]
-    if not files:
-        return F.lit(0).cast("bigint")
-    return rows.sparkSession.read.format("binaryFile").load(files).agg(F.sum("length")).scalar()

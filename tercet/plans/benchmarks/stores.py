@@ -1,9 +1,12 @@
 """The same questions put to the document collection and to the position table."""
 
 import io
+import logging
 import time
 import uuid
+from collections.abc import Callable
 from contextlib import redirect_stdout
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,19 +14,51 @@ from pyspark.sql import functions as F
 from tercet.functions.variants import as_number
 from tercet.operators.documents import at, documents_of, greater_than, matching, with_json
 from tercet.operators.frames import union_all
-from tercet.operators.layout import rows_above
+from tercet.operators.layout import RangeIndex, rows_above
 from tercet.plans.documents.collection import read_documents
 from tercet.plans.documents.position_table import path_index, table_index
-from tercet.plans.documents.positions import LATITUDE, VALUE_COLUMNS, first_valid, flatten
-from tercet.sources.feeds import SCHEMAS, read_feed, read_feeds
-from tercet.sources.tables import Table
+from tercet.plans.documents.positions import LATITUDE, LONGITUDE, MESSAGE, VALUE_COLUMNS, first_valid, flatten
+from tercet.sources.feeds import SCHEMAS, feed_table, read_feed, read_feeds
+from tercet.sources.tables import Table, publish
 from tercet.sources.workspace import checkpoint, output_folder
 
+log = logging.getLogger(__name__)
+
 DOCUMENT, RELATIONAL = "document", "relational"
 NO_INDEX, WITH_INDEX = "filter_no_index", "filter_with_index"
 
 # What a scan or filter returns from each store.
 RESULT_COLUMNS = {DOCUMENT: ["ingest_seq", "doc_id", "doc"], RELATIONAL: ["latitude", "longitude", "ts"]}
+# The lookups timed by default: a document path, a column of the position table and a value each.
+LOOKUPS = {"east": (LONGITUDE, "longitude", 170), "estimated": (MESSAGE, "message", "estimated")}
+
+
+class TimingSession:
+    """Timed runs that are logged in ``bench_runs`` under one session id."""
+
+    def __init__(self):
+        self.id = uuid.uuid4().int >> 65
+        self._runs = []
+
+    def measure(self, test_name: str, store: str, result: DataFrame, runs: int = 1) -> None:
+        """Time the full result several times."""
+        self._runs += [(self.id, test_name, store, run_no, *timed_run(result)) for run_no in range(1, runs + 1)]
+
+    def measure_lookup(self, store: str, index: RangeIndex, look_up: Callable[[], DataFrame], runs: int) -> DataFrame:
+        """Time a lookup without and then with its index, drop that again, and return the matches read from it."""
+        self.measure(NO_INDEX, store, look_up().select(RESULT_COLUMNS[store]), runs)
+        try:
+            index.create()
+            self.measure(WITH_INDEX, store, look_up().select(RESULT_COLUMNS[store]), runs)
+            identity = ["doc_id AS id", "ingest_seq"] if store == DOCUMENT else ["id", "bigint(NULL) AS ingest_seq"]
+            return checkpoint(look_up().selectExpr(*identity))
+        finally:
+            index.drop()
+
+    def save(self, spark: SparkSession, out_dir: str) -> DataFrame:
+        """Append the runs to the timing log, and return them as stored."""
+        timings = Table(spark, f"{out_dir}/bench_runs", SCHEMAS["bench_runs"])
+        return timings.append(spark.createDataFrame(self._runs, timings.schema).coalesce(1))
 
 
 def document_scan(spark: SparkSession, data_dir: str, where: Column | str | None = None, limit: int = 0) -> DataFrame:
@@ -45,7 +80,8 @@ def positions_above(
     spark: SparkSession, data_dir: str, column: str = "latitude", threshold: float = 0.0
 ) -> DataFrame:
     """Return the coordinates and time of the position rows in which a column is above a threshold."""
-    return rows_above(table_scan(spark, data_dir), column, threshold)
+    is_stored = feed_table(spark, data_dir, "position_rows") is not None
+    return rows_above(table_scan(spark, data_dir), column, threshold, written_by_spark=is_stored)
 
 
 def document_count_and_mean(spark: SparkSession, data_dir: str, path: str = LATITUDE) -> DataFrame:
@@ -67,36 +103,57 @@ def store_benchmark(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Every run produces its full result. The times are appended to the log ``bench_runs`` as one session, and
     the runs' row counts are returned. The indexes are dropped afterwards.
     """
-    out_dir = output_folder(spark, out_dir)
-    session_id, timings = uuid.uuid4().int >> 65, []
-
-    def measure(test_name: str, store: str, result: DataFrame, repeats: int = 1) -> None:
-        for run_no in range(1, repeats + 1):
-            timings.append((session_id, test_name, store, run_no, *timed_run(result)))
-
+    out_dir, session = output_folder(spark, out_dir), TimingSession()
     for test_name, on_documents, on_table in (
         ("full_scan", document_scan, table_scan),
         ("filter", documents_above, positions_above),
         ("aggregate", document_count_and_mean, position_count_and_mean),
     ):
-        measure(test_name, DOCUMENT, on_documents(spark, data_dir))
-        measure(test_name, RELATIONAL, on_table(spark, data_dir))
-
-    collection, positions = read_feeds(spark, data_dir, "position_docs", "position_rows")
-    index_dir = f"{out_dir}/benchmark_indexes/{session_id}"
+        session.measure(test_name, DOCUMENT, on_documents(spark, data_dir))
+        session.measure(test_name, RELATIONAL, on_table(spark, data_dir))
+    index_dir = f"{out_dir}/benchmark_indexes/{session.id}"
     for store, index in (
-        (DOCUMENT, path_index(collection, LATITUDE, index_dir)),
-        (RELATIONAL, table_index(positions, "latitude", index_dir)),
+        (DOCUMENT, path_index(spark, data_dir, LATITUDE, index_dir)),
+        (RELATIONAL, table_index(spark, data_dir, "latitude", index_dir)),
     ):
-        measure(NO_INDEX, store, index.above(0.0).select(RESULT_COLUMNS[store]), runs)
-        try:
-            measure(WITH_INDEX, store, index.create().above(0.0).select(RESULT_COLUMNS[store]), runs)
-        finally:
-            index.drop()
+        session.measure_lookup(store, index, partial(index.above, 0.0), runs)
+    return session.save(spark, out_dir).select("test_name", "store", "run_no", "rows_returned")
+
+
+def index_lookup_benchmark(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    path: str | None = None,
+    column: str | None = None,
+    value: float | str | None = None,
+    runs: int = 3,
+) -> DataFrame:
+    """Time a lookup on any field in both stores, without and with an index, and return the matches.
 
-    log = Table(spark, f"{out_dir}/bench_runs", SCHEMAS["bench_runs"])
-    logged = log.append(spark.createDataFrame(timings, log.schema).coalesce(1))
-    return logged.select("test_name", "store", "run_no", "rows_returned")
+    A lookup is a document ``path``, a ``column`` and a ``value``; without one, those in ``LOOKUPS`` are run. In
+    documents, a number finds the JSON numbers above it and a text the equal strings. In the table, either finds the
+    values above it. Times are appended to ``bench_runs``, and their means are logged and stored as ``lookup_means``.
+    """
+    if (path, column, value).count(None) not in (0, 3):
+        raise ValueError("a lookup needs a path, a column and a value")
+    out_dir, matches, timings = output_folder(spark, out_dir), [], []
+    for name, (at_path, in_column, wanted) in (LOOKUPS if path is None else {path: (path, column, value)}).items():
+        session, is_text = TimingSession(), isinstance(wanted, str)
+        index_dir = f"{out_dir}/benchmark_indexes/{session.id}"
+        on_documents = path_index(spark, data_dir, at_path, index_dir, of_text=is_text)
+        on_table = table_index(spark, data_dir, in_column, index_dir)
+        for store, index, look_up in (
+            (DOCUMENT, on_documents, on_documents.equal_to if is_text else on_documents.above),
+            (RELATIONAL, on_table, on_table.above),
+        ):
+            found = session.measure_lookup(store, index, partial(look_up, wanted), runs)
+            matches.append(found.select(F.lit(name).alias("lookup_name"), F.lit(store).alias("store"), "*"))
+        timings.append(session.save(spark, out_dir).withColumn("lookup_name", F.lit(name)))
+    means = union_all(timings).groupBy("lookup_name", "store", "test_name").agg(F.avg("elapsed_ms").alias("mean_ms"))
+    for row in sorted(publish(means, f"{out_dir}/lookup_means").collect()):
+        log.info("lookup %s, %s store, %s: %.2f ms", *row)
+    return union_all(matches)
 
 
 def timed_run(result: DataFrame) -> tuple[float, int, str]:

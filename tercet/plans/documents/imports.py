@@ -1,23 +1,34 @@
 """Loading the document collection into the typed position table."""
 
 import logging
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tercet.functions.numbers import ceil_div
 from tercet.operators.documents import equals, matching, with_json
 from tercet.operators.frames import cached, run_together, union_all
-from tercet.operators.loading import insert_absent
-from tercet.operators.ordering import first_rows
+from tercet.operators.loading import insert_absent, replace_where
+from tercet.operators.ordering import first_rows, numbered, running_total
 from tercet.plans.documents.positions import first_valid, flatten
 from tercet.sources.feeds import SCHEMAS, has_feed, read_feed
+from tercet.sources.json_lines import dump_lines
 from tercet.sources.tables import Table
-from tercet.sources.workspace import output_folder
+from tercet.sources.workspace import checkpoint, output_folder
 
 log = logging.getLogger(__name__)
 
 REJECTS_SCHEMA = "ingest_seq bigint, id string, doc string, reject_reason string"
+# An imported position remembers its document's place in the collection, if it came from there.
+POSITIONS_SCHEMA = f"{SCHEMAS['position_rows']}, ingest_seq bigint"
+LOG_SCHEMA = (
+    "batch_no bigint, first_seq bigint, last_seq bigint, attempted bigint, inserted bigint, total_attempted bigint, "
+    "table_rows bigint"
+)
+COMMITS = 4
 
 
 class InvalidDocuments(ValueError):
@@ -53,18 +64,53 @@ def position_import(
     batch_size: int = 0,
     drop: bool = False,
     strict: bool = False,
+    commits: int = COMMITS,
 ) -> DataFrame:
     """Flatten the collection into the position table, adding only the ids that it lacks, and return it.
 
     A new table starts as a copy of the ``position_rows`` feed, if there is one. ``where`` filters on the
     variant column ``json``, and is refused before the table is touched if it can't be read. ``limit`` keeps
-    that many matches in insertion order, and ``batch_size`` caps the rows per written file; 0 turns either
-    off. See ``import_documents`` for ``drop`` and ``strict``.
+    that many matching documents in insertion order, or all for 0. See ``import_documents`` for the other options.
     """
     selected = matching(with_json(read_feed(spark, data_dir, "position_docs"), "doc"), where, limit)
-    target, quarantine = position_tables(spark, data_dir, f"{output_folder(spark, out_dir)}/{table}", batch_size)
-    import_documents(selected, target, quarantine, drop, strict)
-    return target.read()
+    target, quarantine = position_tables(spark, data_dir, f"{output_folder(spark, out_dir)}/{table}")
+    import_documents(selected, target, quarantine, drop, strict, batch_size, commits)
+    return target.read().drop("ingest_seq")
+
+
+def position_import_commit_log(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_size: int = 500, commits: int = COMMITS
+) -> DataFrame:
+    """Import the collection batch by batch, committing as it goes, and return the stored log of the batches."""
+    if batch_size < 1:
+        raise ValueError("a batch must hold at least one row")
+    out_dir = output_folder(spark, out_dir)
+    position_import(spark, data_dir, out_dir, batch_size=batch_size, commits=commits)
+    return _batch_log(spark, f"{out_dir}/position_rows").read()
+
+
+def dump_import(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    dump_dir: str | None = None,
+    table: str = "position_rows",
+) -> DataFrame:
+    """Import a JSON-lines dump, whose documents carry their own ``_id``, into the position table, and return it.
+
+    The dump lies in ``dump_dir``, by default ``<data_dir>/dump``. As in ``position_import``, only absent ids are
+    added. Lines that can't be loaded go to ``<table>_dump_rejects``. The order of lines and files doesn't matter.
+    """
+    target, _ = position_tables(spark, data_dir, f"{output_folder(spark, out_dir)}/{table}")
+    # A line has no place in the collection. Its hash tells it apart, and chooses among lines with one id.
+    lines = dump_lines(spark, dump_dir or f"{data_dir}/dump").withColumn("ingest_seq", F.xxhash64("doc"))
+    reason = F.expr("IF(id IS NULL AND NOT reject_reason <=> 'not_object', 'no_id', reject_reason)")
+    _import(
+        flatten(lines).withColumn("reject_reason", reason),
+        lambda flattened: insert_absent(target, first_valid(flattened).drop("ingest_seq"), ["id"]).count(),
+        Table(spark, f"{target.path}_dump_rejects", REJECTS_SCHEMA),
+    )
+    return target.read().drop("ingest_seq")
 
 
 def position_import_replace(
@@ -98,33 +144,88 @@ def position_import_resume(spark: SparkSession, data_dir: str, out_dir: str | No
     return union_all(runs)
 
 
-def position_tables(spark: SparkSession, data_dir: str, path: str, batch_size: int = 0) -> tuple[Table, Table]:
+def position_tables(spark: SparkSession, data_dir: str, path: str) -> tuple[Table, Table]:
     """The position table, created if absent from the rows of earlier loads, and its quarantine."""
     earlier = read_feed(spark, data_dir, "position_rows") if has_feed(spark, data_dir, "position_rows") else None
-    target = Table(spark, path, SCHEMAS["position_rows"], rows_per_file=batch_size).create(earlier)
+    target = Table(spark, path, POSITIONS_SCHEMA).create(earlier)
     return target, Table(spark, f"{path}_rejects", REJECTS_SCHEMA)
 
 
 def import_documents(
-    parsed: DataFrame, target: Table, quarantine: Table, drop: bool = False, strict: bool = False
+    parsed: DataFrame,
+    target: Table,
+    quarantine: Table,
+    drop: bool = False,
+    strict: bool = False,
+    batch_size: int = 0,
+    commits: int = COMMITS,
 ) -> ImportReport:
     """Insert each new id's first valid document, and quarantine the invalid ones with their reason.
 
-    ``parsed`` holds collection rows with their ``json``. ``drop`` drops and recreates the table, in the same
-    commit that adds the new rows. ``strict`` raises ``InvalidDocuments`` before anything is written. An
-    import can be repeated, also after a stop.
+    ``parsed`` holds collection rows with their ``json``. ``drop`` drops and recreates the table, and ``strict`` raises
+    ``InvalidDocuments`` before anything is written. The whole load is one commit, unless ``batch_size`` cuts the valid
+    documents into batches. Those are committed in insertion order, in up to ``commits`` stages, and each is then
+    logged in ``<table>_batches``. An import can be repeated, also after a stop, and adds only the rest.
     """
-    with cached(flatten(parsed)) as flattened:
+
+    def load(flattened: DataFrame) -> int:
+        if drop:
+            _batch_log(target.spark, target.path).drop()
+        if not batch_size:
+            rows = first_valid(flattened)
+            return (target.recreate(rows) if drop else insert_absent(target, rows, ["id"])).count()
+        if drop:
+            target.recreate()
+        return _load_batches(flattened, target, batch_size, commits)
+
+    return _import(flatten(parsed), load, quarantine, drop, strict)
+
+
+def _import(
+    rows: DataFrame, load: Callable[[DataFrame], int], quarantine: Table, drop: bool = False, strict: bool = False
+) -> ImportReport:
+    with cached(rows) as flattened:
         offered, rejected = flattened.agg(F.count("*"), F.count("reject_reason")).first()
-        rejects, rows = flattened.where("reject_reason IS NOT NULL"), first_valid(flattened)
+        rejects = flattened.where("reject_reason IS NOT NULL").select(quarantine.schema.names)
         if strict and rejected:
             example = rejects.first()
             raise InvalidDocuments(f"{rejected} invalid documents, such as {example.id}: {example.reject_reason}")
         inserted, _ = run_together(
-            target.spark,
-            lambda: (target.recreate(rows) if drop else insert_absent(target, rows, ["id"])).count(),
+            quarantine.spark,
+            lambda: load(flattened),
             lambda: quarantine.recreate(rejects) if drop else insert_absent(quarantine, rejects, ["ingest_seq"]),
         )
     report = ImportReport(offered, rejected, inserted)
-    log.info("%s: %d rows attempted, %d inserted, %d rejected", target.path, report.attempted, inserted, rejected)
+    log.info("%d rows attempted, %d inserted, %d rejected to %s", report.attempted, inserted, rejected, quarantine.path)
     return report
+
+
+def _load_batches(flattened: DataFrame, target: Table, batch_size: int, commits: int) -> int:
+    valid = numbered(flattened.where("reject_reason IS NULL").drop("doc"), ["ingest_seq"], "place")
+    valid = valid.withColumn("batch_no", ceil_div(F.col("place"), batch_size))
+    stored = target.read().selectExpr("id", "ingest_seq AS stored_seq", "true AS is_stored")
+    # Rows that a stopped run committed still count for their batch, so the log ends as if there had been no stop.
+    is_own = "is_stored IS NULL OR stored_seq = ingest_seq"
+    own = checkpoint(first_valid(valid).join(stored, "id", "left").where(is_own))
+    batches = valid.groupBy("batch_no").agg(
+        F.min("ingest_seq").alias("first_seq"),
+        F.max("ingest_seq").alias("last_seq"),
+        F.count("*").alias("attempted"),
+        F.max("place").alias("total_attempted"),
+    )
+    batches = batches.join(own.groupBy("batch_no").agg(F.count("*").alias("inserted")), "batch_no", "left").fillna(0)
+    batches = running_total(batches, "batch_no", F.col("inserted"), "total_inserted")
+    other_rows = stored.count() - own.where("is_stored").count()
+    entries = checkpoint(batches.withColumn("table_rows", F.col("total_inserted") + other_rows))
+
+    batch_log, last_batch, inserted = _batch_log(target.spark, target.path), math.ceil(valid.count() / batch_size), 0
+    per_commit = max(math.ceil(last_batch / commits), 1)
+    for first in range(1, last_batch + 1, per_commit):
+        is_due = F.col("batch_no").between(first, first + per_commit - 1)
+        inserted += target.append(own.where(is_due & F.isnull("is_stored"))).count()
+        replace_where(batch_log, entries.where(is_due), F.col("batch_no") >= first)
+    return inserted
+
+
+def _batch_log(spark: SparkSession, table_path: str) -> Table:
+    return Table(spark, f"{table_path}_batches", LOG_SCHEMA)

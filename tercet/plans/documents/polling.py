@@ -2,29 +2,88 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tercet.functions.json_text import members
 from tercet.functions.times import utc_day
 from tercet.functions.variants import as_array, as_string, field, is_object
 from tercet.operators.batching import assign_batches
 from tercet.operators.documents import with_json
-from tercet.operators.frames import cached, computed_once, run_together
-from tercet.operators.loading import absent_from, insert_absent
+from tercet.operators.frames import cached, computed_once, run_together, union_all
+from tercet.operators.joins import join_parent
+from tercet.operators.loading import absent_from, insert_absent, stored_near
 from tercet.operators.ordering import numbered
 from tercet.plans.documents.imports import REJECTS_SCHEMA, import_documents
 from tercet.plans.documents.positions import MESSAGE
-from tercet.sources.feeds import SCHEMAS, has_feed, read_feed
+from tercet.sources.feeds import SCHEMAS, feed_columns, has_feed, read_feed
 from tercet.sources.http import TIMEOUT_S, Transport, fetch_all, http_get, request_list
 from tercet.sources.tables import Table, publish
-from tercet.sources.workspace import output_folder
+from tercet.sources.workspace import checkpoint, output_folder
 
 # Which response a polled document came from, and its place there from 1. Null for other documents.
 ORIGIN = ("request_id", "item_no")
 ORIGIN_SCHEMA = "request_id bigint, item_no int"
-COLLECTION_SCHEMA = f"{ORIGIN_SCHEMA}, {SCHEMAS['position_docs']}"
+# The batch that a buffered document was flushed in. Null for other documents.
+FLUSH = ("poll_run_id", "batch_no", "flush_request_id")
+COLLECTION_SCHEMA = f"{ORIGIN_SCHEMA}, {', '.join(f'{name} bigint' for name in FLUSH)}, {SCHEMAS['position_docs']}"
 FAILURES_SCHEMA = f"{SCHEMAS['api_responses']}, outcome string"
 
+REQUESTS_PER_DELIVERY = 10_000
+
+
+class Collection:
+    """The stored document collection in ``out_dir``, beside a table of failed requests and unusable bodies.
+
+    Given a ``data_dir`` with a ``position_docs`` feed, a new collection starts as a copy of that.
+    """
+
+    def __init__(self, spark: SparkSession, out_dir: str, data_dir: str | None = None):
+        self._table = Table(spark, f"{out_dir}/position_docs", COLLECTION_SCHEMA)
+        self._failures = Table(spark, f"{out_dir}/api_responses_rejects", FAILURES_SCHEMA)
+        self._start = self._table.read()
+        if data_dir and not self._table.exists() and has_feed(spark, data_dir, "position_docs"):
+            self._start = union_all([self._start, read_feed(spark, data_dir, "position_docs")])
+        unpolled = F.when(F.isnull("request_id"), F.col("ingest_seq"))
+        last_numbers = self._start.agg(F.max("ingest_seq"), F.max(unpolled)).first()
+        self._last_seq, self._last_unpolled_seq = (number or 0 for number in last_numbers)
+
+    def create(self) -> Table:
+        """The collection's table, created if absent."""
+        return self._table.create(self._start)
+
+    def polled(self) -> DataFrame:
+        """The stored documents that came from responses."""
+        return self._table.read().where("request_id IS NOT NULL")
+
+    def append(self, responses: DataFrame, batch_size: int | None = None) -> DataFrame:
+        """Store the ``new_documents`` and the failures not seen before, and return those documents as stored."""
+        with cached(with_outcome(responses)) as judged:
+            documents = self.new_documents(judged, batch_size)
+            added, _ = run_together(
+                self._table.spark,
+                lambda: self.create().append(documents),
+                lambda: insert_absent(self._failures, unusable(judged).distinct(), ["request_id"]),
+            )
+        self._last_seq += added.count()
+        return added
+
+    def new_documents(self, judged: DataFrame, batch_size: int | None = None) -> DataFrame:
+        """Rows for the responses that the collection lacks, numbered on from its last row.
+
+        They go in the order of their requests or, given a ``batch_size``, in that of their ``flushes``. An id depends
+        on a document's origin and on what the collection started with, so no rerun changes it and no copied document
+        has it. Ids rise with the requests, which lets a load find a batch's ids by their range.
+        """
+        held = stored_near(self._table, judged, ["request_id"]).where("item_no = 1")
+        documents = split_documents(absent_from(judged, held, ["request_id"])).distinct()
+        order = ORIGIN
+        if batch_size is not None:
+            documents, order = documents.join(flushes(judged, batch_size), "request_id"), ("flush_request_id", *ORIGIN)
+        digest = F.md5(F.concat_ws(":", F.lit(self._last_unpolled_seq), *ORIGIN))
+        doc_id = F.concat(F.format_string("%016x", "request_id"), F.left(digest, F.lit(16)))
+        return numbered(documents, order, "ingest_seq", start=self._last_seq + 1).withColumn("doc_id", doc_id)
+
 
 def api_fetch_landing(
     spark: SparkSession,
@@ -33,6 +92,7 @@ def api_fetch_landing(
     urls: Sequence[str] = (),
     repeat: int = 1,
     timeout_s: float = TIMEOUT_S,
+    requests_per_delivery: int = REQUESTS_PER_DELIVERY,
 ) -> DataFrame:
     """Request every listed URL and land each answer or failure once, going on after failed requests.
 
@@ -46,7 +106,8 @@ def api_fetch_landing(
         requests = request_list(spark, urls, repeat, first_request_id=last_id + 1)
     else:
         requests = read_feed(spark, data_dir, "api_responses").select("request_id", "poll_run_id", "url")
-    return land_responses(requests, landing, timeout_s=timeout_s).drop("requested_at", "elapsed_ms")
+    landed = land_responses(requests, landing, http_get, timeout_s, requests_per_delivery)
+    return landed.drop("requested_at", "elapsed_ms")
 
 
 def landing_table(spark: SparkSession, out_dir: str) -> Table:
@@ -55,10 +116,22 @@ def landing_table(spark: SparkSession, out_dir: str) -> Table:
 
 
 def land_responses(
-    requests: DataFrame, landing: Table, transport: Transport = http_get, timeout_s: float = TIMEOUT_S
+    requests: DataFrame,
+    landing: Table,
+    transport: Transport = http_get,
+    timeout_s: float = TIMEOUT_S,
+    requests_per_delivery: int = REQUESTS_PER_DELIVERY,
 ) -> DataFrame:
-    """Send the requests that the landing table lacks, append how each ended, and return the table."""
-    landing.append(fetch_all(absent_from(requests, landing.read(), ["request_id"]), transport, timeout_s))
+    """Send the requests that the landing table lacks, append how each ended, and return the table.
+
+    Answers are committed a delivery at a time, in the order of their ids, so a stop loses at most one delivery.
+    """
+    waiting = numbered(absent_from(requests, landing.create().read(), ["request_id"]), ["request_id"], "place")
+    # Stored in order, so that each delivery reads only its own stretch.
+    queue = publish(waiting, output_folder(landing.spark, None))
+    for first in range(1, queue.count() + 1, requests_per_delivery):
+        delivery = queue.where(F.col("place").between(first, first + requests_per_delivery - 1))
+        landing.append(fetch_all(delivery.drop("place"), transport, timeout_s))
     return landing.read()
 
 
@@ -79,16 +152,10 @@ def api_poll_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = No
     A new collection starts as a copy of the ``position_docs`` feed, if there is one. Responses that it
     already holds are skipped. Without ``insert``, nothing is stored and the result shows what would be.
     """
-    collection, failures = collection_tables(spark, output_folder(spark, out_dir))
-    existing = collection.read()
-    if not collection.exists() and has_feed(spark, data_dir, "position_docs"):
-        existing = existing.unionByName(read_feed(spark, data_dir, "position_docs"), allowMissingColumns=True)
+    collection = Collection(spark, output_folder(spark, out_dir), data_dir)
     responses = read_feed(spark, data_dir, "api_responses")
-    if insert:
-        added = append_responses(responses, collection.create(existing), failures)
-    else:
-        added = new_documents(with_outcome(responses), existing).select(collection.schema.names)
-    return with_message(added)
+    added = collection.append(responses) if insert else collection.new_documents(with_outcome(responses))
+    return with_message(added.select(*ORIGIN, *feed_columns("position_docs")))
 
 
 def api_poll_batched_ingest(
@@ -100,9 +167,7 @@ def api_poll_batched_ingest(
     at the end of the run. With a size of 0 there is only that last flush.
     """
     with cached(with_outcome(read_feed(spark, data_dir, "api_responses")).drop("body")) as responses:
-        sizes = responses.where("doc_count > 0").select("poll_run_id", "request_id", "doc_count")
-        batches = assign_batches(sizes, "poll_run_id", "request_id", "doc_count", batch_size)
-        documents = split_documents(responses).join(batches.drop("doc_count"), "request_id")
+        documents = split_documents(responses).join(_batches(responses, batch_size).drop("doc_count"), "request_id")
         stored = publish(documents, f"{output_folder(spark, out_dir)}/batched_docs")
     return stored.groupBy("poll_run_id", "batch_no").agg(
         F.min("request_id").alias("first_request_id"),
@@ -112,52 +177,35 @@ def api_poll_batched_ingest(
     )
 
 
+def poll_batches_to_collection(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_size: int = 25
+) -> DataFrame:
+    """Flush the buffered batches of all poller runs into the collection, and return the flushed documents.
+
+    Batches are those of ``api_poll_batched_ingest``. They take their sequence numbers in the order in which they
+    were flushed, so runs interleave but batches don't. A rerun adds nothing twice and changes no id.
+    """
+    collection = Collection(spark, output_folder(spark, out_dir), data_dir)
+    collection.append(read_feed(spark, data_dir, "api_responses"), batch_size)
+    return collection.polled().where("batch_no IS NOT NULL")
+
+
 def api_to_position_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the whole flow from landed responses through the stored collection to the typed position table.
 
     Each stage adds only what its table lacks, so the job can be rerun after a stop at any point.
     """
     out_dir = output_folder(spark, out_dir)
-    collection, failures = collection_tables(spark, out_dir)
-    append_responses(read_feed(spark, data_dir, "api_responses"), collection, failures)
+    collection = Collection(spark, out_dir)
+    collection.append(read_feed(spark, data_dir, "api_responses"))
     target = Table(spark, f"{out_dir}/polled_positions", f"{ORIGIN_SCHEMA}, {SCHEMAS['position_rows']}")
     quarantine = Table(spark, f"{target.path}_rejects", REJECTS_SCHEMA)
-    import_documents(with_json(collection.read(), "doc"), target, quarantine)
+    import_documents(with_json(collection.polled(), "doc"), target, quarantine)
     return target.read()
 
 
-def collection_tables(spark: SparkSession, out_dir: str) -> tuple[Table, Table]:
-    """The document collection, and the table of failed requests and unusable bodies."""
-    collection = Table(spark, f"{out_dir}/position_docs", COLLECTION_SCHEMA)
-    return collection, Table(spark, f"{out_dir}/api_responses_rejects", FAILURES_SCHEMA)
-
-
-def append_responses(responses: DataFrame, collection: Table, failures: Table) -> DataFrame:
-    """Store the documents and failures of responses not seen before, and return the new documents."""
-    with cached(with_outcome(responses)) as judged:
-        documents = new_documents(judged, collection.read())
-        added, _ = run_together(
-            collection.spark,
-            lambda: collection.append(documents),
-            lambda: insert_absent(failures, unusable(judged), ["request_id"]),
-        )
-    return added
-
-
-def new_documents(judged: DataFrame, collection: DataFrame) -> DataFrame:
-    """Collection rows for the responses that a collection lacks, numbered on from its last row."""
-    unseen = absent_from(judged, collection.where("item_no = 1"), ["request_id"])
-    documents = numbered(split_documents(unseen), ORIGIN, "ingest_seq", start=last_ingest_seq(collection) + 1)
-    return documents.withColumn("doc_id", document_id("ingest_seq", *ORIGIN))
-
-
-def last_ingest_seq(collection: DataFrame) -> int:
-    """The greatest sequence number in a collection, or 0 if it is empty."""
-    return collection.agg(F.max("ingest_seq")).first()[0] or 0
-
-
 def with_outcome(responses: DataFrame) -> DataFrame:
-    """Add each response's ``outcome``, and its ``doc_count`` and ``docs`` as JSON texts.
+    """Add each response's ``outcome``, and its ``doc_count`` and ``docs``, the documents' own texts.
 
     Only the outcome 'stored' gives documents: an object gives one, an array of objects one per element.
     """
@@ -172,7 +220,7 @@ def with_outcome(responses: DataFrame) -> DataFrame:
         .otherwise("stored")
     )
     is_stored = F.col("outcome") == "stored"
-    texts = F.when(is_object(body), F.array("body")).otherwise(F.transform("items", lambda item: F.to_json(item)))
+    texts = F.when(is_object(body), F.array("body")).otherwise(members("body"))
     return computed_once(with_json(responses, "body").withColumn("items", items), "outcome", outcome).select(
         *responses.columns,
         "outcome",
@@ -187,17 +235,30 @@ def split_documents(judged: DataFrame) -> DataFrame:
     return items.selectExpr("request_id", "position + 1 AS item_no", "doc")
 
 
+def flushes(judged: DataFrame, batch_size: int) -> DataFrame:
+    """The ``FLUSH`` of each ``request_id`` that gave documents.
+
+    A batch is flushed by the request that fills it, and a remainder by its run's last request, even a failed one.
+    """
+    batches = checkpoint(_batches(judged, batch_size))
+    is_full = (F.sum("doc_count") >= batch_size) & F.lit(batch_size > 0)
+    filled = batches.groupBy("poll_run_id", "batch_no").agg(F.when(is_full, F.max("request_id")).alias("filled_by"))
+    ends = join_parent(filled, judged.groupBy("poll_run_id").agg(F.max("request_id").alias("last")), "poll_run_id")
+    ends = ends.withColumn("flush_request_id", F.coalesce("filled_by", "last"))
+    return batches.join(ends, ["poll_run_id", "batch_no"]).select("request_id", *FLUSH)
+
+
 def unusable(judged: DataFrame) -> DataFrame:
     """The failed requests and the bodies that are not documents. An empty array is neither."""
     return judged.where(~F.col("outcome").isin("stored", "empty"))
 
 
-def document_id(*columns: str) -> Column:
-    """A 128-bit id from integer columns that identify a document, so that a retry gives the same id."""
-    return F.md5(F.concat_ws(":", *columns))
-
-
 def with_message(documents: DataFrame) -> DataFrame:
     """Add each stored document's top-level ``message``, if that is a string."""
-    parsed = documents.withColumn("message", field(F.parse_json("doc"), MESSAGE))
+    parsed = documents.withColumn("message", field(F.try_parse_json("doc"), MESSAGE))
     return parsed.withColumn("message", as_string(F.col("message")))
+
+
+def _batches(judged: DataFrame, batch_size: int) -> DataFrame:
+    sizes = judged.where("doc_count > 0").select("poll_run_id", "request_id", "doc_count").distinct()
+    return assign_batches(sizes, "poll_run_id", "request_id", "doc_count", batch_size)

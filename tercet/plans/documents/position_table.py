@@ -4,35 +4,38 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tercet.functions.times import wall_time_bucket
-from tercet.functions.variants import as_number
+from tercet.functions.variants import as_number, as_string
 from tercet.operators.documents import at, with_json
 from tercet.operators.frames import computed_once
 from tercet.operators.layout import RangeIndex
+from tercet.operators.loading import content_token, first_per_key
+from tercet.operators.ordering import numbered, running_total
 from tercet.operators.sequences import with_previous
 from tercet.plans.documents.positions import LATITUDE
-from tercet.sources.feeds import read_feed
+from tercet.sources.feeds import feed_files, read_feed
 from tercet.sources.workspace import output_folder
 
 GAP_BUCKET_S = 600
+EARTH_RADIUS_KM = 6371
 
 
 def position_table_index(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, column: str = "latitude", threshold: float = 0.0
 ) -> DataFrame:
-    """Keep a copy of the position table sorted by a column, and return from it the rows above a threshold."""
-    index = table_index(read_feed(spark, data_dir, "position_rows"), column, output_folder(spark, out_dir))
+    """Keep a current copy of the position table sorted by a column, and return from it the rows above a threshold."""
+    index = table_index(spark, data_dir, column, output_folder(spark, out_dir))
     return index.create().above(threshold).select("id", "latitude", "longitude", "ts")
 
 
 def collection_path_index(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, path: str = LATITUDE, threshold: float = 0.0
 ) -> DataFrame:
-    """Keep a copy of the collection sorted by a nested number, and return the documents above a threshold.
+    """Keep a current copy of the collection sorted by a nested number, and return the documents above a threshold.
 
     Only JSON numbers match. The number is returned under the last key of its path.
     """
-    index = path_index(read_feed(spark, data_dir, "position_docs"), path, output_folder(spark, out_dir))
-    return index.create().above(threshold).withColumnRenamed("number", path.rpartition(".")[2])
+    index = path_index(spark, data_dir, path, output_folder(spark, out_dir))
+    return index.create().above(threshold).withColumnRenamed("promoted", path.rpartition(".")[2])
 
 
 def position_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,16 +64,58 @@ def position_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("gaps_inside") + F.isnotnull("next_ts").cast("int")).alias("gap_count"),
         F.least("longest_inside", gap(F.col("last_ts"), F.col("next_ts"))).alias("gap"),
     ).where("gap_count > 0")
-    seconds = (-F.col("gap.minus_length")).cast("decimal(18, 6)").cast("double")
+    seconds = _seconds(-F.col("gap.minus_length"))
     return longest.select("day", "gap_count", "gap.gap_start", "gap.gap_end", seconds.alias("gap_seconds"))
 
 
-def table_index(positions: DataFrame, column: str, out_dir: str) -> RangeIndex:
+def position_ground_track(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the satellite's ground track, with each leg's distance, speed and orbit number.
+
+    A leg runs from one reading to the next in time. Rows without a time, off the globe or at the import's default
+    place are no readings, and of those at one time the lowest id counts. An orbit begins at each northward crossing
+    of the equator.
+    """
+    plausible = read_feed(spark, data_dir, "position_rows").where(
+        "ts IS NOT NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180"
+        " AND (latitude <> 0 OR longitude <> 0)"
+    )
+    readings = numbered(first_per_key(plausible.drop("message"), ["ts"], "id"), ["ts"], "place")
+    starts = readings.selectExpr("place + 1 AS place", "struct(id, ts, latitude, longitude) AS start")
+    crosses = F.expr("int(start.latitude < 0 AND latitude >= 0)")
+    legs = running_total(readings.join(starts, "place"), "place", crosses, "orbit_no")
+
+    def haversine(name: str) -> Column:
+        return F.sin(F.radians(F.col(name) - F.col(f"start.{name}")) / 2) ** 2
+
+    narrowing = F.cos(F.radians("latitude")) * F.cos(F.radians("start.latitude"))
+    half_chord = F.sqrt(F.least(haversine("latitude") + narrowing * haversine("longitude"), F.lit(1.0)))
+    distance, seconds = 2 * EARTH_RADIUS_KM * F.asin(half_chord), _seconds(F.col("ts") - F.col("start.ts"))
+    return legs.select(
+        "id",
+        "ts",
+        F.col("start.id").alias("previous_id"),
+        seconds.alias("seconds"),
+        distance.alias("distance_km"),
+        (distance / seconds).alias("km_per_second"),
+        "orbit_no",
+    )
+
+
+def table_index(spark: SparkSession, data_dir: str, column: str, out_dir: str) -> RangeIndex:
     """The index of the position table on one column."""
-    return RangeIndex(positions, column, "id", f"{out_dir}/position_rows_by_{column}")
+    version = content_token(feed_files(spark, data_dir, "position_rows"))
+    positions = read_feed(spark, data_dir, "position_rows")
+    return RangeIndex(positions, version, column, "id", f"{out_dir}/position_rows_by_{column}")
+
+
+def path_index(spark: SparkSession, data_dir: str, path: str, out_dir: str, of_text: bool = False) -> RangeIndex:
+    """The index of the collection on the JSON numbers, or else strings, at a path: its column ``promoted``."""
+    version = content_token(feed_files(spark, data_dir, "position_docs"))
+    parsed = with_json(read_feed(spark, data_dir, "position_docs"), "doc")
+    value, name = (as_string(at(path)), f"text_{path}") if of_text else (as_number(at(path)), path)
+    promoted = computed_once(parsed, "promoted", value).drop("json")
+    return RangeIndex(promoted, version, "promoted", "ingest_seq", f"{out_dir}/position_docs_by_{name}")
 
 
-def path_index(collection: DataFrame, path: str, out_dir: str) -> RangeIndex:
-    """The index of a collection on the JSON number at a path, which is promoted to the column ``number``."""
-    promoted = computed_once(with_json(collection, "doc"), "number", as_number(at(path))).drop("json")
-    return RangeIndex(promoted, "number", "ingest_seq", f"{out_dir}/position_docs_by_{path}")
+def _seconds(interval: Column) -> Column:
+    return interval.cast("decimal(18, 6)").cast("double")

@@ -186,10 +186,10 @@ def standalone(lines: DataFrame, panel: Panel) -> DataFrame:
     return lines.select(["eval_ts", *legend, value, "rank_no"] if panel.ranked else [*legend, "eval_ts", value])
 
 
-def panel_inputs(samples: DataFrame, panels: Sequence[Panel]) -> DataFrame:
-    """The identified samples that panels use, with only their legend, as ``series``, for labels.
+def panel_inputs(samples: DataFrame, panels: Sequence[Panel], *labels: str) -> DataFrame:
+    """The identified samples that panels use, with their legend as ``series`` and any further ``labels``.
 
-    This also works on a stream. Panels that share a metric must not differ in ``only``, nor name two legends.
+    Panels that share a metric must not differ in ``only``, nor name two legends.
     """
     legends = [
         F.when(
@@ -200,7 +200,7 @@ def panel_inputs(samples: DataFrame, panels: Sequence[Panel]) -> DataFrame:
         if panel.legend
     ]
     used = samples.where(reduce(or_, (is_series(*panel.metrics, **panel.only) for panel in panels)))
-    return identified(used, F.coalesce(*legends, F.lit("")).alias("series"))
+    return identified(used, F.coalesce(*legends, F.lit("")).alias("series"), *labels)
 
 
 def panel_lines(points: DataFrame, panels: Sequence[Panel], step_s: int = STEP_S) -> DataFrame:
@@ -208,7 +208,39 @@ def panel_lines(points: DataFrame, panels: Sequence[Panel], step_s: int = STEP_S
 
     However many panels there are, counters reach the grid in one pass and gauges in another.
     """
-    operands = _operands(_on_grid(points, panels, step_s), panels)
+    return lines_of(operand_sums(points, panels, step_s), panels)
+
+
+def operand_sums(points: DataFrame, panels: Sequence[Panel], step_s: int = STEP_S, by: Sequence[str] = ()) -> DataFrame:
+    """Per line, step and labels in ``by``: the operands' sums ``left`` and ``right`` over ``members`` series."""
+    is_left = reduce(or_, ((F.col("panel") == panel.name) & is_series(panel.metrics[0]) for panel in panels))
+    is_paired = _in_panels(panels, lambda panel: panel.paired)
+    series = F.when(_in_panels(panels, lambda panel: panel.legend), F.col("series")).otherwise("")
+    partner = (F.when(is_paired, F.col(half)).alias(half) for half in LABEL_SET)
+    sums = (
+        _on_grid(points, panels, step_s)
+        .groupBy(*partner, *by, "eval_ts", "panel", series.alias("series"))
+        .agg(
+            F.sum(F.when(is_left, F.col("value"))).alias("left"),
+            F.sum(F.when(~is_left, F.col("value"))).alias("right"),
+            F.count_if(is_left).alias("members"),
+        )
+        .where(~is_paired | (F.isnotnull("left") & F.isnotnull("right")))
+        .drop(*LABEL_SET)
+    )
+    return sums if all(panel.legend == ALL_LABELS for panel in panels if panel.paired) else summed(sums, by)
+
+
+def summed(sums: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``operand_sums`` up over the labels that aren't in ``by``."""
+    totals = (F.sum(name).alias(name) for name in ("left", "right", "members"))
+    return sums.groupBy(*by, "eval_ts", "panel", "series").agg(*totals)
+
+
+def lines_of(sums: DataFrame, panels: Sequence[Panel]) -> DataFrame:
+    """The ``panel_lines`` for the ``operand_sums`` of whole lines."""
+    needs_right = _in_panels(panels, lambda panel: len(panel.metrics) == 2)
+    operands = sums.where(F.isnotnull("left") & (F.isnotnull("right") | ~needs_right))
     values = []
     for panel in panels:
         sides = [F.col(side) for side in ("left", "right")[: len(panel.metrics)]]
@@ -241,26 +273,5 @@ def _on_grid(points: DataFrame, panels: Sequence[Panel], step_s: int) -> DataFra
     return union_all(vectors).withColumn("panel", F.explode(F.array(*map(needed_by, panels)))).dropna(subset="panel")
 
 
-def _operands(vector: DataFrame, panels: Sequence[Panel]) -> DataFrame:
-    """Per line and step with all its operands: their sums ``left`` and ``right`` over ``members`` series."""
-    is_left = reduce(or_, ((F.col("panel") == panel.name) & is_series(panel.metrics[0]) for panel in panels))
-    series = F.when(_in_panels(panels, lambda panel: panel.legend), F.col("series")).otherwise("")
-    partner = (F.when(_in_panels(panels, lambda panel: panel.paired), F.col(half)).alias(half) for half in LABEL_SET)
-    needs_right = _in_panels(panels, lambda panel: len(panel.metrics) == 2)
-    sums = (
-        vector.groupBy(*partner, "eval_ts", "panel", series.alias("series"))
-        .agg(
-            F.sum(F.when(is_left, F.col("value"))).alias("left"),
-            F.sum(F.when(~is_left, F.col("value"))).alias("right"),
-            F.count_if(is_left).alias("members"),
-        )
-        .where(F.isnotnull("left") & (F.isnotnull("right") | ~needs_right))
-    )
-    if all(panel.legend == ALL_LABELS for panel in panels if panel.paired):
-        return sums
-    totals = (F.sum(name).alias(name) for name in ("left", "right", "members"))
-    return sums.groupBy("eval_ts", "panel", "series").agg(*totals)
-
-
 def _in_panels(panels: Sequence[Panel], test: Callable[[Panel], object]) -> Column:
     return F.col("panel").isin([panel.name for panel in panels if test(panel)])

@@ -193,6 +193,14 @@ SELECT metric, series, eval_ts AS bucket_end, count(*) AS sample_count, min(valu
 FROM ({_in_ranges("true", 300, 300)}) GROUP BY metric, label_set, series, eval_ts
 """
 
+SAMPLE_STORE_RETENTION = f"""
+SELECT 'summary' AS tier, * RENAME (bucket_end AS ts) FROM ({SAMPLES_DOWNSAMPLE})
+WHERE bucket_end <= TIMESTAMPTZ '2025-12-01 00:02:00+00'
+UNION ALL
+SELECT 'raw', metric, series, ts, 1, value, value, value, value FROM ({_points("true")})
+WHERE ts > TIMESTAMPTZ '2025-12-01 00:00:00+00'
+"""
+
 CPU_ALERT_EPISODES = f"""
 WITH marked AS (
     SELECT *, epoch(eval_ts) - epoch(lag(eval_ts) OVER history) IS DISTINCT FROM 15 AS opens

@@ -6,18 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tercet.operators.constraints import QUARANTINE_COLUMNS, Rules, load_constrained, value_problem
-from tercet.operators.frames import cached, run_together, union_all
-from tercet.operators.loading import content_token, in_deliveries, merge
+from tercet.operators.frames import run_together, union_all
+from tercet.operators.loading import content_token, in_deliveries
 from tercet.operators.ordering import numbered
 from tercet.plans.school.rules import LOAD_STAGES, RULES, school_tables, tagged
 from tercet.sources.feeds import SCHEMAS, read_feed, read_feeds
 from tercet.sources.tables import Table
 from tercet.sources.workspace import output_folder
 
-STATUS_SCHEMA = (
-    "student_id bigint, status boolean, status_at timestamp_ntz, first_enrolled_at timestamp_ntz, bucket int"
-)
-STATUS_BUCKETS = 8
+STATUS_SCHEMA = "student_id bigint, status boolean, status_at timestamp_ntz, first_enrolled_at timestamp_ntz"
+LATEST_STATUS = {
+    "status": "max(IF(status, status_at, NULL)) <=> max(status_at)",
+    "status_at": "max(status_at)",
+    "first_enrolled_at": "min(first_enrolled_at)",
+}
 
 
 def school_constrained_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -47,7 +49,7 @@ def student_intake(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Append new registrations to the stored students with the next serial ids, and return those added.
 
     Ids follow the order of submission. Registrations with an over-long name are quarantined and use no id.
-    Running the latest intake again adds nobody.
+    Running any earlier intake again adds nobody.
     """
     out_dir = output_folder(spark, out_dir)
     students, registrations = read_feeds(spark, data_dir, "students", "new_students")
@@ -58,7 +60,7 @@ def student_intake(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     name_rules = Rules(key=(), max_length=RULES["students"].max_length)
     judged = registrations.withColumn("reason", value_problem(name_rules))
     quarantine.append(judged.where("reason IS NOT NULL"), token)
-    accepted = judged.where(F.isnull("reason") & F.lit(token != table.last_token()))
+    accepted = judged.where(F.isnull("reason") & F.lit(not table.has_applied(token)))
     last_id = table.read().agg(F.max("student_id")).first()[0] or 0
     order = [F.asc_nulls_last(name) for name in ("submitted_at", "last_name", "first_name")]
     added = numbered(accepted, order, "student_id", start=last_id + 1)
@@ -75,14 +77,14 @@ def enrolment_status_upsert(
     """
     enrolments, students = read_feeds(spark, data_dir, "enrolments", "students")
     path = f"{output_folder(spark, out_dir)}/enrolment_status"
-    table = Table(spark, path, STATUS_SCHEMA, partition_by="bucket", sort_by=["student_id"]).create()
+    table = Table(spark, path, STATUS_SCHEMA, sort_by=["student_id"], fold=LATEST_STATUS).create()
     for delivery in in_deliveries(enrolments, deliveries, "student_id", "enrolled_at"):
         merge_enrolments(table, delivery, students)
-    return table.read().drop("bucket")
+    return table.read()
 
 
 def merge_enrolments(table: Table, enrolments: DataFrame, students: DataFrame) -> None:
-    """Merge one delivery into the status table. An older event never replaces a newer status."""
+    """Merge one delivery into the status table without reading it. An older event never replaces a newer status."""
     events = enrolments.dropna().select(
         "student_id",
         "status",
@@ -90,14 +92,5 @@ def merge_enrolments(table: Table, enrolments: DataFrame, students: DataFrame) -
         F.col("enrolled_at").alias("first_enrolled_at"),
     )
     # An inner join stays above the aggregate, where a student has one row; a semi join would sink below it.
-    with cached(_latest_status(events).join(students.select("student_id"), "student_id")) as changes:
-        merge(table, changes, _latest_status)
-
-
-def _latest_status(rows: DataFrame) -> DataFrame:
-    latest = rows.groupBy("student_id").agg(
-        F.expr("max(IF(status, status_at, NULL)) <=> max(status_at) AS status"),
-        F.max("status_at").alias("status_at"),
-        F.min("first_enrolled_at").alias("first_enrolled_at"),
-    )
-    return latest.withColumn("bucket", F.pmod(F.xxhash64("student_id"), F.lit(STATUS_BUCKETS)).cast("int"))
+    latest = events.groupBy("student_id").agg(*(F.expr(sql).alias(name) for name, sql in LATEST_STATUS.items()))
+    table.append(latest.join(students.select("student_id"), "student_id"))

@@ -4,10 +4,14 @@ A feed is ``<data_dir>/<name>.parquet``, either one Parquet file or a folder of
 the stored table ``<data_dir>/<name>``, so one job's output folder can be the next one's input.
 """
 
+from collections.abc import Sequence
+from pathlib import PurePosixPath
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tercet.sources.files import Folder
-from tercet.sources.tables import open_table
+from tercet.sources.tables import MANIFESTS, Table, open_table
 
 SCHEMAS = {
     "students": "student_id bigint, first_name string, last_name string",
@@ -37,24 +41,57 @@ SCHEMAS = {
 BYTES_PER_BATCH = 256 * 2**30
 
 
+class Arrivals(NamedTuple):
+    """A feed as a stream: of its rows, or of the commits of the stored ``table`` that it is."""
+
+    stream: DataFrame
+    columns: Sequence[str]
+    table: Table | None = None
+
+    def rows_of(self, micro_batch: DataFrame) -> DataFrame:
+        """The feed's rows that one micro-batch of the stream brings."""
+        if not self.table:
+            return micro_batch
+        versions = [int(PurePosixPath(path).stem) for (path,) in micro_batch.collect()]
+        return self.table.read_added(versions).select(*self.columns)
+
+
+def feed_columns(name: str) -> list[str]:
+    """The names of a feed's declared columns."""
+    return [column.split()[0] for column in SCHEMAS[name].split(", ")]
+
+
 def has_feed(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether a folder holds a feed in either form."""
     folder = Folder(spark, data_dir)
     return folder.exists(f"{name}.parquet") or folder.exists(name)
 
 
-def open_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A whole feed. A stored table keeps its further columns, so that filters can prune its partitions."""
+def feed_table(spark: SparkSession, data_dir: str, name: str) -> Table | None:
+    """The stored table that a feed is, or None if it is plain Parquet."""
     if Folder(spark, data_dir).exists(f"{name}.parquet"):
-        return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+        return None
     if not has_feed(spark, data_dir, name):
         raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor a stored table {name}")
-    return open_table(spark, f"{data_dir}/{name}").read()
+    return open_table(spark, f"{data_dir}/{name}")
+
+
+def feed_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The ``path``, ``modificationTime`` and ``length`` of each of a feed's files. No content is read."""
+    table = feed_table(spark, data_dir, name)
+    paths = table.paths() if table else f"{data_dir}/{name}.parquet"
+    return spark.read.format("binaryFile").load(paths, recursiveFileLookup=True).drop("content")
+
+
+def open_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A whole feed. A stored table keeps its further columns, so that filters can prune its partitions."""
+    table = feed_table(spark, data_dir, name)
+    return table.read() if table else spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A whole feed, with exactly its declared columns."""
-    return open_feed(spark, data_dir, name).select([column.split()[0] for column in SCHEMAS[name].split(", ")])
+    return open_feed(spark, data_dir, name).select(feed_columns(name))
 
 
 def read_feeds(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -62,10 +99,20 @@ def read_feeds(spark: SparkSession, data_dir: str, *names: str) -> list[DataFram
     return [read_feed(spark, data_dir, name) for name in names]
 
 
-def stream_feed(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """A feed as a stream of the files that land in it."""
+def stream_feed(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> Arrivals:
+    """A feed as it arrives: the files that land in its folder, or the commits to its table."""
+    if table := feed_table(spark, data_dir, name):
+        return follow(table, feed_columns(name), files_per_batch)
     pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
     # The file source refuses the plain path of a single file, but a glob matches file and folder alike.
-    return spark.readStream.schema(SCHEMAS[name]).options(**pace).parquet(f"{data_dir}/{{{name}}}.parquet")
+    files = spark.readStream.schema(SCHEMAS[name]).options(**pace).parquet(f"{data_dir}/{{{name}}}.parquet")
+    return Arrivals(files, files.columns)
+
+
+def follow(table: Table, columns: Sequence[str], commits_per_batch: int | None = None) -> Arrivals:
+    """Some columns of the rows committed to a table, which is created if absent. Its manifests make the stream."""
+    pace = {"maxFilesPerTrigger": commits_per_batch} if commits_per_batch else {}
+    listing = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = table.spark.readStream.format("binaryFile").schema(listing).options(pathGlobFilter="*.json", **pace)
+    manifests = reader.load(f"{table.create().path}/{MANIFESTS}").select("path")
+    return Arrivals(manifests, columns, open_table(table.spark, table.path))

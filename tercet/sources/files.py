@@ -1,10 +1,18 @@
 """Listing and small text files on whichever Hadoop file system holds a folder."""
 
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Size(NamedTuple):
+    """A number of files and their total length."""
+
+    files: int
+    bytes: int
+
+
 class Folder:
     """A folder on local disk, HDFS or an object store. Names are relative to it."""
 
@@ -23,6 +31,22 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._at(name)))
 
+    def files(self, name: str) -> dict[str, int]:
+        """The lengths, by name, of one file or of the visible files directly inside a subfolder."""
+        if (own := self._fs.getFileStatus(self._at(name))).isFile():
+            return {name: own.getLen()}
+        lengths = {status.getPath().getName(): status.getLen() for status in self._fs.listStatus(self._at(name))}
+        return {f"{name}/{child}": length for child, length in lengths.items() if not child.startswith(("_", "."))}
+
+    def size(self, name: str) -> Size:
+        """How much lies below a subfolder."""
+        summary = self._fs.getContentSummary(self._at(name))
+        return Size(summary.getFileCount(), summary.getLength())
+
+    def remove(self, name: str) -> None:
+        """Delete a file or subfolder that the caller wrote."""
+        self._fs.delete(self._at(name), True)
+
     def read_text(self, name: str) -> str:
         """The contents of a small UTF-8 file."""
         stream = self._fs.open(self._at(name))

@@ -1,33 +1,44 @@
 """Typed Parquet tables whose writes are all-or-nothing.
 
-Spark's overwrite modes delete before they publish, so a stop in between loses rows. Here every write goes
-to a new subfolder, and a small numbered manifest then names the folders that make up the table. Nothing is
-ever deleted; ``Table.unused_folders`` tells a retention job what may go. A table has one writer at a time.
+Spark's overwrite modes delete before they publish, so a stop in between loses rows. Here every write goes to a new
+subfolder, and a small numbered manifest then names the *parts* that make up the table: whole folders, or the files
+that remain of one. A table has one writer at a time.
 """
 
 import json
+import math
+import time
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tercet.sources.files import Folder
+from tercet.sources.files import Folder, Size
 
 MANIFESTS = "_manifests"
+FILE = "_file"
+FILE_BYTES = 128 * 2**20
+COMMITS_PER_COMPACTION = 16
+# How long a running job keeps the files that it superseded, for readers and streams that still need them.
+GRACE_S = 86_400
 
 
 class Table:
-    """A stored table with a declared schema.
+    """A stored table with a declared schema. Columns that written rows lack are null.
 
-    Writes take an optional ``token``. A write that repeats the table's last token is skipped, which makes a
-    replayed micro-batch harmless.
+    Writes take an optional ``token``, and an append whose token was applied before is skipped. Of tokens like
+    ``<writer>/<number>`` only each writer's latest is remembered, which makes a replayed micro-batch harmless.
+    Small files are merged every few commits, so parts grow with the data and not with the number of deliveries.
 
     Args:
         partition_by: A non-null date or integer column whose values each get a folder.
         sort_by: Columns to order each file by, so that filters on them skip row groups and pages.
-        rows_per_file: The most rows in a file, or 0 for no limit.
+        fold: For each column outside the table's key, the SQL aggregate that reduces rows with one key to one. It
+            must give the same result at once and in stages. An update is then just an append, and reads fold
+            what compaction hasn't yet.
         gather: Whether to shuffle each partition's rows together first, which avoids a small file per task
             and partition. It is wasted where a task's rows fall into few partitions anyway.
     """
@@ -39,7 +50,7 @@ class Table:
         schema: StructType | str,
         partition_by: str | None = None,
         sort_by: Sequence[str] = (),
-        rows_per_file: int = 0,
+        fold: Mapping[str, str] | None = None,
         gather: bool = True,
     ):
         self.spark = spark
@@ -47,10 +58,12 @@ class Table:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = partition_by
         self._sort_by = list(sort_by)
-        self._rows_per_file = rows_per_file
+        self._fold = dict(fold or {})
         self._gather = gather
         self._folder = Folder(spark, path)
         self._version = _latest_version(self._folder)
+        self._own_writes: set[str] = set()
+        self._superseded_at: dict[str, float] = {}
 
     def exists(self) -> bool:
         """Whether the table was created and not dropped since."""
@@ -58,12 +71,24 @@ class Table:
 
     def is_blank(self) -> bool:
         """Whether the table has no files. This runs no Spark job."""
-        return not self._live_folders()
+        return not self._manifest()["parts"]
 
-    def last_token(self) -> str | None:
-        """The token of the latest write that had one."""
-        manifest = self._manifest()
-        return manifest["token"] if manifest else None
+    def size(self) -> Size:
+        """The number and total length of the table's files. This runs no Spark job."""
+        return Size(*map(sum, zip((0, 0), *self._manifest()["parts"].values(), strict=True)))
+
+    def paths(self) -> list[str]:
+        """The folders and files that make up the table."""
+        return [f"{self.path}/{part}" for part in self._parts()]
+
+    def last_number(self, writer: str) -> str | None:
+        """What follows the slash in a writer's latest token."""
+        return self._manifest()["tokens"].get(writer)
+
+    def has_applied(self, token: str) -> bool:
+        """Whether an append with this token would be skipped."""
+        writer, _, number = token.partition("/")
+        return self.last_number(writer) == number
 
     def create(self, initial_rows: DataFrame | None = None) -> "Table":
         """Create the table unless it exists, empty or as a copy of ``initial_rows``."""
@@ -71,103 +96,175 @@ class Table:
             self.recreate(initial_rows)
         return self
 
-    def recreate(self, rows: DataFrame | None = None) -> DataFrame:
+    def recreate(self, rows: DataFrame | None = None, token: str | None = None) -> DataFrame:
         """Drop whatever table is there and create this one in the same commit; return its rows as stored."""
-        self._catch_up()
-        folders = [] if rows is None else self._write_files(rows)
-        self._publish(self._describe(folders))
-        return self._scan(folders)
+        before = {"parts": (self._stored_manifest() or {}).get("parts", {}), "tokens": {}}
+        written = {} if rows is None else self._write_files(rows)
+        self._commit(before, written, before["parts"], None if before["parts"] else written, token)
+        return self._scan(written)
 
     def drop(self) -> None:
         """Forget the table and its schema, if it exists."""
-        if self.exists():
+        if before := self._stored_manifest():
             self._publish(None)
+            self._note_superseded(before["parts"], live=())
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The rows committed so far, of all partitions or those given. Later writes don't change them."""
-        folders = self._live_folders()
-        if partitions is not None:
-            folders = list(filter(self._among(partitions), folders))
-        return self._scan(folders)
+        parts = self._parts(partitions)
+        return self._folded(self._scan(parts)) if len(set(map(_write_of, parts))) > 1 else self._scan(parts)
+
+    def read_with_files(self, partitions: Iterable | None = None) -> DataFrame:
+        """The rows as they are stored, each with the ``FILE`` that holds it."""
+        return self._scan(self._parts(partitions), with_files=True)
+
+    def read_added(self, versions: Collection[int]) -> DataFrame:
+        """The rows that some commits added or revised, for a stream that follows the table.
+
+        Raises:
+            ValueError: If one of the commits dropped or replaced the table.
+        """
+        if len(versions) == max(versions, default=0) and (manifest := _read_manifest(self._folder, len(versions))):
+            return self._scan(manifest["parts"])
+        additions = [(_read_manifest(self._folder, version) or {}).get("added") for version in versions]
+        if None in additions:
+            raise ValueError(f"{self.path} was dropped or replaced, so a stream can't go on following it")
+        return self._scan([part for added in additions for part in added])
 
     def append(self, rows: DataFrame, token: str | None = None) -> DataFrame:
         """Add rows, and return them as stored."""
-        return self._write(rows, lambda folder: False, token)
+        if token is not None and self.has_applied(token):
+            return self._scan([])
+        before, written = self._manifest(), self._write_files(rows)
+        self._commit(before, written, (), written, token)
+        self._tidy()
+        return self._scan(written)
 
-    def replace(self, rows: DataFrame, token: str | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame) -> DataFrame:
         """Swap all contents for ``rows``, which may be computed from them, and return the rows as stored."""
-        return self._write(rows, lambda folder: True, token)
-
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable, token: str | None = None) -> DataFrame:
-        """Clear the given partitions and add ``rows`` in one commit, and return the rows as stored."""
-        return self._write(rows, self._among(partitions), token)
+        before, written = self._manifest(), self._write_files(rows)
+        self._commit(before, written, before["parts"], None if before["parts"] else written)
+        return self._scan(written)
 
-    def compact(self) -> None:
-        """Rewrite the table as one write of evenly sized files."""
-        self.replace(self.read().hint("rebalance", *filter(None, [self.partition_by])))
+    def revise(
+        self, rows: DataFrame, outdated: DataFrame, keep: Callable[[DataFrame], DataFrame], token: str | None = None
+    ) -> None:
+        """In one commit, add ``rows`` and cut each ``FILE`` of ``outdated`` down to the rows that ``keep`` returns."""
+        before = self._manifest()
+        files = ["".join(uri.rpartition("write=")[1:]) for (uri,) in outdated.select(FILE).distinct().collect()]
+        kept = self._write_files(keep(self._scan(files))) if files else {}
+        written = self._write_files(rows)
+        self._commit(before, kept | written, files, written, token)
+        self._tidy()
+
+    def compact(self, file_bytes: int = FILE_BYTES) -> None:
+        """Merge each partition's files of under half ``file_bytes``, unless the others in their folder are large.
+
+        A table that folds is rewritten whole once it has doubled, so updates are paid for in proportion to their size.
+        """
+        before = self._manifest()
+        lengths = [length for _, length in before["parts"].values()]
+        small = math.inf if self._fold and sum(lengths) >= 2 * max(lengths, default=0) else file_bytes / 2
+        loose = [part for part, (count, length) in before["parts"].items() if length < count * small]
+        files = {name: length for part in loose for name, length in self._folder.files(part).items() if length < small}
+        per_partition = Counter(map(_partition_of, files))
+        if merged := {name: length for name, length in files.items() if per_partition[_partition_of(name)] > 1}:
+            written = self._write_files(self._scan(merged), max(sum(merged.values()) // file_bytes, 1))
+            self._commit(before, written, merged, added=())
+
+    def remove_superseded(self, grace_s: float = 0) -> None:
+        """Delete the files that this very object wrote and then superseded at least ``grace_s`` seconds ago."""
+        for part, moment in list(self._superseded_at.items()):
+            if time.monotonic() - moment >= grace_s:
+                self._folder.remove(part)
+                del self._superseded_at[part]
 
     def unused_folders(self) -> list[str]:
-        """Paths of replaced and unfinished writes; they may be removed while no job uses the table."""
-        live = {folder.partition("/")[0] for folder in self._live_folders()}
+        """Paths of replaced and unfinished writes of any run; they may be removed while no job uses the table."""
+        live = set(map(_write_of, self._parts()))
         writes = (name for name in self._folder.children() if name.startswith("write="))
         return [f"{self.path}/{name}" for name in writes if name not in live]
 
-    def _write(self, rows: DataFrame, is_replaced: Callable[[str], bool], token: str | None) -> DataFrame:
-        before = self._manifest() or self._describe([])
-        if token is not None and token == before["token"]:
-            return self._scan([])
-        written = self._write_files(rows)
-        kept = [folder for folder in before["folders"] if not is_replaced(folder)]
-        self._publish(self._describe(kept + written, token or before["token"]))
-        return self._scan(written)
+    def _tidy(self) -> None:
+        if self._version % COMMITS_PER_COMPACTION == 0:
+            self.remove_superseded(GRACE_S)
+            self.compact()
 
-    def _write_files(self, rows: DataFrame) -> list[str]:
+    def _write_files(self, rows: DataFrame, tasks: int | None = None) -> dict[str, Size]:
         name = f"write=v{self._version + 1}-{uuid.uuid4().hex[:12]}"
         partition = [self.partition_by] if self.partition_by else []
-        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        if partition and self._gather:
+        rows = rows.withColumns({column: F.lit(None) for column in self.schema.names if column not in rows.columns})
+        rows = self._folded(rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema)))
+        if tasks and tasks > 1 and self._sort_by:
+            rows = rows.repartitionByRange(tasks, *partition, *self._sort_by)
+        elif tasks:
+            rows = rows.hint("rebalance", *partition) if partition else rows.coalesce(tasks)
+        elif partition and self._gather:
             # Unlike repartition, a rebalance spreads a large partition over many tasks.
             rows = rows.hint("rebalance", *partition, *self._sort_by[:1])
         if self._sort_by:
             rows = rows.sortWithinPartitions(*partition, *self._sort_by)
-        writer = rows.write.partitionBy(*partition).option("maxRecordsPerFile", self._rows_per_file)
+        writer = rows.write.partitionBy(*partition).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
         writer.parquet(f"{self.path}/{name}")
-        if not partition:
-            return [name]
-        return [f"{name}/{child}" for child in self._folder.children(name) if "=" in child]
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
+        self._own_writes.add(name)
+        parts = [f"{name}/{child}" for child in self._folder.children(name) if "=" in child] if partition else [name]
+        return {part: self._folder.size(part) for part in parts}
+
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        if not self._fold:
+            return rows
+        groups = rows.groupBy(*(name for name in self.schema.names if name not in self._fold))
+        return groups.agg(*(F.expr(sql).alias(name) for name, sql in self._fold.items())).select(self.schema.names)
+
+    def _scan(self, parts: Collection[str], with_files: bool = False) -> DataFrame:
+        if parts:
+            reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+            rows, file = reader.parquet(*(f"{self.path}/{part}" for part in parts)), F.col("_metadata.file_path")
+        else:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(1).select(*nulls).limit(0)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*self.schema.names)
-
-    def _among(self, partitions: Iterable) -> Callable[[str], bool]:
-        names = {f"{self.partition_by}={value}" for value in partitions}
-        return lambda folder: folder.partition("/")[2] in names
-
-    def _live_folders(self) -> list[str]:
-        manifest = self._manifest()
-        return manifest["folders"] if manifest else []
+            rows, file = self.spark.range(1).select(*nulls).limit(0), F.lit("")
+        return rows.select(*self.schema.names, *([file.alias(FILE)] if with_files else []))
+
+    def _parts(self, partitions: Iterable | None = None) -> list[str]:
+        names = None if partitions is None else {f"{self.partition_by}={value}" for value in partitions}
+        return [part for part in self._manifest()["parts"] if names is None or _partition_of(part) in names]
+
+    def _commit(
+        self, before: dict, written: dict, gone: Collection[str], added: Iterable[str] | None, token: str | None = None
+    ) -> None:
+        """Swap the parts or single files in ``gone`` for those ``written``. Followers are to read the ``added``."""
+        parts = before["parts"] | written
+        for folder in {name.rpartition("/")[0] for name in gone if name not in parts}:
+            if parts.pop(folder, None) is None:
+                raise FileExistsError(f"another writer replaced {self.path}/{folder} first")
+            parts |= {name: Size(1, length) for name, length in self._folder.files(folder).items()}
+        for name in gone:
+            del parts[name]
+        tokens = before["tokens"] | (dict([token.partition("/")[::2]]) if token else {})
+        added = None if added is None else list(added)
+        self._publish({"layout": self._layout(), "tokens": tokens, "parts": parts, "added": added})
+        self._note_superseded(gone, parts)
+
+    def _note_superseded(self, gone: Iterable[str], live: Iterable[str]) -> None:
+        live_writes = set(map(_write_of, live))
+        for part in gone:
+            if (write := _write_of(part)) in self._own_writes:
+                self._superseded_at[part if write in live_writes else write] = time.monotonic()
+
+    def _layout(self) -> dict:
+        schema = self.schema.simpleString()
+        return {"schema": schema, "partition_by": self.partition_by, "sort_by": self._sort_by, "fold": self._fold}
 
-    def _describe(self, folders: list[str], token: str | None = None) -> dict:
-        layout = {"schema": self.schema.simpleString(), "partition_by": self.partition_by, "sort_by": self._sort_by}
-        return {"layout": layout, "token": token, "folders": folders}
-
-    def _catch_up(self) -> None:
+    def _stored_manifest(self) -> dict | None:
         while self._folder.exists(_manifest_name(self._version + 1)):
             self._version += 1
-
-    def _stored_manifest(self) -> dict | None:
-        self._catch_up()
         return _read_manifest(self._folder, self._version)
 
-    def _manifest(self) -> dict | None:
-        manifest, declared = self._stored_manifest(), self._describe([])["layout"]
-        if manifest and manifest["layout"] != declared:
-            raise ValueError(f"{self.path} holds {manifest['layout']}, not {declared}")
-        return manifest
+    def _manifest(self) -> dict:
+        manifest = self._stored_manifest()
+        if manifest and manifest["layout"] != self._layout():
+            raise ValueError(f"{self.path} holds {manifest['layout']}, not {self._layout()}")
+        return manifest or {"tokens": {}, "parts": {}}
 
     def _publish(self, manifest: dict | None) -> None:
         self._folder.publish_text(_manifest_name(self._version + 1), json.dumps(manifest))
@@ -188,13 +285,25 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     return Table(rows.sparkSession, path, rows.schema).recreate(rows)
 
 
+def _write_of(part: str) -> str:
+    return part.partition("/")[0]
+
+
+def _partition_of(part: str) -> str | None:
+    return next((name for name in part.split("/")[1:] if "=" in name), None)
+
+
 def _manifest_name(version: int) -> str:
     return f"{MANIFESTS}/{version:012d}.json"
 
 
 def _latest_version(folder: Folder) -> int:
-    names = (name for name in folder.children(MANIFESTS) if name.endswith(".json"))
-    return max((int(name.removesuffix(".json")) for name in names), default=0)
+    """Versions have no gaps, so the latest is found by doubling and halving, without listing them."""
+    version, step = 0, 1
+    while step:
+        is_there = folder.exists(_manifest_name(version + step))
+        version, step = (version + step, 2 * step) if is_there else (version, step // 2)
+    return version
 
 
 def _read_manifest(folder: Folder, version: int) -> dict | None:

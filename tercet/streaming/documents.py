@@ -1,32 +1,17 @@
-"""Responses and documents as they land."""
+"""Responses and documents as they land. The tables are those of the batch jobs, and either may go on from the other."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tercet.operators.documents import with_json
 from tercet.operators.frames import cached, run_together
-from tercet.operators.loading import absent_from, partitions_of
-from tercet.operators.ordering import numbered
-from tercet.plans.documents.imports import REJECTS_SCHEMA
-from tercet.plans.documents.polling import (
-    ORIGIN,
-    collection_tables,
-    document_id,
-    last_ingest_seq,
-    split_documents,
-    unusable,
-    with_message,
-    with_outcome,
-)
+from tercet.operators.loading import insert_absent, upsert
+from tercet.plans.documents.imports import position_tables
+from tercet.plans.documents.polling import ORIGIN, Collection, with_message
 from tercet.plans.documents.positions import first_valid, flatten
-from tercet.sources.feeds import SCHEMAS, has_feed, read_feed, stream_feed
-from tercet.sources.tables import Table
+from tercet.sources.feeds import Arrivals, feed_columns, follow, stream_feed
 from tercet.sources.workspace import output_folder
-from tercet.streaming.runner import MicroBatch, run_stream
-
-# A streamed position remembers its document, and the micro-batch that first brought its id.
-POSITIONS_SCHEMA = f"{SCHEMAS['position_rows']}, ingest_seq bigint, load_no bigint"
-EARLIER_LOADS = -1
+from tercet.streaming.runner import MicroBatch, Stage, landed, run_stages
 
 
 def stream_poll_ingest(
@@ -36,27 +21,15 @@ def stream_poll_ingest(
     interval_s: float | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Append the documents of landing responses to a collection, and return it.
+    """Append the documents of landing responses to a collection, and return its polled documents.
 
-    Failed requests and unusable bodies are recorded and the stream goes on. Ids depend only on a document's
-    place in its response, so neither restarts nor the cut into batches change them.
+    Failed requests and unusable bodies are recorded and the stream goes on. Neither restarts nor the cut into
+    batches change an id, and a response that the collection already holds is skipped.
     """
-    collection, failures = collection_tables(spark, output_folder(spark, out_dir))
-    last_seq = last_ingest_seq(collection.read())
-
-    def store(batch: MicroBatch) -> None:
-        nonlocal last_seq
-        with cached(with_outcome(batch.rows)) as judged:
-            documents = numbered(split_documents(judged), ORIGIN, "ingest_seq", start=last_seq + 1)
-            added, _ = run_together(
-                spark,
-                lambda: collection.append(documents.withColumn("doc_id", document_id(*ORIGIN)), batch.token).count(),
-                lambda: failures.append(unusable(judged), batch.token),
-            )
-        last_seq += added
-
-    run_stream(stream_feed(spark, data_dir, "api_responses", files_per_batch), store, collection, interval_s)
-    return with_message(collection.read().drop("ingest_seq"))
+    collection = Collection(spark, output_folder(spark, out_dir))
+    responses = stream_feed(spark, data_dir, "api_responses", files_per_batch)
+    run_stages(_ingest_stage(responses, collection), interval_s=interval_s)
+    return with_message(collection.polled().select(*ORIGIN, "doc_id", "doc"))
 
 
 def stream_position_load(
@@ -68,31 +41,55 @@ def stream_position_load(
 ) -> DataFrame:
     """Flatten arriving documents into the position table batch by batch, and return the table.
 
-    Rows of earlier loads never change. Any other id ends with its first valid document by ``ingest_seq``,
-    even if that arrives after a later one; only then is a stored partition rewritten.
+    The rows that the table started with never change. Any other id ends with its first valid document by
+    ``ingest_seq``, even if that arrives after a later one; only then is a stored file rewritten.
+    """
+    documents = stream_feed(spark, data_dir, "position_docs", files_per_batch)
+    load = _load_stage(documents, data_dir, output_folder(spark, out_dir))
+    run_stages(load, interval_s=interval_s)
+    return load.target.read().drop("ingest_seq")
+
+
+def stream_api_to_position_table(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    interval_s: float | None = None,
+    files_per_batch: int | None = None,
+    deliveries: int = 3,
+) -> DataFrame:
+    """Land responses and keep the collection and the position table current, each following the table before it.
+
+    Both start as copies of their feeds. Returns the position table, with the response that a polled row came from
+    and, as ``prior_id``, the id of any other row.
     """
-    table = Table(spark, f"{output_folder(spark, out_dir)}/position_rows", POSITIONS_SCHEMA, "load_no", gather=False)
-    quarantine = Table(spark, f"{table.path}_rejects", REJECTS_SCHEMA)
-    if has_feed(spark, data_dir, "position_rows"):
-        lineage = {"ingest_seq": F.lit(None), "load_no": F.lit(EARLIER_LOADS)}
-        table.create(read_feed(spark, data_dir, "position_rows").withColumns(lineage))
+    out_dir = output_folder(spark, out_dir)
+    feed = stream_feed(spark, data_dir, "api_responses", files_per_batch)
+    landing, responses = landed(feed, f"{out_dir}/api_responses", deliveries, files_per_batch, "request_id")
+    collection = Collection(spark, out_dir, data_dir)
+    ingest = _ingest_stage(responses, collection)
+    load = _load_stage(follow(ingest.target, feed_columns("position_docs"), files_per_batch), data_dir, out_dir)
+    run_stages(*landing, ingest, load, interval_s=interval_s)
+    rows = load.target.read().join(collection.polled().selectExpr("doc_id AS id", *ORIGIN), "id", "left")
+    prior_id = F.when(F.isnull("request_id"), F.col("id")).alias("prior_id")
+    return rows.select(prior_id, *ORIGIN, *feed_columns("position_rows"))
+
+
+def _ingest_stage(responses: Arrivals, collection: Collection) -> Stage:
+    return Stage(responses, lambda batch: collection.append(batch.rows), collection.create())
+
+
+def _load_stage(documents: Arrivals, data_dir: str, out_dir: str) -> Stage:
+    spark = documents.stream.sparkSession
+    table, quarantine = position_tables(spark, data_dir, f"{out_dir}/position_rows")
 
     def load(batch: MicroBatch) -> None:
         with cached(flatten(with_json(batch.rows, "doc"))) as flattened:
+            rejects = flattened.where("reject_reason IS NOT NULL").distinct()
             run_together(
                 spark,
-                lambda: _keep_earliest(table, first_valid(flattened), batch.number),
-                lambda: quarantine.append(flattened.where("reject_reason IS NOT NULL"), batch.token),
+                lambda: upsert(table, first_valid(flattened), ["id"], "offered.ingest_seq < stored.ingest_seq"),
+                lambda: insert_absent(quarantine, rejects, ["ingest_seq"]),
             )
 
-    run_stream(stream_feed(spark, data_dir, "position_docs", files_per_batch), load, table, interval_s)
-    return table.read().drop("ingest_seq", "load_no")
-
-
-def _keep_earliest(table: Table, offered: DataFrame, load_no: int) -> None:
-    stored = table.read().selectExpr("id", "ingest_seq AS stored_seq", "load_no")
-    winners = offered.join(stored, "id", "left").where("load_no IS NULL OR ingest_seq < stored_seq")
-    with cached(winners.drop("stored_seq")) as changes:
-        overtaken = partitions_of(table, changes.where("load_no IS NOT NULL"))
-        kept = absent_from(table.read(overtaken), changes, ["id"])
-        table.replace_partitions(kept.unionByName(changes.fillna(load_no, ["load_no"])), overtaken)
+    return Stage(documents, load, table)

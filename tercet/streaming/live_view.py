@@ -1,102 +1,134 @@
 """A stored result over a stream of samples that stays exact however late they come.
 
-A watermark would drop what arrives behind it and hold back the last steps. Instead, points are stored by
-period as they arrive, and each micro-batch recomputes, with the batch operators, only the groups and steps
-that its own points reach.
+A watermark would drop what arrives behind it and hold back the last steps. Instead, points are stored as they
+arrive, and each micro-batch recomputes, with the batch operators, only the groups and steps that its own points
+reach. A result across groups is kept as sums per group, from which only those steps are combined again.
 """
 
 from collections.abc import Callable
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tercet.functions.numbers import floor_div
-from tercet.functions.times import MICROS
+from tercet.functions.times import DAY_S, FIRST_MICROS, LAST_MICROS, MICROS
 from tercet.operators.frames import cached
 from tercet.operators.joins import join_parent
 from tercet.operators.series import greatest_per_time
+from tercet.sources.feeds import SCHEMAS, Arrivals
 from tercet.sources.tables import Table
-from tercet.streaming.runner import MicroBatch, run_stream
+from tercet.streaming.runner import MicroBatch, Stage, run_stages
 
 # A period is this many times as long as a point's reach, but no shorter than the minimum.
 REACHES_PER_PERIOD = 3
 MIN_PERIOD_S = 600
 
+IN_SPAN = "(unix_micros(eval_ts) >= _from AND unix_micros(eval_ts) < _until) IS TRUE"
+
+Transform = Callable[[DataFrame], DataFrame]
+
 
 class LiveView:
-    """Keeps the table at ``path`` equal to ``evaluate`` over all points that have arrived.
+    """Keeps the table at ``path`` equal to a batch computation over all samples that have arrived.
 
     Args:
-        arrivals: A stream of identified samples.
+        samples: The arriving samples. If they follow a stored table, history is read from it and not copied.
+        identify: Turns samples into the identified samples that matter.
         evaluate: Turns points into rows with an ``eval_ts``.
         reach_s: A row may depend only on the points of this many seconds up to its ``eval_ts``.
-        group: A non-null column of both points and rows, if a row depends only on points of its own group.
+        group: A non-null column of both points and rows. A row may depend only on points of its own group.
+        combine: Turns all groups' rows into the result, step by step. Without it, they are the result.
     """
 
     def __init__(
         self,
-        arrivals: DataFrame,
-        evaluate: Callable[[DataFrame], DataFrame],
+        samples: Arrivals,
+        identify: Transform,
+        evaluate: Transform,
         reach_s: int,
         path: str,
-        group: str | None = None,
+        group: str,
+        combine: Transform | None = None,
     ):
-        spark = arrivals.sparkSession
-        self._evaluate = evaluate
-        self._reach = reach_s * MICROS
+        spark = samples.stream.sparkSession
+        self._samples, self._identify, self._evaluate, self._combine = samples, identify, evaluate, combine
+        self._group, self._reach = group, reach_s * MICROS
         self._period = max(MIN_PERIOD_S, REACHES_PER_PERIOD * reach_s) * MICROS
-        self._group = F.col(group) if group else F.lit("")
-        self._arrivals = arrivals.withColumn("period", self._period_of(F.unix_micros("ts")))
-        self._points = Table(spark, f"{path}_points", self._arrivals.schema, "period", gather=False)
-        self._results = Table(spark, path, self._evaluated(self._points.read()).schema, "period")
-
-    def run(self, interval_s: float | None = None) -> DataFrame:
-        """Run the stream, and return the result as it then stands."""
-        run_stream(self._arrivals, self._take, self._results, interval_s)
+        points = self._identified(spark.createDataFrame([], SCHEMAS["metric_samples"]))
+        rows = self._evaluated(points)
+        self._points = Table(spark, f"{path}_points", points.schema, "period", gather=False)
+        self._groups = Table(spark, f"{path}_by_{group}" if combine else path, rows.schema, "period")
+        self._results = Table(spark, path, self._combined(rows).schema, "period") if combine else self._groups
+
+    def run(self, *upstream: Stage, interval_s: float | None = None) -> DataFrame:
+        """Run the stream, behind any stages that feed it, and return the result as it then stands."""
+        run_stages(*upstream, Stage(self._samples, self._take, self._results), interval_s=interval_s)
         return self._results.read().drop("period")
 
     def _take(self, batch: MicroBatch) -> None:
-        at = F.unix_micros("ts")
-        with cached(batch.rows) as arrived:
-            self._points.append(arrived, batch.token)
-            reached = arrived.select(F.explode(F.array("period", self._last_period()))).distinct()
-            stale = {period for (period,) in reached.collect()}
-            if self._results.is_blank():
-                self._results.append(self._evaluated(self._history(stale)).where(F.col("period").isin(stale)))
+        # In a stored table, even an unusable value matters: it may have replaced a usable one.
+        samples = batch.rows.withColumn("value", F.lit(0.0)) if self._samples.table else batch.rows
+        with cached(self._identified(samples)) as arrived:
+            if not self._samples.table:
+                self._points.append(arrived, batch.token)
+            last_period = floor_div(F.unix_micros("ts") + (self._reach - 1), self._period)
+            reached = arrived.withColumn("period", F.explode(F.array("period", last_period)))
+            with cached(self._spans(reached, "period")) as by_period:
+                if stale := by_period.collect():
+                    periods, starts, ends = map(set, zip(*stale, strict=True))
+                    self._refresh(self._spans(arrived, self._group), by_period, periods, min(starts), max(ends))
+
+    def _refresh(self, by_group: DataFrame, by_period: DataFrame, periods: set[int], start: int, end: int) -> None:
+        """Within the periods, replace the steps of each span from ``_from`` to just before ``_until``."""
+        is_stale = F.col("period").isin(periods) & _between("eval_ts", start, end)
+
+        def replace(table: Table, spans: DataFrame, inputs: DataFrame, is_needed: str, compute: Transform) -> None:
+            def beside_span(rows: DataFrame, keep: str) -> DataFrame:
+                return join_parent(rows, spans, spans.columns[0], "left").where(keep).select(rows.columns)
+
+            if table.is_blank():
+                table.append(compute(inputs).where(is_stale))
                 return
-            spans = arrived.groupBy(self._group.alias("_group")).agg(
-                F.min(at).alias("_from"), (F.max(at) + self._reach).alias("_until")
-            )
-            with cached(spans):
-                # Once filled, the cache tells the joins how small the spans are.
-                if spans.count():
-                    self._revise(stale, spans)
-
-    def _revise(self, stale: set[int], spans: DataFrame) -> None:
-        """Within the stale periods, replace each group's steps from ``_from`` to just before ``_until``."""
-
-        def beside_span(rows: DataFrame, keep: Column) -> DataFrame:
-            joined = join_parent(rows.withColumn("_group", self._group), spans, "_group", "left")
-            return joined.where(keep).select(rows.columns)
-
-        in_span = F.expr("(unix_micros(eval_ts) >= _from AND unix_micros(eval_ts) < _until) IS TRUE")
-        reaches_span = F.expr(f"unix_micros(ts) > _from - {self._reach} AND unix_micros(ts) < _until")
-        recomputed = self._evaluated(beside_span(self._history(stale), reaches_span))
-        fresh = beside_span(recomputed, in_span & F.col("period").isin(stale))
-        kept = beside_span(self._results.read(stale), ~in_span)
-        self._results.replace_partitions(kept.unionByName(fresh), stale)
-
-    def _history(self, periods: set[int]) -> DataFrame:
-        """The stored points that reach any of the periods."""
-        nearby = self._points.read(periods | {period - 1 for period in periods})
-        return nearby.where(F.col("period").isin(periods) | self._last_period().isin(periods))
-
-    def _evaluated(self, stored: DataFrame) -> DataFrame:
-        rows = self._evaluate(greatest_per_time(stored.drop("period")))
-        return rows.withColumn("period", self._period_of(F.unix_micros("eval_ts")))
-
-    def _last_period(self) -> Column:
-        return self._period_of(F.unix_micros("ts") + (self._reach - 1))
-
-    def _period_of(self, micros: Column) -> Column:
-        return floor_div(micros, self._period)
+            # Once filled, the cache tells the joins how small the spans are.
+            spans.count()
+            fresh = beside_span(compute(beside_span(inputs, is_needed)).where(is_stale), IN_SPAN)
+            outdated = beside_span(table.read_with_files(periods).where(is_stale), IN_SPAN)
+            table.revise(fresh, outdated, lambda held: beside_span(held, f"NOT ({IN_SPAN})"))
+
+        reaches_span = f"unix_micros(ts) > _from - {self._reach} AND unix_micros(ts) < _until"
+        with cached(by_group):
+            history = self._history(periods | {period - 1 for period in periods}, start - self._reach, end)
+            replace(self._groups, by_group, history, reaches_span, self._evaluated)
+        if self._combine:
+            replace(self._results, by_period, self._groups.read(periods).where(is_stale), IN_SPAN, self._combined)
+
+    def _spans(self, points: DataFrame, key: str) -> DataFrame:
+        at = F.unix_micros("ts")
+        return points.groupBy(key).agg(F.min(at).alias("_from"), (F.max(at) + self._reach).alias("_until"))
+
+    def _history(self, periods: set[int], start: int, end: int) -> DataFrame:
+        store, in_time = self._samples.table, _between("ts", start, end)
+        if not store:
+            return self._points.read(periods).where(in_time)
+        offsets = [*range(0, self._period, DAY_S * MICROS), self._period - 1]
+        moments = (period * self._period + offset for period in periods for offset in offsets)
+        days = {date(1970, 1, 1) + timedelta(microseconds=min(max(at, FIRST_MICROS), LAST_MICROS)) for at in moments}
+        samples = store.read(days if store.partition_by == "day" else None).where(in_time)
+        return self._identified(samples).where(F.col("period").isin(periods))
+
+    def _identified(self, samples: DataFrame) -> DataFrame:
+        return self._with_period(self._identify(samples), "ts")
+
+    def _evaluated(self, points: DataFrame) -> DataFrame:
+        return self._with_period(self._evaluate(greatest_per_time(points.drop("period"))), "eval_ts")
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return self._with_period(self._combine(rows), "eval_ts")
+
+    def _with_period(self, rows: DataFrame, time: str) -> DataFrame:
+        return rows.withColumn("period", floor_div(F.unix_micros(time), self._period))
+
+
+def _between(time: str, start: int, end: int) -> Column:
+    return (F.col(time) >= F.timestamp_micros(F.lit(start))) & (F.col(time) < F.timestamp_micros(F.lit(end)))

@@ -1,20 +1,24 @@
 """Samples, rates, panels and gauges over live metrics, exact however late a sample comes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tercet.functions.labels import LABEL_SET, label
 from tercet.functions.times import MICROS
-from tercet.operators.loading import merge
-from tercet.operators.series import LOOKBACK_S, identified, rates, series_columns
+from tercet.operators.series import LOOKBACK_S, identified, instant_values, rates
 from tercet.plans.metrics import names, panels
 from tercet.plans.metrics.scrapes import TARGET_LABELS, ingest_scrapes, scrape_tables
 from tercet.plans.metrics.series import RATE_RANGES_S
-from tercet.sources.feeds import stream_feed
+from tercet.sources.feeds import Arrivals, feed_columns, follow, stream_feed
 from tercet.sources.tables import Table
 from tercet.sources.workspace import output_folder
 from tercet.streaming.live_view import LiveView
-from tercet.streaming.runner import run_stream
+from tercet.streaming.runner import MicroBatch, Stage, landed, run_stages
+
+GAUGES_SCHEMA = "labels_hi bigint, labels_lo bigint, series string, metric string, ts timestamp, value double"
+LATEST_SAMPLE = {"ts": "max(ts)", "value": "max(struct(ts, value)).value"}
 
 
 def stream_scrape_ingest(
@@ -25,10 +29,9 @@ def stream_scrape_ingest(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Parse scrapes into stored samples as they land, and count what is stored per target and metric."""
-    store, quarantine = scrape_tables(spark, output_folder(spark, out_dir))
-    scrapes = stream_feed(spark, data_dir, "scrapes", files_per_batch)
-    run_stream(scrapes, lambda batch: ingest_scrapes(batch.rows, store, quarantine), store, interval_s)
-    per_target = store.read().groupBy(*(label(name).alias(name) for name in TARGET_LABELS), "metric")
+    ingest = _ingest_stage(stream_feed(spark, data_dir, "scrapes", files_per_batch), output_folder(spark, out_dir))
+    run_stages(ingest, interval_s=interval_s)
+    per_target = ingest.target.read().groupBy(*(label(name).alias(name) for name in TARGET_LABELS), "metric")
     return per_target.agg(
         F.count("*").alias("sample_count"),
         F.count_distinct(*LABEL_SET).alias("series_count"),
@@ -49,10 +52,57 @@ def stream_counter_rate(
         groups = rates(points, RATE_RANGES_S).groupBy("metric", "instance", "range_s", "eval_ts")
         return groups.agg(F.sum("value").alias("rate_sum"))
 
-    counters = stream_feed(spark, data_dir, "metric_samples", files_per_batch).where(names.is_counter())
-    path = f"{output_folder(spark, out_dir)}/counter_rates"
-    view = LiveView(identified(counters, "instance"), summed_rates, max(RATE_RANGES_S), path, group="instance")
-    return view.run(interval_s)
+    view = LiveView(
+        stream_feed(spark, data_dir, "metric_samples", files_per_batch),
+        lambda samples: identified(samples.where(names.is_counter()), "instance"),
+        summed_rates,
+        max(RATE_RANGES_S),
+        f"{output_folder(spark, out_dir)}/counter_rates",
+        group="instance",
+    )
+    return view.run(interval_s=interval_s)
+
+
+def stream_window_rates(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    interval_s: float | None = None,
+    files_per_batch: int | None = None,
+    range_s: int = 60,
+    step_s: int = 60,
+) -> DataFrame:
+    """Keep every counter's own rate per step over live samples, and return all of them."""
+    view = LiveView(
+        stream_feed(spark, data_dir, "metric_samples", files_per_batch),
+        lambda samples: identified(samples.where(names.is_counter()), text=True),
+        lambda points: rates(points, [range_s], step_s),
+        range_s,
+        f"{output_folder(spark, out_dir)}/window_rates",
+        group=LABEL_SET[0],
+    )
+    return view.run(interval_s=interval_s).select("metric", "series", "eval_ts", "value")
+
+
+def stream_window_values(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    interval_s: float | None = None,
+    files_per_batch: int | None = None,
+    lookback_s: int = LOOKBACK_S,
+    step_s: int = 60,
+) -> DataFrame:
+    """Keep every gauge's own value per step over live samples, and return all of them."""
+    view = LiveView(
+        stream_feed(spark, data_dir, "metric_samples", files_per_batch),
+        lambda samples: identified(samples.where(names.is_gauge()), text=True),
+        lambda points: instant_values(points, step_s, lookback_s),
+        lookback_s,
+        f"{output_folder(spark, out_dir)}/window_values",
+        group=LABEL_SET[0],
+    )
+    return view.run(interval_s=interval_s).select("metric", "series", "eval_ts", "value")
 
 
 def stream_cpu_busy_percent(
@@ -87,14 +137,9 @@ def stream_panel(
 ) -> DataFrame:
     """Feed any dashboard panel, by default that of open connections, from live samples, and return its rows."""
     panel = {panel.name: panel for panel in panels.PANELS}[name]
-    view = LiveView(
-        panels.panel_inputs(stream_feed(spark, data_dir, "metric_samples", files_per_batch), [panel]),
-        lambda points: panels.panel_lines(points, [panel]),
-        panel.reach_s,
-        f"{output_folder(spark, out_dir)}/{name}",
-        group=None if panel.ranked else "series",
-    )
-    return panels.standalone(view.run(interval_s), panel)
+    samples = stream_feed(spark, data_dir, "metric_samples", files_per_batch)
+    view = _live_panels(samples, [panel], f"{output_folder(spark, out_dir)}/{name}")
+    return panels.standalone(view.run(interval_s=interval_s), panel)
 
 
 def stream_dashboard(
@@ -105,13 +150,30 @@ def stream_dashboard(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep all eight panels current from one stream of samples, and return the dashboard's rows."""
-    view = LiveView(
-        panels.panel_inputs(stream_feed(spark, data_dir, "metric_samples", files_per_batch), panels.PANELS),
-        lambda points: panels.panel_lines(points, panels.PANELS).drop("rank_no"),
-        max(panel.reach_s for panel in panels.PANELS),
-        f"{output_folder(spark, out_dir)}/live_dashboard",
-    )
-    return view.run(interval_s)
+    samples = stream_feed(spark, data_dir, "metric_samples", files_per_batch)
+    view = _live_panels(samples, panels.PANELS, f"{output_folder(spark, out_dir)}/live_dashboard")
+    return view.run(interval_s=interval_s).drop("rank_no")
+
+
+def stream_scrapes_to_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    interval_s: float | None = None,
+    files_per_batch: int | None = None,
+    deliveries: int = 3,
+) -> DataFrame:
+    """Land scrapes and keep the sample store and all eight panels current, each following the table before it.
+
+    A late scrape corrects the panel rows that are already published. Returns the dashboard's rows.
+    """
+    out_dir = output_folder(spark, out_dir)
+    feed = stream_feed(spark, data_dir, "scrapes", files_per_batch)
+    landing, scrapes = landed(feed, f"{out_dir}/scrapes", deliveries, files_per_batch, "instance", "ts")
+    ingest = _ingest_stage(scrapes, out_dir)
+    samples = follow(ingest.target, feed_columns("metric_samples"), files_per_batch)
+    view = _live_panels(samples, panels.PANELS, f"{out_dir}/live_dashboard")
+    return view.run(*landing, ingest, interval_s=interval_s).drop("rank_no")
 
 
 def stream_latest_gauges(
@@ -125,15 +187,38 @@ def stream_latest_gauges(
 
     A gauge is current if its sample is less than the lookback older than the newest of all.
     """
-    gauges = stream_feed(spark, data_dir, "metric_samples", files_per_batch).where(names.is_gauge())
-    arrivals = identified(gauges, text=True)
-    table = Table(spark, f"{output_folder(spark, out_dir)}/latest_gauges", arrivals.schema)
+    table = Table(spark, f"{output_folder(spark, out_dir)}/latest_gauges", GAUGES_SCHEMA, fold=LATEST_SAMPLE)
 
-    def latest(rows: DataFrame) -> DataFrame:
-        series = series_columns(rows)
-        return rows.groupBy(*series).agg(F.max(F.struct("ts", "value")).alias("last")).select(*series, "last.*")
+    def update(batch: MicroBatch) -> None:
+        table.append(identified(batch.rows.where(names.is_gauge()), text=True), batch.token)
 
-    run_stream(arrivals, lambda batch: merge(table, batch.rows, latest), table, interval_s)
+    samples = stream_feed(spark, data_dir, "metric_samples", files_per_batch)
+    run_stages(Stage(samples, update, table), interval_s=interval_s)
     stored = table.read()
     age = stored.agg(F.max(F.unix_micros("ts"))).scalar() - F.unix_micros("ts")
     return stored.select("metric", "series", "ts", "value", (age < LOOKBACK_S * MICROS).alias("is_current"))
+
+
+def _ingest_stage(scrapes: Arrivals, out_dir: str) -> Stage:
+    store, quarantine = scrape_tables(scrapes.stream.sparkSession, out_dir)
+    return Stage(scrapes, lambda batch: ingest_scrapes(batch.rows, store, quarantine), store)
+
+
+def _live_panels(arrivals: Arrivals, shown: Sequence[panels.Panel], path: str) -> LiveView:
+    """Lines that span the fleet are kept as sums per instance, so a sample makes only its own instance recompute."""
+    reach_s = max(panel.reach_s for panel in shown)
+
+    def identify(samples: DataFrame) -> DataFrame:
+        return panels.panel_inputs(samples, shown, "instance")
+
+    if all(panel.legend in ("instance", panels.ALL_LABELS) and not panel.ranked for panel in shown):
+        return LiveView(arrivals, identify, lambda points: panels.panel_lines(points, shown), reach_s, path, "series")
+    return LiveView(
+        arrivals,
+        identify,
+        lambda points: panels.operand_sums(points, shown, by=["instance"]),
+        reach_s,
+        path,
+        group="instance",
+        combine=lambda sums: panels.lines_of(panels.summed(sums), shown),
+    )

@@ -1,47 +1,79 @@
-"""Running a stream into stored tables.
+"""Running streams into stored tables.
 
 Every streaming job takes the same options. ``out_dir`` holds its tables and its checkpoint, so starting it
 again with the same folder resumes it. Without ``interval_s`` it works off what has landed and returns; with
-it, it looks for new files at that interval until it is stopped. ``files_per_batch`` bounds a micro-batch.
+it, it looks for more at that interval until it is stopped. ``files_per_batch`` bounds a micro-batch: in landed
+files, or in commits if the feed is a table that another job stores.
 """
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
+from tercet.operators.loading import in_deliveries
+from tercet.sources.feeds import Arrivals, follow
 from tercet.sources.tables import Table
 
 
 class MicroBatch(NamedTuple):
-    """The rows of one trigger. Its number and its write token are the same if it is replayed after a stop."""
+    """The rows of one trigger. Its write token is the same if it is replayed after a stop."""
 
     rows: DataFrame
-    number: int
     token: str
 
 
-def run_stream(
-    stream: DataFrame,
-    write_batch: Callable[[MicroBatch], None],
-    target: Table,
-    interval_s: float | None = None,
-    output_mode: str = "append",
-) -> None:
-    """Hand every micro-batch to ``write_batch``, which must tolerate a replay of the latest one.
+class Stage(NamedTuple):
+    """A stream that keeps ``target``, in whose folder its checkpoint lies.
 
-    The checkpoint lies in the folder of ``target``, the table that the stream keeps.
+    ``write`` is handed every micro-batch, and must tolerate a replay of the latest one.
     """
 
-    def write(rows: DataFrame, number: int) -> None:
+    source: Arrivals
+    write: Callable[[MicroBatch], object]
+    target: Table
+
+
+def run_stages(*stages: Stage, interval_s: float | None = None) -> None:
+    """Run stages in turn until each has caught up, or with an interval all at once until one of them ends."""
+    for together in [stages] if interval_s is not None else [[stage] for stage in stages]:
+        with ExitStack() as running:
+            queries = []
+            for stage in together:
+                queries.append(_start(stage, interval_s))
+                running.callback(queries[-1].stop)
+            while not any(query.awaitTermination(1) for query in queries):
+                pass
+
+
+def landed(
+    feed: Arrivals, path: str, deliveries: int, files_per_batch: int | None, *deal_by: str
+) -> tuple[list[Stage], Arrivals]:
+    """The stage that lands a feed in a stored table, unless it is one already, and that table's arrivals.
+
+    Each micro-batch is committed in several deliveries, so the next stage can begin before all of it has landed.
+    """
+    if feed.table:
+        return [], feed
+    table = Table(feed.stream.sparkSession, path, feed.stream.schema)
+
+    def land(batch: MicroBatch) -> None:
+        for number, delivery in enumerate(in_deliveries(batch.rows, deliveries, *deal_by)):
+            table.append(delivery, f"{number} of {deliveries} for {batch.token}")
+
+    return [Stage(feed, land, table)], follow(table, feed.columns, files_per_batch)
+
+
+def _start(stage: Stage, interval_s: float | None) -> StreamingQuery:
+    def write(arrived: DataFrame, number: int) -> None:
         # The query id lives in the checkpoint, so a new checkpoint's batch 0 is not taken for a replay.
-        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        write_batch(MicroBatch(rows, number, f"{query_id}/{number}"))
+        query_id = arrived.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        stage.write(MicroBatch(stage.source.rows_of(arrived), f"{query_id}/{number}"))
 
     trigger = {"availableNow": True} if interval_s is None else {"processingTime": f"{interval_s} seconds"}
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(write).trigger(**trigger)
-    query = writer.option("checkpointLocation", f"{target.create().path}/_checkpoint").start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    writer = stage.source.stream.writeStream.foreachBatch(write).trigger(**trigger)
+    # A table may be fed from files at one time and from another table's commits at another.
+    checkpoint = "_commits_checkpoint" if stage.source.table else "_checkpoint"
+    return writer.option("checkpointLocation", f"{stage.target.create().path}/{checkpoint}").start()

@@ -7,12 +7,12 @@ from tercet.functions.times import month_of
 from tercet.operators.constraints import with_reason
 from tercet.operators.frames import cached, run_together
 from tercet.operators.joins import with_parent
-from tercet.operators.loading import insert_absent, merge
+from tercet.operators.loading import insert_absent
 from tercet.plans.school.rules import RULES
 from tercet.sources.feeds import SCHEMAS, read_feed, read_feeds, stream_feed
 from tercet.sources.tables import Table
 from tercet.sources.workspace import output_folder
-from tercet.streaming.runner import MicroBatch, run_stream
+from tercet.streaming.runner import MicroBatch, Stage, run_stages
 
 ACTIVITY_SCHEMA = "subject string, day date, connection_count bigint, month date"
 
@@ -27,7 +27,7 @@ def stream_connection_load(
     """Load arriving connection logs under their key and references, and return the table.
 
     A repeat may come at any distance, which no watermark could cover. Each batch is therefore checked against
-    the stored months that it touches. Rows with nulls or unknown parents are quarantined with their reason.
+    the stored rows of its own time range. Rows with nulls or unknown parents are quarantined with their reason.
     """
     out_dir = output_folder(spark, out_dir)
     rules, schema = RULES["connection_logs"], SCHEMAS["connection_logs"]
@@ -44,7 +44,8 @@ def stream_connection_load(
                 lambda: quarantine.append(judged.where("reason IS NOT NULL"), batch.token),
             )
 
-    run_stream(stream_feed(spark, data_dir, "connection_logs", files_per_batch), load, table, interval_s)
+    logs = stream_feed(spark, data_dir, "connection_logs", files_per_batch)
+    run_stages(Stage(logs, load, table), interval_s=interval_s)
     return table.read().drop("month")
 
 
@@ -61,16 +62,15 @@ def stream_activity_by_subject(
     batch is not added twice.
     """
     students, courses = read_feeds(spark, data_dir, "students", "courses")
-    table = Table(spark, f"{output_folder(spark, out_dir)}/daily_activity", ACTIVITY_SCHEMA, "month")
-
-    def add_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("subject", "day", "month").agg(F.sum("connection_count").alias("connection_count"))
+    path = f"{output_folder(spark, out_dir)}/daily_activity"
+    table = Table(spark, path, ACTIVITY_SCHEMA, "month", fold={"connection_count": "sum(connection_count)"})
 
     def count(batch: MicroBatch) -> None:
-        days = with_parent(batch.rows, students, "student_id").groupBy("course_id", F.to_date("logged_at").alias("day"))
-        counts = days.agg(F.count("*").alias("connection_count")).join(courses, "course_id").drop("course_id")
-        with cached(counts.withColumn("month", month_of("day"))) as additions:
-            merge(table, additions, add_up, batch.token)
+        known = with_parent(batch.rows.dropna(), students, "student_id")
+        days = known.groupBy("course_id", F.to_date("logged_at").alias("day"))
+        counts = days.agg(F.count("*").alias("connection_count")).join(courses, "course_id")
+        table.append(counts.withColumn("month", month_of("day")), batch.token)
 
-    run_stream(stream_feed(spark, data_dir, "connection_logs", files_per_batch).dropna(), count, table, interval_s)
+    logs = stream_feed(spark, data_dir, "connection_logs", files_per_batch)
+    run_stages(Stage(logs, count, table), interval_s=interval_s)
     return table.read().drop("month")
