@@ -1,5 +1,6 @@
 """Writing small feeds, and comparing results."""
 
+import itertools
 import math
 import uuid
 from contextlib import contextmanager
@@ -96,12 +97,12 @@ def settings(spark, values):
 
 
 @contextmanager
-def stopped_at(table_name, after_commit=False):
-    """Expect a job to stop just before, or just after, its next commit of rows to one table."""
-    publish = Table._publish
+def stopped_at(table_name, after_commit=False, commit_no=1):
+    """Expect a job to stop just before, or just after, one of its commits of rows to a table; by default the next."""
+    publish, commits = Table._publish, itertools.count(1)
 
     def failing(table, manifest):
-        is_target = table.path.endswith(f"/{table_name}") and manifest["folders"]
+        is_target = table.path.endswith(f"/{table_name}") and manifest["parts"] and next(commits) == commit_no
         if after_commit or not is_target:
             publish(table, manifest)
         if is_target:

@@ -3,14 +3,18 @@
 import json
 from collections import Counter, defaultdict
 from decimal import Decimal
+from itertools import compress, count
 from pathlib import Path
 from statistics import fmean
 
+import pytest
+
 from tercet.plans.benchmarks import profiles, stores
 from tercet.plans.documents import collection, imports, polling, position_table, positions
 from tercet.streaming.documents import stream_poll_ingest, stream_position_load
 from tests import brute_force as plain
-from tests.support import assert_rows, feed_rows, stored, tuples, write_feeds
+from tests.awkward import MIDNIGHT
+from tests.support import assert_rows, feed_rows, stopped_at, stored, tuples, write_feeds
 
 
 def by_value(text):
@@ -21,6 +25,23 @@ def northern(data_dir):
     return [row for row in plain.documents(data_dir) if (plain.numeric_latitude(row["json"]) or 0) > 0]
 
 
+def buffered(data_dir):
+    """Each poller run's batches, as the request id of every document."""
+    batches = defaultdict(lambda: [[]])
+    for row in sorted(feed_rows(data_dir, "api_responses"), key=lambda row: row["request_id"]):
+        run = batches[row["poll_run_id"]]
+        run[-1] += [row["request_id"]] * len(plain.outcome(row)[1])
+        if len(run[-1]) >= 25:
+            run.append([])
+    return batches
+
+
+def one_document(folder, text):
+    """Feeds that hold a text once in the collection and twice in a response."""
+    response = (1, 1, MIDNIGHT, "https://a.example", 200, 1, None, f"\n[ {text} ,\t{text}]")
+    return write_feeds(folder, position_docs=[(1, "id", text)], api_responses=[response])
+
+
 def test_flatten_positions(spark, data_dir):
     rows = feed_rows(data_dir, "position_docs")
     expected = [(row["ingest_seq"], row["doc_id"], *plain.flatten(plain.parse(row["doc"]))) for row in rows]
@@ -52,7 +73,7 @@ def test_documents_by_type(spark, data_dir):
     expected = Counter(None if kind is None else plain.canonical(kind) for kind in kinds)
     result = tuples(collection.documents_by_type(spark, data_dir))
     assert_rows(result, expected.items())
-    assert [count for _, count in result] == sorted(expected.values(), reverse=True)
+    assert [doc_count for _, doc_count in result] == sorted(expected.values(), reverse=True)
 
 
 def test_documents_match(spark, data_dir):
@@ -184,7 +205,7 @@ def test_position_import_resume(spark, data_dir, out_dir):
         ids.update(valid)
         expected.append((run_no, len(offered), len(offered) - len(valid), inserted, len(valid) - inserted, len(ids)))
     assert_rows(imports.position_import_resume(spark, data_dir, out_dir), expected)
-    assert_rows(stored(spark, out_dir, "position_rows"), plain.imported_positions(data_dir))
+    assert_rows(stored(spark, out_dir, "position_rows").drop("ingest_seq"), plain.imported_positions(data_dir))
     assert stored(spark, out_dir, "position_rows_rejects").count() == expected[-1][2]
 
 
@@ -225,15 +246,9 @@ def test_stream_poll_ingest(spark, data_dir):
 
 
 def test_api_poll_batched_ingest(spark, data_dir, out_dir):
-    batches = defaultdict(lambda: [[]])
-    for row in sorted(feed_rows(data_dir, "api_responses"), key=lambda row: row["request_id"]):
-        run = batches[row["poll_run_id"]]
-        run[-1] += [row["request_id"]] * len(plain.outcome(row)[1])
-        if len(run[-1]) >= 25:
-            run.append([])
     expected = [
         (run_id, batch_no, batch[0], batch[-1], len(batch), len(batch) < 25)
-        for run_id, run in batches.items()
+        for run_id, run in buffered(data_dir).items()
         for batch_no, batch in enumerate(run, start=1)
         if batch
     ]
@@ -250,3 +265,93 @@ def test_api_to_position_table(spark, data_dir):
     result = tuples(polling.api_to_position_table(spark, data_dir))
     assert_rows([row[:2] + row[3:] for row in result], [row[:-1] for row in flattened if row[-1] is None], tolerance=0)
     assert len({row[2] for row in result}) == len(result)
+
+
+def test_poll_batches_to_collection(spark, data_dir, out_dir):
+    responses = feed_rows(data_dir, "api_responses")
+    last_requests = dict(sorted((row["poll_run_id"], row["request_id"]) for row in responses))
+    flushes = {
+        request_id: (run_id, batch_no, batch[-1] if len(batch) >= 25 else last_requests[run_id])
+        for run_id, run in buffered(data_dir).items()
+        for batch_no, batch in enumerate(run, start=1)
+        for request_id in batch
+    }
+    numbers = count(max((row["ingest_seq"] for row in feed_rows(data_dir, "position_docs")), default=0) + 1)
+    expected = [
+        (request_id, item_no, *flushes[request_id], next(numbers), plain.canonical(document))
+        for request_id, item_no, document in sorted(plain.polled(data_dir), key=lambda row: flushes[row[0]][2])
+    ]
+    with stopped_at("api_responses_rejects"):
+        polling.poll_batches_to_collection(spark, data_dir, out_dir)
+    result = tuples(polling.poll_batches_to_collection(spark, data_dir, out_dir))
+    assert_rows([(*row[:6], by_value(row[7])) for row in result], expected)
+    assert len({row[6] for row in result}) == len(result)
+
+
+def test_position_import_commit_log(spark, data_dir, out_dir):
+    rows = sorted(feed_rows(data_dir, "position_docs"), key=lambda row: row["ingest_seq"])
+    valid = [row for row in rows if plain.flatten(plain.parse(row["doc"]))[-1] is None]
+    ids, expected = set(plain.existing_positions(data_dir)), []
+    for batch_no, first in enumerate(range(0, len(valid), 500), start=1):
+        batch, before = valid[first : first + 500], len(ids)
+        ids.update(row["doc_id"] for row in batch)
+        extent = batch[0]["ingest_seq"], batch[-1]["ingest_seq"], len(batch)
+        expected.append((batch_no, *extent, len(ids) - before, first + len(batch), len(ids)))
+    assert_rows(imports.position_import_commit_log(spark, data_dir, out_dir), expected)
+    assert_rows(stored(spark, out_dir, "position_rows").drop("ingest_seq"), plain.imported_positions(data_dir))
+
+
+def test_index_lookup_benchmark(spark, data_dir, out_dir):
+    expected = []
+    for row in plain.documents(data_dir):
+        longitude = plain.lookup(row["json"], "iss_position.longitude")
+        hits = isinstance(longitude, Decimal) and longitude > 170, row["json"].get("message") == "estimated"
+        expected += [(name, "document", row["doc_id"], row["ingest_seq"]) for name in compress(stores.LOOKUPS, hits)]
+    for row in feed_rows(data_dir, "position_rows"):
+        hits = not row["longitude"] <= 170, row["message"] > "estimated"
+        expected += [(name, "relational", row["id"], None) for name in compress(stores.LOOKUPS, hits)]
+    assert_rows(stores.index_lookup_benchmark(spark, data_dir, out_dir, runs=1), expected)
+    assert stored(spark, out_dir, "bench_runs").count() == stored(spark, out_dir, "lookup_means").count() == 8
+    assert not list(Path(out_dir, "benchmark_indexes").rglob("*.parquet"))
+
+
+def test_a_callers_lookup_is_timed_on_any_field(spark, awkward_dir):
+    matches = stores.index_lookup_benchmark(spark, awkward_dir, path="type", column="id", value="fix", runs=1)
+    expected = [(row["ingest_seq"],) for row in plain.documents(awkward_dir) if row["json"].get("type") == "fix"]
+    assert_rows(matches.where("store = 'document'").select("ingest_seq"), expected)
+    with pytest.raises(ValueError, match="needs a path"):
+        stores.index_lookup_benchmark(spark, awkward_dir, path="type")
+
+
+@pytest.mark.parametrize("job", [position_table.position_table_index, position_table.collection_path_index])
+def test_an_index_is_rebuilt_when_its_source_has_changed(spark, tmp_path, out_dir, job):
+    for number in (1, 2):
+        document, row = (number, "id", '{"iss_position":{"latitude":1}}'), (str(number), "", None, 1.0, 1.0)
+        feeds = write_feeds(tmp_path / "feeds", position_docs=[document], position_rows=[row])
+        result = job(spark, feeds, out_dir)
+        assert result.count() == number
+    assert job(spark, feeds, out_dir).inputFiles() == result.inputFiles()
+
+
+def test_values_that_a_variant_would_change_are_kept(spark, tmp_path, out_dir):
+    kept = f'"a":[1e999,{"1234567890" * 4},{{"b":9007199254740993e0}}],"\\"],{{":"\\ud800"'
+    text = f'{{"sour\\u0063e":{{"x":"}},"}},{kept}}}'
+    feeds = one_document(tmp_path / "feeds", text)
+    assert tuples(collection.documents_without_field(spark, feeds).select("doc")) == [(f"{{{kept}}}",)]
+    collection.collection_union(spark, feeds, out_dir)
+    jobs = collection.collection_json_round_trip, polling.api_poll_ingest, stream_poll_ingest
+    for result in (stored(spark, out_dir, "combined_docs"), *(job(spark, feeds) for job in jobs)):
+        assert {doc.strip() for (doc,) in tuples(result.select("doc"))} == {text}
+
+
+def test_nesting_beyond_sparks_limit_fails_instead_of_losing_the_document(spark, tmp_path):
+    def nested(depth):
+        return '{"k":' * depth + "1" + "}" * depth
+
+    feeds = one_document(tmp_path / "deep", nested(998))
+    assert collection.document_path_census(spark, feeds).count() == 998
+    assert [doc.strip() for (doc,) in tuples(polling.api_poll_ingest(spark, feeds).select("doc"))] == [nested(998)] * 2
+    for name, text in {"cut": nested(5000)[:-1], "in a string": '{"k":"' + "[" * 2000 + "]" * 2000}.items():
+        assert collection.document_path_census(spark, one_document(tmp_path / name, text)).count() == 0
+    with pytest.raises(Exception, match="nested 1000 deep"):
+        positions.flatten_positions(spark, one_document(tmp_path / "too deep", nested(1000))).collect()

@@ -3,7 +3,6 @@
 import io
 import urllib.error
 import urllib.request
-import uuid
 from pathlib import Path
 from unittest import mock
 
@@ -51,8 +50,21 @@ def test_the_limit_counts_matching_documents_in_insertion_order(spark, feeds):
     assert messages(result) == ["kept", "second"]
 
 
-def test_the_batch_size_caps_rows_per_file(spark, feeds):
-    assert len(imports.position_import(spark, feeds, batch_size=1).inputFiles()) == 3
+def test_unreadable_rows_take_no_place_within_the_limit(spark, feeds):
+    write_feeds(feeds, position_docs=[(-2, "cut", "{"), (-1, "c", '{"message":"earliest"}')])
+    assert messages(imports.position_import(spark, feeds, limit=1)) == ["earliest", "kept"]
+
+
+@pytest.mark.parametrize(("table", "commit_no"), [("position_rows", 3), ("position_rows_batches", 1)])
+def test_batches_committed_before_a_stop_stay_and_are_logged(spark, feeds, out_dir, table, commit_no):
+    with stopped_at(table, commit_no=commit_no):
+        imports.position_import(spark, feeds, out_dir, batch_size=3)
+    committed = stored(spark, out_dir, "position_rows")
+    assert messages(committed) == ["first", "kept"]
+    entries = imports.position_import_commit_log(spark, feeds, out_dir, batch_size=3)
+    assert_rows(entries, [(1, 1, 4, 3, 1, 3, 2), (2, 5, 5, 1, 1, 4, 3)])
+    assert messages(stored(spark, out_dir, "position_rows")) == ["first", "kept", "only"]
+    assert set(committed.inputFiles()) < set(stored(spark, out_dir, "position_rows").inputFiles())
 
 
 @pytest.mark.parametrize(
@@ -111,6 +123,23 @@ def test_every_request_lands_once_whatever_happens_to_it(spark, out_dir):
     assert_rows(land("404", "404", "404", "503"), expected)
 
 
+def test_recorded_answers_land_in_deliveries_that_outlive_a_stop(spark, sample_dir, out_dir):
+    def replay(request, timeout_s):
+        status, failure, body = request["recorded"].values()
+        if failure:
+            raise TimeoutError if failure == "timeout" else ConnectionError
+        return status, body
+
+    recorded = read_feed(spark, sample_dir, "api_responses").drop("requested_at", "elapsed_ms")
+    requests = recorded.selectExpr("request_id", "poll_run_id", "url", "struct(http_status, failure, body) AS recorded")
+    landing = polling.landing_table(spark, out_dir)
+    with stopped_at("api_responses", commit_no=2):
+        polling.land_responses(requests, landing, replay, requests_per_delivery=500)
+    assert landing.read().count() == 500
+    landed = polling.land_responses(requests, landing, replay, requests_per_delivery=500)
+    assert_rows(landed.select(recorded.columns), tuples(recorded))
+
+
 def test_each_poller_run_repeats_its_urls_in_turn(spark, out_dir):
     polling.api_fetch_landing(spark, "unused", out_dir, urls=["a"])
     landed = polling.api_fetch_landing(spark, "unused", out_dir, urls=["a", "b"], repeat=2)
@@ -122,10 +151,20 @@ def test_each_poller_run_repeats_its_urls_in_turn(spark, out_dir):
 def test_a_dump_becomes_a_collection_in_the_order_of_its_ids(spark, tmp_path):
     lines = ['{"_id": {"$oid": "0b"}, "n": null}', "", '{"_id": "0a", "inner": {"_id": 1}}', '{"_id": 7}']
     (tmp_path / "dump.json").write_text("\n".join(lines))
-    expected = [(1, "0a", '{"inner":{"_id":1}}'), (2, "0b", '{"n":null}'), (3, "7", "{}")]
+    expected = [(1, "0a", '{"inner": {"_id": 1}}'), (2, "0b", '{"n": null}'), (3, "7", "{}")]
     assert_rows(read_dump(spark, str(tmp_path)), expected)
 
 
+def test_a_dump_is_imported_once_and_its_bad_lines_are_quarantined(spark, feeds, tmp_path, out_dir):
+    good = ['{"_id": {"$oid": "0b"}, "message": "new"}', '{"_id": "old", "message": "ignored"}']
+    bad = {'{"_id": "cut': "not_object", "{}": "no_id", '{"_id": [1]}': "no_id", '{"_id": 7}': "bad_message"}
+    (tmp_path / "dump.json").write_text("\n".join([*good, " ", *bad]))
+    for _ in range(2):
+        imported = imports.dump_import(spark, feeds, out_dir, str(tmp_path / "dump.json"))
+        assert_rows(imported, [OLD_ROW, ("0b", "new", None, 0.0, 0.0)])
+        assert_rows(stored(spark, out_dir, "position_rows_dump_rejects").select("doc", "reject_reason"), bad.items())
+
+
 def test_http_get_returns_error_statuses_and_refuses_other_schemes():
     error = urllib.error.HTTPError("https://a.example", 503, "busy", None, io.BytesIO("réessayez".encode()))
     with mock.patch.object(urllib.request, "urlopen", side_effect=error) as urlopen:
@@ -135,21 +174,30 @@ def test_http_get_returns_error_statuses_and_refuses_other_schemes():
     urlopen.assert_called_once_with("https://a.example", timeout=10)
 
 
-@pytest.mark.parametrize("options", [{"url": None}, {"url": ""}, {"table": 'a"; DROP TABLE b'}])
+@pytest.mark.parametrize("options", [{}, {"url": ""}, {"url": "jdbc:any", "table": 'a"; DROP TABLE b'}])
 def test_an_export_needs_a_connection_and_a_plain_table_name(spark, feeds, options):
     with pytest.raises(ValueError):
         database.position_database_export(spark, feeds, **options)
 
 
 def test_an_export_recovers_when_its_rows_turn_out_to_be_committed(spark, feeds):
-    database.position_database_export(spark, feeds)
-    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    url = database.embedded_database(spark)
     database.position_database_export(spark, feeds, url)
-    stale_then_true = iter([lambda rows, *_: rows, jdbc.absent_from, jdbc.absent_from])
+    stale_then_true = iter([lambda rows, *_: rows, jdbc.absent_from])
     with mock.patch.object(jdbc, "absent_from", lambda *arguments: next(stale_then_true)(*arguments)):
         assert_rows(database.position_database_export(spark, feeds, url), [OLD_ROW])
 
 
+def test_other_databases_get_five_columns_keyed_by_id(spark, feeds, monkeypatch):
+    monkeypatch.setattr(database, "DERBY_PREFIX", "none")
+    url = database.embedded_database(spark)
+    for _ in range(2):
+        exported = database.position_database_export(spark, feeds, url)
+        assert_rows(spark.read.jdbc(url, '"positions"'), [OLD_ROW])
+    with pytest.raises(Exception, match="duplicate key"):
+        exported.write.jdbc(url, '"positions"', mode="append")
+
+
 def test_table_profile(spark, data_dir):
     expected = []
     for name in RELATIONAL_TABLES:

@@ -4,9 +4,12 @@ import random
 from collections import defaultdict
 from datetime import UTC, date, datetime, timedelta
 from math import nan
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tercet.operators.series import clean_points, instant_values, rates
 from tercet.plans.metrics import alerts, dashboard, names, scrapes, series, sql, statements, store
@@ -71,6 +74,21 @@ def test_scrape_ingest(spark, data_dir, out_dir):
         assert stored(spark, out_dir, "scrapes_rejects").count() == rejected
 
 
+def test_the_earliest_scrape_wins_even_if_it_lands_last(spark, tmp_path, out_dir):
+    for at, value, winner in ((30, 2, 2.0), (15, 1, 1.0), (20, 3, 1.0)):
+        feeds = write_feeds(tmp_path / str(at), scrapes=[("node", "a", second(at), f"stamped {value} 1000")])
+        assert tuples(scrapes.scrape_ingest(spark, feeds, out_dir).select("value")) == [(winner,)]
+
+
+def test_scrapes_are_read_once_for_samples_and_rejects(spark, out_dir):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda body: reads.add(1) or body, "string").asNondeterministic()
+    landed = spark.createDataFrame([("node", "a", second(0), "up 1\nbroken")], SCHEMAS["scrapes"])
+    tables = scrapes.scrape_tables(spark, out_dir)
+    scrapes.ingest_scrapes(landed.withColumn("body", counted("body")), *tables)
+    assert [reads.value, *(table.read().count() for table in tables)] == [1, 1, 1]
+
+
 def test_stream_scrape_ingest(spark, data_dir):
     groups = defaultdict(list)
     for metric, labels, ts, _ in scraped_samples(data_dir)[0]:
@@ -128,6 +146,26 @@ def test_a_delivery_leaves_other_days_alone_and_can_be_replayed(spark, out_dir):
     assert files and table.read([date(2025, 11, 30)]).inputFiles() == files
 
 
+def test_retention_ends_the_same_after_earlier_runs_stops_and_reruns(spark, awkward_dir, out_dir):
+    store.sample_store_retention(spark, awkward_dir, out_dir, run_time="2025-12-15T23:52")
+    with stopped_at("metric_samples"):
+        store.sample_store_retention(spark, awkward_dir, out_dir, run_time="2025-12-15T23:57")
+    for _ in range(2):
+        result = store.sample_store_retention(spark, awkward_dir, out_dir)
+        assert_matches_sql(result, awkward_dir, sql.SAMPLE_STORE_RETENTION)
+
+
+def test_expired_samples_leave_the_files_and_late_ones_join_their_summary(spark, out_dir):
+    table, quarantine = store.sample_store(spark, out_dir), store.sample_store(spark, out_dir, "rejects")
+    for readings in ({1: 4.0, 300: 2.0, 301: 7.0}, {200: 9.0}):
+        samples = [("m", {}, second(at), value) for at, value in readings.items()]
+        store.merge_samples(spark.createDataFrame(samples, SCHEMAS["metric_samples"]), table, quarantine)
+        summaries = store.expire_samples(table, second(659), timedelta(minutes=1))
+    assert_rows(summaries.drop("labels_hi", "labels_lo", "labels"), [("m", second(300), 3, 2.0, 9.0, 5.0, 2.0)])
+    on_disk = [pq.ParquetFile(file).read()["value"].to_pylist() for file in Path(table.path).rglob("*.parquet")]
+    assert on_disk == [[7.0]]
+
+
 def test_alert_episodes_need_two_minutes_without_a_break(spark, tmp_path):
     def fully_busy(instance, times):
         return [(names.CPU_SECONDS, {"instance": instance, "mode": "idle"}, second(at), 50.0) for at in times]
@@ -137,25 +175,29 @@ def test_alert_episodes_need_two_minutes_without_a_break(spark, tmp_path):
     assert_rows(episodes, [("long", second(15), second(135), 9, 100.0)])
 
 
-def test_planted_anomalies_are_found_and_nothing_else(spark, tmp_path, out_dir):
+@pytest.mark.parametrize("offset", [0, 15, 30, 45])
+def test_planted_anomalies_are_found_and_nothing_else(spark, tmp_path, out_dir, offset):
     rng, samples, calls, time_ms, written = random.Random(1), [], 1e4, 1e5, 1e7
     for at in range(0, 7201, 15):
         done = rng.uniform(95, 105)
-        calls, time_ms = calls + done, time_ms + done * (20 if at == 1830 else 2)
-        written += rng.uniform(950, 1050) * (10 if at == 3630 else 1)
-        memory = rng.uniform(950, 1050) / (5 if at == 5400 else 1)
+        calls, time_ms = calls + done, time_ms + done * (20 if at == 1800 + offset else 2)
+        written += rng.uniform(950, 1050) * (10 if at == 3600 + offset else 1)
+        memory = rng.uniform(950, 1050) / (5 if at == 5400 + offset else 1)
         readings = {names.STATEMENT_CALLS: calls, names.STATEMENT_TIME: time_ms, names.DISK_WRITTEN: written}
         readings |= {names.MEMORY_AVAILABLE: memory, names.MEMORY_TOTAL: 2000.0, names.DISK_READ: 0.0}
         samples += [(metric, {"instance": "a"}, second(at), value) for metric, value in readings.items()]
+    samples.append((names.COMMITS, {}, second(0), 1.0))
     found = alerts.metric_anomaly_detection(spark, write_feeds(tmp_path, metric_samples=samples), out_dir)
     expected = [
-        (alerts.LATENCY_SIGNAL, second(1860), True),
-        (names.STATEMENT_TIME, second(1860), True),
-        (names.DISK_WRITTEN, second(3660), True),
-        (names.MEMORY_AVAILABLE, second(5400), False),
+        (alerts.LATENCY_SIGNAL, second(1800 + offset), True),
+        (names.STATEMENT_TIME, second(1800 + offset), True),
+        (names.DISK_WRITTEN, second(3600 + offset), True),
+        (names.MEMORY_AVAILABLE, second(5400 + offset), False),
     ]
     assert_rows(found.selectExpr("signal", "eval_ts", "score > 0"), expected)
-    assert stored(spark, out_dir, "series_baselines").count() == 6
+    reasons = dict(tuples(stored(spark, out_dir, "series_baselines").select("signal", "unscored_reason")))
+    unscored = {names.DISK_READ: "always_zero", names.COMMITS: "too_few_readings"}
+    assert reasons == dict.fromkeys([*readings, alerts.LATENCY_SIGNAL]) | unscored
 
 
 def test_anomalies_in_odd_data_are_finite(spark, data_dir):

@@ -1,11 +1,16 @@
 """Properties of physical plans on which behaviour at scale depends."""
 
+from math import nan
+
 import pytest
 
+from tercet.plans.benchmarks import stores
 from tercet.plans.documents import collection, polling, positions
 from tercet.plans.metrics import panels, series
 from tercet.plans.school import engagement, reports
-from tests.support import job_name, plan_of
+from tercet.sources.feeds import read_feed
+from tercet.sources.tables import publish
+from tests.support import assert_rows, job_name, plan_of, write_feeds
 
 
 @pytest.mark.parametrize(
@@ -15,6 +20,7 @@ from tests.support import job_name, plan_of
         (reports.enrolments_at_instant, "EqualTo(enrolled_at,2025-08-26T00:00)"),
         (reports.students_by_last_name, "EqualTo(last_name,Martin)"),
         (panels.cpu_busy_percent, "EqualTo(metric,node_cpu_seconds_total)"),
+        (collection.first_documents, "GreaterThanOrEqual(ingest_seq,"),
     ],
     ids=job_name,
 )
@@ -53,3 +59,18 @@ def test_series_reach_the_grid_in_one_scan_and_two_shuffles(spark, sample_dir, j
 def test_rankings_are_cut_before_the_shuffle(spark, sample_dir, job):
     lines = plan_of(job(spark, sample_dir)).splitlines()
     assert any("WindowGroupLimit" in line and "Partial" in line for line in lines)
+
+
+def test_a_range_filter_finds_nan_anywhere_and_reaches_the_scan_of_a_stored_table(spark, tmp_path, out_dir):
+    feeds = write_feeds(tmp_path / "feeds", position_rows=[("a", "", None, -1.0, 0.0), ("b", "", None, nan, 0.0)])
+    publish(read_feed(spark, feeds, "position_rows"), f"{out_dir}/position_rows")
+    assert "GreaterThan(latitude,0.0)" in plan_of(stores.positions_above(spark, out_dir))
+    for data_dir in (feeds, out_dir):
+        assert_rows(stores.positions_above(spark, data_dir), [(nan, 0.0, None)])
+
+
+def test_an_as_of_join_scans_each_input_once(spark, sample_dir):
+    result = engagement.connections_by_enrolment_status(spark, sample_dir)
+    result.collect()
+    final_plan = plan_of(result).partition("Initial Plan")[0]
+    assert final_plan.count("FileScan") == 2 and "ReusedExchange" in final_plan

@@ -108,7 +108,8 @@ def test_intakes_continue_the_ids_and_ignore_a_replay(spark, tmp_path, out_dir):
     existing = [(7, "Old", None)]
     first = write_feeds(tmp_path / "1", students=existing, new_students=[(None, "A", None), (None, "x" * 26, None)])
     second = write_feeds(tmp_path / "2", students=existing, new_students=[(CUTOFF, "B", None)])
-    assert [loads.student_intake(spark, feeds, out_dir).count() for feeds in (first, first, second)] == [1, 0, 1]
+    added = [loads.student_intake(spark, feeds, out_dir).count() for feeds in (first, first, second, first)]
+    assert added == [1, 0, 1, 0]
     assert_rows(stored(spark, out_dir, "students"), [*existing, (8, "A", None), (9, "B", None)])
     assert_rows(stored(spark, out_dir, "new_students_rejects"), [(None, "x" * 26, None, "too_long")])
 

@@ -2,17 +2,25 @@
 
 import threading
 import time
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
+from tercet.plans.documents import imports, polling
+from tercet.plans.metrics import names
 from tercet.plans.metrics import sql as metrics_sql
-from tercet.streaming import documents, metrics, school, sql, windows
+from tercet.sources.feeds import SCHEMAS
+from tercet.sources.tables import Table, open_table
+from tercet.streaming import documents, metrics, school, sql
 from tests import brute_force as plain
-from tests.awkward import awkward_feeds
+from tests.awkward import MIDNIGHT, awkward_feeds
 from tests.support import assert_matches_sql, assert_rows, job_name, run_sql, stopped_at, stored, tuples, write_feeds
 
 
+def response(request_id, message):
+    return request_id, 1, MIDNIGHT, "https://a.example", 200, 1, None, f'{{"message":"{message}"}}'
+
+
 @pytest.mark.parametrize(
     ("job", "table", "expected"),
     [
@@ -35,16 +43,17 @@ def test_resuming_replays_a_committed_batch_without_harm(spark, awkward_dir, out
 @pytest.mark.parametrize(
     ("job", "expected"),
     [
-        (windows.stream_window_rates, metrics_sql.MINUTE_RATES),
-        (windows.stream_window_values, metrics_sql.MINUTE_GAUGE_VALUES),
+        (metrics.stream_window_rates, metrics_sql.MINUTE_RATES),
+        (metrics.stream_window_values, metrics_sql.MINUTE_GAUGE_VALUES),
     ],
     ids=job_name,
 )
-def test_window_state_survives_a_restart(spark, tmp_path, out_dir, job, expected):
+def test_samples_that_are_days_late_still_count(spark, tmp_path, out_dir, job, expected):
     samples = awkward_feeds()["metric_samples"]
-    for part in range(2):
-        feeds = write_feeds(tmp_path, metric_samples=samples[part::2])
-        result = job(spark, feeds, out_dir, lateness_s=86_400)
+    next_week = [(metric, labels, ts + timedelta(days=7), value) for metric, labels, ts, value in samples[:200]]
+    for part in (samples[::2] + next_week, samples[1::2]):
+        feeds = write_feeds(tmp_path, metric_samples=part)
+        result = job(spark, feeds, out_dir)
     assert_matches_sql(result, feeds, expected)
 
 
@@ -104,3 +113,90 @@ def test_with_an_interval_a_stream_keeps_taking_new_files(spark, tmp_path, out_d
             query.stop()
         running.join()
     assert tuples(stored(spark, out_dir, "daily_activity").select("connection_count")) == [(2,)]
+
+
+def test_a_stream_follows_a_tables_commits_until_it_is_replaced(spark, tmp_path, out_dir):
+    feeds = write_feeds(tmp_path / "feeds", students=[(1, None, None)], courses=[(1, "s")])
+    logs = Table(spark, f"{feeds}/connection_logs", SCHEMAS["connection_logs"])
+    connection = spark.createDataFrame([(1, 1, datetime(2025, 1, 1))], logs.schema)
+
+    def counted():
+        return tuples(school.stream_activity_by_subject(spark, feeds, out_dir).select("connection_count"))
+
+    with pytest.raises(FileNotFoundError):
+        counted()
+    for total in (2, 4):
+        logs.append(connection)
+        with stopped_at("connection_logs"):
+            logs.append(connection)
+        logs.compact()
+        logs.append(connection)
+        assert counted() == [(total,)]
+    logs.replace(connection)
+    with pytest.raises(Exception, match="dropped or replaced"):
+        counted()
+
+
+def test_batch_jobs_and_streams_share_their_tables(spark, tmp_path, out_dir):
+    old = [(1, "old", '{"message":"old"}'), (2, "cut", '{"message":')]
+    feeds = write_feeds(tmp_path / "feeds", position_docs=old, api_responses=[response(1, "first")])
+    polling.api_poll_ingest(spark, feeds, out_dir)
+    imports.position_import(spark, out_dir, out_dir)
+    write_feeds(feeds, api_responses=[response(0, "late")] * 2)
+    assert_rows(documents.stream_poll_ingest(spark, feeds, out_dir).select("message"), [("first",), ("late",)])
+    loaded = documents.stream_position_load(spark, out_dir, out_dir)
+    assert_rows(loaded.select("message"), [("old",), ("first",), ("late",)])
+    assert polling.api_poll_ingest(spark, feeds, out_dir).count() == 0
+    assert_rows(stored(spark, out_dir, "position_docs").select("ingest_seq"), [(1,), (2,), (3,), (4,)])
+    assert stored(spark, out_dir, "position_rows_rejects").count() == 1
+
+
+def test_responses_reach_the_position_table_through_a_stop_at_every_stage(spark, awkward_dir, out_dir):
+    for table in ("api_responses", "api_responses_rejects", "position_rows_rejects"):
+        with stopped_at(table, after_commit=True):
+            documents.stream_api_to_position_table(spark, awkward_dir, out_dir)
+    result = tuples(documents.stream_api_to_position_table(spark, awkward_dir, out_dir))
+    polled = [(None, *origin, *plain.flatten(document)) for *origin, document in plain.polled(awkward_dir)]
+    expected = [(prior_id, None, None, *values) for prior_id, *values in plain.imported_positions(awkward_dir)]
+    assert_rows([row[:3] + row[4:] for row in result], expected + [row[:-1] for row in polled if row[-1] is None])
+    assert len({row[3] for row in result}) == len(result)
+    assert len(open_table(spark, f"{out_dir}/api_responses").paths()) == 3
+
+
+def test_with_an_interval_all_stages_run_at_once_and_end_together(spark, tmp_path, out_dir):
+    feeds = write_feeds(tmp_path / "feeds", api_responses=[response(1, "live")])
+    options = {"data_dir": feeds, "out_dir": out_dir, "interval_s": 0.2, "deliveries": 1}
+    running = threading.Thread(target=documents.stream_api_to_position_table, args=(spark,), kwargs=options)
+    running.start()
+    deadline = time.monotonic() + 300
+    try:
+        while len(spark.streams.active) < 3 or stored(spark, out_dir, "position_rows").isEmpty():
+            assert running.is_alive() and time.monotonic() < deadline
+            time.sleep(0.5)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+    finally:
+        for query in spark.streams.active[:1]:
+            query.stop()
+        running.join()
+    assert not spark.streams.active
+    assert tuples(stored(spark, out_dir, "position_rows").select("message")) == [("live",)]
+
+
+def test_scrapes_reach_the_live_dashboard_through_stops_and_late_deliveries(spark, tmp_path, out_dir):
+    scrapes = awkward_feeds()["scrapes"]
+    for part, table in ((scrapes[::2], "metric_samples"), (scrapes[1::2], "live_dashboard_by_instance")):
+        feeds = write_feeds(tmp_path / "feeds", scrapes=part)
+        with stopped_at(table, after_commit=True):
+            metrics.stream_scrapes_to_dashboard(spark, feeds, out_dir)
+        result = metrics.stream_scrapes_to_dashboard(spark, feeds, out_dir)
+    samples, rejected = plain.scraped_samples(feeds)
+    assert_matches_sql(result, write_feeds(tmp_path / "parsed", metric_samples=samples), metrics_sql.DASHBOARD)
+    assert stored(spark, out_dir, "scrapes_rejects").count() == rejected
+
+
+def test_an_earlier_scrape_that_lands_last_can_take_published_rows_back(spark, tmp_path, out_dir):
+    for seconds, value, steps in ((30, "5", 20), (15, "NaN", 0)):
+        scrape = ("postgres", "a", MIDNIGHT + timedelta(seconds=seconds), f"{names.CONNECTIONS} {value} 1764547200000")
+        feeds = write_feeds(tmp_path / "feeds", scrapes=[scrape])
+        assert metrics.stream_scrapes_to_dashboard(spark, feeds, out_dir, deliveries=1).count() == steps

@@ -6,10 +6,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tercet.operators.loading import content_token, in_deliveries, insert_absent, merge, replace_where
+from tercet.operators.loading import content_token, in_deliveries, insert_absent, replace_where, stored_near, upsert
+from tercet.plans.maintenance import compact_table, compaction_report
+from tercet.sources import tables
 from tercet.sources.tables import Table, open_table
 from tercet.sources.workspace import shared_folder
-from tests.support import assert_rows, stopped_at, tuples
+from tests.support import assert_rows, plan_of, stopped_at, tuples
 
 SCHEMA = "key bigint, amount bigint, part int"
 
@@ -104,21 +106,60 @@ def test_a_writer_that_was_overtaken_fails_instead_of_losing_rows(spark, table,
     assert_rows(table.read(), [(1, 1, 1)])
 
 
-def test_insert_absent_never_updates(table, rows):
+def test_insert_absent_never_updates(table, rows, like_a_cluster):
     insert_absent(table, rows((1, 1, 1), (None, 5, 1)), ["key"])
     assert_rows(insert_absent(table, rows((1, 7, 1), (None, 7, 1), (2, 2, 2)), ["key"]), [(2, 2, 2)])
     assert_rows(table.read(), [(1, 1, 1), (None, 5, 1), (2, 2, 2)])
 
 
-def test_merge_rewrites_only_touched_partitions(table, rows):
-    def greatest(frame):
-        return frame.groupBy("key", "part").agg(F.max("amount").alias("amount"))
-
-    merge(table, rows((1, 1, 1), (1, 3, 1), (2, 2, 2), (3, 3, 2)), greatest)
-    files = table.read([1]).inputFiles()
-    merge(table, rows((2, 9, 2), (3, 0, 2), (4, 4, -3)), greatest)
-    assert_rows(table.read(), [(1, 3, 1), (2, 9, 2), (3, 3, 2), (4, 4, -3)])
-    assert table.read([1]).inputFiles() == files
+def test_a_small_delivery_neither_shuffles_nor_rewrites_a_large_table(spark, table, rows):
+    table.append(spark.range(0, 80_000, 1, 8).selectExpr("id AS key", "5 AS amount", "id DIV 10000 AS part"))
+    files, delivery = set(table.read().inputFiles()), rows((3, 9, 0), (20_000, 1, 2), (-1, 1, -3)).cache()
+    plan = plan_of(stored_near(table, delivery, ["key"]))
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+    assert "LessThanOrEqual(key,20000)" in plan
+    for _ in range(2):
+        upsert(table, delivery, ["key"], "offered.amount > stored.amount")
+        assert len(files) == 8 and len(files - set(table.read().inputFiles())) == 1
+        assert_rows(table.read().where("amount <> 5"), [(3, 9, 0), (-1, 1, -3)])
+        assert table.read().count() == 80_001
+
+
+def test_a_folding_table_is_updated_by_appends(spark, out_dir, rows):
+    table = Table(spark, out_dir, SCHEMA, fold={"amount": "sum(amount)", "part": "max(part)"})
+    files = table.append(rows((1, 1, 1), (1, 3, 2), (None, 2, 2))).inputFiles()
+    table.append(rows((1, 5, 0), (None, 1, 7)))
+    assert set(files) < set(table.read().inputFiles())
+    assert_rows(open_table(spark, out_dir).read(), [(1, 9, 2), (None, 3, 7)])
+    table.compact()
+    assert "Exchange" not in plan_of(table.read())
+    assert_rows(table.read(), [(1, 9, 2), (None, 3, 7)])
+
+
+def test_many_deliveries_leave_few_folders(table, rows, monkeypatch):
+    monkeypatch.setattr(tables, "COMMITS_PER_COMPACTION", 4)
+    monkeypatch.setattr(tables, "GRACE_S", 0)
+    for number in range(10):
+        table.append(rows((number, 1, 1)).coalesce(1), f"stream/{number}")
+        assert len(table.paths()) <= 3 and len(table.unused_folders()) <= 4
+    assert table.append(rows((9, 1, 1)), "stream/9").count() == 0
+    assert_rows(table.read(), [(number, 1, 1) for number in range(10)])
+
+
+def test_compaction_spares_large_files_and_deletes_only_what_its_own_run_wrote(spark, table, rows):
+    (large,) = table.append(spark.range(0, 20_000, 1, 1).selectExpr("hash(id) AS key", "1 AS part")).inputFiles()
+    (foreign,) = open_table(spark, table.path).append(rows((1, 1, 1)).coalesce(1)).inputFiles()
+    (own,) = table.append(rows((1, 1, 1)).coalesce(1)).inputFiles()
+    before = tuples(table.read())
+    report = compaction_report(table, file_bytes=50_000).first()
+    assert (report.files_before, report.files_after, report.folders_left) == (3, 2, 1)
+    assert large in table.read().inputFiles()
+    assert [Path(file.removeprefix("file://")).exists() for file in (foreign, own)] == [True, False]
+    with stopped_at("out"):
+        compact_table(spark, table.path)
+    assert_rows(table.read(), before)
+    assert compact_table(spark, table.path).first().files_after == 1
+    assert_rows(table.read(), before)
 
 
 def test_replace_where_can_empty_a_partition(spark, out_dir, rows):
