@@ -7,7 +7,7 @@ import logging
 import pkgutil
 import typing
 from collections.abc import Callable, Sequence
-from types import UnionType
+from types import ModuleType, UnionType
 
 from pyspark.sql import DataFrame
 
@@ -17,25 +17,34 @@ from tercet.sources.tables import publish
 
 OPTION_TYPES = (bool, int, float, str, Sequence[str])
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function that needs just ``(spark, data_dir)``, by name; ``read_`` helpers aren't jobs."""
+
+def jobs_in(module: ModuleType) -> Jobs:
+    """A module's public functions that need just ``(spark, data_dir)``, by name; ``read_`` helpers aren't jobs."""
+    jobs = {}
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        parameters = inspect.signature(function).parameters.values()
+        required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+        if required == ["spark", "data_dir"] and not name.startswith(("_", "read_")):
+            jobs[name] = function
+    return jobs
+
+
+def find_jobs() -> Jobs:
+    """All batch and streaming jobs."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                parameters = inspect.signature(function).parameters.values()
-                required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
-                if required == ["spark", "data_dir"] and not name.startswith(("_", "read_")):
-                    jobs[name] = function
+            jobs |= jobs_in(importlib.import_module(found.name))
     return dict(sorted(jobs.items()))
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
     """One subcommand per job, documented by its docstring."""
     parser = argparse.ArgumentParser(prog="tercet", description="Run one job and show or save its result.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in find_jobs().items():
+    for name, job in (jobs or find_jobs()).items():
         summary = inspect.getdoc(job)
         command = commands.add_parser(name, help=summary.splitlines()[0], description=summary)
         command.set_defaults(job=job)
@@ -48,9 +57,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
+    """Run the job that the arguments name, by default one of the batch and streaming jobs."""
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, master, show, save = (options.pop(name) for name in ("job", "master", "show", "save"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tercet").setLevel(logging.INFO)
@@ -68,5 +77,14 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
     elif kind == Sequence[str]:
         command.add_argument(flag, nargs="+", default=parameter.default)
+    elif float in allowed and str in allowed:
+        command.add_argument(flag, type=_number_or_text, default=parameter.default)
     elif kind is not None:
         command.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
+
+
+def _number_or_text(argument: str) -> float | str:
+    try:
+        return float(argument)
+    except ValueError:
+        return argument
