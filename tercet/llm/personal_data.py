@@ -6,7 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tercet.llm.spans import fields, let, matches
+from tercet.functions.arrays import let
+from tercet.llm.spans import fields, matches
 
 
 class Kind(NamedTuple):

@@ -12,9 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tercet.functions.arrays import let, look_up
 from tercet.llm.corpus import document_key, free_name, plain_text, settle
 from tercet.llm.personal_data import KINDS, personal_data
-from tercet.llm.spans import fields, let, look_up, matches, reached_before, replace_spans
+from tercet.llm.spans import fields, matches, reached_before, replace_spans
 from tercet.operators.frames import computed_once
 from tercet.operators.joins import join_parent
 
