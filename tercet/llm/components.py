@@ -1,11 +1,12 @@
 """Connected components: within a task by union-find, and across the cluster by joins."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tercet.llm.corpus import written
 from tercet.operators.joins import join_parent
+from tercet.sources.tables import Table
+from tercet.sources.workspace import output_folder
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
@@ -20,22 +21,26 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
 def component_roots(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the least node of its component, for all nodes of two-column ``links`` but the roots.
 
-    In each round a node takes its least neighbour as its parent. That link then skips to the grandparent, and every
-    other link moves up to the parents of its ends. Links never multiply, and O(log² n) rounds leave only stars (Liu
-    and Tarjan, 2019). The centre of a large star is a hot key, which the joins salt.
+    In each pass a node takes its least neighbour as its parent. That link then skips to the grandparent, and every
+    other link moves up to the parents of its ends. Links never multiply, and O(log² n) passes leave only stars (Liu
+    and Tarjan, 2019). The centre of a large star is a hot key, which the joins salt. Only the latest pass stays on
+    disk.
     """
-    links = written(_downwards(links, *links.columns, F.lit(True)))
+    spark, links = links.sparkSession, _downwards(links, *links.columns, F.lit(True))
+    table = Table(spark, output_folder(spark, None), links.schema)
+    links = table.replace(links)
     while not links.where("has_moved").isEmpty():
         parents = links.groupBy("node").agg(F.min("lower").alias("parent"))
         joined = join_parent(links, parents.toDF("lower", "above"), "lower", "left")
         joined = join_parent(joined, parents, "node", sample_from=links)
         upper = F.when(F.col("lower") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))
         has_moved = F.col("above").isNotNull() | (F.col("lower") != F.col("parent"))
-        links = written(_downwards(joined, upper, F.coalesce("above", "lower"), has_moved))
+        links = table.replace(_downwards(joined, upper, F.coalesce("above", "lower"), has_moved))
+        table.remove_superseded()
     return links.select("node", F.col("lower").alias("root"))
 
 
-def _downwards(rows: DataFrame, one, other, has_moved) -> DataFrame:
+def _downwards(rows: DataFrame, one: Column | str, other: Column | str, has_moved: Column) -> DataFrame:
     """Distinct links, each from its greater ``node`` to the ``lower`` one."""
     ends = F.greatest(one, other).alias("node"), F.least(one, other).alias("lower")
     links = rows.select(*ends, has_moved.alias("has_moved")).where(F.col("node") != F.col("lower"))
