@@ -1,7 +1,11 @@
 """From raw documents to token ids: filter by quality, drop near duplicates, sanitise, mix sources and encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables, and works on all that
-the stage before it kept. All but the last return the columns that they were given.
+the stage before it kept. All but the last return the columns that they were given, extra ones included.
+
+Texts are read whole. A null text counts as empty and stays null, and any other column may be null too. Repeated rows
+are documents of their own, so they get the same score and one of them survives deduplication. An empty table passes
+through every stage as an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
