@@ -9,7 +9,7 @@ import json
 import math
 import time
 import uuid
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -165,10 +165,15 @@ class Table:
         before = self._manifest()
         lengths = [length for _, length in before["parts"].values()]
         small = math.inf if self._fold and sum(lengths) >= 2 * max(lengths, default=0) else file_bytes / 2
-        loose = [part for part, (count, length) in before["parts"].items() if length < count * small]
-        files = {name: length for part in loose for name, length in self._folder.files(part).items() if length < small}
-        per_partition = Counter(map(_partition_of, files))
-        if merged := {name: length for name, length in files.items() if per_partition[_partition_of(name)] > 1}:
+        loose, merged = defaultdict(dict), {}
+        for part, (count, length) in before["parts"].items():
+            if length < count * small:
+                loose[_partition_of(part)][part] = count
+        for counts in loose.values():
+            listings = map(self._folder.files, counts) if sum(counts.values()) > 1 else ()
+            files = {name: length for listing in listings for name, length in listing.items() if length < small}
+            merged |= files if len(files) > 1 else {}
+        if merged:
             written = self._write_files(self._scan(merged), max(sum(merged.values()) // file_bytes, 1))
             self._commit(before, written, merged, added=())
 
