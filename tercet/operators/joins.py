@@ -1,21 +1,28 @@
 """Joins from a large table to the table that its key refers to."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tercet.operators.sizing import fits_broadcast
 
-# A key is hot if it holds this share of a sample of the rows, so there are at most 1 / HOT_SHARE of them.
-HOT_SHARE = 0.005
 SAMPLE_SHARE = 0.01
+# Fewer sightings in the sample say nothing about a key's share.
+MIN_SIGHTINGS = 3
+# Any other key holds less than one part in this many of the rows.
+MAX_HOT_KEYS = 200
 # Salts are hashed to partitions, so it takes several per partition to fill them evenly.
 SALTS_PER_PARTITION = 8
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of a column that may hold a large share of the rows; a few ordinary ones can slip in."""
+def hot_keys(rows: DataFrame, key: str) -> dict:
+    """The values of a column that, in a sample, hold more rows than one salt should, with the salts each needs."""
     sample = rows.select(key).dropna().sample(fraction=SAMPLE_SHARE, seed=0)
-    return sample.freqItems([key], HOT_SHARE).first()[0]
+    counts = sample.rollup(key).agg(F.count("*").alias("_sightings")).where(F.col("_sightings") >= MIN_SIGHTINGS)
+    sightings = dict(counts.orderBy(F.desc("_sightings"), key).limit(MAX_HOT_KEYS + 1).collect())
+    per_salt = sightings.pop(None, 0) / _all_salts(rows)
+    return {value: math.ceil(count / per_salt) for value, count in sightings.items() if count > per_salt}
 
 
 def join_parent(
@@ -23,23 +30,30 @@ def join_parent(
 ) -> DataFrame:
     """An inner, left, semi or anti join to parents that are unique in ``key``, safe against hot keys.
 
-    Small parents are left for Spark to broadcast. Otherwise the children of a hot or null key are salted
-    over all shuffle partitions and only the hot parents are repeated. The sample that finds hot keys decides
-    where rows meet, never which rows come out. If the children are costly to compute, ``sample_from`` names
-    cheaper rows with the same keys.
+    Small parents are left for Spark to broadcast. Otherwise the children of a hot key are salted in proportion to
+    their share, those of the null key over all shuffle partitions, and only the hot parents are repeated. The sample
+    that finds hot keys decides where rows meet, never which rows come out. If the children are costly to compute,
+    ``sample_from`` names cheaper rows with the same keys.
     """
     if fits_broadcast(parents):
         return children.join(parents, key, how)
-    spread = SALTS_PER_PARTITION * int(children.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.col(key).isin(hot_keys(children if sample_from is None else sample_from, key))
+    hot, spread = hot_keys(children if sample_from is None else sample_from, key), _all_salts(children)
+    salts = F.lit(1)
+    if hot:
+        by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+        by_key = by_key.cast(f"map<{dict(children.dtypes)[key]}, int>")
+        salts = F.when(F.col(key).isin(list(hot)), by_key[F.col(key)]).otherwise(salts)
     # The source partition tells exact copies apart, and is the same when a lost task runs again.
-    salt = F.pmod(F.hash(*children.columns) % spread + F.spark_partition_id(), F.lit(spread))
-    salted = children.withColumn("_salt", F.when(is_hot | F.isnull(key), salt).otherwise(0))
-    last_salt = F.when(is_hot, spread - 1).otherwise(0)
-    repeated = parents.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    draw = F.hash(*children.columns) % spread + F.spark_partition_id()
+    salted = children.withColumn("_salt", F.pmod(draw, F.when(F.isnull(key), spread).otherwise(salts)))
+    repeated = parents.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
 def with_parent(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """The children whose key is among the parents."""
     return join_parent(children, parents.select(key), key, "left_semi")
+
+
+def _all_salts(rows: DataFrame) -> int:
+    return SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
