@@ -70,7 +70,7 @@ def sanitise(
     kinds may overlap, but a term that lies within personal data has none of its own.
 
     Counts cover all documents and are summed in each task before they are shuffled. Pairs are formed only within
-    the window, and joins on common terms and entities are salted.
+    the window, and joins on common terms and entities are salted. Only texts that may change are shuffled.
 
     A null text stays null and, like an empty one, has no spans. Every row counts as a document, repeated or not, and
     ids may be null. An empty table gives no rows. A column already named ``spans_col`` is replaced.
@@ -82,15 +82,21 @@ def sanitise(
         # Such terms occur only in documents where they meet their entity, so no other text needs another look.
         nearby = F.array_distinct(F.transform("pairs", _term_of))
         occurrences = mentions.select("key", F.explode(nearby).alias("term"))
+        may_change = F.size(let(plain_text(text_col), personal_data)) > 0
     else:
         occurrences = texts.select("key", F.explode(_terms(F.col("text"))).alias("term"))
+        may_change = F.lit(True)
     entries = F.sort_array(F.collect_set(fields(key=F.col("term"), value=F.col("replacement"))))
-    key, swaps = free_name(docs, f"{spans_col}_key"), free_name(docs, f"{spans_col}_swaps")
+    key, swaps, is_due = (free_name(docs, f"{spans_col}_{name}") for name in ("key", "swaps", "due"))
     per_document = settle(join_parent(occurrences, replacements, "term").groupBy("key").agg(entries).toDF(key, swaps))
 
-    joined = docs.withColumn(key, document_key(id_col, text_col)).join(per_document, key, "left")
+    flagged, valid_text = computed_once(docs, is_due, may_change), F.make_valid_utf8(text_col)
+    joined = flagged.where(is_due).withColumn(key, document_key(id_col, text_col)).join(per_document, key, "left")
     marked = joined.withColumn(spans_col, let(plain_text(text_col), lambda text: _spans(text, F.col(swaps))))
-    return marked.withColumn(text_col, replace_spans(F.make_valid_utf8(text_col), F.col(spans_col))).drop(key, swaps)
+    rewritten = marked.withColumn(text_col, replace_spans(valid_text, F.col(spans_col))).drop(key, swaps)
+    no_spans = F.array().cast(rewritten.schema[spans_col].dataType)
+    untouched = flagged.where(~F.col(is_due)).withColumns({text_col: valid_text, spans_col: no_spans})
+    return rewritten.union(untouched).drop(is_due)
 
 
 def _keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
