@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from tercet.llm.batches import flat_bytes, limit_batch_bytes
 from tercet.llm.byte_level import Vocabulary
-from tercet.llm.corpus import plain_text
+from tercet.llm.corpus import free_name, plain_text
 from tercet.llm.merge_tree import TreeMerger
 
 # This byte occurs in no UTF-8 text, so no merge was learnt for it and it keeps pieces apart.
@@ -55,6 +55,24 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "ids", text_c
     return rows.withColumn(text_col, spelt(ids_col))
 
 
+def round_trip(
+    docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", ids_col: str = "ids", decoded_col: str = "decoded"
+) -> DataFrame:
+    """``encode`` and then ``decode``, in one Python worker per task instead of two."""
+    limit_batch_bytes(docs.sparkSession)
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def both_ways(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        merge = TreeMerger(vocabulary)
+        for texts in batches:
+            ids = vocabulary.encode(texts, merge)
+            yield pa.StructArray.from_arrays([ids, vocabulary.decode(ids)], ["ids", "decoded"])
+
+    both = free_name(docs, f"{ids_col}_{decoded_col}")
+    coded = docs.withColumn(both, both_ways.asNondeterministic()(plain_text(text_col)))
+    return coded.withColumns({ids_col: F.col(both)["ids"], decoded_col: F.col(both)["decoded"]}).drop(both)
+
+
 def library_encoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.ListArray]:
     """A function from a batch of non-null texts to their ids, merged by the ``tokenizers`` library.
 

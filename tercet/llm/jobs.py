@@ -135,7 +135,7 @@ def cycling_weights(docs: DataFrame) -> DataFrame:
 
 def encoded_and_decoded(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each document's ``ids``, their number and digest, and the digest of the text that they decode to."""
-    return bpe.decode(bpe.encode(docs.select("doc_id", "text"), vocabulary), vocabulary).select(
+    return bpe.round_trip(docs.select("doc_id", "text"), vocabulary).select(
         "doc_id",
         _count("ids").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
