@@ -52,21 +52,23 @@ def plan_mix(
     if isinstance(weights, Mapping):
         pairs = [(source, float(weight)) for source, weight in weights.items()]
         weights = docs.sparkSession.createDataFrame(pairs, "source string, weight double")
-    size, stratum, line = (free_name(docs, f"{plan_col}_{name}") for name in ("size", "stratum", "line"))
+    working = [free_name(docs, f"{plan_col}_{name}") for name in ("size", "draw", "stratum", "line")]
+    size, draw, stratum, line = working
     stripes = math.isqrt(docs.count()) // 4 + 1
-    placed = docs.withColumn(size, word_count(text_col)).withColumn(
+    measured = docs.withColumns({size: word_count(text_col), draw: F.xxhash64(id_col, text_col, F.lit(seed))})
+    placed = measured.withColumn(
         stratum,
         F.struct(
             _source_key(source_col).alias("source"),
             F.floor(F.log2(F.col(size) + 1) * SIZE_CLASSES_PER_DOUBLING).alias("size_class"),
-            F.pmod(F.xxhash64(id_col, text_col, F.lit(seed)), F.lit(stripes)).alias("stripe"),
+            F.pmod(draw, F.lit(stripes)).alias("stripe"),
         ),
     )
     totals = placed.groupBy(F.col(stratum).alias("stratum")).agg(F.count("*").alias("docs"), F.sum(size).alias("size"))
     strata = settle(totals.withColumn("source", F.col("stratum.source")))
     lines = _number_lines(strata, _targets(strata, weights, share, max_copies), max_copies, seed).toDF(stratum, line)
 
-    so_far = Window.partitionBy(stratum).orderBy(size, id_col, F.xxhash64(text_col))
+    so_far = Window.partitionBy(stratum).orderBy(size, id_col, draw)
     expected = F.col(line)["expected"]
     end = F.col(line)["start"] + F.sum(expected).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
     plan = F.struct(
@@ -75,7 +77,7 @@ def plan_mix(
         F.col(line)["target"].alias("target"),
         (_whole_copies(end) - _whole_copies(end - expected)).cast("int").alias("copies"),
     )
-    return placed.join(lines, stratum).withColumn(plan_col, plan).drop(size, stratum, line)
+    return placed.join(lines, stratum).withColumn(plan_col, plan).drop(*working)
 
 
 def mix(docs: DataFrame, weights: DataFrame | Mapping[str | None, float], **options) -> DataFrame:
