@@ -223,7 +223,7 @@ def _load_batches(flattened: DataFrame, target: Table, batch_size: int, commits:
     for first in range(1, last_batch + 1, per_commit):
         is_due = F.col("batch_no").between(first, first + per_commit - 1)
         inserted += target.append(own.where(is_due & F.isnull("is_stored"))).count()
-        replace_where(batch_log, entries.where(is_due), F.col("batch_no") >= first)
+        replace_where(batch_log, entries, is_due | (F.col("batch_no") > last_batch))
     return inserted
 
 
