@@ -1,6 +1,8 @@
 """Working space that every executor can reach and that outlives any one of them."""
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 
@@ -8,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``; only a local session falls back to a temporary one."""
+    """The folder named by ``spark.checkpoint.dir``; only a local session falls back to one that ends with it."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tercet-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
