@@ -30,6 +30,8 @@ SORT_KEY = ("lead", "core", "salt")
 SAMPLES_PER_BUCKET = 32
 # This bounds the broadcast splitters to 96 MB. Beyond it, buckets grow instead.
 MAX_BUCKETS = 2**22
+# Beyond this many buckets, a task works through several, one at a time.
+MAX_TASKS = 2**16
 # Each comparison across boundaries moves anchors this many times closer to their windows' starts.
 NARROWING = 8
 RUNS_PER_BATCH = 2**13
@@ -134,7 +136,10 @@ def _search_buckets(runs: DataFrame, splitters: np.ndarray, length: int, spread:
         results = search_bucket(bucket, is_at_edge, length, spread, next_spread)
         return pa.Table.from_batches(_run_batches(bucket["doc"].combine_chunks(), results))
 
-    return runs.withColumn("bucket", bucket_of("lead", "core", _salt())).groupBy("bucket").applyInArrow(search, RUNS)
+    # Buckets are dealt out in turn, since hashing would give some tasks several and others none.
+    tasks = max(min(len(splitters) + 1, MAX_TASKS), int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    buckets = runs.withColumn("bucket", bucket_of("lead", "core", _salt()).cast("int")).repartitionById(tasks, "bucket")
+    return buckets.groupBy("bucket").applyInArrow(search, RUNS)
 
 
 def _run_batches(docs: pa.Array, runs: Iterator[Run]) -> Iterator[pa.RecordBatch]:
