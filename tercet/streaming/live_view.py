@@ -85,7 +85,8 @@ class LiveView:
 
         def replace(table: Table, spans: DataFrame, inputs: DataFrame, is_needed: str, compute: Transform) -> None:
             def beside_span(rows: DataFrame, keep: str) -> DataFrame:
-                return join_parent(rows, spans, spans.columns[0], "left").where(keep).select(rows.columns)
+                joined = join_parent(rows, spans, spans.columns[0], "left", sample_from=inputs)
+                return joined.where(keep).select(rows.columns)
 
             if table.is_blank():
                 table.append(compute(inputs).where(is_stale))
