@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tercet.llm import warc_format
 from tercet.llm.batches import BATCH_BYTES, limit_batch_bytes
-from tercet.llm.corpus import document_key, settle
+from tercet.llm.corpus import document_key, settle, written
 from tercet.llm.storage import full_uri, new_file, open_file
 from tercet.operators.joins import join_parent
 from tercet.sources.files import Folder
@@ -79,16 +79,16 @@ def write_archives(
             dictionary_frame, compressor = warc_format.begin_archive(samples, level)
             with new_file(folder, name) as file:
                 size = file.write(dictionary_frame)
-                for written, record in enumerate(chain(samples, records), 1):
+                for n_records, record in enumerate(chain(samples, records), 1):
                     size += file.write(compressor.compress(record))
-                    if size >= archive_bytes and written >= len(samples):
+                    if size >= archive_bytes and n_records >= len(samples):
                         break
-            yield pa.record_batch({"archive": [name], "n_records": [written], "n_bytes": [size]})
+            yield pa.record_batch({"archive": [name], "n_records": [n_records], "n_bytes": [size]})
 
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     rows = pages.select(F.col("page_id").cast("long"), F.make_valid_utf8("url").alias("url"), payload.alias("payload"))
     rows = rows.withColumn("key", document_key("page_id", "payload"))
-    marked = rows.join(_revisits(rows, min_revisit_bytes), "key", "left").drop("key")
+    marked = rows.join(written(_revisits(rows, min_revisit_bytes)), "key", "left").drop("key")
     # A fixed order makes a task that runs twice cut the same archives.
     ordered = marked.sortWithinPartitions("page_id", "url", "payload")
     archives = settle(ordered.mapInArrow(write_part, "archive string, n_records long, n_bytes long"))
