@@ -7,7 +7,7 @@ from tercet.plans.benchmarks.timings import approx_latency_percentiles, benchmar
 from tests.support import run_sql, tuples, write_feeds
 
 
-def verdicts(spark, folder, sessions):
+def winners(spark, folder, sessions):
     runs = [
         (session, "filter", store, run_no, time, 1, None)
         for session, both in enumerate(sessions)
@@ -20,7 +20,7 @@ def verdicts(spark, folder, sessions):
 
 def test_ratio_and_winner(spark, tmp_path):
     sessions = [([20.0], [10.0]), ([10.0], [10.0]), ([10.0], [0.0]), ([None], [10.0]), ([1.0], [1 - 2**-53])]
-    assert verdicts(spark, tmp_path, sessions) == [
+    assert winners(spark, tmp_path, sessions) == [
         ("2.00x", "relational"),
         ("1.00x", "document"),
         ("0.00x", "relational"),
@@ -32,11 +32,11 @@ def test_ratio_and_winner(spark, tmp_path):
 def test_the_order_of_equal_times_never_decides_a_tie(spark, tmp_path):
     times = (0.1, 0.2, 0.3)
     sessions = [(one, other) for one in permutations(times) for other in permutations(times)]
-    assert set(verdicts(spark, tmp_path, sessions)) == {("1.00x", "document")}
+    assert set(winners(spark, tmp_path, sessions)) == {("1.00x", "document")}
 
 
 def test_a_mean_that_is_lower_in_its_last_bits_wins(spark, tmp_path):
-    assert verdicts(spark, tmp_path, [([1.0] * 3, [1 - 2**-51] * 3)]) == [("1.00x", "relational")]
+    assert winners(spark, tmp_path, [([1.0] * 3, [1 - 2**-51] * 3)]) == [("1.00x", "relational")]
 
 
 def test_approx_latency_percentiles(spark, data_dir):
