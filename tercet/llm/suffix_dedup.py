@@ -15,6 +15,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,14 +72,15 @@ def _repeated_runs(texts: DataFrame, length: int, bucket_runs: int) -> DataFrame
     found = [places.where(F.col("core").isNull())]
     places = places.where(F.col("core").isNotNull())
     places = settle(with_parent(places, places.groupBy("core").count().where(F.col("count") > 1), "core"))
-    runs = _with_data(places, texts, length)
+    has_data, context = False, texts.sparkSession.sparkContext
     while count := places.count():
         next_spread = math.ceil(spread / NARROWING)
-        splitters = _splitters(places, count, max(bucket_runs, count // MAX_BUCKETS))
+        splitters = context.broadcast(_splitters(places, count, max(bucket_runs, count // MAX_BUCKETS)))
+        placed = _with_bucket(places, splitters)
+        runs = placed if has_data else _with_data(placed, texts, length)
         outcome = settle(_search_buckets(runs, splitters, length, spread, next_spread))
         found.append(outcome.where(F.col("core").isNull()))
-        runs = places = outcome.where(F.col("core").isNotNull())
-        spread = next_spread
+        places, spread, has_data = outcome.where(F.col("core").isNotNull()), next_spread, True
     return union_all(found)
 
 
@@ -91,18 +93,20 @@ def _run_places(texts: DataFrame, length: int, spread: int) -> DataFrame:
 
 
 def _with_data(places: DataFrame, texts: DataFrame, length: int) -> DataFrame:
-    def filled(batch: pa.RecordBatch) -> Iterator[Run]:
-        contents, wanted = batch["text"].to_pylist(), batch["wanted"]
-        columns = [wanted.value_parent_indices(), *wanted.flatten().flatten()]
-        for doc, start, windows, *keys in zip(*(column.to_numpy().tolist() for column in columns), strict=True):
-            yield Run(doc, start, windows, *keys, contents[doc][start : start + windows + length - 1])
-
     def fill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _run_batches(batch["doc"], filled(batch))
+            contents, wanted = batch["text"].to_pylist(), batch["wanted"]
+            all_runs, all_owners = pa.RecordBatch.from_struct_array(wanted.flatten()), wanted.value_parent_indices()
+            for first in range(0, len(all_runs), RUNS_PER_BATCH):
+                runs, owners = all_runs.slice(first, RUNS_PER_BATCH), all_owners.slice(first, RUNS_PER_BATCH)
+                starts = runs["start"].to_numpy()
+                spans = zip(owners.to_numpy(), starts, starts + runs["windows"].to_numpy() + length - 1, strict=True)
+                data = pa.array([contents[owner][start:end] for owner, start, end in spans], pa.binary())
+                yield runs.append_column("doc", batch["doc"].take(owners)).append_column("data", data)
 
-    per_document = places.groupBy("doc").agg(F.collect_set(F.struct(*Run._fields[1:-1])).alias("wanted"))
-    return texts.join(per_document, "doc").mapInArrow(fill, RUNS)
+    numbers = places.drop("doc", "data").columns
+    per_document = places.groupBy("doc").agg(F.collect_set(F.struct(*numbers)).alias("wanted"))
+    return texts.join(per_document, "doc").mapInArrow(fill, places.select(*numbers, "doc", "data").schema)
 
 
 def _salt() -> Column:
@@ -123,23 +127,25 @@ def _sort_keys(*columns: pa.Array) -> np.ndarray:
     return np.rec.fromarrays([np.asarray(column) for column in columns], names=SORT_KEY)
 
 
-def _search_buckets(runs: DataFrame, splitters: np.ndarray, length: int, spread: int, next_spread: int) -> DataFrame:
-    shared = runs.sparkSession.sparkContext.broadcast(splitters)
-
-    @F.arrow_udf("long")
+def _with_bucket(places: DataFrame, splitters: Broadcast) -> DataFrame:
+    @F.arrow_udf("int")
     def bucket_of(lead: pa.Array, core: pa.Array, salt: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(shared.value, _sort_keys(lead, core, salt), "right"))
+        return pa.array(np.searchsorted(splitters.value, _sort_keys(lead, core, salt), "right"), pa.int32())
+
+    return places.withColumn("bucket", bucket_of("lead", "core", _salt()))
+
 
+def _search_buckets(runs: DataFrame, splitters: Broadcast, length: int, spread: int, next_spread: int) -> DataFrame:
     def search(key: tuple, bucket: pa.Table) -> pa.Table:
         number = key[0].as_py()
-        is_at_edge = np.isin(bucket["core"], shared.value["core"][max(number - 1, 0) : number + 1])
+        is_at_edge = np.isin(bucket["core"], splitters.value["core"][max(number - 1, 0) : number + 1])
         results = search_bucket(bucket, is_at_edge, length, spread, next_spread)
         return pa.Table.from_batches(_run_batches(bucket["doc"].combine_chunks(), results))
 
     # Buckets are dealt out in turn, since hashing would give some tasks several and others none.
-    tasks = max(min(len(splitters) + 1, MAX_TASKS), int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    buckets = runs.withColumn("bucket", bucket_of("lead", "core", _salt()).cast("int")).repartitionById(tasks, "bucket")
-    return buckets.groupBy("bucket").applyInArrow(search, RUNS)
+    usual_tasks = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(min(len(splitters.value) + 1, MAX_TASKS), usual_tasks)
+    return runs.repartitionById(tasks, "bucket").groupBy("bucket").applyInArrow(search, RUNS)
 
 
 def _run_batches(docs: pa.Array, runs: Iterator[Run]) -> Iterator[pa.RecordBatch]:
