@@ -2,7 +2,7 @@
 
 A window over a key runs in one task. These operators cut every history into time buckets that are worked on
 in parallel, and pass only one or two rows per bucket through the window over the whole key. ``bucket`` must
-be non-null and never fall as time rises.
+be non-null and never fall as time rises. A bucket that a burst has crowded is cut again.
 """
 
 from collections.abc import Sequence
@@ -10,18 +10,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tercet.operators.bursts import burst_piece
 from tercet.operators.frames import union_all
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column) -> DataFrame:
     """Add the struct ``previous``: the key's row before this one, however long ago, or null for its first.
 
-    Rows must be unique in ``keys`` and ``order``. Null keys are equal to each other.
+    Rows must be unique in ``keys`` and ``order``, which begins with the time. Null keys are equal to each other.
     """
     record = F.struct(*(name for name in rows.columns if name not in keys))
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     in_history = Window.partitionBy(*keys).orderBy(*order)
-    linked = rows.withColumn("_bucket", bucket).withColumns(
+    linked = _in_buckets(rows, keys, order[0], bucket).withColumns(
         {"_inside": F.lag(record).over(in_bucket), "_closes": F.lead("_bucket").over(in_bucket).isNull()}
     )
     opens = F.isnull("_inside")
@@ -38,7 +39,7 @@ def running_max(
     Over the union of two tables this is an as-of join: it tells each row of one the time of the latest row
     of the other.
     """
-    bucketed = rows.withColumn("_bucket", bucket)
+    bucketed = _in_buckets(rows, keys, time, bucket)
     earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         bucketed.groupBy(*keys, "_bucket")
@@ -51,3 +52,9 @@ def running_max(
     so_far = Window.partitionBy(*keys, "_bucket").orderBy(F.asc_nulls_first(time))
     filled = union_all([bucketed, carried]).withColumns({name: F.max(name).over(so_far) for name in columns})
     return filled.where(F.isnull("_carried")).select(*rows.columns)
+
+
+def _in_buckets(rows: DataFrame, keys: Sequence[str], time: str, bucket: Column) -> DataFrame:
+    piece = burst_piece(rows, keys, time, bucket)
+    # Neither number ever falls, so their sum changes wherever one of them does.
+    return rows.withColumn("_bucket", bucket if piece is None else bucket + piece)

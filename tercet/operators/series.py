@@ -5,17 +5,20 @@ per series and ``ts``, every other column naming the series. A *vector* has ``ev
 at multiples of a step from the epoch.
 
 Series are cut into blocks of steps, and a point near the end of a block is repeated in the next. Blocks are
-therefore independent, and no task needs the whole of a long or busy series.
+therefore independent, and no task needs the whole of a long or busy series. A burst that crowds one block is first
+thinned, in parallel, to the few points that say as much.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tercet.functions.labels import LABEL_SET, fingerprint, label, label_entries, series_text
 from tercet.functions.numbers import ceil_div, floor_div, is_finite
 from tercet.functions.times import MICROS
+from tercet.operators.bursts import burst_piece
 from tercet.operators.sizing import spread_if_small
 
 STEP_S = 15
@@ -67,7 +70,7 @@ def series_columns(points: DataFrame) -> list[str]:
 def instant_values(points: DataFrame, step_s: int = STEP_S, lookback_s: int = LOOKBACK_S) -> DataFrame:
     """Each series' latest ``value`` in (T - lookback, T] at every step T, with its ``sample_ts``."""
     series = series_columns(points)
-    grid = _Grid(step_s, lookback_s)
+    grid = _Grid(step_s, [lookback_s])
     in_block = Window.partitionBy(*series, "_block").orderBy("_at")
     valid_until = F.least(F.lead("_at").over(in_block), F.col("_at") + lookback_s * MICROS)
     steps = grid.steps_before(grid.in_blocks(points), valid_until)
@@ -83,13 +86,13 @@ def rates(points: DataFrame, ranges_s: Sequence[int], step_s: int = STEP_S) -> D
     the cost hardly grows with the number of ranges that overlap a point. All ranges share one shuffle.
     """
     series = series_columns(points)
-    grid = _Grid(step_s, max(ranges_s))
+    grid = _Grid(step_s, ranges_s)
     in_block = Window.partitionBy(*series, "_block").orderBy("_at")
     linked = grid.in_blocks(points).withColumns(
         {
-            "_position": F.row_number().over(in_block),
+            "_position": F.sum("_stands_for").over(in_block.rowsBetween(Window.unboundedPreceding, 0)),
             "_previous_at": F.lag("_at").over(in_block),
-            "_previous": F.lag("value").over(in_block),
+            "_lost": F.coalesce("_lost", _lost_in_reset(in_block)),
             "_next_at": F.lead("_at").over(in_block),
         }
     )
@@ -97,7 +100,7 @@ def rates(points: DataFrame, ranges_s: Sequence[int], step_s: int = STEP_S) -> D
     length = F.col("range_s").cast("bigint") * MICROS
     opens = F.coalesce(F.col("_previous_at") + length <= F.col("_end"), F.lit(True))
     closes = F.expr("_next_at IS NULL OR _next_at > _end")
-    resets = ~opens & F.expr("value < _previous")
+    resets = ~opens & F.expr("_lost <> 0")
     summaries = (
         grid.steps_before(per_range, F.col("_at") + length)
         .where(opens | closes | resets)
@@ -108,7 +111,7 @@ def rates(points: DataFrame, ranges_s: Sequence[int], step_s: int = STEP_S) -> D
             F.max("_at").alias("last_at"),
             F.max(F.when(opens, F.col("value"))).alias("first_value"),
             F.max(F.when(closes, F.col("value"))).alias("last_value"),
-            F.sum(F.when(resets, F.col("_previous")).otherwise(0.0)).alias("lost_in_resets"),
+            F.sum(F.when(resets, F.col("_lost")).otherwise(0.0)).alias("lost_in_resets"),
         )
     )
     return extrapolated(summaries).select(*series, "range_s", "eval_ts", "value")
@@ -153,21 +156,30 @@ def matched(vector: DataFrame, left: str, right: str, by: Sequence[str] = LABEL_
     return vector.groupBy(*by, "eval_ts").agg(*sums).where(F.isnotnull("left") & F.isnotnull("right"))
 
 
+def _lost_in_reset(in_order: WindowSpec) -> Column:
+    """The value before, if the counter has fallen since; else 0."""
+    previous = F.lag("value").over(in_order)
+    return F.when(F.col("value") < previous, previous).otherwise(0.0)
+
+
 class _Grid:
-    """Evaluation times ``step_s`` apart, for points that count for less than ``reach_s`` after their time."""
+    """Evaluation times ``step_s`` apart, for points that count for less than one of ``reaches_s`` after their time."""
 
-    def __init__(self, step_s: int, reach_s: int):
-        if step_s <= 0 or reach_s <= 0:
+    def __init__(self, step_s: int, reaches_s: Sequence[int]):
+        if min(step_s, *reaches_s) <= 0:
             raise ValueError("steps, ranges and lookbacks must be positive")
         self._step = step_s * MICROS
-        self._reach = reach_s * MICROS
-        self._block = self._step * max(1, REACHES_PER_BLOCK * reach_s // step_s)
+        self._reach = max(reaches_s) * MICROS
+        self._block = self._step * max(1, REACHES_PER_BLOCK * self._reach // self._step)
+        # No range begins or ends inside a cell.
+        self._cell = math.gcd(step_s, *reaches_s) * MICROS
 
     def in_blocks(self, points: DataFrame) -> DataFrame:
-        """Each point, with its time in microseconds as ``_at``, once per ``_block`` that it reaches."""
+        """Each ``_thinned`` point, with its time in microseconds as ``_at``, once per ``_block`` that it reaches."""
         at = F.col("_at")
         blocks = F.sequence(floor_div(at, self._block), floor_div(at + (self._reach - 1), self._block))
-        return points.withColumn("_at", F.unix_micros("ts")).drop("ts").withColumn("_block", F.explode(blocks))
+        timed = self._thinned(points).withColumn("_at", F.unix_micros("ts")).drop("ts")
+        return timed.withColumn("_block", F.explode(blocks))
 
     def steps_before(self, points: DataFrame, until: Column) -> DataFrame:
         """Each point once per step ``_end`` of its block, from its own time to just before ``until``."""
@@ -176,3 +188,24 @@ class _Grid:
         spans = points.withColumns({"_first": first, "_last": F.least(until, block_start + self._block) - 1})
         steps = F.sequence("_first", "_last", F.lit(self._step))
         return spans.where("_first <= _last").withColumn("_end", F.explode(steps))
+
+    def _thinned(self, points: DataFrame) -> DataFrame:
+        """All points, or if there is a burst, just the first and last of each stretch between its cuts and the cells.
+
+        The last then ``_stands_for`` all points after the first, and knows what the counter ``_lost`` in their resets.
+        """
+        series, at = series_columns(points), F.unix_micros("ts")
+        piece = burst_piece(points, series, "ts", floor_div(at, self._block))
+        if piece is None:
+            return points.withColumns({"_stands_for": F.lit(1), "_lost": F.lit(None).cast("double")})
+        in_stretch = Window.partitionBy(*series, "_stretch").orderBy("ts")
+        linked = points.withColumn("_stretch", ceil_div(at, self._cell) + piece).withColumns(
+            {
+                "_before": F.row_number().over(in_stretch) - 1,
+                "_is_last": F.lead("ts").over(in_stretch).isNull(),
+                "_lost": _lost_in_reset(in_stretch),
+            }
+        )
+        lost = F.sum("_lost").over(in_stretch.rowsBetween(Window.unboundedPreceding, 0))
+        totals = {"_stands_for": F.greatest("_before", F.lit(1)), "_lost": F.when(F.col("_before") > 0, lost)}
+        return linked.withColumns(totals).where("_before = 0 OR _is_last").select(*points.columns, *totals)

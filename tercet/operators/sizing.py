@@ -22,6 +22,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= broadcast_bytes(rows.sparkSession)
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether ``rows`` are no more than the session gives to one scan task."""
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def spread_if_small(rows: DataFrame) -> DataFrame:
     """Deal out an input too small to occupy all cores, ahead of costly parsing. Others aren't shuffled."""
     if rows.isStreaming:

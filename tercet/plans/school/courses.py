@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tercet.functions.times import DAY_S, wall_time, wall_time_bucket
 from tercet.operators.frames import union_all
 from tercet.operators.graphs import linked_groups, page_rank
-from tercet.operators.joins import hot_keys
 from tercet.operators.ordering import top_per_group
 from tercet.operators.overlap import best_unseen, co_occurrences, first_unseen
 from tercet.operators.sequences import with_previous
@@ -21,17 +20,14 @@ log = logging.getLogger(__name__)
 
 # Added to an audience when estimating shares of it, so that a course with two students says little.
 AUDIENCE_SMOOTHING = 10
-# A student's history is ordered in buckets of this length, and that of a much-used account in far shorter ones.
+# A student's history is ordered in buckets of this length, which are cut again for a much-used account.
 BUCKET_S = 90 * DAY_S
-HOT_BUCKET_S = 300
 
 
 def course_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank courses by PageRank over students' moves from one course to the next."""
     connections = read_known_connections(spark, data_dir).dropna().distinct()
-    is_hot = F.col("student_id").isin(list(hot_keys(read_feed(spark, data_dir, "connection_logs"), "student_id")))
-    short, long = (wall_time_bucket(F.col("logged_at"), width_s) for width_s in (HOT_BUCKET_S, BUCKET_S))
-    bucket = F.when(is_hot, short).otherwise(long)
+    bucket = wall_time_bucket(F.col("logged_at"), BUCKET_S)
     steps = with_previous(connections, ["student_id"], ["logged_at", "course_id"], bucket)
     moves = steps.selectExpr("previous.course_id AS source", "course_id AS target").where("source <> target")
     edges = checkpoint(moves.groupBy("source", "target").agg(F.count("*").alias("weight")))

@@ -55,7 +55,8 @@ class LiveView:
         self._samples, self._identify, self._evaluate, self._combine = samples, identify, evaluate, combine
         self._group, self._reach = group, reach_s * MICROS
         self._period = max(MIN_PERIOD_S, REACHES_PER_PERIOD * reach_s) * MICROS
-        points = self._identified(spark.createDataFrame([], SCHEMAS["metric_samples"]))
+        # The limit tells Spark that there are no rows, so working out the schemas runs no job.
+        points = self._identified(spark.createDataFrame([], SCHEMAS["metric_samples"]).limit(0))
         rows = self._evaluated(points)
         self._points = Table(spark, f"{path}_points", points.schema, "period", gather=False)
         self._groups = Table(spark, f"{path}_by_{group}" if combine else path, rows.schema, "period")
