@@ -2,7 +2,9 @@
 
 import itertools
 import math
+import threading
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -112,6 +114,30 @@ def stopped_at(table_name, after_commit=False, commit_no=1):
         yield
 
 
+@contextmanager
+def losing_shuffles(spark):
+    """Forget all shuffle output, as Spark does for a lost executor, as each job starts. Some stage must rerun."""
+    context, done = spark.sparkContext, threading.Event()
+    status, outputs = context.statusTracker(), context._jsc.sc().env().mapOutputTracker()
+
+    def lose():
+        jobs = set()
+        while not done.wait(0.005):
+            if started := set(status.getActiveJobsIds()) - jobs:
+                jobs |= started
+                outputs.removeOutputsOnExecutor("driver")
+        return jobs
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(lose)
+        try:
+            yield
+        finally:
+            done.set()
+    stages = (stage for job in filter(None, map(status.getJobInfo, losses.result())) for stage in job.stageIds)
+    assert any(stage.currentAttemptId for stage in filter(None, map(status.getStageInfo, stages)))
+
+
 def plan_of(result):
     """The physical plan as text."""
     return result._jdf.queryExecution().executedPlan().toString()
