@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tercet.llm import jobs
 from tercet.llm.corpus import settle
 from tercet.llm.storage import full_uri, new_file, open_file
-from tests.support import assert_rows
+from tests.support import assert_rows, job_name, losing_shuffles, tuples
 
 
 def test_a_file_appears_whole_and_a_second_attempt_replaces_it(spark, tmp_path):
@@ -26,3 +27,14 @@ def test_settled_rows_outlive_their_shuffle_which_is_recomputed_if_needed(spark)
     settled = settle(counts)
     for rows in (settled, counts):
         assert_rows(rows, [(0, 30), (1, 30), (2, 30)])
+
+
+@pytest.mark.parametrize(
+    "job",
+    [jobs.page_archive_round_trip, jobs.token_store_round_trip, jobs.simhash_components, jobs.source_mix],
+    ids=job_name,
+)
+def test_jobs_give_the_same_rows_when_shuffles_are_lost_on_the_way(spark, like_a_cluster, sample_dir, job):
+    undisturbed = tuples(job(spark, sample_dir))
+    with losing_shuffles(spark):
+        assert_rows(job(spark, sample_dir), undisturbed)
