@@ -1,7 +1,10 @@
 """Searching all rows for a set of queries, one bounded tile at a time."""
 
 import math
+from collections import defaultdict
 from collections.abc import Callable
+from functools import cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +26,10 @@ def nearest_in_tiles(
 ) -> DataFrame:
     """Each query's ``k`` nearest rows as ``query_id``, ``rank``, ``id`` and ``distance``; ties go to the smaller id.
 
-    Both inputs hold an ``id`` and a numeric array ``point``. Rows are hashed into shards and queries into blocks,
+    Both inputs hold an ``id`` and a ``point`` of one array type. Rows are hashed into shards and queries into blocks,
     by id, so that copies of one point spread like any other rows. A task indexes one shard, answers one block and
-    passes on ``k`` rows per query.
+    passes on ``k`` rows per query. It indexes only the copies of a point that can win a tie, and searches once for
+    equal queries, so a group of copies is never compared pair by pair.
 
     A query never finds its own id, nor points of another length. Rows without an id take no part, and of several
     points with one id the least counts.
@@ -38,11 +42,20 @@ def nearest_in_tiles(
     def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
         if not len(shard) or not len(block):
             return FOUND.empty_table()
-        ids, search, found = shard["id"].to_numpy(), build_index(_matrix(shard)), []
-        for query_id, query in zip(block["id"].to_numpy(), _matrix(block), strict=True):
-            places, distances = search(query, ids != query_id)
+        # The spare copy steps in for the query's own row.
+        ids, points = _first_copies(shard, k + 1)
+        search, indexed, found = build_index(points), set(ids.tolist()), []
+
+        @cache
+        def nearest(query: bytes, own_id: int | None) -> tuple[np.ndarray, np.ndarray]:
+            is_candidate = np.ones(len(ids), bool) if own_id is None else ids != own_id
+            places, distances = search(np.frombuffer(query, points.dtype), is_candidate)
             best = np.lexsort((ids[places], distances))[:k]
-            found.append((np.full(len(best), query_id), ids[places[best]], distances[best].astype(float)))
+            return ids[places[best]], distances[best].astype(float)
+
+        for query_id, query in zip(block["id"].to_pylist(), _matrix(block), strict=True):
+            neighbours, distances = nearest(query.tobytes(), query_id if query_id in indexed else None)
+            found.append((np.full(len(neighbours), query_id), neighbours, distances))
         return pa.table([np.concatenate(column) for column in zip(*found, strict=True)], schema=FOUND)
 
     in_shards = _tiled(rows, shard=_one_of(shards), block=_each_of(blocks))
@@ -57,12 +70,20 @@ def kth_smallest(values: np.ndarray, k: int) -> float:
     return float(np.partition(values, k - 1)[k - 1]) if len(values) >= k else math.inf
 
 
-def _one_of(count: int) -> Column:
-    return F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
+def _first_copies(shard: pa.Table, copies: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and points of a shard, with only this many of equal points: those with the least ids."""
+    shard, seen = shard.sort_by("id"), defaultdict(count)
+    points = _matrix(shard)
+    is_kept = np.array([next(seen[point.tobytes()]) < copies for point in points])
+    return shard["id"].to_numpy()[is_kept], points[is_kept]
+
+
+def _one_of(parts: int) -> Column:
+    return F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
 
 
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+def _each_of(parts: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
 
 def _tiled(points: DataFrame, shard: Column, block: Column):
