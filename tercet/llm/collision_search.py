@@ -2,8 +2,7 @@
 
 Vectors are projected on random lines, and each line is kept as a sorted array. A vector collides with a query on a
 line if it falls in a window centred on the query's own projection. Widening the windows stands in for hashing again
-with a larger radius, and visits only the entries that are new. A vector's true distance is computed once it has
-collided on enough lines.
+with a larger radius. A vector's true distance is computed once it has collided on enough lines.
 """
 
 import math
@@ -13,12 +12,19 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tercet.llm.batches import ranges
 from tercet.llm.tiles import Indexer, Searcher, kth_smallest, nearest_in_tiles
 
 # The radius doubles in each round. Windows that reach this many radii to either side best tell vectors within the
 # radius from vectors beyond twice the radius.
 GROWTH = 2.0
 REACH = math.sqrt(2 * GROWTH**2 * math.log(GROWTH) / (GROWTH**2 - 1))
+# Visiting one entry of a window costs about as much as testing this many places in sequence.
+VISIT_COST = 32
+# A round widens a typical window by at least this share of its line on either side.
+LEAST_WIDENING = 1 / 128
+# Per neighbour sought, this many of a round's candidates are verified first, to tell whether its radius overshot.
+PROBES = 8
 
 
 def nearest_neighbours(
@@ -57,7 +63,11 @@ def exact_neighbours(
     """Like ``nearest_neighbours``, by brute force, for measuring ``recall``."""
 
     def build_index(points: np.ndarray) -> Searcher:
-        return lambda query, is_candidate: (np.flatnonzero(is_candidate), _distances(points, query)[is_candidate])
+        def scan(query: np.ndarray, is_candidate: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            places = np.flatnonzero(is_candidate)
+            return places, _distances(points, places, query)
+
+        return scan
 
     return _search(vectors, queries, build_index, k, 2**12, 2**14, id_col, vector_col)
 
@@ -86,37 +96,62 @@ class CollisionIndex:
         order = np.argsort(projections, axis=1)
         self._rows = order.reshape(-1)
         self._entries = _on_lines(np.take_along_axis(projections, order, axis=1)).reshape(-1)
+        self._places = np.empty(order.shape, np.min_scalar_type(len(points)))
+        np.put_along_axis(self._places, order, np.arange(len(points)), axis=1)
         self._line_starts = np.arange(lines) * len(points)
         self._line_ends = self._line_starts + len(points)
 
     def search(self, query: np.ndarray, is_candidate: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places and distances of the vectors verified by the time that ``k`` of them lie within the radius."""
         centres = np.einsum("ld,d->l", self._directions, query)
-        rounding = 1e-12 * np.abs(centres).max()
+        rounding, probes = 1e-12 * np.abs(centres).max(), PROBES * self._k
+
+        def windows(radius: float) -> tuple[np.ndarray, np.ndarray]:
+            reach = REACH * radius + rounding
+            return self._locate(centres - reach, "left"), self._locate(centres + reach, "right")
+
         low = high = self._locate(centres, "left")
-        collisions, is_waiting = np.zeros(len(self._points), np.int64), is_candidate.copy()
+        (collisions, in_all_rounds), is_waiting = np.zeros((2, len(self._points)), np.int32), is_candidate.copy()
         places, distances, radius = np.empty(0, np.int64), np.empty(0), 0.0
         while is_waiting.any() and (kth := kth_smallest(distances, self._k)) > radius:
             radius = min(kth, max(GROWTH * radius, self._gap(centres, low, high) / REACH, rounding, math.ulp(0)))
-            reach = REACH * radius + rounding
-            new_low, new_high = self._locate(centres - reach, "left"), self._locate(centres + reach, "right")
-            strips = zip(np.append(new_low, high).tolist(), np.append(low, new_high).tolist(), strict=True)
-            entered = np.concatenate([self._rows[start:end] for start, end in strips])
-            collisions += np.bincount(entered, minlength=len(collisions))
+            new_low, new_high = windows(radius)
+            starts, ends = np.append(new_low, high), np.append(low, new_high)
+            if (ends - starts).sum() * VISIT_COST < self._places.size:
+                collisions += np.bincount(self._rows[ranges(starts, ends)], minlength=len(collisions))
+            else:
+                collisions[:] = self._recount(new_low, new_high)
             low, high = new_low, new_high
+            in_all_rounds += collisions
             frequent = np.flatnonzero(is_waiting & (collisions >= self._threshold))
+            # In many dimensions distances are much alike, so one doubling can lead from no candidate to all.
+            if len(frequent) > probes:
+                likeliest = frequent[np.argpartition(-in_all_rounds[frequent], probes)[:probes]]
+                enough = kth_smallest(np.append(distances, _distances(self._points, likeliest, query)), self._k)
+                if enough < radius:
+                    is_close = self._recount(*windows(enough)) >= self._threshold
+                    is_close[likeliest] = True
+                    radius, frequent = enough, frequent[is_close[frequent]]
             is_waiting[frequent] = False
             places = np.append(places, frequent)
-            distances = np.append(distances, _distances(self._points[frequent], query))
+            distances = np.append(distances, _distances(self._points, frequent, query))
         return places, distances
 
+    def _recount(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """Every vector's collisions from its places on the lines, which beats visiting the entries of wide strips."""
+        first, width = (bound.astype(self._places.dtype)[:, None] for bound in (low - self._line_starts, high - low))
+        # Places are unsigned, so one before its window wraps around to beyond it.
+        is_inside = self._places - first < width
+        return is_inside.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(low)))
+
     def _locate(self, projections: np.ndarray, side: str) -> np.ndarray:
         return np.searchsorted(self._entries, _on_lines(projections[:, None])[:, 0], side)
 
     def _gap(self, centres: np.ndarray, low: np.ndarray, high: np.ndarray) -> float:
-        """How far a typical window must reach to take in ``k`` more entries, so that no round is spent in vain."""
-        below = self._entries[np.maximum(low - self._k, self._line_starts)].imag
-        above = self._entries[np.minimum(high + self._k, self._line_ends) - 1].imag
+        """How far a typical window must reach to take in enough new entries, so that no round is spent in vain."""
+        more = max(self._k, int(LEAST_WIDENING * len(self._points)))
+        below = self._entries[np.maximum(low - more, self._line_starts)].imag
+        above = self._entries[np.minimum(high + more, self._line_ends) - 1].imag
         return kth_smallest(np.minimum(np.abs(centres - below), np.abs(above - centres)), len(centres) // 2 + 1)
 
 
@@ -127,8 +162,10 @@ def _on_lines(projections: np.ndarray) -> np.ndarray:
     return entries
 
 
-def _distances(points: np.ndarray, query: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.square(points - query).sum(axis=1))
+def _distances(points: np.ndarray, places: np.ndarray, query: np.ndarray) -> np.ndarray:
+    gaps = points.take(places, axis=0)
+    gaps -= query
+    return np.sqrt(np.square(gaps, out=gaps).sum(axis=1))
 
 
 def _search(
