@@ -9,6 +9,8 @@ from tercet.functions.times import wall_time
 from tercet.operators.joins import SAMPLE_SHARE, hot_in_sample
 from tercet.operators.sizing import fits_one_task
 
+# A task orders fewer rows within seconds, so cutting them up would cost more than it saves.
+MIN_BURST_ROWS = 1_000_000
 # A cut may miss its place by one part in this many of a piece.
 CUT_ACCURACY = 10
 
@@ -26,7 +28,7 @@ def burst_piece(rows: DataFrame, keys: Sequence[str], time: str, bucket: Column)
     # Unlike ``sample``, a test of the time passes below any grouping by it, so only sampled rows are ever shuffled.
     is_sampled = F.pmod(F.xxhash64(time), F.lit(round(1 / SAMPLE_SHARE))) == 0
     sample = rows.where(is_sampled).select(key, F.xxhash64(key, bucket), position).toDF("key", "group", "position")
-    crowded = hot_in_sample(sample, "group")
+    crowded = hot_in_sample(sample, "group", round(MIN_BURST_ROWS * SAMPLE_SHARE))
     if not crowded:
         return None
     pieces = sum(crowded.values())

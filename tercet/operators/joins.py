@@ -21,9 +21,9 @@ def hot_keys(rows: DataFrame, key: str) -> dict:
     return hot_in_sample(rows.select(key).dropna().sample(fraction=SAMPLE_SHARE, seed=0), key)
 
 
-def hot_in_sample(sample: DataFrame, key: str) -> dict:
+def hot_in_sample(sample: DataFrame, key: str, min_sightings: int = MIN_SIGHTINGS) -> dict:
     """The ``hot_keys`` that a caller's own sample shows. Its keys must not be null."""
-    counts = sample.rollup(key).agg(F.count("*").alias("_sightings")).where(F.col("_sightings") >= MIN_SIGHTINGS)
+    counts = sample.rollup(key).agg(F.count("*").alias("_sightings")).where(F.col("_sightings") >= min_sightings)
     sightings = dict(counts.orderBy(F.desc("_sightings"), key).limit(MAX_HOT_KEYS + 1).collect())
     per_salt = sightings.pop(None, 0) / _all_salts(sample)
     return {value: math.ceil(count / per_salt) for value, count in sightings.items() if count > per_salt}

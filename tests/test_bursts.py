@@ -20,6 +20,12 @@ TIMES = {
 }
 
 
+@pytest.fixture(autouse=True)
+def small_bursts_count(monkeypatch):
+    """Either half of the burst must count as one, since it lies across the boundary of two blocks."""
+    monkeypatch.setattr(bursts, "MIN_BURST_ROWS", ROWS // 10)
+
+
 def history(spark, time="timestamp_micros(at)"):
     """Key 0 has a row every 4 ms for 40 s around time 0, and like 99 other keys one every 7 s around that."""
     rows = spark.range(0, ROWS, 1, 4).selectExpr(
@@ -43,14 +49,14 @@ def test_a_burst_is_cut_into_small_pieces_in_order_of_time(spark, time):
 def test_even_and_small_histories_are_not_cut(spark):
     assert burst_piece(history(spark), ["key"], "ts", F.lit(0)) is None
     even = spark.range(200_000).selectExpr("0 AS key", "id AS ts")
-    with settings(spark, NOTHING_FITS_ONE_TASK):
+    with settings(spark, {**NOTHING_FITS_ONE_TASK, "spark.sql.shuffle.partitions": "500"}):
         for rows in (even, even.where("ts < 0")):
             assert burst_piece(rows, ["key"], "ts", F.expr("ts DIV 200")) is None
 
 
 def test_the_sample_is_drawn_before_any_shuffle(spark, monkeypatch):
     samples = []
-    monkeypatch.setattr(bursts, "hot_in_sample", lambda sample, _: samples.append(sample))
+    monkeypatch.setattr(bursts, "hot_in_sample", lambda sample, *_: samples.append(sample))
     with settings(spark, NOTHING_FITS_ONE_TASK):
         burst_piece(greatest_per_time(history(spark)), ["key"], "ts", F.lit(0))
     assert "Filter (pmod(xxhash64(" in plan_of(samples[0]).partition("Exchange")[2]
