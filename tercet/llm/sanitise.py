@@ -22,6 +22,8 @@ from tercet.operators.joins import join_parent
 TERM = r"[\p{L}\p{M}\p{N}]+"
 REMOVED = "[REDACTED]"
 SPAN_KINDS = (*(kind.name for kind in KINDS), "term")
+# Slack in the bounds that rule pairs out early, so that rounding never rules out one that counts.
+ROUNDING_BITS = 1e-9
 
 
 def stem(term: Column) -> Column:
@@ -37,13 +39,11 @@ class Policy:
         threshold: The share of an entity's information that a term must disclose. At 1 it identifies the entity: it
             occurs in no document without it. Lower values also reach into documents without personal data.
         min_documents: In how many documents the two must meet, since one meeting is no evidence of a tie.
-        window: A term and an entity meet if they start within this many terms and entities of each other.
         generalise: Gives a lower-case term's broader form, such as its parent in a taxonomy, or null.
     """
 
     threshold: float = 1.0
     min_documents: int = 2
-    window: int = 16
     generalise: Callable[[Column], Column] = stem
 
 
@@ -51,8 +51,7 @@ def disclosures(
     docs: DataFrame, policy: Policy = Policy(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Every ``term`` or broader form that gives an ``entity`` (a hash of its value) away, with the evidence."""
-    texts = _keyed_texts(docs, id_col, text_col)
-    return _disclosures(texts, _mentions(texts, policy), policy)
+    return _disclosures(_keyed_texts(docs, id_col, text_col), policy)
 
 
 def sanitise(
@@ -69,23 +68,18 @@ def sanitise(
     of the original text) and ``replacement``, ordered by start and then as in ``SPAN_KINDS``. Spans of different
     kinds may overlap, but a term that lies within personal data has none of its own.
 
-    Counts cover all documents and are summed in each task before they are shuffled. Pairs are formed only within
-    the window, and joins on common terms and entities are salted. Only texts that may change are shuffled.
+    A term and an entity meet wherever they share a document. Counts cover all documents and are summed in each task
+    before they are shuffled. Joins on common terms and entities are salted. Only texts that may change are shuffled.
 
     A null text stays null and, like an empty one, has no spans. Every row counts as a document, repeated or not, and
     ids may be null. An empty table gives no rows. A column already named ``spans_col`` is replaced.
     """
     texts = _keyed_texts(docs, id_col, text_col)
-    mentions = _mentions(texts, policy)
-    replacements = _replacements(_disclosures(texts, mentions, policy), policy)
-    if policy.threshold >= 1:
-        # Such terms occur only in documents where they meet their entity, so no other text needs another look.
-        nearby = F.array_distinct(F.transform("pairs", _term_of))
-        occurrences = mentions.select("key", F.explode(nearby).alias("term"))
-        may_change = F.size(let(plain_text(text_col), personal_data)) > 0
-    else:
-        occurrences = texts.select("key", F.explode(_terms(F.col("text"))).alias("term"))
-        may_change = F.lit(True)
+    replacements = _replacements(_disclosures(texts, policy), policy)
+    # From a threshold of 1, disclosing terms occur only beside their entity, so no other text needs another look.
+    may_change = F.size(let(plain_text(text_col), personal_data)) > 0 if policy.threshold >= 1 else F.lit(True)
+    searched = _keyed_texts(docs.where(may_change), id_col, text_col)
+    occurrences = searched.select("key", F.explode(_terms(F.col("text"))).alias("term"))
     entries = F.sort_array(F.collect_set(fields(key=F.col("term"), value=F.col("replacement"))))
     key, swaps, is_due = (free_name(docs, f"{spans_col}_{name}") for name in ("key", "swaps", "due"))
     per_document = settle(join_parent(occurrences, replacements, "term").groupBy("key").agg(entries).toDF(key, swaps))
@@ -112,47 +106,46 @@ def _with_broader(terms: Column, policy: Policy) -> Column:
     return let(terms, lambda own: F.array_union(own, F.array_compact(F.transform(own, lambda t: policy.generalise(t)))))
 
 
-def _term_of(pair: Column) -> Column:
-    return F.substr(pair, F.instr(pair, " ") + 1)
-
-
-def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
-    """For each document with personal data: its ``key``, distinct ``entities`` and distinct 'entity term' ``pairs``."""
-
-    def pairs_at(items: Column, item: Column, place: Column) -> Column:
-        first = F.greatest(place - policy.window, F.lit(0))
-        nearby = F.array_compact(F.slice(items, first + 1, place + policy.window + 1 - first)["term"])
-        pairs = F.transform(_with_broader(nearby, policy), lambda term: F.concat_ws(" ", item["entity"], term))
-        return F.when(item["entity"].isNotNull(), pairs)
-
-    def summary(found: Column) -> Column:
-        nothing = F.lit(None)
-        entities = F.transform(found, lambda one: fields(start=one.start, entity=F.xxhash64(one.value), term=nothing))
-        words = matches(F.col("text"), TERM)
-        terms = F.transform(words, lambda one: fields(start=one.start, entity=nothing, term=F.lower(one.value)))
-        in_order = F.sort_array(F.concat(entities, terms))
-        pairs = let(in_order, lambda items: F.transform(items, lambda item, place: pairs_at(items, item, place)))
-        pairs = F.array_distinct(F.flatten(F.array_compact(pairs)))
-        return F.when(F.size(found) > 0, fields(entities=F.array_distinct(entities["entity"]), pairs=pairs))
-
-    rows = computed_once(texts, "summary", let(personal_data(F.col("text")), summary))
-    return settle(rows.where(F.col("summary").isNotNull()).select("key", "summary.*"))
-
+def _mentions(texts: DataFrame) -> DataFrame:
+    """Each distinct ``text`` with personal data: a unique ``text_no``, its distinct ``entities`` and its ``copies``."""
+    entities = F.array_distinct(F.transform(personal_data(F.col("text")), lambda one: F.xxhash64(one.value)))
+    rows = computed_once(texts, "entities", entities).where(F.size("entities") > 0)
+    distinct = rows.groupBy("text", "entities").agg(F.count("*").alias("copies"))
+    return settle(distinct.withColumn("text_no", F.monotonically_increasing_id()))
 
-def _disclosures(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
-    def counted(rows: DataFrame, values: Column, name: str) -> DataFrame:
-        counts = rows.select(F.explode(values).alias(name)).groupBy(name).agg(F.count("*").alias(f"{name}_docs"))
-        return counts.where(F.col(f"{name}_docs") >= policy.min_documents)
 
-    entity = F.substring_index("pair", " ", 1).cast("long")
-    pairs = counted(mentions, F.col("pairs"), "pair")
-    pairs = settle(pairs.select(entity.alias("entity"), _term_of(F.col("pair")).alias("term"), "pair_docs"))
-    evidence = join_parent(pairs, counted(texts, _with_broader(_terms(F.col("text")), policy), "term"), "term")
-    evidence = join_parent(evidence, counted(mentions, F.col("entities"), "entity"), "entity", sample_from=pairs)
+def _disclosures(texts: DataFrame, policy: Policy) -> DataFrame:
+    """Pairs are formed only if they would disclose enough by meeting as often as their own counts allow."""
     information = F.log2(texts.count() / F.col("entity_docs"))
-    disclosed = information + F.log2(F.col("pair_docs") / F.col("term_docs"))
-    scored = evidence.withColumns({"entity_bits": information, "disclosed_bits": disclosed})
-    return scored.where((disclosed > 0) & (disclosed >= policy.threshold * information))
+    each_term = F.explode(_with_broader(_terms(F.col("text")), policy)).alias("term")
+
+    def disclosed(meetings: Column) -> Column:
+        return information + F.log2(meetings / F.col("term_docs"))
+
+    def is_in_reach(meetings: Column) -> Column:
+        return disclosed(meetings) >= policy.threshold * information - ROUNDING_BITS
+
+    mentions = _mentions(texts)
+    held = mentions.select("text_no", "copies", F.explode("entities").alias("entity"))
+    entities = held.groupBy("entity").agg(F.sum("copies").alias("entity_docs"))
+    held = join_parent(held, entities.where(F.col("entity_docs") >= policy.min_documents), "entity")
+    recurring = settle(held.groupBy("text_no").agg(F.collect_list(F.struct("entity", "entity_docs")).alias("held")))
+
+    terms = texts.select(each_term).groupBy("term").agg(F.count("*").alias("term_docs"))
+    terms = settle(terms.where(F.col("term_docs") >= policy.min_documents))
+    # A term too common for a text's most frequent entity is too common for its other entities as well.
+    most_frequent = recurring.select("text_no", F.array_max("held.entity_docs").alias("entity_docs"))
+    met = mentions.join(most_frequent, "text_no").select("text_no", "copies", "entity_docs", each_term)
+    candidates = settle(join_parent(met, terms, "term").where(is_in_reach(F.col("entity_docs"))).drop("entity_docs"))
+
+    pairs = join_parent(candidates, recurring, "text_no").select("term", "term_docs", "copies", F.inline("held"))
+    pairs = pairs.where(is_in_reach(F.least("entity_docs", "term_docs")))
+    evidence = pairs.groupBy("entity", "term", "term_docs", "entity_docs").agg(F.sum("copies").alias("pair_docs"))
+    evidence = evidence.where(F.col("pair_docs") >= policy.min_documents)
+    bits = disclosed(F.col("pair_docs"))
+    scored = evidence.select("entity", "term", "pair_docs", "term_docs", "entity_docs")
+    scored = scored.withColumns({"entity_bits": information, "disclosed_bits": bits})
+    return scored.where((bits > 0) & (bits >= policy.threshold * information))
 
 
 def _replacements(found: DataFrame, policy: Policy) -> DataFrame:

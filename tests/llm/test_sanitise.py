@@ -5,6 +5,7 @@ import math
 import random
 import re
 from collections import Counter
+from itertools import product
 from unittest import mock
 
 import pytest
@@ -56,15 +57,11 @@ def plain_spans(texts, policy=Policy()):
     bases, words = list(map(base_spans, texts)), [list(regex.finditer(r"[\p{L}\p{M}\p{N}]+", text)) for text in texts]
     term_docs, entity_docs, pair_docs = Counter(), Counter(), Counter()
     for text, base, own in zip(texts, bases, words, strict=True):
-        items = [(start, True, text[start:end]) for _, start, end in base]
-        items = sorted(items + [(word.start(), False, word[0].lower()) for word in own])
-        pairs = set()
-        for at, (_, is_entity, entity) in enumerate(items):
-            nearby = items[max(at - policy.window, 0) : at + policy.window + 1] if is_entity else []
-            pairs.update((entity, form) for _, is_other, term in nearby if not is_other for form in forms(term))
-        pair_docs.update(pairs)
-        entity_docs.update({text[start:end] for _, start, end in base})
-        term_docs.update({form for word in own for form in forms(word[0].lower())})
+        entities = {text[start:end] for _, start, end in base}
+        terms = {form for word in own for form in forms(word[0].lower())}
+        pair_docs.update(product(entities, terms))
+        entity_docs.update(entities)
+        term_docs.update(terms)
     unsafe = set()
     for (entity, term), both in pair_docs.items():
         information = math.log2(len(texts) / entity_docs[entity])
@@ -120,7 +117,14 @@ def test_a_term_that_identifies_an_entity_is_generalised_or_removed(spark):
     assert_rows(evidence.select("pair_docs", "term_docs", "entity_bits", "disclosed_bits"), [(2, 2, bits, bits)])
 
 
-@pytest.mark.parametrize("policy", [Policy(), Policy(threshold=0.5, min_documents=3, window=2)], ids=["all", "half"])
+@pytest.mark.parametrize("distance", [17, 5000])
+def test_a_name_far_from_its_address_is_replaced(spark, distance):
+    between = " ".join(f"word{number}" for number in range(distance))
+    texts = ["Marwenna: mq@a.example", f"Marwenna, {between} mq@a.example", "Martin"]
+    assert sanitised(spark, texts)[0] == ["mar*: [EMAIL]", f"mar*, {between} [EMAIL]", "Martin"]
+
+
+@pytest.mark.parametrize("policy", [Policy(), Policy(threshold=0.5, min_documents=3)], ids=["all", "half"])
 def test_disclosure_equals_plain_python_with_a_hot_entity(spark, like_a_cluster, policy):
     rng, words = random.Random(1), prose(0, 150).split()
     contacts = [f"{prose(seed, 1)} {seed}@a.example" for seed in range(1, 30)] + ["Hostmaster 10.0.0.1"] * 30
