@@ -16,7 +16,7 @@ from tercet.functions.arrays import let, look_up
 from tercet.llm.corpus import document_key, free_name, plain_text, settle
 from tercet.llm.personal_data import KINDS, personal_data
 from tercet.llm.spans import fields, matches, reached_before, replace_spans
-from tercet.operators.frames import computed_once
+from tercet.operators.frames import computed_once, union_all
 from tercet.operators.joins import join_parent
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
@@ -24,6 +24,8 @@ REMOVED = "[REDACTED]"
 SPAN_KINDS = (*(kind.name for kind in KINDS), "term")
 # Slack in the bounds that rule pairs out early, so that rounding never rules out one that counts.
 ROUNDING_BITS = 1e-9
+# The most hashes that a sieve broadcasts. A fuller sieve passes more rows on to the exact join behind it.
+SIEVE_SLOTS = 2**22
 
 
 def stem(term: Column) -> Column:
@@ -37,12 +39,14 @@ class Policy:
 
     Attributes:
         threshold: The share of an entity's information that a term must disclose. At 1 it identifies the entity: it
-            occurs in no document without it. Lower values also reach into documents without personal data.
-        min_documents: In how many documents the two must meet, since one meeting is no evidence of a tie.
+            occurs in no document without it, so a single stray mention keeps it in clear everywhere. Lower values
+            tolerate stray mentions and replace them too, also in documents without personal data.
+        min_documents: In how many different texts the two must meet, since one meeting is no evidence of a tie,
+            however often it is copied.
         generalise: Gives a lower-case term's broader form, such as its parent in a taxonomy, or null.
     """
 
-    threshold: float = 1.0
+    threshold: float = 0.9
     min_documents: int = 2
     generalise: Callable[[Column], Column] = stem
 
@@ -75,22 +79,24 @@ def sanitise(
     ids may be null. An empty table gives no rows. A column already named ``spans_col`` is replaced.
     """
     texts = _keyed_texts(docs, id_col, text_col)
-    replacements = _replacements(_disclosures(texts, policy), policy)
-    # From a threshold of 1, disclosing terms occur only beside their entity, so no other text needs another look.
-    may_change = F.size(let(plain_text(text_col), personal_data)) > 0 if policy.threshold >= 1 else F.lit(True)
-    searched = _keyed_texts(docs.where(may_change), id_col, text_col)
-    occurrences = searched.select("key", F.explode(_terms(F.col("text"))).alias("term"))
+    replacements = settle(_replacements(_disclosures(texts, policy), policy))
+    occurrences = texts.select("key", F.explode(_terms(F.col("text"))).alias("term"))
+    occurrences = settle(_sieved(occurrences, replacements, "term"))
     entries = F.sort_array(F.collect_set(fields(key=F.col("term"), value=F.col("replacement"))))
-    key, swaps, is_due = (free_name(docs, f"{spans_col}_{name}") for name in ("key", "swaps", "due"))
+    key, swaps = (free_name(docs, f"{spans_col}_{name}") for name in ("key", "swaps"))
     per_document = settle(join_parent(occurrences, replacements, "term").groupBy("key").agg(entries).toDF(key, swaps))
 
-    flagged, valid_text = computed_once(docs, is_due, may_change), F.make_valid_utf8(text_col)
-    joined = flagged.where(is_due).withColumn(key, document_key(id_col, text_col)).join(per_document, key, "left")
+    keyed = docs.withColumn(key, document_key(id_col, text_col))
+    with_terms = _sieved(keyed, per_document, key).join(per_document, key, "left")
+    joined = union_all([_sieved(keyed, per_document, key, "left_anti"), with_terms])
     marked = joined.withColumn(spans_col, let(plain_text(text_col), lambda text: _spans(text, F.col(swaps))))
-    rewritten = marked.withColumn(text_col, replace_spans(valid_text, F.col(spans_col))).drop(key, swaps)
-    no_spans = F.array().cast(rewritten.schema[spans_col].dataType)
-    untouched = flagged.where(~F.col(is_due)).withColumns({text_col: valid_text, spans_col: no_spans})
-    return rewritten.union(untouched).drop(is_due)
+    return marked.withColumn(text_col, replace_spans(F.make_valid_utf8(text_col), F.col(spans_col))).drop(key, swaps)
+
+
+def _sieved(rows: DataFrame, wanted: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
+    """Without shuffling them, the rows whose ``key`` hashes like a wanted one, or with ``left_anti`` all others."""
+    slot, name = F.pmod(F.xxhash64(key), F.lit(SIEVE_SLOTS)), free_name(rows, "slot")
+    return rows.join(F.broadcast(wanted.select(slot.alias(name)).distinct()), slot == F.col(name), how)
 
 
 def _keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -118,6 +124,7 @@ def _disclosures(texts: DataFrame, policy: Policy) -> DataFrame:
     """Pairs are formed only if they would disclose enough by meeting as often as their own counts allow."""
     information = F.log2(texts.count() / F.col("entity_docs"))
     each_term = F.explode(_with_broader(_terms(F.col("text")), policy)).alias("term")
+    support, is_supported = F.count("*").alias("support"), F.col("support") >= policy.min_documents
 
     def disclosed(meetings: Column) -> Column:
         return information + F.log2(meetings / F.col("term_docs"))
@@ -127,8 +134,8 @@ def _disclosures(texts: DataFrame, policy: Policy) -> DataFrame:
 
     mentions = _mentions(texts)
     held = mentions.select("text_no", "copies", F.explode("entities").alias("entity"))
-    entities = held.groupBy("entity").agg(F.sum("copies").alias("entity_docs"))
-    held = join_parent(held, entities.where(F.col("entity_docs") >= policy.min_documents), "entity")
+    entities = held.groupBy("entity").agg(F.sum("copies").alias("entity_docs"), support)
+    held = join_parent(held, entities.where(is_supported), "entity")
     recurring = settle(held.groupBy("text_no").agg(F.collect_list(F.struct("entity", "entity_docs")).alias("held")))
 
     terms = texts.select(each_term).groupBy("term").agg(F.count("*").alias("term_docs"))
@@ -140,8 +147,8 @@ def _disclosures(texts: DataFrame, policy: Policy) -> DataFrame:
 
     pairs = join_parent(candidates, recurring, "text_no").select("term", "term_docs", "copies", F.inline("held"))
     pairs = pairs.where(is_in_reach(F.least("entity_docs", "term_docs")))
-    evidence = pairs.groupBy("entity", "term", "term_docs", "entity_docs").agg(F.sum("copies").alias("pair_docs"))
-    evidence = evidence.where(F.col("pair_docs") >= policy.min_documents)
+    counts = F.sum("copies").alias("pair_docs"), support
+    evidence = pairs.groupBy("entity", "term", "term_docs", "entity_docs").agg(*counts).where(is_supported)
     bits = disclosed(F.col("pair_docs"))
     scored = evidence.select("entity", "term", "pair_docs", "term_docs", "entity_docs")
     scored = scored.withColumns({"entity_bits": information, "disclosed_bits": bits})

@@ -4,7 +4,7 @@ import hashlib
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import product
 from unittest import mock
 
@@ -55,18 +55,21 @@ def plain_spans(texts, policy=Policy()):
 
     texts = [text or "" for text in texts]
     bases, words = list(map(base_spans, texts)), [list(regex.finditer(r"[\p{L}\p{M}\p{N}]+", text)) for text in texts]
-    term_docs, entity_docs, pair_docs = Counter(), Counter(), Counter()
+    term_docs, entity_docs, pair_docs, pair_texts = Counter(), Counter(), Counter(), defaultdict(set)
     for text, base, own in zip(texts, bases, words, strict=True):
         entities = {text[start:end] for _, start, end in base}
         terms = {form for word in own for form in forms(word[0].lower())}
         pair_docs.update(product(entities, terms))
+        for pair in product(entities, terms):
+            pair_texts[pair].add(text)
         entity_docs.update(entities)
         term_docs.update(terms)
     unsafe = set()
     for (entity, term), both in pair_docs.items():
         information = math.log2(len(texts) / entity_docs[entity])
         disclosed = information + math.log2(both / term_docs[term])
-        if both >= policy.min_documents and disclosed > 0 and disclosed >= policy.threshold * information:
+        support = len(pair_texts[entity, term])
+        if support >= policy.min_documents and disclosed > 0 and disclosed >= policy.threshold * information:
             unsafe.add(term)
     for base, own in zip(bases, words, strict=True):
         spans = [(*span, f"[{span[0].upper()}]") for span in base]
@@ -124,12 +127,27 @@ def test_a_name_far_from_its_address_is_replaced(spark, distance):
     assert sanitised(spark, texts)[0] == ["mar*: [EMAIL]", f"mar*, {between} [EMAIL]", "Martin"]
 
 
-@pytest.mark.parametrize("policy", [Policy(), Policy(threshold=0.5, min_documents=3)], ids=["all", "half"])
+def test_one_stray_mention_does_not_keep_a_name_in_clear(spark):
+    others = [f"Martin n{number}" for number in range(1000)]
+    texts = [f"n{number} Marwenna +33 1 23 45 67 89" for number in range(999)] + ["Marwenna", *others]
+    assert sanitised(spark, texts)[0] == [f"n{number} mar* [PHONE]" for number in range(999)] + ["mar*", *others]
+
+
+def test_copies_of_one_text_are_no_evidence_against_clean_documents(spark):
+    clean = ["a quince tart", *(f"note {number}" for number in range(500))]
+    texts = ["quince jam from mq@a.example"] * 3 + clean
+    assert sanitised(spark, texts)[0] == ["quince jam from [EMAIL]"] * 3 + clean
+
+
+@pytest.mark.parametrize(
+    "policy", [Policy(threshold=1), Policy(), Policy(threshold=0.5, min_documents=3)], ids=["all", "most", "half"]
+)
 def test_disclosure_equals_plain_python_with_a_hot_entity(spark, like_a_cluster, policy):
     rng, words = random.Random(1), prose(0, 150).split()
     contacts = [f"{prose(seed, 1)} {seed}@a.example" for seed in range(1, 30)] + ["Hostmaster 10.0.0.1"] * 30
     extras = [*contacts, *(contact.split()[0] for contact in contacts[:10]), *[""] * 30]
     texts = [f"{' '.join(rng.choices(words, k=20))} {rng.choice(extras)} {rng.choice(words)}" for _ in range(500)]
+    texts += texts[:40] * 2
     _, found = sanitised(spark, texts, policy)
     assert found == list(plain_spans(texts, policy))
     assert any(span[0] == "term" for spans in found for span in spans) and not all(found)
