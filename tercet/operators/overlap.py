@@ -1,6 +1,6 @@
 """How often items share a basket, and suggestions drawn from that.
 
-Counting is a sparse matrix product, done with numpy on slices of the baskets. No row is ever made for a pair of
+Both are sparse matrix products, done with numpy on slices of the baskets. No row is ever made for a pair of
 items within a basket, and no item or basket is left out. Baskets have an ``items`` column: a non-empty array
 of distinct ids, so at most as long as the catalogue.
 """
@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from tercet.operators.frames import ship_by_value
 from tercet.operators.joins import join_parent
-from tercet.operators.ordering import top_per_group
 
 ship_by_value(__name__)
 
 # Basket entries that a task counts at a time.
 ENTRIES_PER_CHUNK = 4_000_000
+# Baskets that are scored together, and so share one copy of their items' neighbours.
+BASKETS_PER_BLOCK = 4096
 
 
 def co_occurrences(baskets: DataFrame) -> DataFrame:
@@ -35,15 +36,16 @@ def best_unseen(baskets: DataFrame, neighbours: DataFrame, count: int) -> DataFr
     """Per basket ``owner``, the best items that it lacks: ``(owner, other, score, rank_no)``.
 
     Each ``item`` has an array of ``neighbours`` with an ``other`` item and its ``weight``. A score is the sum of the
-    weights from the basket's items, so only their neighbours are scored.
+    weights from the basket's items, and ties go to the lower id. Each block of baskets is joined to all neighbours of
+    its items, which a task then holds at once.
     """
-    # An item outweighs everything against itself, which rules out what a basket holds without another join.
-    itself = F.expr("struct(item AS other, double('-inf') AS weight)")
-    entries = baskets.repartition("owner").select("owner", F.explode("items").alias("item"))
-    entries = join_parent(entries, neighbours, "item", "left")
-    votes = entries.select("owner", F.inline(F.coalesce(F.array_append("neighbours", itself), F.array(itself))))
-    scores = votes.groupBy("owner", "other").agg(F.sum("weight").alias("score")).where("score > double('-inf')")
-    return top_per_group(scores, ["owner"], [F.desc("score"), "other"], count)
+    blocks = baskets.count() // BASKETS_PER_BLOCK + 1
+    baskets = baskets.withColumn("block", F.pmod(F.xxhash64("owner"), F.lit(blocks)))
+    needed = baskets.select(F.col("block").alias("needed_by"), F.explode("items").alias("item")).distinct()
+    groups = baskets.groupBy("block").cogroup(join_parent(needed, neighbours, "item").groupBy("needed_by"))
+    return groups.applyInArrow(
+        lambda block, model: _score(block, model, count), "owner bigint, other bigint, score double, rank_no int"
+    )
 
 
 def first_unseen(baskets: DataFrame, ordered: DataFrame, count: int) -> DataFrame:
@@ -58,6 +60,28 @@ def first_unseen(baskets: DataFrame, ordered: DataFrame, count: int) -> DataFram
     return listed.selectExpr("owner", "col AS other", "pos + 1 AS rank_no")
 
 
+def _score(baskets: pa.Table, model: pa.Table, count: int) -> pa.Table:
+    """For each basket, add up the neighbours of its items and rank those that it lacks."""
+    schema = pa.schema({"owner": pa.int64(), "other": pa.int64(), "score": pa.float64(), "rank_no": pa.int32()})
+    if not len(model):
+        return schema.empty_table()
+    lists = model["neighbours"].combine_chunks()
+    links, lengths = lists.flatten(), lists.value_lengths().to_numpy()
+    others, codes = np.unique(links.field("other").to_numpy(), return_inverse=True)
+    weights, ends = links.field("weight").to_numpy(), np.cumsum(lengths)
+    places = dict(zip(model["item"].to_pylist(), map(slice, ends - lengths, ends), strict=True))
+    rows = []
+    for owner, items in zip(baskets["owner"].to_pylist(), baskets["items"].to_pylist(), strict=True):
+        own = [places.get(item, slice(0)) for item in items]
+        votes = np.concatenate([codes[place] for place in own])
+        scores = np.bincount(votes, np.concatenate([weights[place] for place in own]))
+        linked = np.flatnonzero(np.bincount(votes))
+        unseen = linked[~np.isin(others[linked], items)]
+        for rank, code in enumerate(unseen[np.argsort(-scores[unseen], kind="stable")[:count]], start=1):
+            rows.append({"owner": owner, "other": others[code], "score": scores[code], "rank_no": rank})
+    return pa.Table.from_pylist(rows, schema)
+
+
 def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pending, entries = [], 0
     for batch in batches:

@@ -65,12 +65,11 @@ def course_recommendations(
     out_dir: str | None = None,
     learn_before: str = "2025-10-01",
     count: int = 5,
-    neighbours: int = 30,
 ) -> DataFrame:
     """Suggest new courses to each student, learning only from the connections before a date.
 
-    The model, stored as ``course_neighbours``, gives each course the ``neighbours`` courses that the greatest shares
-    of its students also use. A suggestion scores those shares, summed over the student's courses. Popular courses,
+    The model, stored as ``course_neighbours``, links each course to every other that its students also use, with the
+    share of them who do. A suggestion scores those shares, summed over the student's courses. Popular courses,
     with negative scores, fill any places left. The suggestions are stored, and so is ``recommendation_hits``: how
     many of them were taken up from the date on, beside the same figure for the most popular courses alone.
     """
@@ -78,9 +77,9 @@ def course_recommendations(
     connections, cutoff = read_known_connections(spark, data_dir), wall_time(learn_before)
     baskets = checkpoint(_baskets(connections.where(F.col("logged_at") < cutoff)))
     audiences = checkpoint(_audiences(baskets))
-    nearest = top_per_group(co_occurrences(baskets), ["item"], [F.desc("shared"), "other"], neighbours)
+    links = co_occurrences(baskets).join(audiences, "item")
     neighbour = F.struct("other", (F.col("shared") / (F.col("audience") + AUDIENCE_SMOOTHING)).alias("weight"))
-    model = nearest.join(audiences, "item").groupBy("item").agg(F.collect_list(neighbour).alias("neighbours"))
+    model = links.groupBy("item").agg(F.collect_list(neighbour).alias("neighbours"))
     learnt = best_unseen(baskets, publish(model, f"{out_dir}/course_neighbours"), count)
 
     catalogue = read_feed(spark, data_dir, "courses").selectExpr("course_id AS item").join(audiences, "item", "left")

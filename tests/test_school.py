@@ -190,6 +190,20 @@ def test_course_recommendations(spark, data_dir, out_dir):
     assert len(used) < 1000 or hits >= 2 * baseline_hits
 
 
+def test_weak_links_add_up_to_the_best_suggestion(spark, like_a_cluster, tmp_path, out_dir):
+    # Courses 1 and 2 each have 40 partners stronger than course 3, but that is the only one they share.
+    first, second = [1, *range(10, 50)], [2, *range(50, 90)]
+    baskets = [[1, 2], *[first, second] * 3, *[[1, 3], [2, 3]] * 2]
+    feeds = write_feeds(
+        tmp_path / "in",
+        students=[(student, None, None) for student in range(len(baskets))],
+        courses=[(course, None) for course in range(1, 90)],
+        connection_logs=[(who, course, datetime(2025, 3, 1)) for who, own in enumerate(baskets) for course in own],
+    )
+    best = courses.course_recommendations(spark, feeds, out_dir).where("student_id = 0 AND rank_no = 1")
+    assert_rows(best, [(0, 1, 3, 2 * 2 / (6 + courses.AUDIENCE_SMOOTHING))])
+
+
 def test_enrolment_status_model(spark, data_dir, out_dir):
     query = "SELECT student_id, enrolled_at, bool_or(status) FROM enrolments WHERE COLUMNS(*) IS NOT NULL GROUP BY ALL"
     events = tuples(run_sql(data_dir, query))
