@@ -13,6 +13,7 @@ from tercet.operators.frames import union_all
 from tercet.operators.joins import join_parent
 from tercet.operators.ordering import top_per_group
 from tercet.operators.sequences import running_max
+from tercet.operators.sizing import spread_if_large
 from tercet.plans.school.rules import currently_enrolled, enrolment_times
 from tercet.sources.feeds import read_feed, read_feeds
 from tercet.sources.tables import publish
@@ -57,7 +58,8 @@ def connection_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 3
     Connections within one gap-sized cell of time always share a session. Sessions are therefore built from
     cells, and the calendar, not the traffic, bounds the cells of a student.
     """
-    connections = read_feed(spark, data_dir, "connection_logs").dropna().distinct()
+    logs = read_feed(spark, data_dir, "connection_logs").dropna()
+    connections = spread_if_large(logs, logs.columns).distinct()
     cell = wall_time_bucket(F.col("logged_at"), gap_minutes * 60).alias("cell")
     cells = connections.groupBy("student_id", cell).agg(
         F.min("logged_at").alias("first_at"),
@@ -67,7 +69,8 @@ def connection_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 3
     )
     history = Window.partitionBy("student_id").orderBy("cell")
     continues = F.col("first_at") - F.lag("last_at").over(history) <= F.lit(timedelta(minutes=gap_minutes))
-    openings = cells.withColumn("opening", F.when(continues, None).otherwise(F.col("first_at")))
+    opening = F.when(continues, None).otherwise(F.col("first_at"))
+    openings = spread_if_large(cells, ["student_id"]).withColumn("opening", opening)
     sessions = openings.withColumn("started_at", F.max("opening").over(history))
     return (
         sessions.select("*", F.posexplode("courses").alias("position", "course_id"))

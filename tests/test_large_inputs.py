@@ -11,6 +11,8 @@ from tercet.operators import sizing
 from tercet.operators.series import clean_points, rates
 from tercet.plans.metrics import names
 from tercet.plans.metrics import sql as metrics_sql
+from tercet.plans.school import engagement
+from tercet.plans.school import sql as school_sql
 from tercet.sources.feeds import read_feed
 from tercet.streaming import metrics as streams
 from tests.support import assert_matches_sql, settings, tuples, write_feeds
@@ -63,3 +65,11 @@ def test_sliding_rates_are_spread_over_many_tasks(spark, large_feeds):
     vector = rates(clean_points(read_feed(spark, feeds, "metric_samples")), [60, 300])
     assert largest_share(vector, F.spark_partition_id()) < 0.25
     assert_matches_sql(streams.stream_counter_rate(spark, feeds), feeds, metrics_sql.COUNTER_RATE_BY_INSTANCE)
+
+
+def test_sessions_are_spread_over_many_tasks(spark, large_feeds):
+    logs = [(n % 200, n % 7, datetime(2025, 6, 1) + timedelta(minutes=n * n % 499)) for n in range(4000)]
+    feeds = large_feeds(connection_logs=[*logs, *logs[:500], (1, None, logs[0][2]), (None, 1, logs[0][2])])
+    sessions = engagement.connection_sessions(spark, feeds)
+    assert largest_share(sessions, F.spark_partition_id()) < 0.25
+    assert_matches_sql(sessions, feeds, school_sql.CONNECTION_SESSIONS)
