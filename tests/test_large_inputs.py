@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tercet.operators import sizing
 from tercet.operators.series import clean_points, rates
-from tercet.plans.metrics import names
+from tercet.plans.metrics import dashboard, names
 from tercet.plans.metrics import sql as metrics_sql
 from tercet.plans.school import engagement
 from tercet.plans.school import sql as school_sql
@@ -73,3 +73,10 @@ def test_sessions_are_spread_over_many_tasks(spark, large_feeds):
     sessions = engagement.connection_sessions(spark, feeds)
     assert largest_share(sessions, F.spark_partition_id()) < 0.25
     assert_matches_sql(sessions, feeds, school_sql.CONNECTION_SESSIONS)
+
+
+def test_the_dashboard_cleans_its_samples_in_many_tasks(spark, large_feeds):
+    feeds = large_feeds(metric_samples=idle_seconds())
+    points = clean_points(read_feed(spark, feeds, "metric_samples"))
+    assert largest_share(points, F.spark_partition_id()) < 0.25
+    assert_matches_sql(dashboard.dashboard_refresh(spark, feeds), feeds, metrics_sql.DASHBOARD)
