@@ -15,7 +15,7 @@ from tercet.plans.school import engagement
 from tercet.plans.school import sql as school_sql
 from tercet.sources.feeds import read_feed
 from tercet.streaming import metrics as streams
-from tests.support import assert_matches_sql, settings, tuples, write_feeds
+from tests.support import assert_matches_sql, settings, stored, tuples, write_feeds
 
 START = datetime(2025, 6, 1, tzinfo=UTC)
 TASKS_PER_CORE = 3
@@ -80,3 +80,9 @@ def test_the_dashboard_cleans_its_samples_in_many_tasks(spark, large_feeds):
     points = clean_points(read_feed(spark, feeds, "metric_samples"))
     assert largest_share(points, F.spark_partition_id()) < 0.25
     assert_matches_sql(dashboard.dashboard_refresh(spark, feeds), feeds, metrics_sql.DASHBOARD)
+
+
+def test_a_backlog_of_points_is_stored_by_many_tasks(spark, large_feeds, out_dir):
+    feeds = large_feeds(metric_samples=idle_seconds())
+    assert_matches_sql(streams.stream_window_rates(spark, feeds, out_dir), feeds, metrics_sql.MINUTE_RATES)
+    assert largest_share(stored(spark, out_dir, "window_rates_points"), F.input_file_name()) < 0.25
