@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tercet.operators import sizing
 from tercet.operators.series import clean_points, rates
-from tercet.plans.metrics import dashboard, names
+from tercet.plans.metrics import dashboard, names, scrapes
 from tercet.plans.metrics import sql as metrics_sql
 from tercet.plans.school import engagement
 from tercet.plans.school import sql as school_sql
@@ -86,3 +86,17 @@ def test_a_backlog_of_points_is_stored_by_many_tasks(spark, large_feeds, out_dir
     feeds = large_feeds(metric_samples=idle_seconds())
     assert_matches_sql(streams.stream_window_rates(spark, feeds, out_dir), feeds, metrics_sql.MINUTE_RATES)
     assert largest_share(stored(spark, out_dir, "window_rates_points"), F.input_file_name()) < 0.25
+
+
+def stamped_scrapes(second):
+    """One scrape of 40 hosts, whose 50 samples each state the same time and have the scrape's second as value."""
+    body = "\n".join([*(f'load{{cpu="{cpu}"}} {second} 1000' for cpu in range(50)), "not a sample"])
+    return [("node", f"h{host}", START + timedelta(seconds=second), body) for host in range(40)]
+
+
+def test_scrapes_are_parsed_and_stored_by_many_tasks(spark, large_feeds, out_dir):
+    feeds = large_feeds(scrapes=[*stamped_scrapes(30), *stamped_scrapes(15) * 2])
+    assert tuples(scrapes.scrape_ingest(spark, feeds, out_dir).groupBy("value").count()) == [(15.0, 2000)]
+    assert stored(spark, out_dir, "scrapes_rejects").count() == 80
+    assert largest_share(scrapes.split_lines(read_feed(spark, feeds, "scrapes")), F.spark_partition_id()) < 0.25
+    assert largest_share(stored(spark, out_dir, "metric_samples"), F.input_file_name()) < 0.25
