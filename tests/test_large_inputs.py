@@ -100,3 +100,11 @@ def test_scrapes_are_parsed_and_stored_by_many_tasks(spark, large_feeds, out_dir
     assert stored(spark, out_dir, "scrapes_rejects").count() == 80
     assert largest_share(scrapes.split_lines(read_feed(spark, feeds, "scrapes")), F.spark_partition_id()) < 0.25
     assert largest_share(stored(spark, out_dir, "metric_samples"), F.input_file_name()) < 0.25
+
+
+def test_a_late_backlog_of_scrapes_revises_the_store_in_many_tasks(spark, large_feeds, out_dir):
+    for second in (30, 15):
+        streams.stream_scrape_ingest(spark, large_feeds(scrapes=stamped_scrapes(second)), out_dir)
+        samples = stored(spark, out_dir, "metric_samples")
+        assert tuples(samples.groupBy("value").count()) == [(second, 2000)]
+        assert largest_share(samples, F.input_file_name()) < 0.25
