@@ -1,5 +1,6 @@
 """From requests to a JSON service, through their landed responses, to the document collection."""
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,10 @@ COLLECTION_SCHEMA = f"{ORIGIN_SCHEMA}, {', '.join(f'{name} bigint' for name in F
 FAILURES_SCHEMA = f"{SCHEMAS['api_responses']}, outcome string"
 
 REQUESTS_PER_DELIVERY = 10_000
+# Starting and committing a delivery takes about a second, so quicker ones grow until they take this long.
+DELIVERY_S = 30
+# This bounds what a stop loses if a quick service suddenly turns slow.
+MAX_REQUESTS_PER_DELIVERY = 320_000
 
 
 class Collection:
@@ -92,7 +97,7 @@ def api_fetch_landing(
     urls: Sequence[str] = (),
     repeat: int = 1,
     timeout_s: float = TIMEOUT_S,
-    requests_per_delivery: int = REQUESTS_PER_DELIVERY,
+    requests_per_delivery: int | None = None,
 ) -> DataFrame:
     """Request every listed URL and land each answer or failure once, going on after failed requests.
 
@@ -120,21 +125,34 @@ def land_responses(
     landing: Table,
     transport: Transport = http_get,
     timeout_s: float = TIMEOUT_S,
-    requests_per_delivery: int = REQUESTS_PER_DELIVERY,
+    requests_per_delivery: int | None = None,
 ) -> DataFrame:
     """Send the requests that the landing table lacks, append how each ended, and return the table.
 
     Answers are committed a delivery at a time, in the order of their ids, so a stop loses at most one delivery.
+    Unless ``requests_per_delivery`` fixes their size, deliveries follow the pace of the answers.
     """
+    if requests_per_delivery is not None and requests_per_delivery < 1:
+        raise ValueError("a delivery must hold at least one request")
     waiting = numbered(absent_from(requests, landing.create().read(), ["request_id"]), ["request_id"], "place")
     # Stored in order, so that each delivery reads only its own stretch.
     queue = publish(waiting, output_folder(landing.spark, None))
-    for first in range(1, queue.count() + 1, requests_per_delivery):
-        delivery = queue.where(F.col("place").between(first, first + requests_per_delivery - 1))
+    sent, count, size = 0, queue.count(), requests_per_delivery or REQUESTS_PER_DELIVERY
+    while sent < count:
+        started = time.monotonic()
+        delivery = queue.where(F.col("place").between(sent + 1, sent + size))
         landing.append(fetch_all(delivery.drop("place"), transport, timeout_s))
+        sent += size
+        size = requests_per_delivery or next_delivery_size(size, time.monotonic() - started)
     return landing.read()
 
 
+def next_delivery_size(size: int, elapsed_s: float) -> int:
+    """How many requests fill ``DELIVERY_S`` at the pace of the last delivery; at most twice as many as it held."""
+    paced = int(size * DELIVERY_S / max(elapsed_s, DELIVERY_S / 2))
+    return min(max(paced, REQUESTS_PER_DELIVERY), MAX_REQUESTS_PER_DELIVERY)
+
+
 def poll_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per endpoint and UTC day how polls ended, how long they took and how many documents they gave."""
     responses = with_outcome(read_feed(spark, data_dir, "api_responses"))

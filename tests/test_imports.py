@@ -140,6 +140,23 @@ def test_recorded_answers_land_in_deliveries_that_outlive_a_stop(spark, sample_d
     assert_rows(landed.select(recorded.columns), tuples(recorded))
 
 
+def test_quick_answers_land_in_ever_fewer_commits(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(polling, "REQUESTS_PER_DELIVERY", 2)
+    landing = polling.landing_table(spark, out_dir)
+    with mock.patch.object(landing, "append", wraps=landing.append) as append:
+        landed = polling.land_responses(http.request_list(spark, ["a"], 13), landing, lambda *_: (200, ""))
+    assert_rows(landed.select("request_id", "http_status"), [(number, 200) for number in range(13)])
+    assert append.call_count == 3
+
+
+@pytest.mark.parametrize(
+    ("size", "elapsed_s", "expected"),
+    [(10_000, 0, 20_000), (40_000, 20, 60_000), (80_000, 60, 40_000), (80_000, 900, 10_000), (320_000, 1, 320_000)],
+)
+def test_deliveries_follow_the_pace_of_the_answers(size, elapsed_s, expected):
+    assert polling.next_delivery_size(size, elapsed_s) == expected
+
+
 def test_each_poller_run_repeats_its_urls_in_turn(spark, out_dir):
     polling.api_fetch_landing(spark, "unused", out_dir, urls=["a"])
     landed = polling.api_fetch_landing(spark, "unused", out_dir, urls=["a", "b"], repeat=2)
