@@ -3,18 +3,23 @@
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tercet.llm import jobs
+from tercet.llm import jobs, suffix_dedup
+from tercet.llm.corpus import settle
 from tercet.llm.multikey import multikey_sort
 from tercet.llm.suffix_dedup import remove_repeats
+from tercet.llm.suffix_runs import cut_into_runs, search_bucket
 from tests.llm.support import ODD_TEXTS, documents, prose, with_columns
 from tests.support import assert_rows, tuples
+from tests.support import settings as session_settings
 
 
 def plain_removal(texts, length):
@@ -83,6 +88,37 @@ def test_a_passage_in_most_documents_spans_many_buckets(spark, like_a_cluster):
     assert_exact(spark, list(enumerate(texts)), 100, bucket_runs=64)
 
 
+def test_a_full_bucket_is_searched_in_three_times_its_size():
+    length, spread, rng = 400, 301, random.Random(0)
+    texts = [rng.randbytes(10_000) for _ in range(250)] * 2
+    runs = list(cut_into_runs(texts, length, spread))
+    filled = (run._replace(data=texts[run.doc][run.start :][: run.windows + length - 1]) for run in runs)
+    bucket = pa.Table.from_batches(pa.Table.from_pylist([run._asdict() for run in filled]).to_batches(10_000))
+    tracemalloc.start()
+    try:
+        found = list(search_bucket(bucket, np.zeros(len(runs), bool), length, spread, 38))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert [run[:3] for run in found] == [(row, run.start, run.windows) for row, run in enumerate(runs)]
+    assert peak < 3 * bucket.nbytes
+
+
+def test_few_runs_are_not_stored_in_a_file_per_shuffle_partition(spark, monkeypatch):
+    files = []
+
+    def counting(rows):
+        settled = settle(rows)
+        files.append(settled.rdd.getNumPartitions())
+        return settled
+
+    monkeypatch.setattr(suffix_dedup, "settle", counting)
+    docs = documents(spark, enumerate([prose(0, 200)] * 2)).coalesce(1)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "64"}):
+        assert_rows(remove_repeats(docs).select("doc_id", "kept"), [(0, b""), (1, b"")])
+    assert set(files) == {1}
+
+
 def test_an_empty_table_and_a_length_below_a_gram(spark):
     assert tuples(remove_repeats(documents(spark, []))) == []
     with pytest.raises(ValueError, match="min_bytes"):
